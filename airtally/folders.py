@@ -93,7 +93,7 @@ class Scratch(OwnFolder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here and read them back.
 
-        The result is computed once, survives the loss of executors and has a size that Spark knows when it plans a join.
+        The result is computed once, survives the loss of executors, and has a known size when Spark plans a join.
         """
         path = OwnFolder(self, "rows").path
         rows.write.parquet(path)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airtally.functions.numbers import floor_div
 from airtally.functions.times import HOUR, MICROS_PER_SECOND, micros_between, time_slot
-from airtally.operators.joins import skew_join
 from airtally.periods import Period
 
 
@@ -43,31 +42,37 @@ def sessions_without_payment(
 
     Sessions in the first ``cover`` of the period are not judged, for lack of billing history. Payments are reduced to
     the first and last of each slot of that length: a session between the two is covered, and a later one depends on
-    the last alone. So a session meets about a dozen rows a year, however often its customer pays.
+    the last alone. Sessions join on customer and slot, which splits a large account, and each meets at most two rows.
     """
     cover_sec = int(cover.total_seconds())
-    slots = (
+    slots_reached = F.sequence("slot", time_slot("paid_again", cover_sec))
+    next_payment = F.lead("paid_from").over(Window.partitionBy("payer").orderBy("slot"))
+    stretches = (
         billing.where(F.col("amount") > 0)
-        .groupBy(F.col("customer_id").alias("payer"), time_slot("transaction_ts", cover_sec))
+        .groupBy(F.col("customer_id").alias("payer"), time_slot("transaction_ts", cover_sec).alias("slot"))
         .agg(
             F.min("transaction_ts").alias("paid_from"),
             F.max(F.struct("transaction_ts", "transaction_id")).alias("last"),
         )
-        .select(
-            "payer",
-            "paid_from",
-            F.lead("paid_from").over(Window.partitionBy("payer").orderBy("paid_from")).alias("paid_again"),
-            F.col("last.transaction_id").alias("last_transaction_id"),
-            F.col("last.transaction_ts").alias("last_payment_ts"),
-        )
+        .withColumn("paid_again", F.coalesce(next_payment, F.lit(period.end)))
+        .withColumn("slot", F.explode(slots_reached))
     )
-    start = F.col("start_ts")
+    start, last_payment_ts = F.col("start_ts"), F.col("last.transaction_ts")
     judged = sessions.select("session_id", "customer_id", "start_ts", "data_used_mb").where(
-        (F.col("data_used_mb") > 0) & (start >= F.lit(period.start + cover))
+        (F.col("data_used_mb") > 0) & (start >= F.lit(period.start + cover)) & (start < F.lit(period.end))
     )
-    in_slot = (F.col("paid_from") <= start) & (F.isnull("paid_again") | (start < F.col("paid_again")))
+    in_stretch = [
+        F.col("payer") == F.col("customer_id"),
+        F.col("slot") == time_slot(start, cover_sec),
+        F.col("paid_from") <= start,
+        start < F.col("paid_again"),
+    ]
     return (
-        skew_join(judged, slots, [F.col("customer_id") == F.col("payer"), in_slot], "left")
-        .where(F.isnull("payer") | (micros_between("last_payment_ts", start) > cover_sec * MICROS_PER_SECOND))
-        .select(*judged.columns, "last_transaction_id", "last_payment_ts")
+        judged.join(stretches, in_stretch, "left")
+        .where(F.isnull("payer") | (micros_between(last_payment_ts, start) > cover_sec * MICROS_PER_SECOND))
+        .select(
+            *judged.columns,
+            F.col("last.transaction_id").alias("last_transaction_id"),
+            last_payment_ts.alias("last_payment_ts"),
+        )
     )

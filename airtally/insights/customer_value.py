@@ -17,11 +17,11 @@ def churn_flags(
     session_cutoff: int = 5,
     revenue_cutoff: Decimal = Decimal("1000.00"),
 ) -> DataFrame:
-    """Mark customers ``at_risk`` who are under both cut-offs. Only accounts of a known, sufficient age are ``eligible``."""
-    old_enough = F.col("customer_since") <= F.lit(as_of - timedelta(days=min_age_days))
+    """Mark customers ``at_risk`` who are under both cut-offs and ``eligible``: known to be old enough to tell."""
+    eligible = (F.col("customer_since") <= F.lit(as_of - timedelta(days=min_age_days))).eqNullSafe(True)
     quiet = (F.col("total_sessions") < session_cutoff) & (F.col("total_revenue") < revenue_cutoff)
     return analytics.select(
-        "customer_id", "customer_since", "total_sessions", "total_revenue", old_enough.eqNullSafe(True).alias("eligible")
+        "customer_id", "customer_since", "total_sessions", "total_revenue", eligible.alias("eligible")
     ).withColumn("at_risk", F.col("eligible") & quiet)
 
 

@@ -13,7 +13,7 @@ from airtally.periods import Period
 
 
 def rolling_actives(sessions: DataFrame, period: Period, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """For each day of ``period`` and each span, the exact number of customers with a session in that many days up to it.
+    """For each day of ``period`` and each span, the exact number of customers online in that many days up to it.
 
     On any date a customer is represented by their most recent active day alone. So it is enough to count active days by
     how long they remain the most recent, and only those counts, not the customers, are spread over the following dates.
@@ -28,12 +28,13 @@ def rolling_actives(sessions: DataFrame, period: Period, spans: Sequence[int] =
         .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
         .withColumn("activity_date", F.date_add("day", F.col("days_ago")))
     )
+    in_span = {f"active_{span}d": F.when(F.col("days_ago") < span, F.col("count")) for span in spans}
     calendar = sessions.sparkSession.range(1).select(F.explode(period.days()).alias("activity_date"))
     return (
         union_all([by_recency, calendar])
         .where(F.col("activity_date").between(period.first_day, period.last_day))
         .groupBy("activity_date")
-        .agg(*(total(F.when(F.col("days_ago") < span, F.col("count")), "bigint").alias(f"active_{span}d") for span in spans))
+        .agg(*(total(count, "bigint").alias(name) for name, count in in_span.items()))
     )
 
 

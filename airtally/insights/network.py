@@ -21,7 +21,7 @@ def session_intervals(sessions: DataFrame) -> DataFrame:
 
 
 def time_online(sessions: DataFrame) -> DataFrame:
-    """Per customer, the episodes that their overlapping sessions form, and the seconds that summing would count twice."""
+    """Per customer, the episodes that overlapping sessions form, and the seconds that summing would count twice."""
     length = F.col("end") - F.col("start")
     return (
         merge_intervals(session_intervals(sessions), ["customer_id"], HOUR)

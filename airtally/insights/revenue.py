@@ -109,7 +109,7 @@ def revenue_by_past_country(billing: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def cohort_retention(customers: DataFrame, billing: DataFrame, sessions: DataFrame, period: Period) -> DataFrame:
-    """For each signup month and each month of ``period`` from then on, the members who were active and their revenue."""
+    """For each signup month and each month of ``period`` from then on, the active members and their revenue."""
     members = customers.select("customer_id", utc_month("customer_since").alias("cohort_month")).dropna()
     months = F.sequence(F.lit(period.first_day.replace(day=1)), F.lit(period.last_day), F.expr("INTERVAL 1 MONTH"))
     cells = (
@@ -132,7 +132,7 @@ def cohort_retention(customers: DataFrame, billing: DataFrame, sessions: DataFra
 
 
 def revenue_movements(monthly: DataFrame, period: Period) -> DataFrame:
-    """Explain each month's change in revenue by customers who are new, returned, grew, shrank, stayed flat or were lost.
+    """Explain each month's change in revenue by new, returning, growing, shrinking, unchanged and lost customers.
 
     A customer pays in a month if its total is positive. The period's first month has nothing to be compared with.
     """

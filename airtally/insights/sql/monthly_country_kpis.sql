@@ -1,7 +1,8 @@
 -- Activity by month and country, with subtotals.
 -- uses: staged_activity, stg_customers
 WITH placed AS (
-    SELECT staged_activity.*, strftime(utc_date(event_ts), '%Y-%m') AS in_month, coalesce(country, 'Unknown') AS in_country
+    SELECT staged_activity.*, strftime(utc_date(event_ts), '%Y-%m') AS in_month,
+           coalesce(country, 'Unknown') AS in_country
     FROM staged_activity LEFT JOIN stg_customers USING (customer_id)
 ), cubed AS (
     SELECT ['month_country', 'month', 'country', 'total'][grouping(in_month, in_country) + 1] AS grain,

@@ -1,7 +1,7 @@
 -- Every customer's every month against the one before.
 -- uses: agg_monthly_revenue
 WITH grid AS (
-    SELECT customer_id, unnest(generate_series(DATE '2025-06-01', DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS revenue_month
+    SELECT *, unnest(generate_series(DATE '2025-06-01', DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS revenue_month
     FROM (SELECT DISTINCT customer_id FROM agg_monthly_revenue)
 ), compared AS (
     SELECT revenue_month, coalesce(total_revenue, 0) AS this_month,

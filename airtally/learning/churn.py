@@ -24,7 +24,7 @@ RECENT_SLOTS = (1, 2, 4, 12)
 
 
 def churn_scores(customers: DataFrame, billing: DataFrame, sessions: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each customer active before ``cutoff``, the probability of 60 silent days, and whether they did fall silent."""
+    """For each customer active before ``cutoff``, the probability of 60 silent days, and whether they fell silent."""
     examples = materialize(_examples(customers, activity(billing, sessions), cutoff))
     with_vectors = examples.withColumn("features", array_to_vector(F.col("features")))
     training = with_vectors.where(F.col("cut") < 0).select("features", F.col("silent").cast("double").alias("label"))
@@ -45,15 +45,18 @@ def _examples(customers: DataFrame, events: DataFrame, cutoff: datetime) -> Data
     def events_in(first: Column, end: Column) -> Column:
         return total(F.when((slot >= first) & (slot < end), F.col("events")), "bigint")
 
+    def since_cutoff(moment: str) -> Column:
+        return seconds_between(F.lit(cutoff), moment)
+
     def days_before_cut(moment: str) -> Column:
-        return seconds_between(moment, F.lit(cutoff)) / DAY + cut * SLOT_DAYS
+        return cut * SLOT_DAYS - since_cutoff(moment) / DAY
 
     idle_days = days_before_cut("last_activity")
     daily_rate = F.col("events") / (days_before_cut("first_activity") - idle_days + 30)
     missed_events = daily_rate * idle_days
     features = [idle_days, daily_rate * 30, missed_events, *(F.col(f"recent_{slots}") for slots in RECENT_SLOTS)]
     return (
-        events.groupBy("customer_id", floor_div(seconds_between(F.lit(cutoff), "event_ts"), SLOT_DAYS * DAY).alias("slot"))
+        events.groupBy("customer_id", floor_div(since_cutoff("event_ts"), SLOT_DAYS * DAY).alias("slot"))
         .agg(F.count("*").alias("events"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
         .join(customers, "customer_id", "left_semi")
         .withColumn("cut", F.explode(F.lit([0, *TRAINING_CUTS])))
@@ -67,5 +70,6 @@ def _examples(customers: DataFrame, events: DataFrame, cutoff: datetime) -> Data
             (F.max(slot) < cut).alias("churned"),
         )
         .where(F.isnotnull("last_activity"))
-        .select("customer_id", "cut", "last_activity", "silent", "churned", F.array(*map(log_scale, features)).alias("features"))
+        .withColumn("features", F.array(*map(log_scale, features)))
+        .select("customer_id", "cut", "last_activity", "silent", "churned", "features")
     )

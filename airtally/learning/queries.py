@@ -17,7 +17,9 @@ def churn_prediction(spark: SparkSession, data_dir: str, period: Period = HISTOR
     return churn.churn_scores(*read_staged_tables(spark, data_dir, period), cutoff)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, period: Period = HISTORY, month: date | None = None) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, period: Period = HISTORY, month: date | None = None
+) -> DataFrame:
     """Each billed id's forecast for ``month``, by default the period's last full one, beside its real revenue."""
     last_full_month = period.end.date().replace(day=1) - timedelta(days=1)
     return forecast.forecast_revenue(*read_staged_facts(spark, data_dir, period), month or last_full_month)

@@ -28,8 +28,9 @@ def segment_customers(analytics: DataFrame, segments: int = 5, restarts: int = 3
     with Scratch(spark) as scratch:
         points = scratch.keep(customers.groupBy(point.alias("point")).count())
         weighted = points.select(array_to_vector("point").alias("features"), "count")
-        starts = (KMeans(k=segments, seed=seed, weightCol="count", initSteps=4, tol=0.01, maxIter=50) for seed in range(restarts))
-        models = side_by_side(spark, *(partial(start.fit, weighted) for start in starts))
+        # The block solver fails when there are fewer distinct points than segments.
+        kmeans = partial(KMeans, k=segments, weightCol="count", solver="row", initSteps=4, tol=0.01, maxIter=50)
+        models = side_by_side(spark, *(partial(kmeans(seed=seed).fit, weighted) for seed in range(restarts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     clustered = best.transform(customers.withColumn("features", array_to_vector(point)))

@@ -85,8 +85,9 @@ def estimate_missing_usage(raw_sessions: DataFrame, period: Period) -> DataFrame
         .agg(slope.alias("slope"), F.avg(reported).alias("mean_mb"), F.avg(duration).alias("mean_sec"))
     )
     on_line = F.col("mean_mb") + F.col("slope") * (duration - F.col("mean_sec"))
+    estimate = F.when(on_line < 0, 0.0).otherwise(on_line)
     return (
         sessions.where(reported.isNull())
         .join(F.broadcast(one_line_per_bucket), "session_bucket", "left")
-        .select("session_id", "customer_id", "session_bucket", duration, F.when(on_line < 0, 0.0).otherwise(on_line).alias("estimated_mb"))
+        .select("session_id", "customer_id", "session_bucket", duration, estimate.alias("estimated_mb"))
     )

@@ -77,7 +77,7 @@ def _customer_rows(rows: DataFrame, ratio_type: str, *extra: str) -> DataFrame:
 
 
 def activity(billing: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Staged transactions and sessions as one series: only the first have an ``amount``, the second ``data_used_mb``."""
+    """Staged facts as one series, in which only transactions have an ``amount`` and only sessions ``data_used_mb``."""
     return union_all(
         [
             billing.select("customer_id", F.col("transaction_ts").alias("event_ts"), "amount"),

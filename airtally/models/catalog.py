@@ -1,7 +1,7 @@
 """The warehouse's stored tables.
 
 Staged rows carry ``loaded_at``, derived rows ``updated_at`` and published rows ``refreshed_at``: the time of the run
-that last wrote them. Tables that grow with the facts are stored by month, so a load rewrites only the months it touches.
+that last wrote them. Tables that grow with the facts are stored by month, and a load rewrites only those it touches.
 """
 
 from collections.abc import Mapping

@@ -14,11 +14,9 @@ from airtally.functions.times import DAY, MICROS_PER_SECOND, midnight, utc_date
 from airtally.models.staging import PRECEDENCE, candidates, cleaned_columns
 from airtally.operators.dedup import latest_per_key
 from airtally.operators.unions import union_all
-from airtally.periods import Period
+from airtally.periods import ALL_TIME
 from airtally.sources.feeds import Feed
 
-ALL_TIME = Period.of("0001-01-02", "9999-12-29")
-
 
 def read_spans(runs: DataFrame) -> DataFrame:
     """Each run's range, cut at midnight into spans of ``day``, ``span_start`` and ``span_end``.

@@ -31,7 +31,7 @@ def revenue_totals(billing: DataFrame) -> DataFrame:
 
 
 def revenue_metrics(monthly: DataFrame, ratio_type: str = AMOUNT) -> DataFrame:
-    """Lifetime totals from ``monthly_revenue``, and ``arpu``: a customer's revenue per month in which they were billed."""
+    """Lifetime totals from ``monthly_revenue``, and ``arpu``: one customer's revenue per month with a transaction."""
     return (
         monthly.groupBy("customer_id")
         .agg(

@@ -8,7 +8,7 @@ from airtally.session import apply_job_settings
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the nodes ``a`` and ``b``, each linked ``node`` and a ``component`` that names one of its group.
+    """For links between nodes ``a`` and ``b``, each linked ``node`` and its ``component``, named after one member.
 
     In every step each node joins the neighbour with the least hash, and the links are redrawn between the merged
     nodes. That removes a fixed share of the nodes on average, whatever the graph's shape, so a chain of any length
@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.distinct()
+    proper = links.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_neighbours(links: DataFrame, seed: int) -> DataFrame:

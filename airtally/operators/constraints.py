@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.records import any_null
-from airtally.operators.dedup import duplicate_keys
 
 
 class KeyViolation(ValueError):
@@ -23,18 +22,15 @@ class Constraints:
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        """One row of ``record_id``, ``column_name``, ``rule`` and ``bad_value`` per broken rule."""
-        record_id = F.when(~any_null(self.key), F.concat_ws(",", *self.key)) if self.key else F.lit(None)
-        found = list_violations(rows, record_id, self._row_rules())
-        if not self.key:
-            return found
-        repeated = duplicate_keys(rows, self.key).select(
-            record_id.alias("record_id"),
-            F.lit(",".join(self.key)).alias("column_name"),
-            F.lit("unique_key").alias("rule"),
-            record_id.alias("bad_value"),
-        )
-        return found.unionByName(repeated)
+        """One row of ``record_id``, ``column_name``, ``rule`` and ``bad_value`` per key and rule that it breaks.
+
+        All rules are tested in one aggregate by the key, so rows that are already grouped by it are not shuffled.
+        """
+        found = [F.max(violation(*rule)) for rule in self._row_rules()]
+        repeated = violation(self.key[0], "unique_key", F.count("*") > 1)
+        record_id = F.when(~any_null(self.key), F.concat_ws(",", *self.key))
+        per_key = rows.groupBy(*self.key).agg(F.array(*found, repeated).alias("_found"))
+        return list_violations(per_key, record_id, F.col("_found"))
 
     def enforce(self, rows: DataFrame, table_name: str) -> DataFrame:
         """The same rows, but any job that computes a missing or disallowed value fails. It costs no extra pass."""
@@ -49,23 +45,18 @@ class Constraints:
         ]
 
 
-def list_violations(rows: DataFrame, record_id: Column, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
-    """Test every row against ``rules``, each a column's name, the rule's name and the condition that breaks it."""
-    findings = (
-        F.when(
-            broken,
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(rule).alias("rule"),
-                F.col(column).cast("string").alias("bad_value"),
-            ),
-        )
-        for column, rule, broken in rules
-    )
+def violation(column: str, rule: str, broken: Column) -> Column:
+    """The column's name, the rule's name and the offending value where ``broken`` holds; null elsewhere."""
+    names = F.lit(column).alias("column_name"), F.lit(rule).alias("rule")
+    return F.when(broken, F.struct(*names, F.col(column).cast("string").alias("bad_value")))
+
+
+def list_violations(rows: DataFrame, record_id: Column, violations: Column) -> DataFrame:
+    """One row for each non-null entry in an array of ``violation`` values."""
     return (
-        rows.select(record_id.cast("string").alias("record_id"), F.explode(F.array(*findings)).alias("finding"))
-        .where(F.col("finding").isNotNull())
-        .select("record_id", "finding.*")
+        rows.select(record_id.alias("record_id"), F.explode(violations).alias("violation"))
+        .where(F.isnotnull("violation"))
+        .select("record_id", "violation.*")
     )
 
 

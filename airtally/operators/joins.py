@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from airtally.session import apply_job_settings
 
 
-def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str | Column], how: str = "inner") -> DataFrame:
+def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can spread a very large key of ``rows`` over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A summary that was just grouped

@@ -25,7 +25,7 @@ def scan_in_slices(
     following: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, for the rows of each key in ``order``, values of the ``previous`` and ``following`` row and ``running`` sums.
+    """Add values of the ``previous`` and ``following`` row, and ``running`` sums, along each key's rows in ``order``.
 
     Each mapping goes from a new column's name to a non-null value. Keys and ``slice_of`` must not be null, and
     ``slice_of`` must never fall along ``order``. With ``previous`` or ``following``, the order must be ascending.

@@ -73,3 +73,5 @@ class Period:
 
 # The history that the warehouse covers unless a caller names another.
 HISTORY = Period.of("2025-06-11", "2026-06-12")
+# For jobs without an end, such as streams.
+ALL_TIME = Period.of("0001-01-02", "9999-12-29")

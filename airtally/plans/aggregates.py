@@ -1,6 +1,6 @@
 """Keeping the aggregate tables in step with the staged facts.
 
-Affected groups are computed again, never adjusted by a difference, so a refresh can be repeated or resumed at any point.
+Affected groups are computed again, never adjusted by a difference, so a refresh can always be repeated or resumed.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,9 @@ from airtally.session import side_by_side
 from airtally.sources.tables import Store, Table, TableSpec
 
 
-def refresh_aggregates(store: Store, all_facts: Sequence[FactTables], run_time: datetime, rebuild: bool = False) -> None:
+def refresh_aggregates(
+    store: Store, all_facts: Sequence[FactTables], run_time: datetime, rebuild: bool = False
+) -> None:
     """Recompute the pending customer-months and their customers; one left without facts loses its row.
 
     A table that was never written is built in full, and with ``rebuild`` all are.

@@ -35,7 +35,8 @@ def advance_job_bookmark(store: Store, job_name: str, until: datetime, run_time:
 
 def loaded_until(store: Store, job_name: str) -> datetime | None:
     """A job's bookmark; ``None`` before its first complete run."""
-    mark = store[JOB_BOOKMARKS].read().where(F.col("job_name") == job_name).select(F.unix_micros("loaded_until")).first()
+    marks = store[JOB_BOOKMARKS].read().where(F.col("job_name") == job_name)
+    mark = marks.select(F.unix_micros("loaded_until")).first()
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=mark[0]) if mark else None
 
 

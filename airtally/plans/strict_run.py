@@ -47,7 +47,8 @@ def run_strict(feeds: FeedRows, store: Store, run_date: date, lookback_days: int
         partial(replace_customer_snapshot, store, feeds[CUSTOMERS]),
     )
     blocked = blocked_feeds(results, run_date)
-    catch_up({feed: feeds[feed] for feed in FACT_FEEDS if feed not in blocked}, store, run_date, run_time, lookback_days)
+    passed = {feed: feeds[feed] for feed in FACT_FEEDS if feed not in blocked}
+    catch_up(passed, store, run_date, run_time, lookback_days)
     if blocked:
         raise QualityGateError("; ".join(f"{feed.table} failed {failures}" for feed, failures in blocked.items()))
     _rebuild_and_merge(store, run_time)

@@ -94,7 +94,7 @@ def run_window(
     lookback_start: datetime | None = None,
     run_id: str | None = None,
 ) -> IssueCounts:
-    """Load ``window`` and, for rows that landed late, the ``lookback_days`` before it or all from ``lookback_start``."""
+    """Load ``window`` and, for late rows, the ``lookback_days`` before it or everything from ``lookback_start``."""
     period = Period.of(lookback_start, window.end) if lookback_start else window.with_lookback(lookback_days)
     return WindowedRun(feeds, store, period, run_id).run()
 

@@ -79,7 +79,7 @@ def freshness(rows: DataFrame, feed: Feed, runs: DataFrame, limit: timedelta = F
 
 
 def unread_rows(feeds: FeedRows, runs: DataFrame, period: Period) -> DataFrame:
-    """The loadable fact rows of ``period`` that no run read: they came ``late``, or there was ``no_run`` for their time."""
+    """The loadable facts of ``period`` that no run read: they came ``late``, or there was ``no_run`` for their time."""
     facts = union_all(
         candidates(feeds[feed], feed, period).select(
             F.lit(feed.name).alias("source"),

@@ -6,7 +6,7 @@ WITH versions (source, record_id, customer_id, event_ts, measure, place) AS (
     SELECT 'network_sessions', session_id, customer_id, start_ts, data_used_mb, place FROM session_versions
 ), outcomes AS (
     SELECT source, measure,
-           CASE WHEN event_ts IS NULL THEN 'no_time' WHEN NOT in_history THEN 'outside_window' ELSE 'null_id' END AS outcome
+           if(event_ts IS NULL, 'no_time', if(in_history, 'null_id', 'outside_window')) AS outcome
     FROM raw_facts
     WHERE event_ts IS NULL OR NOT in_history OR lacks_id
     UNION ALL

@@ -7,6 +7,7 @@ FROM (
            event_ts, amount AS measure, false AS backwards, ingested_at
     FROM timed_billing
     UNION ALL
-    SELECT 'network_sessions', session_id, customer_id, start_time, event_ts, data_used_mb, end_ts < event_ts, ingested_at
+    SELECT 'network_sessions', session_id, customer_id, start_time,
+           event_ts, data_used_mb, end_ts < event_ts, ingested_at
     FROM timed_sessions
 )

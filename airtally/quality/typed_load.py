@@ -7,35 +7,38 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import parse_time
 from airtally.models.catalog import SESSION_BUCKETS, STG_BILLING, STG_CUSTOMERS, STG_SESSIONS
-from airtally.models.metrics import label_sessions
-from airtally.operators.constraints import list_violations
+from airtally.models.metrics import session_bucket
+from airtally.operators.constraints import list_violations, violation
 from airtally.operators.unions import union_all
 from airtally.sources.feeds import Feed
-from airtally.sources.tables import TableSpec
+
+STRICT_SESSIONS = replace(
+    STG_SESSIONS.constraints,
+    required=(*STG_SESSIONS.constraints.required, "end_ts", "session_bucket"),
+    allowed=SESSION_BUCKETS.constraints.allowed,
+)
+STRICT_CUSTOMERS = replace(STG_CUSTOMERS.constraints, required=(*STG_CUSTOMERS.constraints.required, "customer_name"))
 
 
 def unreadable_times(rows: DataFrame, feed: Feed) -> DataFrame:
     """One violation per raw row and time column whose text is there but does not read as a time."""
-    rules = [(name, "unreadable_time", F.isnotnull(name) & parse_time(name).isNull()) for name in feed.time_columns]
-    return _in_table(feed.table, list_violations(rows, F.col(feed.key), rules))
+    found = [
+        violation(name, "unreadable_time", F.isnotnull(name) & parse_time(name).isNull()) for name in feed.time_columns
+    ]
+    return _in_table(feed.table, list_violations(rows, F.col(feed.key), F.array(*found)))
 
 
 def staged_violations(customers: DataFrame, billing: DataFrame, sessions: DataFrame) -> DataFrame:
     """Breaches of the staged tables' keys, required columns and labels, with session ends and names required too."""
+    labelled = sessions.withColumn("session_bucket", session_bucket())
     return union_all(
         [
-            _violations(billing, STG_BILLING),
-            _violations(sessions, STG_SESSIONS, "end_ts"),
-            _violations(customers, STG_CUSTOMERS, "customer_name"),
-            _violations(label_sessions(sessions), SESSION_BUCKETS),
+            _in_table(STG_BILLING.name, STG_BILLING.constraints.violations(billing)),
+            _in_table(STG_SESSIONS.name, STRICT_SESSIONS.violations(labelled)),
+            _in_table(STG_CUSTOMERS.name, STRICT_CUSTOMERS.violations(customers)),
         ]
     )
 
 
-def _violations(rows: DataFrame, table: TableSpec, *also_required: str) -> DataFrame:
-    strict = replace(table.constraints, required=(*table.constraints.required, *also_required))
-    return _in_table(table.name, strict.violations(rows))
-
-
 def _in_table(name: str, violations: DataFrame) -> DataFrame:
     return violations.select(F.lit(name).alias("table_name"), "*")

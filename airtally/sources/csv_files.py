@@ -57,7 +57,7 @@ def write_csv(rows: DataFrame, path: str, feed: Feed) -> None:
 
 
 def require_closed_quotes(spark: SparkSession, path: str, multiline: bool = True) -> None:
-    """Raise ``MalformedCsv`` for a quote left open, which the CSV reader would silently close at the end of its input."""
+    """Raise ``MalformedCsv`` for a quote left open, which the CSV reader would silently close where its input ends."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     counts = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), quotes.alias("quotes"))
     odd = F.col("quotes").bitwiseAND(1) == 1
@@ -86,6 +86,8 @@ def load_csv_folder(store: Store, folder: str, multiline: bool = True) -> DataFr
 
 def stored_feeds(store: Store) -> FeedRows:
     """The source tables that ``load_csv_folder`` filled, as input for the warehouse jobs."""
+    if missing := [spec.name for spec in SOURCE_TABLES.values() if not store[spec].was_written()]:
+        raise FileNotFoundError(f"{store.folder.path} has no {', '.join(missing)}")
     return {feed: store[spec].read() for feed, spec in SOURCE_TABLES.items()}
 
 

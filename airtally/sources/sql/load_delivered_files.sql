@@ -5,10 +5,11 @@ WITH matched AS (
            regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS fields
     FROM feed_file_lines
 ), measured AS (
-    SELECT *, nullif(CASE feed WHEN 'billing_transactions' THEN fields[3] WHEN 'network_sessions' THEN fields[5] END, '')
+    SELECT *, nullif(fields[CASE feed WHEN 'billing_transactions' THEN 3 WHEN 'network_sessions' THEN 5 END], '')
                   AS written,
            regexp_replace(written, '^"(.*)"$', '\1') AS number,
-           if(regexp_full_match(number, ' *[+-]?(\d+\.?\d*|\.\d+) *'), TRY_CAST(number AS DECIMAL(18, 2)), NULL) AS measure,
+           TRY_CAST(if(regexp_full_match(number, ' *[+-]?(\d+\.?\d*|\.\d+) *'), number, NULL) AS DECIMAL(18, 2))
+               AS measure,
            is_record AND (NOT well_formed OR (written IS NOT NULL AND measure IS NULL)) AS bad
     FROM matched
 ), judged AS (

@@ -24,10 +24,12 @@ SHORTHANDS = {
         "if($1 = '', '', array_to_string([upper(piece[1]) || lower(piece[2:])"
         r" FOR piece IN regexp_extract_all($1, '[\pL\pN]+|[^\pL\pN]+')], ''))"
     ),
-    "ratio": "coalesce(sign($1) * (((200 * abs($1))::HUGEINT + $2) // nullif(2 * $2, 0))::BIGINT * 0.01, 0)::DECIMAL(18, 2)",
+    "ratio": (
+        "coalesce(sign($1) * (((200 * abs($1))::HUGEINT + $2) // nullif(2 * $2, 0))::BIGINT * 0.01, 0)::DECIMAL(18, 2)"
+    ),
     "precise_ratio": (
-        "coalesce((sign($1) * (((200 * abs($1))::HUGEINT * 10000000 + $2) // nullif(2 * $2, 0)))::DECIMAL(28, 0) * 0.000000001, 0)"
-        "::DECIMAL(38, 9)"
+        "coalesce((sign($1) * (((200 * abs($1))::HUGEINT * 10000000 + $2) // nullif(2 * $2, 0)))::DECIMAL(28, 0)"
+        " * 0.000000001, 0)::DECIMAL(38, 9)"
     ),
     "json_text": """'"$1":' || coalesce(to_json($1)::VARCHAR, 'null')""",
     "json_number": """'"$1":' || coalesce($1::VARCHAR, 'null')""",
@@ -48,8 +50,13 @@ def statement(name: str, more_folders: Sequence[Path] = ()) -> str:
         for line in _USES.findall(body):
             for used in line.split(", "):
                 include(used)
-        body = _SHORTHAND.sub(lambda call: SHORTHANDS[call[1]].replace("$1", call[2]).replace("$2", call[3] or ""), body)
+        body = _SHORTHAND.sub(_spelled_out, body)
         bodies[part] = _RECOMPUTED.sub(lambda call: f"({statement(call[1], more_folders)})", body)
 
     include(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{body})" for part, body in bodies.items()) + f"\nSELECT * FROM {name}"
+
+
+def _spelled_out(call: re.Match) -> str:
+    name, first, second = call.groups("")
+    return SHORTHANDS[name].replace("$1", first).replace("$2", second)

@@ -22,9 +22,13 @@ SILENT_CUSTOMERS = TableSpec("silent_customers", {**LAST_SEEN.columns, "silent_d
 def start_customer_updates(
     updates: DataFrame, customers: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Apply a stream of changes, in any order and with redeliveries, to a table that starts as the staged ``customers``."""
+    """Apply changes, in any order and with redeliveries, to a table that starts as the staged ``customers``."""
+
+    def apply(changes: DataFrame, _batch_id: int) -> None:
+        apply_customer_changes(store, changes)
+
     seed_customer_states(store, customers)
-    return apply_batches(updates, store, CUSTOMER_STATES.name, lambda rows, _: apply_customer_changes(store, rows), every)
+    return apply_batches(updates, store, CUSTOMER_STATES.name, apply, every)
 
 
 def start_silence_watch(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.folders import Scratch
 from airtally.functions.numbers import GRAND_TOTAL, total
 from airtally.functions.times import micros_between, utc_hour
 from airtally.models.analytics import with_country
@@ -29,7 +30,8 @@ HOURLY_USAGE = TableSpec(
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -64,15 +66,14 @@ def start_hourly_usage(
 
 
 def add_reports(store: Store, reports: DataFrame, customers: DataFrame, batch_id: int) -> None:
-    """Add a batch of distinct reports to the totals, once. They are summed per customer before countries are looked up."""
-    table = store[HOURLY_USAGE]
-    if table.has_batch(batch_id) or not (months := HOURLY_USAGE.months_of(reports)):
-        return
-    usage = total("data_used_mb", GRAND_TOTAL).alias("data_used_mb")
-    per_customer = reports.groupBy("customer_id", "hour_start").agg(F.count("*").alias("reports"), usage)
-    totals = (
-        union_all([table.read(months), with_country(per_customer, customers)])
-        .groupBy(*HOURLY_USAGE.key)
-        .agg(F.sum("reports").alias("reports"), usage)
-    )
-    table.overwrite(totals, months, batch_id)
+    """Add a batch of distinct reports to the totals, once.
+
+    Reports are summed per customer and hour before countries are looked up. That is done for a replayed batch too,
+    because the stream's state advances only when its batch is read.
+    """
+    table, usage = store[HOURLY_USAGE], total("data_used_mb", GRAND_TOTAL).alias("data_used_mb")
+    with Scratch(store.spark) as scratch:
+        sums = scratch.keep(reports.groupBy("customer_id", "hour_start").agg(F.count("*").alias("reports"), usage))
+        if not table.has_batch(batch_id) and (months := HOURLY_USAGE.months_of(sums)):
+            totals = union_all([table.read(months), with_country(sums, customers)]).groupBy(*HOURLY_USAGE.key)
+            table.overwrite(totals.agg(F.sum("reports").alias("reports"), usage), months, batch_id)

@@ -1,13 +1,12 @@
 """Arriving files as streams, and applying each of their batches to a store."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from airtally.folders import Scratch
 from airtally.operators.unions import union_all
 from airtally.sources.csv_files import READ_OPTIONS, text_schema, with_typed_measure
 from airtally.sources.feeds import CUSTOMER_UPDATE_COLUMNS, Feed, FeedRows
@@ -39,7 +38,7 @@ class Inbox:
         return self._reader(ddl(CUSTOMER_UPDATE_COLUMNS)).load(self.folder("src_customer_updates"))
 
     def _reader(self, schema: str) -> DataStreamReader:
-        options: Mapping = {**READ_OPTIONS, "multiLine": "true"} if self.file_format == "csv" else {}
+        options = {**READ_OPTIONS, "multiLine": "true"} if self.file_format == "csv" else {}
         reader = self.spark.readStream.format(self.file_format).schema(schema).options(**options)
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
@@ -50,17 +49,11 @@ def apply_batches(
     """Call ``apply(rows, batch_id)`` for each batch: ``every`` so often, such as ``5 minutes``, or until none is left.
 
     The checkpoint lies in the store, so that batch numbers always belong to the tables beside it. After a failure the
-    last batch comes again under the same number, and ``apply`` must then change nothing twice. Each batch is written
-    out first, which reads its files once and gives later joins its size and adaptive execution.
+    last batch comes again under the same number, and ``apply`` must then change nothing twice.
     """
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        with Scratch(store.spark) as scratch:
-            apply(scratch.keep(rows), batch_id)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = store.folder / "checkpoints" / name
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    writer = stream.writeStream.option("checkpointLocation", (store.folder / "checkpoints" / name).path)
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.foreachBatch(apply).start()
 
 
 def apply_feed_batches(

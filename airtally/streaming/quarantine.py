@@ -38,7 +38,11 @@ def quarantine_batch(store: Store, rows: DataFrame, batch_id: int) -> None:
         repeated_ids = ids.where("repeated").unionByName(known).select(*key)
 
         duplicates = union_all([arrived.join(repeated_ids, key, "left_semi"), first_copies])
-        findings = [find_null_ids(rows, SESSIONS), find_invalid_times(rows), as_findings(duplicates, SESSIONS, DUPLICATE_ID)]
+        findings = [
+            find_null_ids(rows, SESSIONS),
+            find_invalid_times(rows),
+            as_findings(duplicates, SESSIONS, DUPLICATE_ID),
+        ]
         quarantine(store, union_all(findings), f"sessions/{batch_id}", now())
 
         news = [ids.join(known, key, "left_anti"), first_copies.withColumn("repeated", F.lit(True))]

@@ -43,7 +43,13 @@ REVENUE_BY_MONTH = TableSpec(
 )
 MONTHLY_MISMATCHES = TableSpec(
     "monthly_mismatches",
-    {"customer_id": "string", "activity_month": "date", "revenue": AMOUNT, "data_used_mb": AMOUNT, "mismatch": "string"},
+    {
+        "customer_id": "string",
+        "activity_month": "date",
+        "revenue": AMOUNT,
+        "data_used_mb": AMOUNT,
+        "mismatch": "string",
+    },
     Constraints(key=("customer_id", "activity_month")),
     monthly_by="activity_month",
 )
@@ -95,7 +101,9 @@ def start_monthly_mismatches(
 
 def _load_facts(store: Store, all_facts: Sequence[FactTables], period: Period, batch: FeedRows, batch_id: int) -> None:
     run_time = now()
-    loads = (partial(stage_fact_batch, store, facts, batch[facts.feed], period, batch_id, run_time) for facts in all_facts)
+    loads = (
+        partial(stage_fact_batch, store, facts, batch[facts.feed], period, batch_id, run_time) for facts in all_facts
+    )
     side_by_side(store.spark, *loads)
     refresh_aggregates(store, all_facts, run_time)
 
