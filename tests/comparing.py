@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from airtally.sources.feeds import RAW_TABLES
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table in the folder."""
     database = duckdb.connect()
+    database.sql("SET TimeZone = 'UTC'")
     for table in RAW_TABLES:
         path = Path(data_dir) / f"{table}.parquet"
         if path.exists():
@@ -21,6 +23,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def answer(sql: str, data_dir: str) -> pd.DataFrame:
+    """DuckDB's answer, with instants in UTC."""
+    with connect(data_dir) as database:
+        return database.sql(sql).to_arrow_table().to_pandas()
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -52,7 +60,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def _order(row: tuple) -> tuple:
