@@ -28,6 +28,7 @@ from airtally.session import build_session
 from airtally.sources import queries as source_queries
 from airtally.sources.csv_files import load_csv_folder, stored_feeds
 from airtally.sources.database import Database
+from airtally.sources.delivered_files import delivered_feeds
 from airtally.sources.feeds import FEEDS, FeedRows, read_feeds
 from airtally.sources.json_export import export_json
 from airtally.sources.tables import Store
@@ -103,9 +104,7 @@ def _merge_database(spark: SparkSession, args: Namespace) -> None:
 def _export_json(spark: SparkSession, args: Namespace) -> None:
     """Export the published customer table as JSON lines and print the folder."""
     store = Store(spark, args.store)
-    if not store[USER_ANALYTICS].was_written():
-        raise FileNotFoundError(f"nothing has been published in {args.store}")
-    print(export_json(store, store[USER_ANALYTICS].read(), now()))
+    print(export_json(store, store[USER_ANALYTICS].require_written().read(), now()))
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +125,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _feeds(store: Store, args: Namespace) -> FeedRows:
-    return read_feeds(store.spark, args.data) if args.data else stored_feeds(store)
+    if args.data:
+        return read_feeds(store.spark, args.data)
+    return delivered_feeds(store) if args.delivered else stored_feeds(store)
 
 
 def _parser() -> ArgumentParser:
@@ -143,7 +144,9 @@ def _parser() -> ArgumentParser:
 
     def run_command(name: str, job: Callable, lookback_days: int) -> ArgumentParser:
         added = command(name, job)
-        added.add_argument("--data", help="folder of raw tables (default: the store's source tables)")
+        source = added.add_mutually_exclusive_group()
+        source.add_argument("--data", help="read this folder of raw tables instead of what load-csv stored")
+        source.add_argument("--delivered", action="store_true", help="read what load-deliveries stored instead")
         added.add_argument("--lookback-days", type=int, default=lookback_days, help="days to read again for late rows")
         return added
 

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import AMOUNT
 from airtally.functions.times import utc_date, utc_month
 from airtally.models.analytics import activity
 from airtally.operators.constraints import Constraints
+from airtally.operators.joins import cell_counts, hash_cell
 from airtally.periods import Period
 from airtally.sources.feeds import Feed
 from airtally.sources.tables import TableSpec
@@ -99,20 +100,11 @@ def heavy_customers(rows: DataFrame, feed: Feed, one_in: int = 500) -> DataFrame
     A first pass counts rows in a fixed number of hash cells. A heavy customer makes their cell heavy, and at most
     ``one_in`` cells can be, so these are broadcast. A second pass counts only the few customers in them.
     """
-    cell = F.pmod(F.xxhash64("customer_id"), F.lit(128 * one_in))
-    identified = rows.where(F.isnotnull("customer_id")).select("customer_id", cell.alias("cell"))
-    heavy = F.col("count") * one_in >= F.col("feed_rows")
-    heavy_cells = (
-        identified.groupBy("cell")
-        .count()
-        .withColumn("feed_rows", F.sum("count").over(Window.partitionBy()))
-        .where(heavy)
-        .drop("count")
-    )
+    identified = rows.where(F.isnotnull("customer_id")).select("customer_id", hash_cell(["customer_id"]).alias("cell"))
+    heavy_cells = cell_counts(identified, ["customer_id"]).where(F.col("cell_rows") * one_in >= F.col("all_rows"))
     return (
         identified.join(F.broadcast(heavy_cells), "cell")
-        .groupBy("customer_id", "feed_rows")
-        .count()
-        .where(heavy)
-        .select(F.lit(feed.name).alias("source"), "customer_id", F.col("count").alias("approx_rows"), "feed_rows")
+        .groupBy(F.lit(feed.name).alias("source"), "customer_id")
+        .agg(F.count("*").alias("approx_rows"), F.max("all_rows").alias("feed_rows"))
+        .where(F.col("approx_rows") * one_in >= F.col("feed_rows"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch, materialize
-from airtally.session import apply_job_settings
+from airtally.operators.joins import skew_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,11 +12,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In every step each node joins the neighbour with the least hash, and the links are redrawn between the merged
     nodes. That removes a fixed share of the nodes on average, whatever the graph's shape, so a chain of any length
-    needs only a logarithmic number of ever smaller steps. Neighbours are reduced before the shuffle, and all joins are
-    between written tables, where adaptive execution splits a node with very many links.
+    needs only a logarithmic number of ever smaller steps. Neighbours are reduced before the shuffle, and the joins
+    split a node with very many links. Each step is written out, which cuts the lineage.
     """
-    spark = apply_job_settings(links.sparkSession)
-    with Scratch(spark) as scratch:
+    with Scratch(links.sparkSession) as scratch:
         links = scratch.keep(_distinct_links(links))
         steps = []
         while not steps or not links.isEmpty():
@@ -49,4 +48,5 @@ def _choose_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+    renamed = skew_join(rows, names, [column], "left").withColumn(column, F.coalesce("_merged", column))
+    return renamed.select(*rows.columns)

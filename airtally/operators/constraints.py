@@ -34,10 +34,11 @@ class Constraints:
 
     def enforce(self, rows: DataFrame, table_name: str) -> DataFrame:
         """The same rows, but any job that computes a missing or disallowed value fails. It costs no extra pass."""
+        guarded: dict[str, Column] = {}
         for column, rule, broken in self._row_rules():
-            refusal = F.raise_error(F.lit(f"{table_name}.{column} breaks the rule {rule}"))
-            rows = rows.withColumn(column, F.when(broken, refusal).otherwise(F.col(column)))
-        return rows
+            refusal = F.raise_error(f"{table_name}.{column} breaks the rule {rule}")
+            guarded[column] = F.when(broken, refusal).otherwise(guarded.get(column, F.col(column)))
+        return rows.withColumns(guarded)
 
     def _row_rules(self) -> list[tuple[str, str, Column]]:
         return [(column, "not_null", F.isnull(column)) for column in (*self.key, *self.required)] + [

@@ -2,17 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from airtally.session import apply_job_settings
+CELLS = 8192
+
+
+def hash_cell(keys: Sequence[str]) -> Column:
+    """Which of the ``CELLS`` a row's key falls into."""
+    return F.xxhash64(*keys).bitwiseAND(CELLS - 1)
+
+
+def cell_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``cell`` with its ``cell_rows`` and the table's ``all_rows``. A hot key shows as a crowded cell.
+
+    Each task reduces its rows to at most ``CELLS`` counts, so little is shuffled and the result is small.
+    """
+    counts = rows.groupBy(hash_cell(keys).alias("cell")).agg(F.count("*").alias("cell_rows"))
+    return counts.withColumn("all_rows", F.sum("cell_rows").over(Window.partitionBy()))
 
 
 def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join so that adaptive execution can spread a very large key of ``rows`` over many tasks.
+    """An inner, left, semi or anti join in which no task gets all the rows of a hot key.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. A summary that was just grouped
-    by the join key is already in place, which would leave the whole key in one task. Rebalancing it costs a shuffle
-    of the small side, and shows Spark its true size, so it is broadcast only if it fits.
+    A summary within the session's broadcast limit is broadcast, and ``rows`` stay where they are. Otherwise the keys of
+    crowded cells are salted, each by as much as it needs: their rows are dealt out by the input partition they lie in,
+    which also separates identical rows and is the same when a task is retried. This takes one more pass over the keys.
     """
-    apply_job_settings(rows.sparkSession)
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    if _fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(on), how)
+
+    salts = F.floor(F.col("cell_rows") / F.col("all_rows") * CELLS / 4)
+    crowded = cell_counts(rows, on).select(F.col("cell").alias("_cell"), salts.alias("_salts")).where("_salts > 1")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salts = side.join(F.broadcast(crowded), hash_cell(on) == F.col("_cell"), "left").fillna({"_salts": 1})
+        return with_salts.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), "_salts"))
+    repeated = salted(summary, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import skew_join
 from airtally.operators.merges import replace_groups
 from airtally.plans.lineage import FactTables, MonthlyView
 from airtally.session import side_by_side
@@ -43,12 +44,8 @@ def _refresh_monthly(store: Store, facts: FactTables, run_time: datetime, rebuil
         table.overwrite(_stamped(facts.sum_by_month(staged.read()), table, run_time))
     elif months := pending.parts():
         affected = pending.read()
-        # Both sides are read from storage, so adaptive execution can split a very large customer-month.
-        rows = (
-            staged.read(months)
-            .withColumn(facts.monthly.monthly_by, facts.staged.month())
-            .join(affected, affected.columns, "left_semi")
-        )
+        in_months = staged.read(months).withColumn(facts.monthly.monthly_by, facts.staged.month())
+        rows = skew_join(in_months, affected, affected.columns, "left_semi")
         fresh = _stamped(facts.sum_by_month(rows), table, run_time)
         table.overwrite(replace_groups(table.read(months), affected, fresh), months)
 

@@ -17,6 +17,7 @@ from airtally.functions.records import as_json
 from airtally.functions.times import parse_time
 from airtally.operators.constraints import Constraints
 from airtally.operators.dedup import duplicate_keys
+from airtally.operators.joins import skew_join
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.session import side_by_side
@@ -79,11 +80,10 @@ def find_null_ids(rows: DataFrame, feed: Feed, period: Period | None = None) ->
 def find_duplicates(rows: DataFrame, feed: Feed, scratch: Scratch, period: Period | None = None) -> DataFrame:
     """Every copy of each id that repeats inside ``period``, including its copies outside.
 
-    The ids are written out first. Spark then broadcasts them if they are few, as in a daily run, and the feed is not
-    shuffled. Otherwise adaptive execution splits an id with very many copies over several tasks.
+    The ids are written out first to learn their size. If they are few, as in a daily run, the feed is not shuffled.
     """
     repeated = scratch.keep(duplicate_keys(_limited(rows, feed, period), [feed.key]).drop("copies"))
-    return as_findings(rows.join(repeated, feed.key, "left_semi"), feed, DUPLICATE_ID)
+    return as_findings(skew_join(rows, repeated, [feed.key], "left_semi"), feed, DUPLICATE_ID)
 
 
 def find_invalid_times(sessions: DataFrame, period: Period | None = None) -> DataFrame:

@@ -8,10 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
-    # Split the partition of a very large join key even if the aggregate that follows must then shuffle again.
+    # Split a join's oversized partition even if the aggregate that follows must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

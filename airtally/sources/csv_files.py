@@ -86,9 +86,7 @@ def load_csv_folder(store: Store, folder: str, multiline: bool = True) -> DataFr
 
 def stored_feeds(store: Store) -> FeedRows:
     """The source tables that ``load_csv_folder`` filled, as input for the warehouse jobs."""
-    if missing := [spec.name for spec in SOURCE_TABLES.values() if not store[spec].was_written()]:
-        raise FileNotFoundError(f"{store.folder.path} has no {', '.join(missing)}")
-    return {feed: store[spec].read() for feed, spec in SOURCE_TABLES.items()}
+    return {feed: store[spec].require_written().read() for feed, spec in SOURCE_TABLES.items()}
 
 
 def control_totals(feeds: FeedRows) -> DataFrame:

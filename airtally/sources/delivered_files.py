@@ -1,6 +1,6 @@
 """Loading delivered CSV files, given line by line, each wholly or not at all.
 
-Lines are checked wherever they lie and files are judged from sums over their lines, so no file is ever gathered in one
+Lines are checked wherever they lie and a file's verdict is a sum over its lines, so no file is ever gathered in one
 task, however long it is.
 """
 
@@ -16,7 +16,7 @@ from airtally.operators.constraints import Constraints
 from airtally.operators.joins import skew_join
 from airtally.operators.merges import upsert, without_keys
 from airtally.session import side_by_side
-from airtally.sources.feeds import FACT_FEEDS, FEEDS, Feed
+from airtally.sources.feeds import FACT_FEEDS, FEEDS, Feed, FeedRows
 from airtally.sources.tables import Store, TableSpec
 
 FIELDS = [f"field_{position}" for position in range(1, 6)]
@@ -77,7 +77,7 @@ def _field(feed: Feed, column: str) -> Column:
     return F.col(FIELDS[list(feed.columns).index(column)])
 
 
-def judge_files(parsed: DataFrame) -> DataFrame:
+def file_verdicts(parsed: DataFrame) -> DataFrame:
     """One row per file: whether it loads, its first bad line, and control totals over what it loads."""
     record, good = F.col("is_record"), F.count_if("bad") == 0
 
@@ -102,13 +102,18 @@ def load_deliveries(store: Store, lines: DataFrame) -> DataFrame:
     log = store[DELIVERY_LOG]
     with Scratch(store.spark) as scratch:
         parsed = scratch.keep(parse_lines(lines))
-        verdicts = without_keys(judge_files(parsed), log.read().where(F.col("status") == "loaded"), DELIVERY_LOG.key)
+        verdicts = without_keys(file_verdicts(parsed), log.read().where(F.col("status") == "loaded"), DELIVERY_LOG.key)
         verdicts = scratch.keep(verdicts)
         side_by_side(store.spark, *(partial(_add_records, store, feed, parsed, verdicts) for feed in FEEDS))
         log.overwrite(upsert(log.read(), verdicts, DELIVERY_LOG.key))
     return log.read()
 
 
+def delivered_feeds(store: Store) -> FeedRows:
+    """The records of all files loaded so far, as input for the warehouse jobs."""
+    return {feed: store[spec].require_written().read() for feed, spec in DELIVERED_TABLES.items()}
+
+
 def _add_records(store: Store, feed: Feed, parsed: DataFrame, verdicts: DataFrame) -> None:
     """The table is asked, not only the log, because a load may have stopped between writing the two."""
     table, of_feed = store[DELIVERED_TABLES[feed]], F.col("feed") == feed.name

@@ -92,6 +92,12 @@ class Table:
         """Whether any write has succeeded, even one of no rows."""
         return self._current().number > 0
 
+    def require_written(self) -> Table:
+        """This table, for a reader who must not mistake a wrong location for an empty table."""
+        if not self.was_written():
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return self
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write was marked with this or a later batch of a stream."""
         return self._current().last_batch >= batch_id

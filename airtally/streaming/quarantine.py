@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.folders import Scratch
 from airtally.operators.dedup import latest_per_key
+from airtally.operators.joins import skew_join
 from airtally.operators.unions import union_all
 from airtally.periods import now
 from airtally.quality.quarantine import DUPLICATE_ID, as_findings, find_invalid_times, find_null_ids, quarantine
@@ -37,7 +38,7 @@ def quarantine_batch(store: Store, rows: DataFrame, batch_id: int) -> None:
         first_copies = known.where(~F.col("repeated"))
         repeated_ids = ids.where("repeated").unionByName(known).select(*key)
 
-        duplicates = union_all([arrived.join(repeated_ids, key, "left_semi"), first_copies])
+        duplicates = union_all([skew_join(arrived, repeated_ids, key, "left_semi"), first_copies])
         findings = [
             find_null_ids(rows, SESSIONS),
             find_invalid_times(rows),

@@ -1,6 +1,6 @@
 """The physical plans that the jobs rely on at scale."""
 
-import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -15,7 +15,8 @@ from airtally.operators.joins import skew_join
 from airtally.periods import HISTORY, Period, instant
 from airtally.quality.quarantine import find_duplicates
 from airtally.session import apply_job_settings
-from airtally.sources.feeds import BILLING, SESSIONS
+from airtally.sources.feeds import BILLING, SESSIONS, read_raw
+from tests.comparing import rows_of
 
 
 def final_plan(rows) -> str:
@@ -67,26 +68,43 @@ def test_the_customer_table_shuffles_only_reduced_rows_and_none_for_its_joins(la
     assert sum("FileScan" in step for step in steps) == 3
 
 
-def test_a_summary_join_splits_a_hot_key_where_a_plain_join_does_not(skewed_sessions):
-    repeated = duplicate_keys(skewed_sessions, ["session_id"])
-    assert "skew=true" not in final_plan(skewed_sessions.join(repeated, "session_id", "left_semi"))
-    joined = skew_join(skewed_sessions, repeated, ["session_id"], "left_semi")
-    assert "skew=true" in final_plan(joined.groupBy("session_id").agg(F.max("start_time")))
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest task produces."""
+    per_task = Counter(rows_of(rows.select(F.spark_partition_id())))
+    return max(per_task.values()) / per_task.total()
 
 
-def test_the_copies_of_a_hot_id_are_captured_by_several_tasks(large_cluster, skewed_sessions):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed_sessions, how):
+    rows = skewed_sessions.select("session_id", "end_time").replace("1", None, "session_id")
+    summary = rows.where(~F.col("session_id").endswith("7")).groupBy("session_id").count()
+    assert rows_of(skew_join(rows, summary, ["session_id"], how)) == rows_of(rows.join(summary, "session_id", how))
+
+
+def test_identical_copies_of_a_hot_id_are_captured_by_several_tasks(large_cluster, skewed_sessions):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    identical = skewed_sessions.withColumns({"start_time": F.lit(""), "data_used_mb": F.lit(1)})
     with Scratch(large_cluster) as scratch:
-        findings = find_duplicates(materialize(skewed_sessions), SESSIONS, scratch)
-        assert "skew=true" in final_plan(findings)
-        assert findings.count() == 10_000
+        findings = find_duplicates(identical, SESSIONS, scratch)
+        assert findings.count() == 10_000 and largest_share(findings) < 0.4
+    assert largest_share(identical.join(duplicate_keys(identical, ["session_id"]), "session_id", "left_semi")) == 1
+
+
+def test_a_small_summary_is_broadcast_and_the_rows_are_not_shuffled(spark, small_data):
+    with Scratch(spark) as scratch:
+        plan = final_plan(find_duplicates(read_raw(spark, small_data, SESSIONS.table), SESSIONS, scratch))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_a_hot_customers_sessions_meet_their_payments_in_several_tasks(skewed_sessions):
     names = {"session_id": "transaction_id", "data_used_mb": "amount", "start_ts": "transaction_ts"}
     unpaid = sessions_without_payment(materialize(skewed_sessions.withColumnsRenamed(names)), skewed_sessions, HISTORY)
-    assert re.search(r"Join\(skew=true\)", final_plan(unpaid))
+    assert "skew=true" in final_plan(unpaid)
 
 
-def test_settings_of_the_sessions_owner_are_respected(large_cluster):
-    assert large_cluster.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "4k"
-    assert large_cluster.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+def test_settings_of_the_sessions_owner_are_respected(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    apply_job_settings(session)
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
