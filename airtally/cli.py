@@ -47,7 +47,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code. A closed quality gate has its own, as a retry would not open it."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job is _query and args.period and "period" not in inspect.signature(QUERIES[args.name]).parameters:
+        parser.error(f"{args.name} takes no period")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     try:
@@ -60,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Replace the store's three source tables by a folder of CSV feeds."""
-    load_csv_folder(Store(spark, args.store), args.folder, multiline=not args.single_line).show(truncate=False)
+    load_csv_folder(Store(spark, args.store), args.folder).show(truncate=False)
 
 
 def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
@@ -155,7 +158,6 @@ def _parser() -> ArgumentParser:
 
     load_csv = command("load-csv", _load_csv)
     load_csv.add_argument("folder", help="folder with a file or folder <table name>.csv per feed")
-    load_csv.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
 
     command("load-deliveries", _load_deliveries).add_argument("data", help="folder with feed_file_lines.parquet")
 

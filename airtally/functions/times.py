@@ -13,6 +13,7 @@ DAY = 86_400
 _LOCAL_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _WITHOUT_OFFSET = _LOCAL_TIME + r" *\z"
 _WITH_OFFSET = _LOCAL_TIME + r"(?:Z|[+-]\d\d:\d\d) *\z"
+_PLAIN_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def parse_time(column: str) -> Column:
@@ -28,6 +29,16 @@ def parse_time(column: str) -> Column:
     )
 
 
+def is_earlier(column: str, other: str) -> Column:
+    """Whether one time text names an earlier instant than another. Any other outcome is false or null.
+
+    Two texts in the same plain form sort like their instants, so most pairs are settled without parsing.
+    """
+    same_form = F.substring(column, 11, 1) == F.substring(other, 11, 1)
+    plain = (F.octet_length(column) == _PLAIN_LENGTH) & (F.octet_length(other) == _PLAIN_LENGTH) & same_form
+    return F.when(~plain | (F.col(column) < F.col(other)), parse_time(column) < parse_time(other))
+
+
 def written_date(column: str) -> Column:
     """The date that readable time text spells, whatever its offset."""
     return F.ltrim(column).try_cast("date")

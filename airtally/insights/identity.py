@@ -39,7 +39,7 @@ def likely_owners(orphans: DataFrame, customers: DataFrame) -> DataFrame:
     """The orphan ids that equal exactly one customer's id apart from outer spaces and leading zeros, with that id."""
 
     def bare(column: str) -> Column:
-        return F.nullif(F.ltrim(F.trim(column), F.lit("0")), F.lit("")).alias("bare_id")
+        return F.nullif(F.regexp_replace(F.trim(column), "^0+", ""), F.lit("")).alias("bare_id")
 
     unambiguous = (
         customers.groupBy(bare("customer_id"))

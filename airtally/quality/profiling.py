@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import zero_if_null
-from airtally.functions.times import parse_time, utc_date
+from airtally.functions.times import is_earlier, parse_time, utc_date
 from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import skew_join
 from airtally.operators.unions import union_all
@@ -14,10 +14,6 @@ from airtally.sources.feeds import SESSIONS, Feed
 VALUE_COLUMNS = ("amount", "data_used_mb", "name", "email", "country")
 
 
-def _ends_before_start(feed: Feed) -> Column:
-    return parse_time("end_time") < parse_time("start_time") if feed == SESSIONS else F.lit(False)
-
-
 def column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
     """One row per source column with its nulls and distinct values, and what else applies to an id or a time.
 
@@ -92,7 +88,7 @@ def daily_defects(rows: DataFrame, feed: Feed) -> DataFrame:
         F.count_if(feed.lacks_id()).alias("null_id_rows"),
         F.count_if(F.isnull(feed.measure)).alias("null_measure_rows"),
         F.count_if(parse_time(feed.event_time).isNull()).alias("no_time_rows"),
-        F.count_if(_ends_before_start(feed)).alias("backwards_rows"),
+        F.count_if(is_earlier("end_time", "start_time") if feed == SESSIONS else F.lit(False)).alias("backwards_rows"),
         F.count(feed.key).alias("id_rows"),
     )
     new_ids = (

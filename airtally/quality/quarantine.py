@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import Scratch
 from airtally.functions.records import as_json
-from airtally.functions.times import parse_time
+from airtally.functions.times import is_earlier
 from airtally.operators.constraints import Constraints
 from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import skew_join
@@ -88,9 +88,8 @@ def find_duplicates(rows: DataFrame, feed: Feed, scratch: Scratch, period: Perio
 
 def find_invalid_times(sessions: DataFrame, period: Period | None = None) -> DataFrame:
     """Sessions that end before they start. Equal instants and unreadable times are not findings."""
-    start = F.col("event_ts") if period else parse_time("start_time")
-    backwards = _limited(sessions, SESSIONS, period).where(parse_time("end_time") < start)
-    return as_findings(backwards, SESSIONS, INVALID_TIME)
+    backwards = sessions.where(is_earlier("end_time", "start_time"))
+    return as_findings(_limited(backwards, SESSIONS, period), SESSIONS, INVALID_TIME)
 
 
 def _limited(rows: DataFrame, feed: Feed, period: Period | None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Spark sessions, the settings the jobs count on, and running independent steps side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,14 +31,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_job_settings((builder.master(master) if master else builder).getOrCreate())
 
 
-def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
-    """Give the session each of ``settings`` that its owner has not set."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def apply_job_settings(spark: SparkSession) -> SparkSession:
+    """Give the session each of the ``JOB_SETTINGS`` that its owner has not set."""
+    _set_missing(spark, JOB_SETTINGS)
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use each of ``settings`` that the session's owner has not set. A stream keeps them for life."""
+    added = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

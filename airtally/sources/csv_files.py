@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.numbers import GRAND_TOTAL, parse_amount, total
 from airtally.functions.records import add_up
+from airtally.operators.sequences import scan_in_slices
 from airtally.operators.unions import union_all
 from airtally.session import side_by_side
 from airtally.sources.feeds import FACT_FEEDS, FEEDS, Feed, FeedRows
@@ -42,13 +43,53 @@ def with_typed_measure(text_rows: DataFrame, feed: Feed) -> DataFrame:
     return text_rows.withColumn(feed.measure, F.when(text.isNotNull(), F.coalesce(parse_amount(text), refusal)))
 
 
-def read_csv(spark: SparkSession, path: str, feed: Feed, multiline: bool = True) -> DataFrame:
-    """A feed from a CSV file or a folder of them. A job that meets a malformed row fails.
+def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """A feed from a CSV file or a folder of them. A malformed row raises at once or fails the job that meets it.
 
-    ``multiline`` allows line breaks inside quotes, but then a file cannot be split between tasks. Turn it off for a
-    feed that comes as a few very large files.
+    However large a file is, it is split between tasks. Spark's reader can do that only if every line is a record, which
+    a first pass finds out. Otherwise the records are put together from their lines.
     """
-    return with_typed_measure(spark.read.csv(path, text_schema(feed), multiLine=multiline, **READ_OPTIONS), feed)
+    lines = spark.read.text(path)
+    if lines.where(_has_open_quote() | (F.trim("value") == "")).isEmpty():
+        return with_typed_measure(spark.read.csv(path, text_schema(feed), **READ_OPTIONS), feed)
+    fields = F.from_csv("record", text_schema(feed), {**READ_OPTIONS, "header": "false"})
+    return with_typed_measure(_records(spark, path).select(F.inline(F.array(fields))), feed)
+
+
+def _has_open_quote() -> Column:
+    """Whether a line has an odd number of quotes, and so begins or ends a value with a line break."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return quotes.bitwiseAND(1) == 1
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every ``record`` after a file's header.
+
+    Lines with an open quote pair up, and each pair encloses one record. So a running count of them, carried from one
+    block of a file to the next, tells every line where it belongs.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        # Only the order within a block matters, and a task that is retried reads its block in the same order.
+        F.monotonically_increasing_id().alias("position"),
+        _has_open_quote().cast("bigint").alias("open"),
+    )
+    if unclosed := lines.groupBy("file").agg(F.bit_xor("open").alias("open")).where("open = 1").first():
+        raise MalformedCsv(f"{unclosed.file} has a quote that is never closed")
+
+    running = {"line_no": F.lit(1), "opened": F.col("open")}
+    counted = scan_in_slices(lines, ["file"], F.col("block"), ["position"], running=running)
+    enclosed = (F.col("open") == 1) | (F.col("opened").bitwiseAND(1) == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    joined = (
+        counted.where(enclosed)
+        .groupBy("file", F.shiftright(F.col("opened") + 1, 1))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    records = union_all([counted.where(~enclosed), joined]).where(F.col("line_no") > 1)
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
 
 
 def write_csv(rows: DataFrame, path: str, feed: Feed) -> None:
@@ -56,28 +97,14 @@ def write_csv(rows: DataFrame, path: str, feed: Feed) -> None:
     rows.select(*feed.columns).write.csv(path, **_DIALECT)
 
 
-def require_closed_quotes(spark: SparkSession, path: str, multiline: bool = True) -> None:
-    """Raise ``MalformedCsv`` for a quote left open, which the CSV reader would silently close where its input ends."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    counts = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), quotes.alias("quotes"))
-    odd = F.col("quotes").bitwiseAND(1) == 1
-    unclosed = counts.where(odd)
-    if multiline:
-        unclosed = unclosed.groupBy("file").agg(F.sum("quotes").alias("quotes")).where(odd)
-    if found := unclosed.first():
-        raise MalformedCsv(f"{found.file} has a quote that is never closed")
-
-
-def load_csv_folder(store: Store, folder: str, multiline: bool = True) -> DataFrame:
+def load_csv_folder(store: Store, folder: str) -> DataFrame:
     """Replace the three source tables by ``<folder>/<table name>.csv`` and report their ``control_totals``.
 
     A feed with a malformed row fails the load and keeps its old table.
     """
 
     def load(feed: Feed) -> None:
-        path = f"{folder}/{feed.table}.csv"
-        require_closed_quotes(store.spark, path, multiline)
-        store[SOURCE_TABLES[feed]].overwrite(read_csv(store.spark, path, feed, multiline))
+        store[SOURCE_TABLES[feed]].overwrite(read_csv(store.spark, f"{folder}/{feed.table}.csv", feed))
 
     store.create(*SOURCE_TABLES.values())
     side_by_side(store.spark, *(partial(load, feed) for feed in FEEDS))

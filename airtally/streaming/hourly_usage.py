@@ -14,7 +14,7 @@ from airtally.models.staging import candidates
 from airtally.operators.constraints import Constraints
 from airtally.operators.unions import union_all
 from airtally.periods import Period
-from airtally.session import apply_job_settings
+from airtally.session import default_settings
 from airtally.sources.feeds import SESSIONS
 from airtally.sources.tables import Store, TableSpec
 from airtally.streaming.inbox import apply_batches
@@ -26,12 +26,13 @@ HOURLY_USAGE = TableSpec(
     monthly_by="hour_start",
 )
 
-# Two days of reports do not fit on the executors' heaps.
+# Two days of reports do not fit on the executors' heaps. No result waits for the watermark, so no batch runs for it.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -61,8 +62,8 @@ def start_hourly_usage(
     def apply(rows: DataFrame, batch_id: int) -> None:
         add_reports(store, rows, customers, batch_id)
 
-    apply_job_settings(store.spark, STATE_SETTINGS)
-    return apply_batches(reports, store, HOURLY_USAGE.name, apply, every)
+    with default_settings(sessions.sparkSession, STATE_SETTINGS):
+        return apply_batches(reports, store, HOURLY_USAGE.name, apply, every)
 
 
 def add_reports(store: Store, reports: DataFrame, customers: DataFrame, batch_id: int) -> None:

@@ -51,7 +51,10 @@ def apply_batches(
     The checkpoint lies in the store, so that batch numbers always belong to the tables beside it. After a failure the
     last batch comes again under the same number, and ``apply`` must then change nothing twice.
     """
-    writer = stream.writeStream.option("checkpointLocation", (store.folder / "checkpoints" / name).path)
+    checkpoints = store.folder / "checkpoints"
+    if others := set(checkpoints.names()) - {name}:
+        raise ValueError(f"{store.folder.path} belongs to the stream {min(others)}; give {name} a store of its own")
+    writer = stream.writeStream.option("checkpointLocation", (checkpoints / name).path)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.foreachBatch(apply).start()
 

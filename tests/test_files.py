@@ -1,5 +1,6 @@
 """CSV loads, delivered files and the JSON export."""
 
+import csv
 import json
 from decimal import Decimal
 from pathlib import Path
@@ -22,6 +23,7 @@ from tests.sample_feeds import FIRST_QUARTER
 # Made up for the tests: text that CSV and JSON have to escape, and lines that are broken on purpose.
 HARD_TEXTS = [None, "", " ", '"', '""', ",", "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n\n", "#1", "null", "\\N", "₦𝟘"]
 MALFORMED_LINES = [
+    "",
     "t1,c1,1.00,NGN",
     "t1,c1,1.00,NGN,2024-01-01 00:00:00,extra",
     "t1,c1,much,NGN,2024-01-01 00:00:00",
@@ -48,6 +50,17 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "csv"), CUSTOMERS)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_values_is_split_between_tasks(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    texts = [text for text in HARD_TEXTS if text is not None] + ["longer than a block\n" * 20]
+    rows = [(f"c{n:02d}", text, "", text, "x") for n, text in enumerate(texts * 2)]
+    with open(tmp_path / "feed.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=line_end).writerows([["two line\nheader"] * 5, *rows])
+    assert rows_of(read_csv(session, str(tmp_path / "feed.csv"), CUSTOMERS)) == rows
+
+
 def test_loading_csv_twice_leaves_exactly_the_feeds(spark, store, tmp_path, awkward_data):
     feeds = read_feeds(spark, awkward_data)
     for feed, rows in feeds.items():
@@ -58,12 +71,12 @@ def test_loading_csv_twice_leaves_exactly_the_feeds(spark, store, tmp_path, awkw
         assert rows_of(loaded) == rows_of(feeds[feed], *feed.columns)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_malformed_row_fails_the_load_and_keeps_the_old_table(store, tmp_path, multiline):
-    load_csv_folder(store, csv_folder(tmp_path / "good", GOOD_LINE), multiline)
+@pytest.mark.parametrize("neighbour", [GOOD_LINE, 't0,"two\nlines",1,,'])
+def test_a_malformed_row_fails_the_load_and_keeps_the_old_table(store, tmp_path, neighbour):
+    load_csv_folder(store, csv_folder(tmp_path / "good", GOOD_LINE))
     for number, line in enumerate(MALFORMED_LINES):
         with pytest.raises((MalformedCsv, PySparkException, Py4JJavaError)):
-            load_csv_folder(store, csv_folder(tmp_path / f"bad{number}", GOOD_LINE, line), multiline)
+            load_csv_folder(store, csv_folder(tmp_path / f"bad{number}", neighbour, line))
     assert rows_of(store[SOURCE_TABLES[BILLING]].read()) == [GOOD_ROW]
 
 
@@ -83,7 +96,7 @@ def delivery(spark, **files):
 
 def test_a_delivered_file_loads_wholly_or_not_at_all_and_only_once(spark, store):
     records = store[DELIVERED_TABLES[BILLING]]
-    lines = delivery(spark, file1=[GOOD_LINE, GOOD_LINE], file2=[GOOD_LINE, "", *MALFORMED_LINES], file3=[])
+    lines = delivery(spark, file1=[GOOD_LINE, GOOD_LINE], file2=[GOOD_LINE, *MALFORMED_LINES], file3=[])
     for _ in range(2):
         log = rows_of(load_deliveries(store, lines), "file_id", "status", "bad_lines", "first_bad_line", "row_count")
         assert log == [(1, "loaded", 0, None, 2), (2, "rejected", 8, 3, 0), (3, "loaded", 0, None, 0)]

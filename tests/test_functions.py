@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from airtally.functions.numbers import AMOUNT, PRECISE, floor_div, parse_amount, ratio
 from airtally.functions.text import title_case
-from airtally.functions.times import duration_seconds, iso_text, parse_time, utc_date, utc_month, written_date
+from airtally.functions.times import (
+    duration_seconds,
+    is_earlier,
+    iso_text,
+    parse_time,
+    utc_date,
+    utc_month,
+    written_date,
+)
 from airtally.periods import Period, instant
 from tests.awkward_tables import UNREADABLE
 from tests.building import frame
@@ -38,6 +46,21 @@ def test_other_text_and_impossible_times_are_null(spark):
     assert_maps(spark, "string", parse_time("x"), dict.fromkeys([None, "2026-05-01 10:00:00+25:00", *UNREADABLE]))
 
 
+def test_times_are_ordered_by_instant_and_not_by_text(spark):
+    expected = {
+        "2026-01-01 09:59:59": True,
+        "2026-01-01T09:00:00": True,
+        "2026-01-01 10:30:00+01:00": True,
+        "2026-01-01 10:00:00": False,
+        "2026-01-01 09:30:00-01:00": False,
+        " 2026-01-01 11:00:00": False,
+        "2025-02-30 00:00:00": False,
+        None: False,
+    }
+    rows = frame(spark, {"x": "string", "y": "string"}, [(text, "2026-01-01 10:00:00") for text in expected])
+    assert dict(rows_of(rows.select("x", is_earlier("x", "y").eqNullSafe(True)))) == expected
+
+
 def test_the_written_date_ignores_the_offset(spark):
     assert_maps(spark, "string", written_date("x"), {" 2026-01-01T00:30:00+01:00": date(2026, 1, 1)})
 

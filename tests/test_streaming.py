@@ -206,3 +206,11 @@ def test_hourly_usage_counts_resent_reports_once_and_forgets_old_ones(spark, sto
     state = [operator for progress in query.recentProgress for operator in progress.stateOperators]
     assert sum(operator.numRowsRemoved for operator in state) > 0
     assert sum(operator.numRowsDroppedByWatermark for operator in state) == 0
+
+
+def test_a_second_stream_cannot_use_the_same_store(deliveries):
+    deliveries.deliver(BILLING.table, [])
+    deliveries.deliver(SESSIONS.table, [])
+    deliveries.drain(start_watch)
+    with pytest.raises(ValueError, match="belongs to the stream silent_customers"):
+        deliveries.drain(start_mismatches)

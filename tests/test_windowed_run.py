@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,7 +15,7 @@ from airtally.quality.quarantine import NULL_ID, QUARANTINE, IssueCounts
 from airtally.quality.validation import QualityGateError
 from airtally.session import side_by_side
 from airtally.sources.feeds import read_feeds
-from airtally.sources.tables import Store, Table
+from airtally.sources.tables import Store
 from airtally.statements import statement
 from tests.building import feeds_of
 from tests.comparing import assert_matches_sql, rows_of
@@ -101,30 +102,34 @@ def test_the_lookback_decides_which_late_rows_are_loaded(spark, store):
     assert stored(store, catalog.STG_BILLING, "transaction_id") == [("five days",), ("one day",)]
 
 
-@pytest.mark.parametrize("failing", ["stg_billing", "agg_monthly_revenue", "agg_arpu", "user_analytics"])
-def test_a_run_that_fails_at_any_table_is_completed_by_a_restart(spark, store, monkeypatch, failing):
+def failing_at(store, spec):
+    """The same store, opened by a job that cannot write one of its tables."""
+    broken = Store(store.spark, store.folder.path)
+    broken[spec].overwrite = Mock(side_effect=OSError("the cluster went away"))
+    return broken
+
+
+def test_a_run_that_fails_at_any_table_is_completed_by_a_restart(spark, tmp_path):
     handed_over = ("t5", "c3", "60.00", None, "2024-04-01 12:00:00")
     feeds = feeds_of(spark, [*BILLING_ROWS, handed_over], customers=CUSTOMER_ROWS)
-    WindowedRun(feeds, store, FIRST_QUARTER).run()
-    published, overwrite = stored(store, catalog.USER_ANALYTICS), Table.overwrite
-
-    def overwrite_or_fail(table, *arguments, **options):
-        if table.spec.name == failing:
-            raise OSError("the cluster went away")
-        overwrite(table, *arguments, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "overwrite", overwrite_or_fail)
-        WindowedRun(feeds, store, TURN_OF_APRIL).run()
-    assert stored(store, catalog.USER_ANALYTICS) == published
-    assert loaded_until(store, JOB_NAME) == FIRST_QUARTER.end
-
-    reopened = Store(spark, store.folder.path)
-    WindowedRun(feeds, reopened, TURN_OF_APRIL).run()
-    both_windows = Period(FIRST_QUARTER.start, TURN_OF_APRIL.end)
-    assert stored(reopened, catalog.USER_ANALYTICS) == rows_of(analytics_of_feeds(feeds, both_windows))
-    for spec in (catalog.AGG_USER_REVENUE, catalog.AGG_ARPU, catalog.AGG_MONTHLY_REVENUE):
-        assert ("c9",) not in stored(reopened, spec, "customer_id")
+    expected = rows_of(analytics_of_feeds(feeds, Period(FIRST_QUARTER.start, TURN_OF_APRIL.end)))
+
+    def fail_and_restart(failing):
+        store = Store(spark, str(tmp_path / failing.name))
+        WindowedRun(feeds, store, FIRST_QUARTER).run()
+        published = stored(store, catalog.USER_ANALYTICS)
+        with pytest.raises(OSError):
+            WindowedRun(feeds, failing_at(store, failing), TURN_OF_APRIL).run()
+        assert stored(store, catalog.USER_ANALYTICS) == published
+        assert loaded_until(store, JOB_NAME) == FIRST_QUARTER.end
+
+        WindowedRun(feeds, Store(spark, store.folder.path), TURN_OF_APRIL).run()
+        assert stored(store, catalog.USER_ANALYTICS) == expected
+        for spec in (catalog.AGG_USER_REVENUE, catalog.AGG_ARPU, catalog.AGG_MONTHLY_REVENUE):
+            assert ("c9",) not in stored(store, spec, "customer_id")
+
+    in_write_order = (catalog.STG_BILLING, catalog.AGG_MONTHLY_REVENUE, catalog.AGG_ARPU, catalog.USER_ANALYTICS)
+    side_by_side(spark, *(partial(fail_and_restart, spec) for spec in in_write_order))
 
 
 def test_overlapping_runs_in_order_equal_one_full_build(spark, store, awkward_data):
