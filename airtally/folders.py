@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Most columns are ids and times that hardly repeat. Without dictionaries a write takes half as long for files about a
+# tenth larger, and a file's size says more about the memory that broadcasting it would take.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -96,7 +100,7 @@ class Scratch(OwnFolder):
         The result is computed once, survives the loss of executors, and has a known size when Spark plans a join.
         """
         path = OwnFolder(self, "rows").path
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import GRAND_TOTAL, floor_div
 from airtally.operators.sequences import running_totals
 
+# The least and the greatest revenue per megabyte that count as normal.
+ACCEPTED_BAND = (Decimal(5), Decimal(500))
+
 
 def churn_flags(
     analytics: DataFrame,
@@ -61,17 +64,23 @@ def one_sided(revenue: Column, usage: Column) -> Column:
     )
 
 
-def mismatches(analytics: DataFrame, low: Decimal = Decimal(5), high: Decimal = Decimal(500)) -> DataFrame:
-    """Customers with only revenue or only usage, or whose revenue per megabyte lies outside ``low`` to ``high``.
+def mismatch_kind(band: tuple[Decimal, Decimal] = ACCEPTED_BAND) -> Column:
+    """How a customer's revenue and usage disagree: one is missing, or their ratio lies outside ``band``; else null.
 
     The band is tested by multiplying, so that no rounding decides a case on its edge.
     """
     revenue, usage = F.col("total_revenue"), F.col("total_data_used_mb")
-    both = (revenue > 0) & (usage > 0)
-    mismatch = (
+    low, high = band
+    return (
         one_sided(revenue, usage)
-        .when(both & (revenue < usage * low), "underbilled")
-        .when(both & (revenue > usage * high), "overbilled")
+        .when((revenue > 0) & (revenue < usage * low), "underbilled")
+        .when((usage > 0) & (revenue > usage * high), "overbilled")
     )
-    per_mb = F.when(both, revenue.cast("double") / usage).alias("revenue_per_mb")
-    return analytics.select("customer_id", revenue, usage, per_mb, mismatch.alias("mismatch")).dropna(subset="mismatch")
+
+
+def mismatches(analytics: DataFrame, band: tuple[Decimal, Decimal] = ACCEPTED_BAND) -> DataFrame:
+    """The customers who have a ``mismatch_kind``, with their revenue per megabyte if both are positive."""
+    revenue, usage = F.col("total_revenue"), F.col("total_data_used_mb")
+    per_mb = F.when((revenue > 0) & (usage > 0), revenue.cast("double") / usage).alias("revenue_per_mb")
+    labelled = analytics.select("customer_id", revenue, usage, per_mb, mismatch_kind(band).alias("mismatch"))
+    return labelled.dropna(subset="mismatch")

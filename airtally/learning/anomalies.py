@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from airtally.folders import materialize
 from airtally.functions.numbers import log_scale
+from airtally.insights.customer_value import mismatch_kind
 
-MEASURES = ("total_revenue", "total_transactions", "total_data_used_mb", "total_sessions", "avg_session_duration_sec")
-# The squared distance that 99.9% of normally distributed accounts stay below, with five measures.
-ORDINARY_LIMIT = 20.515
+MEASURES = ("total_revenue", "total_transactions", "total_data_used_mb", "total_sessions")
+# The squared distance that 99.9% of normally distributed accounts stay below, with four measures.
+ORDINARY_LIMIT = 18.467
 REFITS = 2
 # Added to every variance, so that constant or duplicated measures leave the covariance invertible.
 RIDGE = 1e-4
@@ -44,6 +45,7 @@ def account_scores(analytics: DataFrame) -> DataFrame:
     """Each active customer's ``unusual_score``, with the measure that fits the others least and whether it is too high.
 
     The norm is fitted again without the accounts that it finds unusual, so that these cannot widen it and hide.
+    ``rule_mismatch`` is what the fixed rules say; an unusual account without one is a case that they miss.
     """
     active = analytics.where(F.col("total_transactions") + F.col("total_sessions") > 0)
     logs = (log_scale(name).alias(log) for name, log in zip(MEASURES, _LOGS))
@@ -64,6 +66,7 @@ def account_scores(analytics: DataFrame) -> DataFrame:
         (F.col("squared") > ORDINARY_LIMIT).alias("unusual"),
         F.col("worst.measure").alias("least_expected"),
         F.when(F.col("worst.high"), "high").otherwise("low").alias("direction"),
+        mismatch_kind().alias("rule_mismatch"),
     )
 
 

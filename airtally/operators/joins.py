@@ -1,4 +1,4 @@
-"""Joining detail rows, of which one key may hold a large share, to a summary of their keys."""
+"""Joining a very large table, in which one key may hold a large share of the rows, to a smaller table of keys."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = 8192
+# An id filter broadcasts about this many stems at most, each no longer than the greatest of these lengths.
+MAX_STEMS = 100_000
+STEM_LENGTHS = (*range(1, 17), 20, 24, 32)
 
 
 def hash_cell(keys: Sequence[str]) -> Column:
@@ -29,6 +32,8 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     crowded cells are salted, each by as much as it needs: their rows are dealt out by the input partition they lie in,
     which also separates identical rows and is the same when a task is retried. This takes one more pass over the keys.
     """
+    if rows.select(*on).dtypes != summary.select(*on).dtypes:
+        raise TypeError(f"equal keys hash alike only if their types are equal: {list(on)}")
     if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(on), how)
 
@@ -44,6 +49,27 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def narrowed(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, drop most rows of ``history`` whose text ``key`` is not in ``wanted``, and no others.
+
+    It goes before an exact join to ids that are too many to broadcast. Their distinct stems are broadcast instead, at
+    the greatest length that fits. Ids that are issued in sequence share few stems, so a join to some days' ids shuffles
+    little more than those days. Random ids only make the filter useless, never wrong.
+    """
+    ids = wanted.select(key)
+    if _fits_broadcast(ids):
+        return history
+    counts = ids.agg(*(F.approx_count_distinct(F.substring(key, 1, length)) for length in STEM_LENGTHS)).first()
+    length = max((length for length, count in zip(STEM_LENGTHS, counts) if count <= MAX_STEMS), default=0)
+    stem = F.substring(key, 1, length)
+    return history.join(F.broadcast(ids.select(stem.alias("_stem")).distinct()), stem == F.col("_stem"), "left_semi")
+
+
+def rows_with_ids(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, of a table in which no id has many rows."""
+    return narrowed(history, wanted, key).join(wanted.select(key), key, "left_semi")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

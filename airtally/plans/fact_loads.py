@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airtally.folders import Scratch
 from airtally.models.catalog import SESSION_BUCKETS
 from airtally.models.metrics import label_sessions
+from airtally.operators.joins import rows_with_ids
 from airtally.operators.merges import replace_window, upsert, without_keys
 from airtally.operators.unions import union_all
 from airtally.periods import Period
@@ -66,7 +67,7 @@ def merge_facts(
 
 def affected_by(facts: FactTables, stored: DataFrame, batch: DataFrame, cleared: Period | None = None) -> DataFrame:
     """The customer-months of the batch's rows, of the stored rows with the same ids, and of those in ``cleared``."""
-    touched = [batch, stored.join(batch, facts.staged.key, "left_semi")]
+    touched = [batch, rows_with_ids(stored, batch, facts.feed.key)]
     if cleared:
         touched.append(stored.where(cleared.holds(facts.staged.monthly_by)))
     return customer_months(facts, touched)
@@ -93,6 +94,6 @@ def upsert_session_buckets(store: Store, sessions: DataFrame, run_time: datetime
         return
     with Scratch(store.spark) as scratch:
         labels = scratch.keep(labels)
-        touched = labels.unionByName(table.read().join(labels, key, "left_semi"))
+        touched = labels.unionByName(rows_with_ids(table.read(), labels, "session_id"))
         months = SESSION_BUCKETS.months_of(touched)
         table.overwrite(upsert(table.read(months), labels, key), months)

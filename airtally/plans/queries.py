@@ -14,7 +14,7 @@ from airtally.functions.times import utc_date
 from airtally.models import catalog, load_runs, profiles
 from airtally.models.analytics import analytics_of_feeds, customer_analytics
 from airtally.models.staging import read_staged, read_staged_facts, stage
-from airtally.periods import HISTORY, Period, now
+from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
 from airtally.plans import customer_loads, fact_loads, strict_run
 from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.lineage import BILLING_TABLES, SESSION_TABLES, FactTables
@@ -22,8 +22,7 @@ from airtally.plans.publishing import merge_into_warehouse
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, landed_before, landed_within, read_feeds, read_raw
 from airtally.sources.tables import Store
 
-# The last month whose books are closed. Billing extracts it a second time, and the next load overlaps it by two days.
-CLOSED_MONTH = Period.of("2026-05-01", "2026-06-01")
+# Two loads on either side of the last close of the books. The second overlaps the first by its lookback.
 UP_TO_CLOSE = Period(HISTORY.start, CLOSED_MONTH.end)
 SINCE_CLOSE = Period(CLOSED_MONTH.end, HISTORY.end).with_lookback(2)
 

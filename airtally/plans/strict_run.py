@@ -40,13 +40,14 @@ def run_strict(feeds: FeedRows, store: Store, run_date: date, lookback_days: int
     """
     run_time = now()
     store.create(VALIDATION_RESULTS, QUARANTINE)
-    results, *_ = side_by_side(
+    results, _ = side_by_side(
         store.spark,
         partial(log_validation, store, feeds, run_date),
-        partial(_quarantine_whole_tables, store, feeds, run_date, run_time),
         partial(replace_customer_snapshot, store, feeds[CUSTOMERS]),
     )
     blocked = blocked_feeds(results, run_date)
+    if blocked:
+        _quarantine_whole_tables(store, {feed: feeds[feed] for feed in blocked}, run_date, run_time)
     passed = {feed: feeds[feed] for feed in FACT_FEEDS if feed not in blocked}
     catch_up(passed, store, run_date, run_time, lookback_days)
     if blocked:
@@ -71,9 +72,9 @@ def catch_up(
 
 
 def _quarantine_whole_tables(store: Store, feeds: FeedRows, run_date: date, run_time: datetime) -> None:
-    """Each attempt has an id of its own, so the evidence that blocked one outlasts the retry on repaired feeds."""
+    """A feed that passed has nothing to capture, so a run on repaired feeds leaves the date's evidence alone."""
     with Scratch(store.spark) as scratch:
-        quarantine(store, whole_table_findings(feeds, scratch), f"{run_date}@{run_time.isoformat()}", run_time)
+        quarantine(store, whole_table_findings(feeds, scratch), run_date.isoformat(), run_time)
 
 
 def _rebuild_and_merge(store: Store, run_time: datetime) -> None:

@@ -39,7 +39,8 @@ class WindowedRun:
 
     Steps hand nothing to each other but stored tables, and each can be repeated. So a scheduler may call them as
     separate tasks, and a run that stopped anywhere is simply started again. Runs with the same ``run_id`` replace each
-    other's quarantine rows; without one, runs over the same period do.
+    other's quarantine rows; without one, runs over the same period do. Only a blocked run replaces those of a
+    blocked run, so the evidence outlasts the repair.
     """
 
     feeds: FeedRows
@@ -64,6 +65,7 @@ class WindowedRun:
             findings = window_findings(self.feeds, self.period, scratch)
             issues = report_issues(quarantine(self.store, findings, run_id, self.run_time))
         if issues.null_id_rows:
+            self.store[QUARANTINE].relabel(run_id, f"{run_id} blocked")
             raise QualityGateError(f"{issues.null_id_rows} rows have a null id; they are quarantined under {run_id}")
         return issues
 

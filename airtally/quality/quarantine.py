@@ -17,7 +17,7 @@ from airtally.functions.records import as_json
 from airtally.functions.times import is_earlier
 from airtally.operators.constraints import Constraints
 from airtally.operators.dedup import duplicate_keys
-from airtally.operators.joins import skew_join
+from airtally.operators.joins import narrowed, skew_join
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.session import side_by_side
@@ -80,10 +80,11 @@ def find_null_ids(rows: DataFrame, feed: Feed, period: Period | None = None) ->
 def find_duplicates(rows: DataFrame, feed: Feed, scratch: Scratch, period: Period | None = None) -> DataFrame:
     """Every copy of each id that repeats inside ``period``, including its copies outside.
 
-    The ids are written out first to learn their size. If they are few, as in a daily run, the feed is not shuffled.
+    The ids are written out first to learn their size. If they are few, the feed is not shuffled at all.
     """
     repeated = scratch.keep(duplicate_keys(_limited(rows, feed, period), [feed.key]).drop("copies"))
-    return as_findings(skew_join(rows, repeated, [feed.key], "left_semi"), feed, DUPLICATE_ID)
+    copies = skew_join(narrowed(rows, repeated, feed.key), repeated, [feed.key], "left_semi")
+    return as_findings(copies, feed, DUPLICATE_ID)
 
 
 def find_invalid_times(sessions: DataFrame, period: Period | None = None) -> DataFrame:
@@ -99,18 +100,18 @@ def _limited(rows: DataFrame, feed: Feed, period: Period | None) -> DataFrame:
 def window_findings(feeds: FeedRows, period: Period, scratch: Scratch) -> DataFrame:
     """The checks of a windowed run: null ids in all feeds, duplicate ids in the facts, and backwards sessions."""
     null_ids = [find_null_ids(feeds[feed], feed, period) for feed in FEEDS]
-    duplicates = _fact_duplicates(feeds, scratch, period)
+    duplicates = _duplicates_of_each({feed: feeds[feed] for feed in FACT_FEEDS}, scratch, period)
     return union_all([*null_ids, *duplicates, find_invalid_times(feeds[SESSIONS], period)])
 
 
 def whole_table_findings(feeds: FeedRows, scratch: Scratch) -> DataFrame:
-    """The checks of a strict run: null and duplicate ids anywhere in the fact feeds."""
-    null_ids = [find_null_ids(feeds[feed], feed) for feed in FACT_FEEDS]
-    return union_all([*null_ids, *_fact_duplicates(feeds, scratch, None)])
+    """The checks of a strict run: null and duplicate ids anywhere in the given feeds."""
+    null_ids = [find_null_ids(rows, feed) for feed, rows in feeds.items()]
+    return union_all([*null_ids, *_duplicates_of_each(feeds, scratch, None)])
 
 
-def _fact_duplicates(feeds: FeedRows, scratch: Scratch, period: Period | None) -> list[DataFrame]:
-    searches = (partial(find_duplicates, feeds[feed], feed, scratch, period) for feed in FACT_FEEDS)
+def _duplicates_of_each(feeds: FeedRows, scratch: Scratch, period: Period | None) -> list[DataFrame]:
+    searches = (partial(find_duplicates, rows, feed, scratch, period) for feed, rows in feeds.items())
     return side_by_side(scratch.spark, *searches)
 
 

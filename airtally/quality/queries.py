@@ -5,12 +5,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.folders import Scratch
+from airtally.folders import Scratch, materialize
 from airtally.models import analytics
 from airtally.models.catalog import ORPHAN_CUSTOMERS
-from airtally.models.staging import read_staged, read_staged_tables
+from airtally.models.staging import read_staged, read_staged_tables, stage
 from airtally.operators.unions import union_all
-from airtally.periods import HISTORY, Period, instant, now
+from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
 from airtally.quality import arrivals, profiling, quarantine, reconciliation, typed_load, validation
 from airtally.sources.feeds import (
     BILLING,
@@ -25,8 +25,6 @@ from airtally.sources.feeds import (
 )
 from airtally.sources.tables import Store
 
-PREVIOUS_PUBLISH = instant("2026-06-01")
-
 _EVIDENCE = ("record_id", "customer_id", "event_time", "record_json")
 
 
@@ -155,6 +153,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str, period: Period = HIS
     return _each(read_feeds(spark, data_dir, FACT_FEEDS), reconciliation.reconcile, customers, period)
 
 
+def reextract_differences(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
+    """The transactions that a month's second extract voids, adds or alters, to be signed off before it is loaded."""
+    extract = stage(read_raw(spark, data_dir, "src_billing_reextract"), BILLING, month)
+    return reconciliation.extract_differences(materialize(read_staged(spark, data_dir, BILLING)), extract, month)
+
+
 def orphan_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The stored exception table of ids that have activity but no profile."""
     exceptions = Store.temporary(spark)[ORPHAN_CUSTOMERS]
@@ -163,7 +167,7 @@ def orphan_customers(spark: SparkSession, data_dir: str, period: Period = HISTOR
 
 
 def warehouse_changes(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_PUBLISH, period: Period = HISTORY
+    spark: SparkSession, data_dir: str, since: datetime = CLOSED_MONTH.end, period: Period = HISTORY
 ) -> DataFrame:
     """The customers that rows landed from ``since`` on add to the customer table or change in it."""
     feeds = read_feeds(spark, data_dir)

@@ -1,9 +1,9 @@
-"""Accounting for every raw fact row on its way to the customer table, and for what the stored tables hold."""
+"""Accounting for rows and money: from feed to customer table, between two extracts, and in the stored tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import GRAND_TOTAL, total
+from airtally.functions.numbers import AMOUNT, GRAND_TOTAL, total, zero_if_null
 from airtally.models import catalog
 from airtally.models.staging import stage
 from airtally.operators.unions import union_all
@@ -65,6 +65,41 @@ def reconcile(rows: DataFrame, feed: Feed, customers: DataFrame, period: Period)
     )
 
 
+def extract_differences(stored: DataFrame, extract: DataFrame, window: Period) -> DataFrame:
+    """What replacing ``window`` of staged billing by a second extract would change, one row per transaction.
+
+    ``change`` is the first that applies of ``voided``, ``new``, ``moved_in`` from outside the window,
+    ``owner_changed``, ``amount_changed`` and ``time_changed``. The deltas add up to the change in staged revenue.
+    """
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("transaction_id", F.struct("customer_id", "amount", "transaction_ts").alias(name))
+
+    inside = window.holds("transaction_ts")
+    concerned = union_all([stored.where(inside), stored.where(~inside).join(extract, "transaction_id", "left_semi")])
+    old, new = F.col("old"), F.col("new")
+    change = (
+        F.when(new.isNull(), "voided")
+        .when(old.isNull(), "new")
+        .when(~window.holds("old.transaction_ts"), "moved_in")
+        .when(old.customer_id != new.customer_id, "owner_changed")
+        .when(old.amount != new.amount, "amount_changed")
+        .otherwise("time_changed")
+    )
+    return (
+        versions(concerned, "old")
+        .join(versions(extract, "new"), "transaction_id", "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "transaction_id",
+            change.alias("change"),
+            old.customer_id.alias("old_customer_id"),
+            new.customer_id.alias("new_customer_id"),
+            (zero_if_null(new.amount) - zero_if_null(old.amount)).cast(AMOUNT).alias("revenue_delta"),
+        )
+    )
+
+
 def table_sizes(store: Store) -> DataFrame:
     """Every warehouse table's rows and control total, to compare before and after a run or a restart."""
     return union_all(

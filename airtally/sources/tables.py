@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.folders import Folder, OwnFolder, Scratch
+from airtally.folders import PARQUET_OPTIONS, Folder, OwnFolder, Scratch
 from airtally.functions.times import parse_time, utc_month
 from airtally.operators.constraints import Constraints
 from airtally.session import apply_job_settings
@@ -38,7 +38,7 @@ class TableSpec:
     constraints: Constraints = field(default_factory=Constraints)
     monthly_by: str | None = None
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=PARQUET_OPTIONS.copy)
 
     @property
     def key(self) -> list[str]:
@@ -139,6 +139,12 @@ class Table:
         grown = {part: before.folders.get(part, []) + names for part, names in fresh.items()}
         self._publish(before, before.folders | grown, batch_id)
 
+    def relabel(self, part: str, label: str) -> None:
+        """Keep a labelled part under another label, in place of any rows that had it."""
+        before = self._current()
+        others = {name: folders for name, folders in before.folders.items() if name != part}
+        self._publish(before, others | {label: before.folders[part]})
+
     def clear(self) -> None:
         """Empty the table."""
         before = self._current()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.folders import Scratch
 from airtally.operators.dedup import latest_per_key
-from airtally.operators.joins import skew_join
+from airtally.operators.joins import rows_with_ids, skew_join
 from airtally.operators.unions import union_all
 from airtally.periods import now
 from airtally.quality.quarantine import DUPLICATE_ID, as_findings, find_invalid_times, find_null_ids, quarantine
@@ -34,7 +34,7 @@ def quarantine_batch(store: Store, rows: DataFrame, batch_id: int) -> None:
     arrived = rows.where(F.isnotnull(SESSIONS.key)).select(*SESSIONS.columns)
     with Scratch(store.spark) as scratch:
         ids = scratch.keep(latest_per_key(arrived, key, [], repeated=F.count("*") > 1))
-        known = scratch.keep(latest_per_key(sightings.read().join(ids, key, "left_semi"), key, ["repeated"]))
+        known = scratch.keep(latest_per_key(rows_with_ids(sightings.read(), ids, SESSIONS.key), key, ["repeated"]))
         first_copies = known.where(~F.col("repeated"))
         repeated_ids = ids.where("repeated").unionByName(known).select(*key)
 

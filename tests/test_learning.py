@@ -140,8 +140,8 @@ def test_few_distinct_customers_each_get_their_own_segment(spark, revenues):
 def test_an_account_is_unusual_if_its_ordinary_measures_do_not_go_together(spark):
     random = np.random.default_rng(0)
     sizes = random.lognormal(3, 1, (300, 1)) * [1000, 5, 200, 10] * random.lognormal(0, 0.1, (300, 4))
-    ordinary = [(*map(int, row), int(random.integers(200, 400))) for row in sizes]
-    heavy_user_paying_little, inactive = (4_000, 400, 16_000, 800, 300), (0, 0, 0, 0, 0)
+    ordinary = [tuple(map(int, row)) for row in sizes]
+    heavy_user_paying_little, inactive = (4_000, 400, 16_000, 800), (0, 0, 0, 0)
     customers = accounts(spark, anomalies.MEASURES, [heavy_user_paying_little, inactive, *ordinary])
 
     scores = by_customer(anomalies.account_scores(customers))
@@ -151,7 +151,7 @@ def test_an_account_is_unusual_if_its_ordinary_measures_do_not_go_together(spark
 
     logs = np.log1p(scores[list(anomalies.MEASURES)].astype(float))
     norm = logs[~scores.unusual]
-    precision, offsets = np.linalg.inv(norm.cov(ddof=0) + anomalies.RIDGE * np.eye(5)), (logs - norm.mean()).to_numpy()
+    precision, offsets = np.linalg.inv(norm.cov(ddof=0) + anomalies.RIDGE * np.eye(4)), (logs - norm.mean()).to_numpy()
     assert scores.unusual_score.to_numpy() == pytest.approx(np.sqrt((offsets @ precision * offsets).sum(axis=1)))
 
 
@@ -176,5 +176,5 @@ def test_models_give_complete_rows_for_odd_tiny_and_empty_tables(spark, tmp_path
     awkward, tiny, empty = (by_customer(model(spark, data)) for data in (awkward_data, one_customer, empty_data))
     assert len(awkward) > 10 and len(tiny) == 1 and len(empty) == 0
     for rows in (awkward, tiny):
-        assert rows.index.is_unique and rows.notna().all(axis=None)
+        assert rows.index.is_unique and rows.drop(columns="rule_mismatch", errors="ignore").notna().all(axis=None)
         assert np.isfinite(rows.select_dtypes("float")).all(axis=None)

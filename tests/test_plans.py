@@ -11,11 +11,12 @@ from airtally.insights.assurance import sessions_without_payment
 from airtally.models import queries
 from airtally.models.staging import read_staged
 from airtally.operators.dedup import duplicate_keys
-from airtally.operators.joins import skew_join
+from airtally.operators.joins import narrowed, rows_with_ids, skew_join
 from airtally.periods import HISTORY, Period, instant
 from airtally.quality.quarantine import find_duplicates
 from airtally.session import apply_job_settings
 from airtally.sources.feeds import BILLING, SESSIONS, read_raw
+from tests.building import frame
 from tests.comparing import rows_of
 
 
@@ -96,6 +97,21 @@ def test_a_small_summary_is_broadcast_and_the_rows_are_not_shuffled(spark, small
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_keys_of_different_types_are_not_salted(large_cluster):
+    rows = large_cluster.range(3)
+    with pytest.raises(TypeError, match="types"):
+        skew_join(rows, rows.select(F.col("id").cast("int")), ["id"])
+
+
+def test_a_lookup_of_recent_ids_shuffles_little_of_the_history(large_cluster, monkeypatch):
+    monkeypatch.setattr("airtally.operators.joins.MAX_STEMS", 20)
+    ids = [*map(str, range(100_000, 120_000)), "", "7", "é", None]
+    recent = [*map(str, range(119_000, 120_000, 3)), "100001", "", "7", "unknown"]
+    history, wanted = (frame(large_cluster, {"id": "string"}, [[key] for key in keys]) for keys in (ids, recent))
+    assert narrowed(history, wanted, "id").count() == 1000 + 100 + 2
+    assert rows_of(rows_with_ids(history, wanted, "id")) == [(key,) for key in sorted(set(ids) & set(recent))]
+
+
 def test_a_hot_customers_sessions_meet_their_payments_in_several_tasks(skewed_sessions):
     names = {"session_id": "transaction_id", "data_used_mb": "amount", "start_ts": "transaction_ts"}
     unpaid = sessions_without_payment(materialize(skewed_sessions.withColumnsRenamed(names)), skewed_sessions, HISTORY)

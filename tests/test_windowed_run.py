@@ -83,13 +83,15 @@ def test_null_ids_are_quarantined_and_then_stop_the_run(spark, feeds, store):
     inside = (None, "c1", "5.00", None, "2024-02-01 00:00:00")
     outside = ("t9", None, "5.00", None, "2025-01-01 00:00:00")
     broken = feeds_of(spark, [*BILLING_ROWS, inside, outside], SESSION_ROWS, CUSTOMER_ROWS)
-    with pytest.raises(QualityGateError, match="1 rows have a null id"):
-        run_window(broken, store, FIRST_QUARTER, run_id="blocked")
+    for _ in range(2):
+        with pytest.raises(QualityGateError, match="1 rows have a null id"):
+            run_window(broken, store, FIRST_QUARTER)
     assert stored(store, catalog.STG_BILLING) == stored(store, catalog.STG_CUSTOMERS) == []
     assert loaded_until(store, JOB_NAME) is None
 
-    run_window(feeds, store, FIRST_QUARTER, run_id="repaired")
-    assert [run for run, rule in stored(store, QUARANTINE, "run_id", "rule") if rule == NULL_ID] == ["blocked"]
+    run_window(feeds, store, FIRST_QUARTER)
+    rules = stored(store, QUARANTINE, "rule")
+    assert rules.count((NULL_ID,)) == 1 and len(rules) == 1 + 2 * 9
     assert stored(store, catalog.USER_ANALYTICS) == FIRST_QUARTER_ANALYTICS
 
 
