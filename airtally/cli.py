@@ -29,7 +29,7 @@ from airtally.sources import queries as source_queries
 from airtally.sources.csv_files import load_csv_folder, stored_feeds
 from airtally.sources.database import Database
 from airtally.sources.delivered_files import delivered_feeds
-from airtally.sources.feeds import FEEDS, FeedRows, read_feeds
+from airtally.sources.feeds import FEEDS, FeedRows, read_feeds, without_null_ids
 from airtally.sources.json_export import export_json
 from airtally.sources.tables import Store
 from airtally.streaming.inbox import Inbox
@@ -129,8 +129,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _feeds(store: Store, args: Namespace) -> FeedRows:
     if args.data:
-        return read_feeds(store.spark, args.data)
-    return delivered_feeds(store) if args.delivered else stored_feeds(store)
+        feeds = read_feeds(store.spark, args.data)
+    else:
+        feeds = delivered_feeds(store) if args.delivered else stored_feeds(store)
+    return without_null_ids(feeds) if args.without_null_ids else feeds
 
 
 def _parser() -> ArgumentParser:
@@ -150,6 +152,7 @@ def _parser() -> ArgumentParser:
         source = added.add_mutually_exclusive_group()
         source.add_argument("--data", help="read this folder of raw tables instead of what load-csv stored")
         source.add_argument("--delivered", action="store_true", help="read what load-deliveries stored instead")
+        added.add_argument("--without-null-ids", action="store_true", help="withhold the rows that blocked a run")
         added.add_argument("--lookback-days", type=int, default=lookback_days, help="days to read again for late rows")
         return added
 

@@ -18,7 +18,13 @@ from airtally.models.staging import stage
 from airtally.operators.constraints import require_key
 from airtally.periods import now
 from airtally.plans.aggregates import refresh_aggregates
-from airtally.plans.bookmarks import catch_up_period, feed_bookmark, seed_feed_bookmarks, set_feed_bookmarks
+from airtally.plans.bookmarks import (
+    FEED_BOOKMARKS,
+    catch_up_period,
+    feed_bookmark,
+    seed_feed_bookmarks,
+    set_feed_bookmarks,
+)
 from airtally.plans.customer_loads import replace_customer_snapshot
 from airtally.plans.fact_loads import replace_fact_window
 from airtally.plans.lineage import FACT_TABLES, FactTables
@@ -39,7 +45,7 @@ def run_strict(feeds: FeedRows, store: Store, run_date: date, lookback_days: int
     any aggregate changes.
     """
     run_time = now()
-    store.create(VALIDATION_RESULTS, QUARANTINE)
+    store.create(VALIDATION_RESULTS, QUARANTINE, FEED_BOOKMARKS, catalog.PRECISE_USER_ANALYTICS)
     results, _ = side_by_side(
         store.spark,
         partial(log_validation, store, feeds, run_date),

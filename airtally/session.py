@@ -22,9 +22,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("airtally")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # A warehouse run compiles several hundred classes, and the next run needs the same ones.
+        # A run compiles several hundred classes, and the next run or batch needs the same ones.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        # Recording a call site for every column expression nearly doubles the calls that building a plan takes.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )

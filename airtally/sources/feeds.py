@@ -124,6 +124,11 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return {feed: read_raw(spark, data_dir, feed.table) for feed in feeds}
 
 
+def without_null_ids(feeds: FeedRows) -> FeedRows:
+    """The feeds without the rows that close the null-id gate, for a rerun once those are in quarantine."""
+    return {feed: rows.where(~feed.lacks_id()) for feed, rows in feeds.items()}
+
+
 def landed_before(feeds: FeedRows, moment: datetime) -> FeedRows:
     """The feeds as a job that started at ``moment`` saw them."""
     return {feed: rows.where(F.col("ingested_at") < F.lit(moment)) for feed, rows in feeds.items()}

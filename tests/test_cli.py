@@ -45,9 +45,14 @@ def test_arriving_csv_files_are_streamed_and_published(spark, store, tmp_path, r
     assert published(store) == FIRST_QUARTER_ANALYTICS
 
 
-def test_a_closed_gate_has_its_own_exit_code(store, small_data, run):
-    message = run("run-strict", store.folder.path, "2026-06-11", "--data", small_data, exit_code=BLOCKED_BY_GATE)
-    assert "duplicate_session_ids" in message
+def test_a_closed_gate_has_its_own_exit_code_and_opens_without_the_null_ids(store, medium_data, run):
+    assert "rejected" in run("load-deliveries", store.folder.path, medium_data)
+    backfill = ["run-window", store.folder.path, "2025-06-11", "2026-06-12", "--delivered"]
+    assert "null id" in run(*backfill, exit_code=BLOCKED_BY_GATE)
+    run(*backfill, "--without-null-ids")
+    assert published(store)
+    with pytest.raises(ValueError, match="user_analytics has the columns"):
+        run("run-strict", store.folder.path, "2026-06-11", "--data", medium_data)
 
 
 def test_a_query_writes_its_result(spark, tmp_path, small_data, run):

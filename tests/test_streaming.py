@@ -39,7 +39,8 @@ class Deliveries:
     def deliver(self, table, rows):
         folder = Path(self.inbox.folder(table))
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(RAW_TABLES[table], rows), folder / f"{next(self.numbers)}.parquet")
+        pq.write_table(arrow_table(RAW_TABLES[table], rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{next(self.numbers)}.parquet")
 
     def drain(self, start):
         query = start(self.inbox, Store(self.store.spark, self.store.folder.path))
@@ -176,10 +177,16 @@ def test_the_watch_list_equals_the_batch_one(spark, store, deliveries, small_dat
     assert rows_of(store[customers.SILENT_CUSTOMERS].read()) == [row for row in silences if row[2] >= 30] != []
 
 
-def test_customers_enter_the_watch_list_through_others_and_leave_it_themselves(store, deliveries):
+def test_customers_enter_a_running_watch_through_others_and_leave_it_themselves(store, deliveries, request):
+    deliveries.deliver(SESSIONS.table, [])
+    watch = customers.start_silence_watch(deliveries.inbox.feed(SESSIONS), store, HISTORY, every="100 milliseconds")
+    request.addfinalizer(watch.stop)
+
     def silent_after(owner, start):
         deliveries.deliver(SESSIONS.table, [(None, owner, start, None, None, start)])
-        deliveries.drain(start_watch)
+        # The first wait can end on a listing that was taken just before the file arrived.
+        watch.processAllAvailable()
+        watch.processAllAvailable()
         return rows_of(store[customers.SILENT_CUSTOMERS].read(), "customer_id", "silent_days")
 
     assert silent_after("a", "2026-01-01 00:00:00") == []

@@ -14,7 +14,7 @@ from airtally.plans.windowed_run import JOB_NAME, TABLES, WindowedRun, run_day,
 from airtally.quality.quarantine import NULL_ID, QUARANTINE, IssueCounts
 from airtally.quality.validation import QualityGateError
 from airtally.session import side_by_side
-from airtally.sources.feeds import read_feeds
+from airtally.sources.feeds import read_feeds, without_null_ids
 from airtally.sources.tables import Store
 from airtally.statements import statement
 from tests.building import feeds_of
@@ -135,7 +135,7 @@ def test_a_run_that_fails_at_any_table_is_completed_by_a_restart(spark, tmp_path
 
 
 def test_overlapping_runs_in_order_equal_one_full_build(spark, store, awkward_data):
-    feeds = {feed: rows.where(~feed.lacks_id()) for feed, rows in read_feeds(spark, awkward_data).items()}
+    feeds = without_null_ids(read_feeds(spark, awkward_data))
     for start, end in pairwise([HISTORY.start, "2025-07-31T00:05", "2026-05-01", HISTORY.end]):
         run_window(feeds, store, Period.of(start, end), lookback_days=0 if start == HISTORY.start else 2)
 
