@@ -117,6 +117,12 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     table_sizes(store).show(truncate=False)
 
 
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table reads any more, for a retention policy to remove between runs."""
+    for path in Store(spark, args.store).unused_paths():
+        print(path)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of raw tables."""
     options = {"period": Period(*args.period)} if args.period else {}
@@ -189,6 +195,7 @@ def _parser() -> ArgumentParser:
 
     command("export-json", _export_json)
     command("status", _status)
+    command("unused-folders", _unused_folders)
 
     query = command("query", _query, has_store=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")

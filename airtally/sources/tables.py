@@ -20,6 +20,7 @@ from airtally.functions.times import parse_time, utc_month
 from airtally.operators.constraints import Constraints
 from airtally.session import apply_job_settings
 
+_VERSIONS = "_versions"
 _WHOLE = "all"
 _MONTH = "part_month"
 
@@ -80,7 +81,6 @@ class Table:
         self.spark = folder.spark
         self.spec = spec
         self._folder = folder
-        self._versions = folder / "_versions"
         self._written: list[OwnFolder] = []
 
     def create(self) -> None:
@@ -151,11 +151,6 @@ class Table:
         if before.folders:
             self._publish(before, {})
 
-    def unused_paths(self) -> list[str]:
-        """Folders that earlier or failed runs wrote and that the table no longer reads, for a retention policy."""
-        in_use = _top_folders(self._current())
-        return [(self._folder / name).path for name in self._folder.names("data-*") if name not in in_use]
-
     def _write(self, rows: DataFrame, parts: Collection[str]) -> dict[str, list[str]]:
         """Write to a new folder and return where each part's rows went."""
         spec, folder = self.spec, OwnFolder(self._folder, "data")
@@ -180,17 +175,22 @@ class Table:
             self._written.remove(folder)
 
     def _record(self, version: _Version) -> None:
-        self._versions.add_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        (self._folder / _VERSIONS).add_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
 
     def _current(self) -> _Version:
         schema = ddl(self.spec.columns)
-        newest = self._versions.last_name("*.json")
-        version = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version(-1, schema)
+        version = _newest_version(self._folder) or _Version(-1, schema)
         if version.schema != schema:
             raise ValueError(f"{self._folder.path} has the columns ({version.schema}), not ({schema})")
         return version
 
 
+def _newest_version(table: Folder) -> _Version | None:
+    versions = table / _VERSIONS
+    newest = versions.last_name("*.json")
+    return _Version(**json.loads(versions.read_text(newest))) if newest else None
+
+
 def _top_folders(version: _Version) -> set[str]:
     return {name.partition("/")[0] for names in version.folders.values() for name in names}
 
@@ -217,3 +217,12 @@ class Store:
         """Create the tables that are missing. Existing ones keep their rows, and must have the same columns."""
         for spec in specs:
             self[spec].create()
+
+    def unused_paths(self) -> list[str]:
+        """Folders that earlier or failed runs wrote and no table reads any more. Ask only while no job is writing."""
+        unused = []
+        for table in (self.folder / name for name in self.folder.names()):
+            if version := _newest_version(table):
+                in_use = _top_folders(version)
+                unused += [(table / name).path for name in table.names("data-*") if name not in in_use]
+        return unused

@@ -32,7 +32,10 @@ def test_from_csv_files_to_a_json_export(spark, store, tmp_path, run):
     assert "src_network_sessions" in run("load-csv", store.folder.path, tmp_path / "csv")
     run("run-window", store.folder.path, "2024-01-01", "2024-04-01")
     assert published(store) == FIRST_QUARTER_ANALYTICS
+    (first_publish,) = store[USER_ANALYTICS].paths()
     run("run-day", store.folder.path, "2024-04-01")
+    unused = run("unused-folders", store.folder.path).splitlines()
+    assert first_publish in unused and not set(unused) & set(store[USER_ANALYTICS].paths())
     assert "loaded until 2024-04-02 00:00:00+00:00" in run("status", store.folder.path)
     export = spark.read.json(run("export-json", store.folder.path).strip())
     assert rows_of(export, "customer_id", "arpu") == [("c1", "1.01"), ("c2", "175.00"), ("c3", "0.00")]

@@ -89,7 +89,7 @@ def test_a_run_removes_only_superseded_folders_that_it_wrote_itself(spark, store
         table.overwrite(notes(spark, key))
         written += table.paths()
     assert [Path(path).exists() for path in written] == [True, False, True, True]
-    assert set(table.unused_paths()) == {written[0], written[2]}
+    assert set(store.unused_paths()) == {written[0], written[2]}
 
 
 def test_a_small_file_is_never_replaced(spark, tmp_path):
