@@ -10,23 +10,24 @@ HOUR = 3_600
 DAY = 86_400
 
 # Time text: yyyy-MM-dd HH:mm:ss, with T allowed for the space, then an optional fraction and an optional offset.
-_LOCAL_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_WITHOUT_OFFSET = _LOCAL_TIME + r" *\z"
-_WITH_OFFSET = _LOCAL_TIME + r"(?:Z|[+-]\d\d:\d\d) *\z"
+_TO_THE_SECOND = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
+_PLAIN_FORM = _TO_THE_SECOND + r"\z"
+_ANY_FORM = _TO_THE_SECOND + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)? *\z"
+_END_WITHOUT_OFFSET = r"(:\d\d:[\d.]+) *\z"
 _PLAIN_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def parse_time(column: str) -> Column:
     """The instant that time text names, in UTC unless it has an offset. Any other text, or an impossible date, is null.
 
-    A bare cast would accept far more, such as ``2026`` or ``12:30``.
+    A bare cast would accept far more, such as ``2026`` or ``12:30``. Nearly all text has neither fraction nor offset,
+    and is counted from the epoch as a local time, which saves looking up a zone for each row.
     """
     text = F.col(column)
-    return (
-        F.when(text.rlike(_WITHOUT_OFFSET), F.concat(F.rtrim(text), F.lit("Z")))
-        .when(text.rlike(_WITH_OFFSET), text)
-        .try_cast("timestamp")
-    )
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    plain = F.timestamp_seconds(since_epoch.cast("bigint"))
+    zoned = F.regexp_replace(text, _END_WITHOUT_OFFSET, "$1Z").try_cast("timestamp")
+    return F.when(text.rlike(_PLAIN_FORM), plain).when(text.rlike(_ANY_FORM), zoned)
 
 
 def is_earlier(column: str, other: str) -> Column:

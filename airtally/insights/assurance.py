@@ -5,34 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import floor_div
-from airtally.functions.times import HOUR, MICROS_PER_SECOND, micros_between, time_slot
+from airtally.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from airtally.operators.sequences import scan_by_key
 from airtally.periods import Period
 
 
 def double_charges(billing: DataFrame, max_gap_sec: int = 300) -> DataFrame:
-    """Charges that follow one of the same customer and amount within ``max_gap_sec``, each with that predecessor.
-
-    Charges are compared within slots of time, so a very large account is spread over many tasks. One near the end of
-    its slot is also copied into the next, where it can only be a predecessor.
-    """
-    slot_seconds = max(HOUR, max_gap_sec)
-    home = time_slot("transaction_ts", slot_seconds)
-    reach = floor_div(F.unix_seconds("transaction_ts") + max_gap_sec, slot_seconds)
-    in_order = Window.partitionBy("customer_id", "amount", "slot").orderBy("transaction_ts", "transaction_id")
-    return (
-        billing.where(F.col("amount") > 0)
-        .withColumn("slot", F.explode(F.sequence(home, reach)))
-        .withColumns(
-            {
-                "previous_transaction_id": F.lag("transaction_id").over(in_order),
-                "previous_ts": F.lag("transaction_ts").over(in_order),
-            }
-        )
-        .where(F.col("slot") == home)
-        .where(micros_between("previous_ts", "transaction_ts") <= max_gap_sec * MICROS_PER_SECOND)
-        .drop("slot")
+    """Charges that follow one of the same customer and amount within ``max_gap_sec``, each with that predecessor."""
+    predecessor = {"previous_transaction_id": F.col("transaction_id"), "previous_ts": F.col("transaction_ts")}
+    charges = scan_by_key(
+        billing.where(F.col("amount") > 0),
+        keys=["customer_id", "amount"],
+        order=["transaction_ts", "transaction_id"],
+        previous=predecessor,
     )
+    return charges.where(micros_between("previous_ts", "transaction_ts") <= max_gap_sec * MICROS_PER_SECOND)
 
 
 def sessions_without_payment(

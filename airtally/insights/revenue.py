@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import GRAND_TOTAL, ratio, total, zero_if_null
 from airtally.functions.times import utc_month
 from airtally.models.analytics import UNKNOWN, activity, with_country
-from airtally.models.profiles import hour_of_change
+from airtally.operators.sequences import scan_by_key
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 
@@ -72,39 +72,34 @@ def country_kpis(customers: DataFrame, billing: DataFrame, sessions: DataFrame)
 def revenue_by_past_country(billing: DataFrame, states: DataFrame) -> DataFrame:
     """Monthly revenue by the country that a customer's profile had when they paid; ``Unknown`` if there was none.
 
-    Payments and profile states form one timeline per customer, along which the last country is carried forward: first
-    within each hour, then over the hours' sums. So payments are never paired with versions, and a very large account
-    is split by hour.
+    Payments and profile states form one timeline per customer, along which the last country is carried forward, so
+    payments are never paired with versions. At one instant, the changes come first and the payments in any order.
     """
-    country = F.when(F.col("deleted"), UNKNOWN).otherwise(F.col("country")).alias("country")
-    timeline = union_all(
-        [
-            states.select("customer_id", F.col("updated_at").alias("at"), "update_id", country),
-            billing.select("customer_id", F.col("transaction_ts").alias("at"), "amount"),
-        ]
-    ).withColumn("hour", hour_of_change("at"))
-
-    def carried(window) -> Column:
-        return F.last("country", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    in_hour = Window.partitionBy("customer_id", "hour").orderBy("at", F.asc_nulls_last("update_id"))
-    over_hours = Window.partitionBy("customer_id").orderBy("hour", "position")
-    sums = (total("revenue", GRAND_TOTAL).alias("revenue"), F.sum("transactions").alias("transactions"))
+    country = F.when(F.col("deleted"), UNKNOWN).otherwise(F.col("country")).alias("new_country")
+
+    def entries(rows: DataFrame, at: str, paid: bool, position: Column, value: Column | str) -> DataFrame:
+        place = F.col(at).alias("at"), F.lit(paid).alias("paid"), position.alias("position")
+        return rows.select("customer_id", *place, value)
+
+    changes = entries(states, "updated_at", False, F.col("update_id"), country).distinct()
+    payments = entries(billing, "transaction_ts", True, F.xxhash64("transaction_id"), "amount")
+    timeline = scan_by_key(
+        union_all([changes, payments]),
+        keys=["customer_id"],
+        order=["at", "paid", "position"],
+        latest={"country": F.col("new_country")},
+    )
     return (
-        timeline.withColumns({"country": carried(in_hour), "position": F.row_number().over(in_hour)})
-        .groupBy("customer_id", "hour", "country")
+        timeline.where("paid")
+        .fillna({"country": UNKNOWN})
+        .groupBy("customer_id", utc_month("at").alias("revenue_month"), "country")
+        .agg(F.sum("amount").alias("revenue"), F.count("*").alias("transactions"))
+        .groupBy("revenue_month", "country")
         .agg(
-            F.max("position").alias("position"),
-            utc_month(F.max("at")).alias("revenue_month"),
-            total("amount").alias("revenue"),
-            F.count("amount").alias("transactions"),
+            total("revenue", GRAND_TOTAL).alias("revenue"),
+            F.sum("transactions").alias("transactions"),
+            F.count("*").alias("customers"),
         )
-        .withColumn("country", F.coalesce(carried(over_hours), F.lit(UNKNOWN)))
-        .where(F.col("transactions") > 0)
-        .groupBy("customer_id", "revenue_month", "country")
-        .agg(*sums)
-        .groupBy("revenue_month", "country")
-        .agg(*sums, F.count("*").alias("customers"))
     )
 
 

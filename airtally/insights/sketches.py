@@ -10,7 +10,7 @@ from airtally.functions.numbers import AMOUNT
 from airtally.functions.times import utc_date, utc_month
 from airtally.models.analytics import activity
 from airtally.operators.constraints import Constraints
-from airtally.operators.joins import cell_counts, hash_cell
+from airtally.operators.skew import cell_counts, hash_cell
 from airtally.periods import Period
 from airtally.sources.feeds import Feed
 from airtally.sources.tables import TableSpec

@@ -4,21 +4,17 @@ Both are read as *states*: a profile, or its deletion, with the ``updated_at`` a
 to it. Both are null for a staged row, which therefore comes before every change.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import materialize
-from airtally.functions.times import HOUR, time_slot
 from airtally.models.analytics import PROFILE_COLUMNS
 from airtally.models.staging import cleaned_columns
 from airtally.operators.dedup import latest_per_key
-from airtally.operators.sequences import scan_in_slices
+from airtally.operators.sequences import scan_by_key
 from airtally.sources.feeds import CUSTOMERS, with_event_ts
 
 CHANGE_ORDER = ("updated_at", "update_id")
 
-_BEFORE_ALL_HOURS = -(2**62)
-
 
 def initial_states(customers: DataFrame) -> DataFrame:
     """The staged customers as states."""
@@ -53,33 +49,27 @@ def live_profiles(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("deleted")).select("customer_id", *PROFILE_COLUMNS, "updated_at")
 
 
-def hour_of_change(column: str) -> Column:
-    """The hour that cuts one customer's long series of changes into slices. A staged row comes before all hours."""
-    return F.coalesce(time_slot(column, HOUR), F.lit(_BEFORE_ALL_HOURS))
-
-
 def profile_versions(states: DataFrame) -> DataFrame:
     """One row per stretch of time in which a customer had one profile, numbered from 1.
 
     ``valid_from`` is null for a staged row, and ``valid_to`` for a version that still holds. A change that alters
     nothing continues a version, and a deletion ends it. Of changes made at the same instant only the last counts.
     """
-    customer, in_time, hour = ["customer_id"], ["updated_at"], hour_of_change("updated_at")
+    customer, in_time = ["customer_id"], ["updated_at"]
     alive = ~F.col("deleted")
     state = F.struct("deleted", *(F.when(alive, F.col(name)).alias(name) for name in PROFILE_COLUMNS))
 
     timeline = latest_per_key(
         states.select("customer_id", *CHANGE_ORDER, state.alias("state")), ["customer_id", "updated_at"], ["update_id"]
     )
-    turning_points = materialize(
-        scan_in_slices(timeline, customer, hour, in_time, previous={"before": F.col("state")})
+    turning_points = (
+        scan_by_key(timeline, customer, in_time, previous={"before": F.col("state")})
         .where(~F.col("state").eqNullSafe(F.col("before")))
         .select("customer_id", "updated_at", "state.*")
     )
-    versions = scan_in_slices(
+    versions = scan_by_key(
         turning_points,
         customer,
-        hour,
         in_time,
         following={"valid_to": F.col("updated_at")},
         running={"version_no": alive.cast("bigint")},

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import floor_div
+from airtally.operators.skew import split_crowded
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], slice_seconds: int) -> DataFrame:
     """Merge each key's intervals that overlap or touch. ``summed_length`` adds up the lengths of the merged ones.
 
-    Intervals are first merged within the slice of time they start in. What is left of a slice is disjoint, so the
-    rows that one key brings to the second pass are bounded by the length of time, not by the size of the table.
+    A crowded key is thinned first: to one interval per starting second, and then by merging within slices of time.
+    So a slice never has more rows than seconds, and what is left of the key is bounded by the length of time, not by
+    the size of the table.
     """
-    sliced = intervals.withColumns(
-        {"summed_length": F.col("end") - F.col("start"), "_slice": floor_div(F.col("start"), slice_seconds)}
-    )
-    return _merge(_merge(sliced, [*keys, "_slice"]), keys)
+    measured = intervals.select(*keys, "start", "end", (F.col("end") - F.col("start")).alias("summed_length"))
+    ordinary, crowded = split_crowded(measured, keys)
+    sliced = _one_per_start(crowded, keys).withColumn("_slice", floor_div(F.col("start"), slice_seconds))
+    return _merge(ordinary.unionByName(_merge(sliced, [*keys, "_slice"]).drop("_slice")), keys)
 
 
 def _merge(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))
-    return (
-        intervals.withColumn("_opening", opening)
-        .withColumn("start", F.max("_opening").over(in_order))
-        .groupBy(*keys, "start")
-        .agg(F.max("end").alias("end"), F.sum("summed_length").alias("summed_length"))
-    )
+    extended = intervals.withColumn("_opening", opening).withColumn("start", F.max("_opening").over(in_order))
+    return _one_per_start(extended, keys)
+
+
+def _one_per_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    longest, summed = F.max("end").alias("end"), F.sum("summed_length").alias("summed_length")
+    return intervals.groupBy(*keys, "start").agg(longest, summed)

@@ -2,29 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CELLS = 8192
+from airtally.operators.skew import CELLS, cell_counts, hash_cell
+
 # An id filter broadcasts about this many stems at most, each no longer than the greatest of these lengths.
 MAX_STEMS = 100_000
 STEM_LENGTHS = (*range(1, 17), 20, 24, 32)
 
 
-def hash_cell(keys: Sequence[str]) -> Column:
-    """Which of the ``CELLS`` a row's key falls into."""
-    return F.xxhash64(*keys).bitwiseAND(CELLS - 1)
-
-
-def cell_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``cell`` with its ``cell_rows`` and the table's ``all_rows``. A hot key shows as a crowded cell.
-
-    Each task reduces its rows to at most ``CELLS`` counts, so little is shuffled and the result is small.
-    """
-    counts = rows.groupBy(hash_cell(keys).alias("cell")).agg(F.count("*").alias("cell_rows"))
-    return counts.withColumn("all_rows", F.sum("cell_rows").over(Window.partitionBy()))
-
-
 def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all the rows of a hot key.
 

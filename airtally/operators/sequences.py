@@ -1,69 +1,105 @@
-"""Window functions over sequences that are too long for one task.
+"""Window functions over sequences that may be too long for one task.
 
-A sequence is cut into slices that follow one another in its order. Each slice is one window partition, and what
+A long sequence is cut into slices that follow one another in its order. Each slice is one window partition, and what
 crosses a boundary comes from a summary with one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
 from airtally.functions.numbers import zero_if_null
+from airtally.operators.skew import split_crowded
 
+# The names of new columns, each with the value that it is computed from.
+Values = Mapping[str, Column]
+
+_NONE: Values = MappingProxyType({})
 _SLICE = "_slice"
 
 
+def scan_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Values) -> DataFrame:
+    """Add the ``scans`` that ``scan_in_slices`` describes along each key's rows, however these are distributed.
+
+    An ordinary key is one window partition. Only crowded keys are sliced, into ranges with equal numbers of rows, so
+    even a key whose rows all share one instant is spread evenly. ``order`` must tell a key's rows apart.
+    """
+    ordinary, crowded = split_crowded(rows, keys)
+    scanned = ordinary.withColumns(_along(Window.partitionBy(*keys).orderBy(*order), **scans))
+    if crowded.isEmpty():
+        return scanned
+    ranged = _in_ranges(crowded, [*keys, *order])
+    return scanned.unionByName(scan_in_slices(ranged, keys, F.col(_SLICE), order, **scans))
+
+
+def running_totals(rows: DataFrame, order: Sequence[Column], **running: Column) -> DataFrame:
+    """Add running sums over a whole table in a total ``order``, and its size as ``table_rows``.
+
+    A sum of 1 is a rank.
+    """
+    ranged = _in_ranges(rows, order)
+    table_rows = ranged.agg(F.count("*")).scalar()
+    return scan_in_slices(ranged, [], F.col(_SLICE), order, running=running).withColumn("table_rows", table_rows)
+
+
 def scan_in_slices(
     rows: DataFrame,
     keys: Sequence[str],
     slice_of: Column,
     order: Sequence[Column | str],
     *,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-    running: Mapping[str, Column] | None = None,
+    previous: Values = _NONE,
+    following: Values = _NONE,
+    latest: Values = _NONE,
+    running: Values = _NONE,
 ) -> DataFrame:
-    """Add values of the ``previous`` and ``following`` row, and ``running`` sums, along each key's rows in ``order``.
+    """Add columns along each key's rows in ``order``.
 
-    Each mapping goes from a new column's name to a non-null value. Keys and ``slice_of`` must not be null, and
-    ``slice_of`` must never fall along ``order``. With ``previous`` or ``following``, the order must be ascending.
+    They hold the value of the ``previous`` or ``following`` row, the ``latest`` value so far that is not null, or a
+    ``running`` sum. No other value, no key and no slice may be null, and ``slice_of`` must never fall along ``order``.
+    Only running sums allow a descending order.
     """
-    previous, following, running = previous or {}, following or {}, running or {}
     sliced = rows.withColumn(_SLICE, slice_of)
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-
     summary = sliced.groupBy(*keys, _SLICE).agg(
-        *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
+        *(_last_known(value, order).alias(name) for name, value in {**previous, **latest}.items()),
         *(F.min_by(value, F.struct(*order)).alias(name) for name, value in following.items()),
         *(F.sum(value).alias(name) for name, value in running.items()),
     )
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.withColumns(
-        {name: F.lag(name).over(across) for name in previous}
+        {name: F.last(name, ignorenulls=True).over(earlier_slices) for name in (*previous, *latest)}
         | {name: F.lead(name).over(across) for name in following}
         | {name: zero_if_null(F.sum(name).over(earlier_slices)) for name in running}
     )
+    in_slice = _along(Window.partitionBy(*keys, _SLICE).orderBy(*order), previous, following, latest, running)
+    combined = {name: own + F.col(name) if name in running else F.coalesce(own, name) for name, own in in_slice.items()}
+    return sliced.join(carried, [*keys, _SLICE], "left").withColumns(combined).drop(_SLICE)
+
+
+def _along(
+    window: WindowSpec,
+    previous: Values = _NONE,
+    following: Values = _NONE,
+    latest: Values = _NONE,
+    running: Values = _NONE,
+) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(carried, [*keys, _SLICE], "left")
-        .withColumns(
-            {name: F.coalesce(F.lag(value).over(within), name) for name, value in previous.items()}
-            | {name: F.coalesce(F.lead(value).over(within), name) for name, value in following.items()}
-            | {name: F.sum(value).over(so_far) + F.col(name) for name, value in running.items()}
-        )
-        .drop(_SLICE)
+        {name: F.lag(value).over(window) for name, value in previous.items()}
+        | {name: F.lead(value).over(window) for name, value in following.items()}
+        | {name: F.last(value, ignorenulls=True).over(so_far) for name, value in latest.items()}
+        | {name: F.sum(value).over(so_far) for name, value in running.items()}
     )
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column], **running: Column) -> DataFrame:
-    """Add running sums over a whole table in a total ``order``, and its size as ``table_rows``. A sum of 1 is a rank.
+def _last_known(value: Column, order: Sequence[Column | str]) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
 
-    The slices are ranges of the order. They are written out so that the summary and the rows agree on them.
-    """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    table_rows = ranged.agg(F.count("*")).scalar()
-    summed = scan_in_slices(ranged, [], F.col("_range"), order, running=running)
-    return summed.drop("_range").withColumn("table_rows", table_rows)
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Slice the rows into ranges of ``order``. They are written out, so that the summary and the rows agree on them."""
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

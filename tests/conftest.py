@@ -29,6 +29,14 @@ def spark(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """A session that keeps small shuffles in several tasks, as a large input would."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

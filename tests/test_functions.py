@@ -42,6 +42,12 @@ def test_time_text_is_read_in_all_its_variants(spark):
     assert_maps(spark, "string", parse_time("x"), expected)
 
 
+def test_time_text_is_in_utc_where_the_sessions_zone_skips_or_repeats_an_hour(spark):
+    texts = ["2026-03-08 02:30:00", "2025-11-02 01:30:00", "1969-12-31 23:59:59", "0001-01-02 00:00:00"]
+    variants = [text + fraction for text in texts for fraction in ("", ".25")]
+    assert_maps(spark, "string", parse_time("x"), {text: instant(text) for text in variants})
+
+
 def test_other_text_and_impossible_times_are_null(spark):
     assert_maps(spark, "string", parse_time("x"), dict.fromkeys([None, "2026-05-01 10:00:00+25:00", *UNREADABLE]))
 

@@ -12,7 +12,8 @@ from airtally.operators.constraints import Constraints, KeyViolation, require_ke
 from airtally.operators.dedup import duplicate_keys, latest_per_key
 from airtally.operators.intervals import merge_intervals
 from airtally.operators.merges import insert_if_absent, replace_groups, replace_window, upsert
-from airtally.operators.sequences import running_totals, scan_in_slices
+from airtally.operators.sequences import running_totals, scan_by_key, scan_in_slices
+from airtally.operators.skew import split_crowded
 from airtally.periods import Period
 from tests.building import frame
 from tests.comparing import rows_of
@@ -71,11 +72,26 @@ def test_scanning_in_slices_equals_one_window_per_key(spark, points, width):
     assert rows_of(sliced) == rows_of(rows.select("*", *(f(at).over(whole) for f in (F.lag, F.lead, F.sum))))
 
 
-def test_running_totals_carry_over_many_ranges(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_only_the_rows_of_a_large_key_count_as_crowded(spark):
+    keys = [*["hot"] * 100, *map(str, range(200)), "", None]
+    ordinary, crowded = split_crowded(frame(spark, {"key": "string"}, [[key] for key in keys]), ["key"])
+    assert rows_of(crowded) == [("hot",)] * 100 and ordinary.count() == 202
+    assert split_crowded(ordinary, ["key"])[1].isEmpty()
+
+
+def test_scanning_by_key_equals_one_window_for_large_and_small_keys(many_tasks):
+    points = [("hot" if at % 3 == 0 else str(at % 70), at, f"mark {at}" if at % 47 == 9 else None) for at in range(420)]
+    rows, at = frame(many_tasks, {"key": "string", "at": "bigint", "mark": "string"}, points), F.col("at")
+    scans = {"previous": {"last": at}, "following": {"next": at}, "running": {"sum": at}}
+    scanned = scan_by_key(rows, ["key"], ["at"], latest={"known": F.col("mark")}, **scans)
+    whole = Window.partitionBy("key").orderBy("at")
+    expected = [*(f(at).over(whole) for f in (F.lag, F.lead, F.sum)), F.last("mark", ignorenulls=True).over(whole)]
+    assert rows_of(scanned, "at", "last", "next", "sum", "known") == rows_of(rows.select(at, *expected))
+
+
+def test_running_totals_carry_over_many_ranges(many_tasks):
     values = random.Random(1).sample(range(-500, 500), 300)
-    rows = frame(session, {"value": "bigint"}, [[value] for value in values])
+    rows = frame(many_tasks, {"value": "bigint"}, [[value] for value in values])
     totals = running_totals(rows, [F.desc("value")], rank=F.lit(1), so_far=F.col("value"))
     expected = [(rank, so_far, 300) for rank, so_far in enumerate(accumulate(sorted(values, reverse=True)), 1)]
     assert rows_of(totals, "rank", "so_far", "table_rows") == expected

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch, materialize
-from airtally.insights.assurance import sessions_without_payment
+from airtally.insights.assurance import double_charges, sessions_without_payment
 from airtally.models import queries
 from airtally.models.staging import read_staged
 from airtally.operators.dedup import duplicate_keys
@@ -118,6 +118,20 @@ def test_a_hot_customers_sessions_meet_their_payments_in_several_tasks(skewed_se
     assert "skew=true" in final_plan(unpaid)
 
 
+def test_equal_charges_to_one_account_at_one_instant_are_compared_in_several_tasks(many_tasks):
+    many_tasks.conf.set("spark.sql.shuffle.partitions", "32")
+    bill_run = many_tasks.range(10_000, 19_000).select(
+        F.col("id").cast("string").alias("transaction_id"),
+        F.lit("hot").alias("customer_id"),
+        F.lit(5).cast("decimal(18,2)").alias("amount"),
+        F.lit(instant("2026-01-01")).alias("transaction_ts"),
+    )
+    suspects = double_charges(bill_run)
+    chain = [(str(number), str(number - 1)) for number in range(10_001, 19_000)]
+    assert rows_of(suspects, "transaction_id", "previous_transaction_id") == chain
+    assert largest_share(suspects) < 0.3
+
+
 def test_settings_of_the_sessions_owner_are_respected(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
