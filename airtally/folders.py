@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
@@ -10,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "airtally.scratch.scope"
 
 # Most columns are ids and times that hardly repeat. Without dictionaries a write takes half as long for files about a
 # tenth larger, and a file's size says more about the memory that broadcasting it would take.
@@ -26,6 +29,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in the folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -86,7 +94,8 @@ class Scratch(OwnFolder):
     """A new folder in the cluster's shared checkpoint folder. As a context manager it is removed on exit."""
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(shared_folder(spark), "airtally")
+        scope = spark.conf.get(_SCOPE_SETTING, None)
+        super().__init__(Folder(spark, scope) if scope else shared_folder(spark), "airtally")
 
     def __enter__(self) -> Scratch:
         return self
@@ -105,10 +114,22 @@ class Scratch(OwnFolder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``Scratch.keep`` for rows that a lazy result goes on reading. Like a checkpoint, their files stay."""
+    """``Scratch.keep`` for rows that a lazy result goes on reading. Outside a ``scratch_scope`` their files stay."""
     return Scratch(rows.sparkSession).keep(rows)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the session's scratch files into one new folder, and remove it at the end. Use lazy results before then."""
+    outer = spark.conf.get(_SCOPE_SETTING, "")
+    with Scratch(spark) as scope:
+        spark.conf.set(_SCOPE_SETTING, scope.path)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors reach: ``spark.checkpoint.dir``, or a temporary one for a local session."""
     context = spark.sparkContext

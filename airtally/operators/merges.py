@@ -36,6 +36,17 @@ def resolve_matches(
     return without_keys(target, batch, keys).unionByName(resolve(contested))
 
 
+def resolve_repeats(
+    rows: DataFrame, repeated: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like ``resolve_matches`` for target and batch as one set of ``rows``, when their ``repeated`` keys are known.
+
+    If those are few, neither side is shuffled, however large the batch is.
+    """
+    contested = rows.join(repeated.select(*keys), list(keys), "left_semi")
+    return without_keys(rows, repeated, keys).unionByName(resolve(contested))
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert new keys; stored rows always win."""
     return target.unionByName(without_keys(batch, target, keys))

@@ -2,11 +2,13 @@
 
 A correction can move a row to another customer or month. So before the table changes, the customer-months of both the
 incoming and the displaced rows are stored as *pending*. They tell which months to rewrite, and they stay until the
-aggregates have been refreshed, so a run that stops in between loses nothing.
+aggregates have been refreshed, so a run that stops in between loses nothing. While there are no aggregates yet, nothing
+is pending, because they will be built in full.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,71 +17,85 @@ from airtally.folders import Scratch
 from airtally.models.catalog import SESSION_BUCKETS
 from airtally.models.metrics import label_sessions
 from airtally.operators.joins import rows_with_ids
-from airtally.operators.merges import replace_window, upsert, without_keys
+from airtally.operators.merges import replace_window, resolve_repeats, upsert, without_keys
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.plans.lineage import FactTables
 from airtally.sources.tables import Store
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def upsert_facts(
     store: Store, facts: FactTables, batch: DataFrame, run_time: datetime, version: Sequence[str] = ()
 ) -> None:
     """Insert new ids and overwrite known ones. With ``version`` columns, an older row never replaces a newer one."""
-    batch = batch.withColumn("loaded_at", F.lit(run_time))
-    merge_facts(store, facts, batch, lambda stored, new: upsert(stored, new, facts.staged.key, version))
+    merge = partial(upsert, keys=facts.staged.key, version=version)
+    _merge_facts(store, facts, batch.withColumn("loaded_at", F.lit(run_time)), merge)
 
 
 def replace_fact_window(store: Store, facts: FactTables, batch: DataFrame, window: Period, run_time: datetime) -> None:
     """Make ``batch`` the only rows in ``window``. Its ids also leave any other time that they were stored under."""
-    key, time_column = facts.staged.key, facts.staged.monthly_by
-    batch = batch.withColumn("loaded_at", F.lit(run_time))
-    merge_facts(store, facts, batch, lambda stored, new: replace_window(stored, new, key, time_column, window), window)
+    merge = partial(replace_window, keys=facts.staged.key, time_column=facts.staged.monthly_by, window=window)
+    _merge_facts(store, facts, batch.withColumn("loaded_at", F.lit(run_time)), merge, cleared=window)
 
 
 def insert_missing_facts(store: Store, facts: FactTables, batch: DataFrame, run_time: datetime) -> None:
     """Add the ids that the table lacks. No stored row changes, and no stored file is rewritten."""
     table = store[facts.staged]
+    missing = without_keys(batch, table.read(), facts.staged.key)
     with Scratch(store.spark) as scratch:
-        missing = scratch.keep(without_keys(batch, table.read(), facts.staged.key))
-        _mark_pending(store, facts, customer_months(facts, [missing]))
+        if store[facts.monthly].was_written():
+            missing = scratch.keep(missing)
+            _mark_pending(store, facts, [missing])
         table.append(missing.withColumn("loaded_at", F.lit(run_time)))
 
 
-def merge_facts(
-    store: Store, facts: FactTables, batch: DataFrame, merge: Merge, cleared: Period | None = None, batch_id: int = -1
+def resolve_facts(
+    store: Store, facts: FactTables, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
-    """Rewrite the months that ``batch`` touches, or that lose rows in ``cleared``, as ``merge(stored, batch)``.
+    """Add a stream's batch, and let ``resolve`` reduce the two rows of each id that is already stored to one.
 
-    The first load of a table marks nothing as pending: its aggregates do not exist yet and will be built in full.
+    Unlike a window with a lookback, such a batch repeats few stored ids. They are written out to learn their size.
     """
-    table = store[facts.staged]
+    table, key = store[facts.staged], facts.staged.key
     if not table.was_written():
         table.overwrite(batch, batch_id=batch_id)
         return
     with Scratch(store.spark) as scratch:
         batch = scratch.keep(batch)
-        months = _mark_pending(store, facts, affected_by(facts, table.read(), batch, cleared))
-        table.overwrite(merge(table.read(months), batch), months, batch_id)
-
-
-def affected_by(facts: FactTables, stored: DataFrame, batch: DataFrame, cleared: Period | None = None) -> DataFrame:
-    """The customer-months of the batch's rows, of the stored rows with the same ids, and of those in ``cleared``."""
-    touched = [batch, rows_with_ids(stored, batch, facts.feed.key)]
-    if cleared:
-        touched.append(stored.where(cleared.holds(facts.staged.monthly_by)))
-    return customer_months(facts, touched)
+        owners = table.read().select(*key, "customer_id", facts.staged.monthly_by)
+        repeated = scratch.keep(rows_with_ids(owners, batch, facts.feed.key))
+        months = _mark_pending(store, facts, [batch, repeated])
+        merged = resolve_repeats(table.read(months).unionByName(batch), repeated, key, resolve)
+        table.overwrite(merged, months, batch_id)
+
+
+def _merge_facts(
+    store: Store,
+    facts: FactTables,
+    batch: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    cleared: Period | None = None,
+) -> None:
+    """Rewrite the months that ``batch`` touches, or that lose rows in ``cleared``, as ``merge(stored, batch)``."""
+    table = store[facts.staged]
+    if not table.was_written():
+        table.overwrite(batch)
+        return
+    with Scratch(store.spark) as scratch:
+        batch, stored = scratch.keep(batch), table.read()
+        touched = [batch, rows_with_ids(stored, batch, facts.feed.key)]
+        if cleared:
+            touched.append(stored.where(cleared.holds(facts.staged.monthly_by)))
+        months = _mark_pending(store, facts, touched)
+        table.overwrite(merge(table.read(months), batch), months)
 
 
-def customer_months(facts: FactTables, staged: Sequence[DataFrame]) -> DataFrame:
-    """The customer and month of each staged row, repeats kept."""
+def _mark_pending(store: Store, facts: FactTables, touched: Sequence[DataFrame]) -> list[str]:
+    """Note the customer-months of the ``touched`` staged rows for the next refresh, and return the months."""
     month = facts.staged.month().alias(facts.monthly.monthly_by)
-    return union_all(rows.select("customer_id", month) for rows in staged)
-
-
-def _mark_pending(store: Store, facts: FactTables, affected: DataFrame) -> list[str]:
+    affected = union_all(rows.select("customer_id", month) for rows in touched)
+    if not store[facts.monthly].was_written():
+        return facts.pending.months_of(affected)
     pending = store[facts.pending]
     pending.overwrite(pending.read().unionByName(affected).distinct())
     return pending.parts()

@@ -1,5 +1,6 @@
 """Headered CSV feeds: reading them by column position, writing them, and loading them into the source tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,14 +101,15 @@ def write_csv(rows: DataFrame, path: str, feed: Feed) -> None:
 def load_csv_folder(store: Store, folder: str) -> DataFrame:
     """Replace the three source tables by ``<folder>/<table name>.csv`` and report their ``control_totals``.
 
-    A feed with a malformed row fails the load and keeps its old table.
+    A malformed row in any feed fails the load, and all three tables stay as they were.
     """
 
-    def load(feed: Feed) -> None:
-        store[SOURCE_TABLES[feed]].overwrite(read_csv(store.spark, f"{folder}/{feed.table}.csv", feed))
+    def prepare(feed: Feed) -> Callable[[], None]:
+        return store[SOURCE_TABLES[feed]].prepare(read_csv(store.spark, f"{folder}/{feed.table}.csv", feed))
 
     store.create(*SOURCE_TABLES.values())
-    side_by_side(store.spark, *(partial(load, feed) for feed in FEEDS))
+    for publish in side_by_side(store.spark, *(partial(prepare, feed) for feed in FEEDS)):
+        publish()
     return control_totals(stored_feeds(store))
 
 

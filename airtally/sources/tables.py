@@ -9,8 +9,9 @@ Each table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from airtally.session import apply_job_settings
 _VERSIONS = "_versions"
 _WHOLE = "all"
 _MONTH = "part_month"
+_UNDATED = "undated"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -55,11 +58,8 @@ class TableSpec:
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The names of the parts that ``rows`` belong to; at most one per month of the calendar."""
-        return [row[0] for row in rows.select(self.month_name()).distinct().collect()]
-
-    def month_name(self) -> Column:
-        """The name of the part that a row is stored in."""
-        return F.coalesce(self.month().cast("string"), F.lit("undated"))
+        months = rows.select(self.month().alias(_MONTH)).distinct()
+        return [name or _UNDATED for (name,) in months.select(F.col(_MONTH).cast("string")).collect()]
 
     def with_columns(self, **columns: str) -> TableSpec:
         """The same table with columns added or given another type."""
@@ -82,6 +82,7 @@ class Table:
         self.spec = spec
         self._folder = folder
         self._written: list[OwnFolder] = []
+        self._last_seen: _Version | None = None
 
     def create(self) -> None:
         """Record the table and its columns, unless it exists."""
@@ -125,12 +126,17 @@ class Table:
 
         For a table that is not stored by month, ``parts`` is the one label that the rows go under.
         """
+        publish = self.prepare(rows, parts, batch_id)
+        publish()
+
+    def prepare(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int = -1) -> Callable[[], None]:
+        """Write the files of an ``overwrite``. Readers see them only once the returned function is called."""
         before = self._current()
         fresh = self._write(rows, parts or [_WHOLE])
         if parts is not None and not fresh.keys() <= set(parts):
             raise ValueError(f"rows for {self.spec.name} lie outside the parts being replaced: {sorted(fresh)}")
         kept = {part: names for part, names in before.folders.items() if parts is not None and part not in parts}
-        self._publish(before, kept | fresh, batch_id)
+        return partial(self._publish, before, kept | fresh, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add ``rows`` without rewriting any stored file."""
@@ -161,9 +167,10 @@ class Table:
             (part,) = parts
             checked.write.save(folder.path, spec.file_format, **spec.options)
             return {part: [folder.name]}
-        by_month = checked.withColumn(_MONTH, spec.month_name())
-        by_month.write.save(folder.path, spec.file_format, partitionBy=_MONTH, **spec.options)
-        return {name.partition("=")[2]: [f"{folder.name}/{name}"] for name in folder.names(f"{_MONTH}=*")}
+        checked.withColumn(_MONTH, spec.month()).write.save(
+            folder.path, spec.file_format, partitionBy=_MONTH, **spec.options
+        )
+        return {_part_name(name): [f"{folder.name}/{name}"] for name in folder.names(f"{_MONTH}=*")}
 
     def _publish(self, before: _Version, folders: dict[str, list[str]], batch_id: int = -1) -> None:
         """Make ``folders`` current, then remove what this object wrote and the last two versions do not read."""
@@ -175,16 +182,29 @@ class Table:
             self._written.remove(folder)
 
     def _record(self, version: _Version) -> None:
-        (self._folder / _VERSIONS).add_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        (self._folder / _VERSIONS).add_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
+        self._last_seen = version
 
     def _current(self) -> _Version:
-        schema = ddl(self.spec.columns)
-        version = _newest_version(self._folder) or _Version(-1, schema)
+        """The newest version. A stream leaves very many, so they are listed only if somebody else has added one."""
+        seen, schema = self._last_seen, ddl(self.spec.columns)
+        if seen is None or (self._folder / _VERSIONS / _version_file(seen.number + 1)).exists():
+            self._last_seen = _newest_version(self._folder)
+        version = self._last_seen or _Version(-1, schema)
         if version.schema != schema:
             raise ValueError(f"{self._folder.path} has the columns ({version.schema}), not ({schema})")
         return version
 
 
+def _part_name(partition_folder: str) -> str:
+    month = partition_folder.partition("=")[2]
+    return _UNDATED if month == _NULL_PARTITION else month
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _newest_version(table: Folder) -> _Version | None:
     versions = table / _VERSIONS
     newest = versions.last_name("*.json")
@@ -213,6 +233,12 @@ class Store:
             self._tables[spec.name] = Table(self.folder / spec.name, spec)
         return self._tables[spec.name]
 
+    def open(self, spec: TableSpec) -> Table:
+        """A table with the columns it was stored with, for readers that suit every job's variant of it."""
+        version = _newest_version(self.folder / spec.name)
+        columns = dict(column.split(" ") for column in version.schema.split(", ")) if version else spec.columns
+        return Table(self.folder / spec.name, replace(spec, columns=columns))
+
     def create(self, *specs: TableSpec) -> None:
         """Create the tables that are missing. Existing ones keep their rows, and must have the same columns."""
         for spec in specs:

@@ -1,6 +1,6 @@
 """Arriving files as streams, and applying each of their batches to a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,25 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from airtally.operators.unions import union_all
 from airtally.sources.csv_files import READ_OPTIONS, text_schema, with_typed_measure
-from airtally.sources.feeds import CUSTOMER_UPDATE_COLUMNS, Feed, FeedRows
+from airtally.sources.feeds import CUSTOMER_UPDATE_COLUMNS, CUSTOMERS, Feed, FeedRows
 from airtally.sources.tables import Store, ddl
 
+_CUSTOMER_UPDATES = "src_customer_updates"
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder with one subfolder of arriving ``parquet`` or ``csv`` files per raw table, named like the table."""
+    """A folder with one subfolder of arriving ``parquet`` or ``csv`` files per raw table, named like the table.
+
+    A large file is split between tasks, unless it is a CSV file of one of the ``multiline_tables``. Only there may a
+    value contain a line break; elsewhere that fails the batch.
+    """
 
     spark: SparkSession
     location: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
+    multiline_tables: Collection[str] = (CUSTOMERS.table, _CUSTOMER_UPDATES)
 
     def folder(self, table: str) -> str:
         """Where the files of a raw table arrive."""
@@ -29,18 +36,19 @@ class Inbox:
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's rows with ``ingested_at``, which for CSV is the time that the file was written."""
         if self.file_format != "csv":
-            return self._reader(ddl(feed.landed_columns)).load(self.folder(feed.table))
-        rows = self._reader(text_schema(feed)).load(self.folder(feed.table))
+            return self._read(feed.table, ddl(feed.landed_columns))
+        rows = self._read(feed.table, text_schema(feed))
         return with_typed_measure(rows.withColumn("ingested_at", F.col("_metadata.file_modification_time")), feed)
 
     def customer_updates(self) -> DataFrame:
         """The customer system's change log."""
-        return self._reader(ddl(CUSTOMER_UPDATE_COLUMNS)).load(self.folder("src_customer_updates"))
+        return self._read(_CUSTOMER_UPDATES, ddl(CUSTOMER_UPDATE_COLUMNS))
 
-    def _reader(self, schema: str) -> DataStreamReader:
-        options = {**READ_OPTIONS, "multiLine": "true"} if self.file_format == "csv" else {}
-        reader = self.spark.readStream.format(self.file_format).schema(schema).options(**options)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+    def _read(self, table: str, schema: str) -> DataFrame:
+        options = {**READ_OPTIONS, "multiLine": table in self.multiline_tables} if self.file_format == "csv" else {}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        return self.spark.readStream.load(self.folder(table), self.file_format, schema, **options)
 
 
 def apply_batches(

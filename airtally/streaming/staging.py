@@ -6,6 +6,7 @@ Each stored row also carries its raw ``version``, to be compared with later arri
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from airtally.models.staging import PRECEDENCE, candidates, cleaned_columns
 from airtally.operators.dedup import latest_per_key
 from airtally.operators.merges import resolve_matches
 from airtally.periods import Period, now
-from airtally.plans.fact_loads import Merge, merge_facts
+from airtally.plans.fact_loads import resolve_facts
 from airtally.plans.lineage import BILLING_TABLES, SESSION_TABLES, FactTables
 from airtally.sources.feeds import CUSTOMERS, Feed
 from airtally.sources.tables import Store, TableSpec
@@ -56,7 +57,7 @@ def stage_fact_batch(
     """Merge one batch of raw facts into their staged table, unless the table already has it."""
     if not store[facts.staged].has_batch(batch_id):
         batch = _versioned_rows(rows, facts.feed, period, run_time)
-        merge_facts(store, facts, batch, _latest_wins(facts.feed), batch_id=batch_id)
+        resolve_facts(store, facts, batch, partial(_latest_wins, facts.feed), batch_id)
 
 
 def stage_customer_batch(store: Store, rows: DataFrame, period: Period, batch_id: int, run_time: datetime) -> None:
@@ -64,7 +65,8 @@ def stage_customer_batch(store: Store, rows: DataFrame, period: Period, batch_id
     table = store[STREAMED_CUSTOMERS]
     if not table.has_batch(batch_id) and not rows.isEmpty():
         batch = _versioned_rows(rows, CUSTOMERS, period, run_time)
-        table.overwrite(_latest_wins(CUSTOMERS)(table.read(), batch), batch_id=batch_id)
+        merged = resolve_matches(table.read(), batch, [CUSTOMERS.key], partial(_latest_wins, CUSTOMERS))
+        table.overwrite(merged, batch_id=batch_id)
 
 
 def _versioned_rows(rows: DataFrame, feed: Feed, period: Period, run_time: datetime) -> DataFrame:
@@ -75,8 +77,5 @@ def _versioned_rows(rows: DataFrame, feed: Feed, period: Period, run_time: datet
     )
 
 
-def _latest_wins(feed: Feed) -> Merge:
-    def resolve(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [feed.key], ["version"], rows_seen=F.sum("rows_seen"))
-
-    return lambda stored, batch: resolve_matches(stored, batch, [feed.key], resolve)
+def _latest_wins(feed: Feed, rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [feed.key], ["version"], rows_seen=F.sum("rows_seen"))

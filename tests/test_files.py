@@ -80,6 +80,15 @@ def test_a_malformed_row_fails_the_load_and_keeps_the_old_table(store, tmp_path,
     assert rows_of(store[SOURCE_TABLES[BILLING]].read()) == [GOOD_ROW]
 
 
+def test_one_malformed_feed_keeps_the_other_feeds_old_tables_too(store, tmp_path):
+    load_csv_folder(store, csv_folder(tmp_path / "good", GOOD_LINE))
+    without_billing = csv_folder(tmp_path / "bad")
+    Path(without_billing, f"{CUSTOMERS.table}.csv").write_text("a,b,c,d,e\ncut,short\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_csv_folder(store, without_billing)
+    assert rows_of(store[SOURCE_TABLES[BILLING]].read()) == [GOOD_ROW]
+
+
 def test_a_job_does_not_mistake_unloaded_source_tables_for_empty_feeds(store):
     with pytest.raises(FileNotFoundError, match="src_billing_transactions"):
         stored_feeds(store)

@@ -70,6 +70,16 @@ def test_changes_of_several_loads_stay_pending_until_one_refresh(spark, store):
     assert store[MONTHLY_ONLY.pending].parts() == []
 
 
+def test_a_store_without_aggregates_rewrites_only_the_months_of_each_load(spark, store):
+    january, table = Period.of("2024-01-01", "2024-02-01"), store[catalog.STG_BILLING]
+    for period in (FIRST_QUARTER, january):
+        fact_loads.upsert_facts(store, MONTHLY_ONLY, billing_of(spark, period), now())
+    january_files = table.paths(["2024-01-01"])
+    fact_loads.upsert_facts(store, MONTHLY_ONLY, billing_of(spark, TURN_OF_APRIL), now())
+    assert table.paths(["2024-01-01"]) == january_files
+    assert revenue_by_month(store) == {("c1", 1): 1, ("c1", 2): 1.01, ("c2", 1): 0, ("c2", 4): 350, ("c9", 3): 50}
+
+
 def test_the_bucket_table_refuses_other_labels(spark, store):
     labels = label_sessions(stage(raw(spark, SESSIONS, SESSION_ROWS), SESSIONS, FIRST_QUARTER))
     shouted = labels.withColumns({"session_bucket": F.upper("session_bucket"), "updated_at": F.lit(now())})

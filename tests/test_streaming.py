@@ -24,7 +24,7 @@ from airtally.sources.feeds import BILLING, CUSTOMERS, FEEDS, RAW_TABLES, SESSIO
 from airtally.sources.tables import Store
 from airtally.statements import statement
 from airtally.streaming import customers, hourly_usage, quarantine, staging, warehouse
-from airtally.streaming.inbox import Inbox
+from airtally.streaming.inbox import Inbox, apply_batches
 from tests.building import arrow_table
 from tests.comparing import assert_matches_sql, rows_of, tuples
 
@@ -215,6 +215,27 @@ def test_hourly_usage_counts_resent_reports_once_and_forgets_old_ones(spark, sto
     assert sum(operator.numRowsDroppedByWatermark for operator in state) == 0
 
 
+def test_an_arriving_csv_file_is_split_between_tasks_unless_its_values_may_span_lines(many_tasks, tmp_path):
+    many_tasks.conf.set("spark.sql.files.maxPartitionBytes", "200")
+
+    def arrived(name, feed, records):
+        inbox, rows = Inbox(many_tasks, str(tmp_path / name), "csv"), []
+        Path(inbox.folder(feed.table)).mkdir(parents=True)
+        Path(inbox.folder(feed.table), "1.csv").write_text("\n".join(["a,b,c,d,e", *records]))
+
+        def note(batch, _batch_id):
+            rows.extend(rows_of(batch.select(*list(feed.columns)[:2], F.spark_partition_id())))
+
+        apply_batches(inbox.feed(feed), Store(many_tasks, inbox.location), name, note, None).awaitTermination()
+        return rows
+
+    billing = arrived("split", BILLING, [f"t{number:02d},c1,1.00,NGN,2024-01-01 00:00:00" for number in range(50)])
+    assert len(billing) == 50 and len({task for *_, task in billing}) > 5
+    assert arrived("whole", CUSTOMERS, ['c1,"two\nlines",,,']) == [("c1", "two\nlines", 0)]
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        arrived("refused", BILLING, ['t1,"two\nlines",1.00,,'])
+
+
 def test_a_second_stream_cannot_use_the_same_store(deliveries):
     deliveries.deliver(BILLING.table, [])
     deliveries.deliver(SESSIONS.table, [])

@@ -75,6 +75,22 @@ def test_a_table_is_not_read_with_other_columns(spark, store):
         store[EVENTS.with_columns(extra="int")].read()
 
 
+def test_a_reader_sees_what_another_job_has_written_since(spark, store):
+    store[NOTES].overwrite(notes(spark, "a"))
+    for key in "bc":
+        Store(spark, store.folder.path)[NOTES].append(notes(spark, key))
+    assert ids(store[NOTES].read()) == ["a", "b", "c"]
+
+
+def test_of_two_writers_at_once_the_second_fails_and_undoes_nothing(spark, store):
+    store[NOTES].overwrite(notes(spark, "a"))
+    publish_late = store[NOTES].prepare(notes(spark, "late"))
+    Store(spark, store.folder.path)[NOTES].append(notes(spark, "b"))
+    with pytest.raises(FileExistsError):
+        publish_late()
+    assert ids(store[NOTES].read()) == ["a", "b"]
+
+
 def test_the_last_batch_is_remembered_across_other_writes(spark, store):
     store[NOTES].overwrite(notes(spark, "a"), batch_id=0)
     store[NOTES].append(notes(spark, "b"))
