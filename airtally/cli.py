@@ -6,12 +6,13 @@ import sys
 import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.folders import scratch_scope
 from airtally.insights import queries as insight_queries
 from airtally.learning import queries as learning_queries
 from airtally.models import queries as model_queries
@@ -19,8 +20,9 @@ from airtally.models.catalog import USER_ANALYTICS
 from airtally.periods import ALL_TIME, Period, instant, now
 from airtally.plans import queries as plan_queries
 from airtally.plans import strict_run, windowed_run
-from airtally.plans.bookmarks import loaded_until
+from airtally.plans.bookmarks import FEED_BOOKMARKS, loaded_until
 from airtally.plans.publishing import merge_from_database
+from airtally.plans.verification import stale_rows
 from airtally.quality import queries as quality_queries
 from airtally.quality.reconciliation import table_sizes
 from airtally.quality.validation import QualityGateError
@@ -46,15 +48,17 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code. A closed quality gate has its own, as a retry would not open it."""
+    """Run one command and return its exit code. A failed quality check has its own, as only other data would pass."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.job is _query and args.period and "period" not in inspect.signature(QUERIES[args.name]).parameters:
         parser.error(f"{args.name} takes no period")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
+    spark = spark or build_session(args.master)
     try:
-        args.job(spark or build_session(args.master), args)
+        with scratch_scope(spark):
+            args.job(spark, args)
     except QualityGateError as error:
         print(f"blocked: {error}", file=sys.stderr)
         return BLOCKED_BY_GATE
@@ -75,13 +79,15 @@ def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
 def _run_window(spark: SparkSession, args: Namespace) -> None:
     """Run the warehouse job for a window of time; a wide one is a backfill."""
     store, window = Store(spark, args.store), Period(args.start, args.end)
-    windowed_run.run_window(_feeds(store, args), store, window, args.lookback_days, args.lookback_start, args.run_id)
+    windowed_run.run_window(
+        _feeds(store, args), store, window, args.lookback_days, args.lookback_start, args.run_id, args.max_lag
+    )
 
 
 def _run_day(spark: SparkSession, args: Namespace) -> None:
     """Run the warehouse job for one UTC day."""
     store = Store(spark, args.store)
-    windowed_run.run_day(_feeds(store, args), store, args.day, args.lookback_days, args.run_id)
+    windowed_run.run_day(_feeds(store, args), store, args.day, args.lookback_days, args.run_id, args.max_lag)
 
 
 def _run_strict(spark: SparkSession, args: Namespace) -> None:
@@ -107,16 +113,28 @@ def _merge_database(spark: SparkSession, args: Namespace) -> None:
 def _export_json(spark: SparkSession, args: Namespace) -> None:
     """Export the published customer table as JSON lines and print the folder."""
     store = Store(spark, args.store)
-    print(export_json(store, store[USER_ANALYTICS].require_written().read(), now()))
+    print(export_json(store, store.open(USER_ANALYTICS).require_written().read(), now()))
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Show the warehouse job's bookmark and the size of its tables."""
+    """Show a store's bookmarks and the size of its tables."""
     store = Store(spark, args.store)
-    print(f"loaded until {loaded_until(store, windowed_run.JOB_NAME)}")
+    if bookmark := loaded_until(store, windowed_run.JOB_NAME):
+        print(f"loaded until {bookmark}")
+    if store[FEED_BOOKMARKS].was_written():
+        store[FEED_BOOKMARKS].read().show(truncate=False)
     table_sizes(store).show(truncate=False)
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored aggregates with a full rebuild from staging, and fail if any row differs."""
+    faults = stale_rows(Store(spark, args.store)).groupBy("table_name", "fault").agg(F.count("*"), F.min("row_key"))
+    found = [f"{table} has {count} {fault} rows, such as {key!r}" for table, fault, count, key in faults.collect()]
+    if found:
+        raise QualityGateError("; ".join(sorted(found)))
+    print("the aggregates match staging")
+
+
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table reads any more, for a retention policy to remove between runs."""
     for path in Store(spark, args.store).unused_paths():
@@ -141,6 +159,10 @@ def _feeds(store: Store, args: Namespace) -> FeedRows:
     return without_null_ids(feeds) if args.without_null_ids else feeds
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airtally", description="A subscriber warehouse. Times are ISO 8601, by default UTC.")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
@@ -164,6 +186,7 @@ def _parser() -> ArgumentParser:
 
     period = {"nargs": 2, "type": instant, "metavar": ("START", "END"), "help": "use only the events in between"}
     run_id = {"help": "runs with different ids keep each other's quarantine rows"}
+    max_lag = {"type": _hours, "metavar": "HOURS", "help": "publish only if both fact feeds come this close to the end"}
 
     load_csv = command("load-csv", _load_csv)
     load_csv.add_argument("folder", help="folder with a file or folder <table name>.csv per feed")
@@ -175,10 +198,12 @@ def _parser() -> ArgumentParser:
     window.add_argument("end", type=instant, help="the first instant after the window")
     window.add_argument("--lookback-start", type=instant, help="read from here instead of counting days back")
     window.add_argument("--run-id", **run_id)
+    window.add_argument("--max-lag", **max_lag)
 
     day = run_command("run-day", _run_day, windowed_run.LOOKBACK_DAYS)
     day.add_argument("day", type=date.fromisoformat)
     day.add_argument("--run-id", **run_id)
+    day.add_argument("--max-lag", **max_lag)
 
     run_command("run-strict", _run_strict, strict_run.LOOKBACK_DAYS).add_argument("day", type=date.fromisoformat)
 
@@ -195,6 +220,7 @@ def _parser() -> ArgumentParser:
 
     command("export-json", _export_json)
     command("status", _status)
+    command("verify", _verify)
     command("unused-folders", _unused_folders)
 
     query = command("query", _query, has_store=False)

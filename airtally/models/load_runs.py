@@ -91,11 +91,16 @@ def seen_by_each_run(rows: DataFrame, runs: DataFrame, **totals: Callable[[str],
 
 
 def replay(rows: DataFrame, feed: Feed, runs: DataFrame) -> DataFrame:
-    """The staged table that all the runs leave when applied in order, with the ``run_id`` that last wrote each row.
+    """The staged table that all the runs leave when applied in order, with the ``run_id`` that last wrote each row."""
+    return last_choices(rows, feed, runs).select(*cleaned_columns(feed), "run_id")
+
+
+def last_choices(rows: DataFrame, feed: Feed, runs: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each id's raw version after all runs, with its ``run_id`` and ``aggregates`` over the rows that any run read.
 
     Runs overwrite unconditionally, so an id holds the choice of the last run that read any of its rows. Every row that
     this run read has it as its last run, which makes the whole replay a single deduplication.
     """
     order = ("started_at", "run_id", *PRECEDENCE[feed])
     read = with_last_run(candidates(rows, feed, ALL_TIME), runs).where(F.col("ingested_at") < F.col("started_at"))
-    return latest_per_key(read.select(feed.key, *order), [feed.key], order).select(*cleaned_columns(feed), "run_id")
+    return latest_per_key(read.select(feed.key, *order), [feed.key], order, **aggregates)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from airtally.folders import Scratch
@@ -16,6 +16,7 @@ from airtally.plans.customer_loads import upsert_customers
 from airtally.plans.fact_loads import upsert_facts
 from airtally.plans.lineage import FACT_TABLES
 from airtally.plans.publishing import replace_warehouse
+from airtally.quality.arrivals import lagging_feeds
 from airtally.quality.quarantine import QUARANTINE, IssueCounts, quarantine, report_issues, window_findings
 from airtally.quality.validation import QualityGateError
 from airtally.session import side_by_side
@@ -40,13 +41,15 @@ class WindowedRun:
     Steps hand nothing to each other but stored tables, and each can be repeated. So a scheduler may call them as
     separate tasks, and a run that stopped anywhere is simply started again. Runs with the same ``run_id`` replace each
     other's quarantine rows; without one, runs over the same period do. Only a blocked run replaces those of a
-    blocked run, so the evidence outlasts the repair.
+    blocked run, so the evidence outlasts the repair. With ``max_lag``, nothing is published unless both fact feeds
+    have an event that close to the period's end.
     """
 
     feeds: FeedRows
     store: Store
     period: Period
     run_id: str | None = None
+    max_lag: timedelta | None = None
     run_time: datetime = field(default_factory=now)
 
     def run(self) -> IssueCounts:
@@ -83,7 +86,10 @@ class WindowedRun:
         refresh_aggregates(self.store, FACT_TABLES, self.run_time)
 
     def publish(self) -> None:
-        """Replace the customer table, and only then advance the bookmark."""
+        """Replace the customer table and only then advance the bookmark. A lagging feed raises ``QualityGateError``."""
+        if self.max_lag is not None and (lagging := lagging_feeds(self.feeds, self.period.end, self.max_lag)):
+            tables = " and ".join(feed.table for feed in lagging)
+            raise QualityGateError(f"no event in {tables} within {self.max_lag} of {self.period.end}")
         replace_warehouse(self.store, self.store[STG_CUSTOMERS].read(), self.run_time)
         advance_job_bookmark(self.store, JOB_NAME, self.period.end, self.run_time)
 
@@ -95,14 +101,20 @@ def run_window(
     lookback_days: int = LOOKBACK_DAYS,
     lookback_start: datetime | None = None,
     run_id: str | None = None,
+    max_lag: timedelta | None = None,
 ) -> IssueCounts:
     """Load ``window`` and, for late rows, the ``lookback_days`` before it or everything from ``lookback_start``."""
     period = Period.of(lookback_start, window.end) if lookback_start else window.with_lookback(lookback_days)
-    return WindowedRun(feeds, store, period, run_id).run()
+    return WindowedRun(feeds, store, period, run_id, max_lag).run()
 
 
 def run_day(
-    feeds: FeedRows, store: Store, day: date, lookback_days: int = LOOKBACK_DAYS, run_id: str | None = None
+    feeds: FeedRows,
+    store: Store,
+    day: date,
+    lookback_days: int = LOOKBACK_DAYS,
+    run_id: str | None = None,
+    max_lag: timedelta | None = None,
 ) -> IssueCounts:
     """The nightly run for one UTC day."""
-    return run_window(feeds, store, Period.day(day), lookback_days, run_id=run_id)
+    return run_window(feeds, store, Period.day(day), lookback_days, run_id=run_id, max_lag=max_lag)

@@ -1,6 +1,6 @@
 """Audits of when rows landed: what blocked a run, what was stale, and what came too late to be loaded."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +78,12 @@ def freshness(rows: DataFrame, feed: Feed, runs: DataFrame, limit: timedelta = F
     )
 
 
+def lagging_feeds(feeds: FeedRows, until: datetime, limit: timedelta = FRESHNESS_LIMIT) -> list[Feed]:
+    """The fact feeds without any event in the last ``limit`` before ``until``. Only that stretch is read."""
+    recent = Period(until - limit, until)
+    return [feed for feed in FACT_FEEDS if within(feeds[feed], feed, recent).isEmpty()]
+
+
 def unread_rows(feeds: FeedRows, runs: DataFrame, period: Period) -> DataFrame:
     """The loadable facts of ``period`` that no run read: they came ``late``, or there was ``no_run`` for their time."""
     facts = union_all(

@@ -11,7 +11,7 @@ from airtally.models.catalog import ORPHAN_CUSTOMERS
 from airtally.models.staging import read_staged, read_staged_tables, stage
 from airtally.operators.unions import union_all
 from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
-from airtally.quality import arrivals, profiling, quarantine, reconciliation, typed_load, validation
+from airtally.quality import arrivals, corrections, profiling, quarantine, reconciliation, typed_load, validation
 from airtally.sources.feeds import (
     BILLING,
     CUSTOMERS,
@@ -159,6 +159,17 @@ def reextract_differences(spark: SparkSession, data_dir: str, month: Period = CL
     return reconciliation.extract_differences(materialize(read_staged(spark, data_dir, BILLING)), extract, month)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+    """Each month's revenue when its books closed, and how late, corrected and moved charges have changed it since."""
+    return corrections.restatements(read_raw(spark, data_dir, BILLING.table), period)
+
+
+def backfill_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions whose correction was loaded and then undone by a rerun of an older window."""
+    billing, runs = read_raw(spark, data_dir, BILLING.table), read_raw(spark, data_dir, "load_runs")
+    return corrections.undone_corrections(billing, runs)
+
+
 def orphan_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The stored exception table of ids that have activity but no profile."""
     exceptions = Store.temporary(spark)[ORPHAN_CUSTOMERS]

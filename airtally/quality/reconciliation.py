@@ -103,7 +103,7 @@ def extract_differences(stored: DataFrame, extract: DataFrame, window: Period) -
 def table_sizes(store: Store) -> DataFrame:
     """Every warehouse table's rows and control total, to compare before and after a run or a restart."""
     return union_all(
-        store[spec]
+        store.open(spec)
         .read()
         .agg(
             F.lit(spec.name).alias("table_name"),

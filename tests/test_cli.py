@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from airtally.cli import BLOCKED_BY_GATE, main
-from airtally.models.catalog import USER_ANALYTICS
+from airtally.models.catalog import AGG_ARPU, USER_ANALYTICS
 from airtally.sources.csv_files import write_csv
 from tests.building import feeds_of
 from tests.comparing import rows_of
@@ -46,6 +48,14 @@ def test_arriving_csv_files_are_streamed_and_published(spark, store, tmp_path, r
     options = ["--format", "csv", "--files-per-batch", "1", "--period", "2024-01-01", "2024-04-01"]
     run("drain-inbox", store.folder.path, tmp_path / "inbox", *options)
     assert published(store) == FIRST_QUARTER_ANALYTICS
+    assert "stg_sessions" in run("status", store.folder.path)
+
+    assert "match" in run("verify", store.folder.path)
+    arpu = store[AGG_ARPU].read()
+    store[AGG_ARPU].overwrite(arpu.replace({"c1": "c2", "c9": "gone"}, subset="customer_id"))
+    report = run("verify", store.folder.path, exit_code=BLOCKED_BY_GATE)
+    for fault, key in [("missing", "c1"), ("repeated", "c2"), ("left_over", "gone")]:
+        assert f"{fault} rows, such as '{key}'" in report
 
 
 def test_a_closed_gate_has_its_own_exit_code_and_opens_without_the_null_ids(store, medium_data, run):
@@ -62,3 +72,11 @@ def test_a_query_writes_its_result(spark, tmp_path, small_data, run):
     options = ["--period", "2026-01-01", "2026-01-11", "--output", tmp_path / "out"]
     run("query", "rolling_active_customers", small_data, *options)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_a_command_leaves_no_scratch_files_and_removes_no_others(spark, tmp_path, small_data, run):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "of another job").mkdir()
+    before = set(shared.iterdir())
+    run("query", "stg_customers", small_data, "--output", tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0 and set(shared.iterdir()) == before

@@ -7,6 +7,7 @@ from airtally.folders import materialize
 from airtally.models import analytics, metrics, profiles
 from airtally.models.staging import read_staged_tables, stage
 from airtally.periods import HISTORY
+from airtally.quality.corrections import restatements
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, read_raw
 from tests.comparing import rows_of
 
@@ -45,6 +46,12 @@ def test_monthly_sums_roll_up_to_lifetime_metrics(staged):
     assert all(count == sum(mix) for count, *mix in rows_of(usage, "total_sessions", *metrics.BUCKET_COUNTS))
 
 
+def test_restatements_lead_from_each_close_to_the_staged_revenue(spark, awkward_data, staged):
+    months = rows_of(restatements(read_raw(spark, awkward_data, BILLING.table), HISTORY))
+    bridged = [(month, at_close + late + corrected - moved) for month, at_close, late, corrected, moved, _ in months]
+    assert bridged == rows_of(metrics.monthly_revenue(staged[1]).groupBy("revenue_month").sum("total_revenue"))
+
+
 def test_the_open_profile_versions_are_the_current_customers(spark, awkward_data, staged):
     states = profiles.all_states(staged[0], read_raw(spark, awkward_data, "src_customer_updates"))
     columns = ("customer_id", *analytics.PROFILE_COLUMNS)

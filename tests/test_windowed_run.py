@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from itertools import pairwise
@@ -10,6 +10,7 @@ from airtally.models import catalog
 from airtally.models.analytics import analytics_of_feeds
 from airtally.periods import HISTORY, Period
 from airtally.plans.bookmarks import loaded_until
+from airtally.plans.verification import stale_rows
 from airtally.plans.windowed_run import JOB_NAME, TABLES, WindowedRun, run_day, run_window
 from airtally.quality.quarantine import NULL_ID, QUARANTINE, IssueCounts
 from airtally.quality.validation import QualityGateError
@@ -104,6 +105,30 @@ def test_the_lookback_decides_which_late_rows_are_loaded(spark, store):
     assert stored(store, catalog.STG_BILLING, "transaction_id") == [("five days",), ("one day",)]
 
 
+def test_a_lagging_feed_is_staged_but_holds_back_the_publishing(spark, store):
+    billing, sessions = [("t1", "c1", "1", None, "2024-05-10 17:59:59")], [("s1", "c1", "2024-05-10 18:00:00", None, 1)]
+    feeds, day = feeds_of(spark, billing, sessions), date(2024, 5, 10)
+    with pytest.raises(QualityGateError, match="no event in src_billing_transactions within 6:00:00"):
+        run_day(feeds, store, day, max_lag=timedelta(hours=6))
+    assert stored(store, catalog.STG_BILLING, "transaction_id") == [("t1",)]
+    assert loaded_until(store, JOB_NAME) is None and not store[catalog.USER_ANALYTICS].was_written()
+    WindowedRun(feeds, store, Period.day(day), max_lag=timedelta(hours=7)).publish()
+    assert loaded_until(store, JOB_NAME) == Period.day(day).end
+
+
+def test_verification_finds_what_a_stopped_run_left_stale_and_nothing_after_its_refresh(feeds, store):
+    WindowedRun(feeds, store, FIRST_QUARTER).run()
+    stopped = WindowedRun(feeds, store, TURN_OF_APRIL)
+    stopped.stage()
+    assert set(rows_of(stale_rows(store))) >= {
+        ("agg_monthly_revenue", "c2,2024-03-01", "left_over"),
+        ("agg_monthly_revenue", "c2,2024-04-01", "missing"),
+        ("agg_arpu", "c2", "outdated"),
+    }
+    stopped.aggregate()
+    assert rows_of(stale_rows(store)) == []
+
+
 def failing_at(store, spec):
     """The same store, opened by a job that cannot write one of its tables."""
     broken = Store(store.spark, store.folder.path)
