@@ -5,7 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.folders import materialize
 from airtally.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from airtally.operators.joins import skew_join
 from airtally.operators.sequences import scan_by_key
 from airtally.periods import Period
 
@@ -27,39 +29,47 @@ def sessions_without_payment(
 ) -> DataFrame:
     """Sessions that used data more than ``cover`` after their customer's last payment, or before any.
 
-    Sessions in the first ``cover`` of the period are not judged, for lack of billing history. Payments are reduced to
-    the first and last of each slot of that length: a session between the two is covered, and a later one depends on
-    the last alone. Sessions join on customer and slot, which splits a large account, and each meets at most two rows.
+    Sessions in the first ``cover`` of the period are not judged, for lack of billing history. Time is cut into slots of
+    that length, and each session meets one summary of its customer's payments. A session between a slot's first and
+    last payment is covered, so those in between never matter.
     """
-    cover_sec = int(cover.total_seconds())
-    slots_reached = F.sequence("slot", time_slot("paid_again", cover_sec))
-    next_payment = F.lead("paid_from").over(Window.partitionBy("payer").orderBy("slot"))
-    stretches = (
-        billing.where(F.col("amount") > 0)
-        .groupBy(F.col("customer_id").alias("payer"), time_slot("transaction_ts", cover_sec).alias("slot"))
-        .agg(
-            F.min("transaction_ts").alias("paid_from"),
-            F.max(F.struct("transaction_ts", "transaction_id")).alias("last"),
-        )
-        .withColumn("paid_again", F.coalesce(next_payment, F.lit(period.end)))
-        .withColumn("slot", F.explode(slots_reached))
-    )
-    start, last_payment_ts = F.col("start_ts"), F.col("last.transaction_ts")
+    cover_sec, start = int(cover.total_seconds()), F.col("start_ts")
     judged = sessions.select("session_id", "customer_id", "start_ts", "data_used_mb").where(
         (F.col("data_used_mb") > 0) & (start >= F.lit(period.start + cover)) & (start < F.lit(period.end))
     )
-    in_stretch = [
-        F.col("payer") == F.col("customer_id"),
-        F.col("slot") == time_slot(start, cover_sec),
-        F.col("paid_from") <= start,
-        start < F.col("paid_again"),
-    ]
+    payments = materialize(_payments_by_slot(billing, period, cover_sec))
+    last = F.when(start >= F.col("first_paid"), F.col("last")).otherwise(F.col("last_before"))
     return (
-        judged.join(stretches, in_stretch, "left")
-        .where(F.isnull("payer") | (micros_between(last_payment_ts, start) > cover_sec * MICROS_PER_SECOND))
+        skew_join(judged.withColumn("slot", time_slot(start, cover_sec)), payments, ["customer_id", "slot"], "left")
+        .where(last.isNull() | (micros_between(last.transaction_ts, start) > cover_sec * MICROS_PER_SECOND))
         .select(
             *judged.columns,
-            F.col("last.transaction_id").alias("last_transaction_id"),
-            last_payment_ts.alias("last_payment_ts"),
+            last.transaction_id.alias("last_transaction_id"),
+            last.transaction_ts.alias("last_payment_ts"),
+        )
+    )
+
+
+def _payments_by_slot(billing: DataFrame, period: Period, slot_seconds: int) -> DataFrame:
+    """Per customer and ``slot``, when they ``first_paid`` in it, their ``last`` payment, and the ``last_before`` it.
+
+    A slot without payments repeats the row of the latest slot that had some.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("paid_slot")
+    final_slot = F.greatest("paid_slot", time_slot(F.lit(period.end), slot_seconds))
+    return (
+        billing.where(F.col("amount") > 0)
+        .groupBy("customer_id", time_slot("transaction_ts", slot_seconds).alias("paid_slot"))
+        .agg(
+            F.min("transaction_ts").alias("first_paid"),
+            F.max(F.struct("transaction_ts", "transaction_id")).alias("last"),
+        )
+        .withColumns(
+            {
+                "last_before": F.lag("last").over(in_order),
+                "holds_through": F.coalesce(F.lead("paid_slot").over(in_order) - 1, final_slot),
+            }
         )
+        .withColumn("slot", F.explode(F.sequence("paid_slot", "holds_through")))
+        .drop("paid_slot", "holds_through")
     )

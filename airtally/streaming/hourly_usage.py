@@ -50,14 +50,13 @@ def start_hourly_usage(
     rows themselves and the watermark trails it, so the watermark only frees state and never decides a result.
     """
     on_time = micros_between("event_ts", "ingested_at").between(0, allowance // timedelta(microseconds=1))
-    reports = (
+    arrivals = (
         candidates(sessions, SESSIONS, period)
         .where(on_time)
         .select(*SESSIONS.columns, "event_ts")
         .withWatermark("event_ts", f"{int(allowance.total_seconds()) + 1} seconds")
-        .dropDuplicates()
-        .select("customer_id", utc_hour("event_ts").alias("hour_start"), "data_used_mb")
     )
+    reports = first_arrivals(arrivals).select("customer_id", utc_hour("event_ts").alias("hour_start"), "data_used_mb")
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         add_reports(store, rows, customers, batch_id)
@@ -66,6 +65,21 @@ def start_hourly_usage(
         return apply_batches(reports, store, HOURLY_USAGE.name, apply, every)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a watermarked stream once, in the batch that brings its first copy.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate reduces them before the shuffle.
+    It emits a row in every batch that has a copy, and the batch's time, which a replay keeps, tells the first.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )
+
+
 def add_reports(store: Store, reports: DataFrame, customers: DataFrame, batch_id: int) -> None:
     """Add a batch of distinct reports to the totals, once.
 

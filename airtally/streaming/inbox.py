@@ -62,7 +62,7 @@ def apply_batches(
     checkpoints = store.folder / "checkpoints"
     if others := set(checkpoints.names()) - {name}:
         raise ValueError(f"{store.folder.path} belongs to the stream {min(others)}; give {name} a store of its own")
-    writer = stream.writeStream.option("checkpointLocation", (checkpoints / name).path)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", (checkpoints / name).path)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.foreachBatch(apply).start()
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.folders import Scratch, materialize
+from airtally.folders import Scratch
 from airtally.insights.assurance import double_charges, sessions_without_payment
 from airtally.models import queries
 from airtally.models.staging import read_staged
@@ -112,10 +112,12 @@ def test_a_lookup_of_recent_ids_shuffles_little_of_the_history(large_cluster, mo
     assert rows_of(rows_with_ids(history, wanted, "id")) == [(key,) for key in sorted(set(ids) & set(recent))]
 
 
-def test_a_hot_customers_sessions_meet_their_payments_in_several_tasks(skewed_sessions):
+def test_a_hot_customers_sessions_meet_their_payments_in_several_tasks(large_cluster, skewed_sessions):
+    large_cluster.conf.set("spark.sql.adaptive.enabled", "false")
     names = {"session_id": "transaction_id", "data_used_mb": "amount", "start_ts": "transaction_ts"}
-    unpaid = sessions_without_payment(materialize(skewed_sessions.withColumnsRenamed(names)), skewed_sessions, HISTORY)
-    assert "skew=true" in final_plan(unpaid)
+    payments_of_others = skewed_sessions.where(F.col("customer_id") != "hot").withColumnsRenamed(names)
+    unpaid = sessions_without_payment(payments_of_others, skewed_sessions, HISTORY)
+    assert unpaid.count() == 10_000 and largest_share(unpaid) < 0.4
 
 
 def test_equal_charges_to_one_account_at_one_instant_are_compared_in_several_tasks(many_tasks):

@@ -215,6 +215,18 @@ def test_hourly_usage_counts_resent_reports_once_and_forgets_old_ones(spark, sto
     assert sum(operator.numRowsDroppedByWatermark for operator in state) == 0
 
 
+def test_a_flood_of_one_resent_report_is_reduced_before_the_shuffle_and_counts_once(spark, store, deliveries, empty_data):
+    def start(inbox, store):
+        nobody = read_staged(spark, empty_data, CUSTOMERS)
+        return hourly_usage.start_hourly_usage(inbox.feed(SESSIONS), nobody, store, HISTORY)
+
+    for _ in range(2):
+        deliveries.deliver(SESSIONS.table, [("s1", "c1", "2026-01-05 00:00:00", None, "7", "2026-01-05")] * 1000)
+        query = deliveries.drain(start)
+        assert rows_of(store[hourly_usage.HOURLY_USAGE].read(), "reports", "data_used_mb") == [(1, 7)]
+    assert "partial_min" in query._jsq.explainInternal(False).partition("Exchange")[2]
+
+
 def test_an_arriving_csv_file_is_split_between_tasks_unless_its_values_may_span_lines(many_tasks, tmp_path):
     many_tasks.conf.set("spark.sql.files.maxPartitionBytes", "200")
 
