@@ -1,38 +1,34 @@
-"""Reports over a folder of raw tables."""
+"""Reports over a folder of raw tables or, where the staged tables are enough, over a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.insights import assurance, customer_value, engagement, identity, network, revenue, sketches
 from airtally.models import analytics, metrics, profiles
-from airtally.models.staging import read_staged, read_staged_facts, read_staged_tables
+from airtally.models.inputs import read_customer_table, read_staged, read_staged_facts, read_staged_tables
 from airtally.operators.unions import union_all
 from airtally.periods import HISTORY, Period
 from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, read_feeds, read_raw
 from airtally.sources.tables import Store
 
 
-def _customer_table(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return analytics.analytics_of_feeds(read_feeds(spark, data_dir), period)
-
-
 def churn_risk(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Every customer, flagged if they have little activity and little revenue although their account is not new."""
-    return customer_value.churn_flags(_customer_table(spark, data_dir, period), as_of=period.end)
+    return customer_value.churn_flags(read_customer_table(spark, data_dir, period), as_of=period.end)
 
 
 def high_value_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The hundred best customers by revenue, then usage."""
-    return customer_value.most_valuable(_customer_table(spark, data_dir, period))
+    return customer_value.most_valuable(read_customer_table(spark, data_dir, period))
 
 
 def customer_value_ranking(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """All customers ranked by value, with deciles and running revenue."""
-    return customer_value.value_ranking(_customer_table(spark, data_dir, period))
+    return customer_value.value_ranking(read_customer_table(spark, data_dir, period))
 
 
 def revenue_usage_mismatch(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The customers whose revenue and usage disagree."""
-    return customer_value.mismatches(_customer_table(spark, data_dir, period))
+    return customer_value.mismatches(read_customer_table(spark, data_dir, period))
 
 
 def suspected_double_charges(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:

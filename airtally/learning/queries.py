@@ -1,12 +1,11 @@
-"""Models fitted to a folder of raw tables."""
+"""Models fitted to a folder of raw tables or, where the staged tables are enough, to a store."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.learning import anomalies, churn, forecast, segments, usage
-from airtally.models.analytics import customer_analytics
-from airtally.models.staging import read_staged, read_staged_facts, read_staged_tables
+from airtally.models.inputs import read_customer_table, read_staged, read_staged_facts, read_staged_tables
 from airtally.periods import HISTORY, Period
 from airtally.sources.feeds import SESSIONS, read_raw
 
@@ -27,12 +26,12 @@ def revenue_forecast(
 
 def customer_segments(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Every customer in one of five segments of revenue and usage behaviour."""
-    return segments.segment_customers(customer_analytics(*read_staged_tables(spark, data_dir, period)))
+    return segments.segment_customers(read_customer_table(spark, data_dir, period))
 
 
 def unusual_account_scores(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Every active customer, scored by how badly their billing and usage go together."""
-    return anomalies.account_scores(customer_analytics(*read_staged_tables(spark, data_dir, period)))
+    return anomalies.account_scores(read_customer_table(spark, data_dir, period))
 
 
 def usage_rate_outliers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:

@@ -1,16 +1,16 @@
-"""The warehouse's tables, computed straight from a folder of raw tables."""
+"""The warehouse's tables, computed straight from a folder of raw tables or from a store's staged ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.models import analytics, metrics, profiles
-from airtally.models.staging import read_staged, read_staged_tables
+from airtally.models.inputs import read_customer_table, read_staged, read_staged_tables
 from airtally.periods import HISTORY, Period
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, read_raw
 
 
 def user_analytics(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """One row per customer with profile, revenue, usage and session mix."""
-    return analytics.customer_analytics(*read_staged_tables(spark, data_dir, period))
+    return read_customer_table(spark, data_dir, period)
 
 
 def user_analytics_all_ids(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:

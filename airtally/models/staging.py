@@ -4,7 +4,7 @@ Rows are filtered first and deduplicated second. So a version that lies outside
 hides one that can be loaded.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import zero_if_null
@@ -13,7 +13,7 @@ from airtally.functions.times import duration_seconds, parse_time, written_date
 from airtally.operators.dedup import duplicate_keys, latest_per_key
 from airtally.operators.joins import skew_join
 from airtally.periods import HISTORY, Period
-from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, Feed, read_raw, with_event_ts, within
+from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, Feed, with_event_ts, within
 
 DEFAULT_COUNTRY = "Nigeria"
 
@@ -30,21 +30,6 @@ def stage(rows: DataFrame, feed: Feed, period: Period = HISTORY) -> DataFrame:
     return latest_versions(rows, feed, period).select(*cleaned_columns(feed))
 
 
-def read_staged(spark: SparkSession, data_dir: str, feed: Feed, period: Period = HISTORY) -> DataFrame:
-    """``stage`` over the feed's raw table in ``data_dir``."""
-    return stage(read_raw(spark, data_dir, feed.table), feed, period)
-
-
-def read_staged_tables(spark: SparkSession, data_dir: str, period: Period) -> list[DataFrame]:
-    """Staged customers, billing and sessions, in that order."""
-    return [read_staged(spark, data_dir, feed, period) for feed in (CUSTOMERS, BILLING, SESSIONS)]
-
-
-def read_staged_facts(spark: SparkSession, data_dir: str, period: Period) -> list[DataFrame]:
-    """Staged billing and sessions, in that order."""
-    return [read_staged(spark, data_dir, feed, period) for feed in (BILLING, SESSIONS)]
-
-
 def candidates(rows: DataFrame, feed: Feed, period: Period) -> DataFrame:
     """The raw rows that staging chooses among, with the feed's ``PRECEDENCE`` columns."""
     identified = rows.where(~feed.lacks_id())

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from airtally.functions.times import utc_date
 from airtally.models import catalog, load_runs, profiles
 from airtally.models.analytics import analytics_of_feeds, customer_analytics
-from airtally.models.staging import read_staged, read_staged_facts, stage
+from airtally.models.inputs import read_staged, read_staged_facts
+from airtally.models.staging import stage
 from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
 from airtally.plans import customer_loads, fact_loads, strict_run
 from airtally.plans.aggregates import refresh_aggregates

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.folders import Scratch, materialize
 from airtally.models import analytics
 from airtally.models.catalog import ORPHAN_CUSTOMERS
-from airtally.models.staging import read_staged, read_staged_tables, stage
+from airtally.models.inputs import read_staged, read_staged_tables
+from airtally.models.staging import stage
 from airtally.operators.unions import union_all
 from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
 from airtally.quality import arrivals, corrections, profiling, quarantine, reconciliation, typed_load, validation

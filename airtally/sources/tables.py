@@ -9,6 +9,7 @@ Each table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -21,6 +22,8 @@ from airtally.functions.times import parse_time, utc_month
 from airtally.operators.constraints import Constraints
 from airtally.session import apply_job_settings
 
+log = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _WHOLE = "all"
 _MONTH = "part_month"
@@ -86,9 +89,13 @@ class Table:
 
     def create(self) -> None:
         """Record the table and its columns, unless it exists."""
-        if self._current().number < 0:
+        if not self.exists():
             self._record(_Version(0, ddl(self.spec.columns)))
 
+    def exists(self) -> bool:
+        """Whether the table was created or written."""
+        return self._current().number >= 0
+
     def was_written(self) -> bool:
         """Whether any write has succeeded, even one of no rows."""
         return self._current().number > 0
@@ -176,6 +183,8 @@ class Table:
         """Make ``folders`` current, then remove what this object wrote and the last two versions do not read."""
         after = _Version(max(before.number, 0) + 1, before.schema, folders, max(before.last_batch, batch_id))
         self._record(after)
+        written = [part for part, names in folders.items() if names != before.folders.get(part)]
+        log.info("%s is at version %d, with new files for %s", self.spec.name, after.number, written)
         in_use = _top_folders(before) | _top_folders(after)
         for folder in [folder for folder in self._written if folder.name not in in_use]:
             folder.remove()

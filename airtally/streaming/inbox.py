@@ -57,7 +57,8 @@ def apply_batches(
     """Call ``apply(rows, batch_id)`` for each batch: ``every`` so often, such as ``5 minutes``, or until none is left.
 
     The checkpoint lies in the store, so that batch numbers always belong to the tables beside it. After a failure the
-    last batch comes again under the same number, and ``apply`` must then change nothing twice.
+    last batch comes again under the same number, and ``apply`` must then change nothing twice. Of an aggregate, a batch
+    holds the groups that it changed.
     """
     checkpoints = store.folder / "checkpoints"
     if others := set(checkpoints.names()) - {name}:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airtally.folders import materialize
 from airtally.models import analytics, metrics, profiles
-from airtally.models.staging import read_staged_tables, stage
+from airtally.models.inputs import read_staged_tables
+from airtally.models.staging import stage
 from airtally.periods import HISTORY
 from airtally.quality.corrections import restatements
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, read_raw

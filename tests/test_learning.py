@@ -13,7 +13,7 @@ from airtally.learning.churn import churn_scores
 from airtally.learning.forecast import forecast_revenue
 from airtally.learning.usage import estimate_missing_usage
 from airtally.models.analytics import METRIC_COLUMNS
-from airtally.models.staging import read_staged_tables
+from airtally.models.inputs import read_staged_tables
 from airtally.periods import HISTORY, instant
 from airtally.sources.feeds import SESSIONS
 from airtally.statements import statement

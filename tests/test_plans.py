@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.folders import Scratch
 from airtally.insights.assurance import double_charges, sessions_without_payment
 from airtally.models import queries
-from airtally.models.staging import read_staged
+from airtally.models.inputs import read_staged
 from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import narrowed, rows_with_ids, skew_join
 from airtally.periods import HISTORY, Period, instant

@@ -16,7 +16,8 @@ from airtally.functions.times import utc_hour, utc_month
 from airtally.insights.revenue import monthly_activity
 from airtally.models.analytics import with_country
 from airtally.models.catalog import USER_ANALYTICS
-from airtally.models.staging import candidates, read_staged, read_staged_facts
+from airtally.models.inputs import read_staged, read_staged_facts
+from airtally.models.staging import candidates
 from airtally.periods import HISTORY, now
 from airtally.plans.customer_loads import current_customers
 from airtally.quality.quarantine import QUARANTINE, as_records, find_invalid_times

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from airtally.cli import QUERIES
 from airtally.models import catalog
 from airtally.models.analytics import analytics_of_feeds
 from airtally.periods import HISTORY, Period
@@ -172,3 +173,11 @@ def test_overlapping_runs_in_order_equal_one_full_build(spark, store, awkward_da
     for spec in (spec for spec in TABLES if spec.name not in unstated):
         rows = store[spec].read().drop(*AUDIT_COLUMNS, *extra_columns.get(spec.name, []))
         assert_matches_sql(rows, statement(spec.name), awkward_data)
+
+
+def test_reports_read_a_stores_staged_tables_and_need_no_raw_ones(spark, store, awkward_data):
+    WindowedRun(read_feeds(spark, awkward_data), store, HISTORY).stage()
+    for name in ("user_analytics", "churn_risk", "unpaid_sessions", "suspected_double_charges"):
+        assert_matches_sql(QUERIES[name](spark, store.folder.path), statement(name), awkward_data)
+    may = QUERIES["agg_monthly_revenue"](spark, store.folder.path, Period.of("2026-05-01", "2026-06-01"))
+    assert set(rows_of(may, "revenue_month")) == {(date(2026, 5, 1),)}
