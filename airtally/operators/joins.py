@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.skew import CELLS, cell_counts, hash_cell
+from airtally.session import fits_broadcast
 
 # An id filter broadcasts about this many stems at most, each no longer than the greatest of these lengths.
 MAX_STEMS = 100_000
@@ -21,7 +22,7 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     """
     if rows.select(*on).dtypes != summary.select(*on).dtypes:
         raise TypeError(f"equal keys hash alike only if their types are equal: {list(on)}")
-    if _fits_broadcast(summary):
+    if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(on), how)
 
     salts = F.floor(F.col("cell_rows") / F.col("all_rows") * CELLS / 4)
@@ -44,7 +45,7 @@ def narrowed(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     little more than those days. Random ids only make the filter useless, never wrong.
     """
     ids = wanted.select(key)
-    if _fits_broadcast(ids):
+    if fits_broadcast(ids):
         return history
     counts = ids.agg(*(F.approx_count_distinct(F.substring(key, 1, length)) for length in STEM_LENGTHS)).first()
     length = max((length for length, count in zip(STEM_LENGTHS, counts) if count <= MAX_STEMS), default=0)
@@ -55,8 +56,3 @@ def narrowed(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def rows_with_ids(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, of a table in which no id has many rows."""
     return narrowed(history, wanted, key).join(wanted.select(key), key, "left_semi")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
+from airtally.session import shuffle_partitions
 
 CELLS = 8192
 # However many tasks there are, a cell is crowded only if it holds several times its even share.
@@ -32,7 +33,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     The rows are written out first, so that counting and dividing them does not compute them again.
     """
     rows = materialize(rows)
-    one_in = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CROWDED_CELLS)
+    one_in = min(2 * shuffle_partitions(rows.sparkSession), MAX_CROWDED_CELLS)
     cells = cell_counts(rows, keys).where(F.col("cell_rows") * one_in > F.col("all_rows")).take(one_in)
     crowded = hash_cell(keys).isin([row.cell for row in cells]) if cells else F.lit(False)
     return rows.where(~crowded), rows.where(crowded)

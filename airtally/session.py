@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
     # Split a join's oversized partition even if the aggregate that follows must then shuffle again.
@@ -15,6 +15,13 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Compressed input per shuffle partition, which then sorts in about a gigabyte, and the most partitions worth having.
+BYTES_PER_PARTITION = 128 << 20
+MAX_PARTITIONS = 50_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master`` it runs wherever ``spark-submit`` says."""
@@ -56,6 +63,34 @@ def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return missing
 
 
+def size_shuffles_for(rows: DataFrame) -> DataFrame:
+    """Return a scan after giving shuffles enough partitions for it, unless the session's owner has set their number.
+
+    The number only grows. Adaptive execution merges the partitions of each shuffle that turns out smaller.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_PARTITIONS, None) is None:
+        needed = min(estimated_bytes(rows) // BYTES_PER_PARTITION, MAX_PARTITIONS)
+        if needed > shuffle_partitions(spark):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
+    return rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's limit for a broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

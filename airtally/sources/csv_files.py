@@ -10,7 +10,7 @@ from airtally.functions.numbers import GRAND_TOTAL, parse_amount, total
 from airtally.functions.records import add_up
 from airtally.operators.sequences import scan_in_slices
 from airtally.operators.unions import union_all
-from airtally.session import side_by_side
+from airtally.session import side_by_side, size_shuffles_for
 from airtally.sources.feeds import FACT_FEEDS, FEEDS, Feed, FeedRows
 from airtally.sources.tables import Store, TableSpec, ddl
 
@@ -50,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     However large a file is, it is split between tasks. Spark's reader can do that only if every line is a record, which
     a first pass finds out. Otherwise the records are put together from their lines.
     """
-    lines = spark.read.text(path)
+    lines = size_shuffles_for(spark.read.text(path))
     if lines.where(_has_open_quote() | (F.trim("value") == "")).isEmpty():
         return with_typed_measure(spark.read.csv(path, text_schema(feed), **READ_OPTIONS), feed)
     fields = F.from_csv("record", text_schema(feed), {**READ_OPTIONS, "header": "false"})

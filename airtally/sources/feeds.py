@@ -17,7 +17,7 @@ from airtally.functions.numbers import AMOUNT
 from airtally.functions.records import any_null, computed_once
 from airtally.functions.times import micros_between, parse_time
 from airtally.periods import Period
-from airtally.session import apply_job_settings
+from airtally.session import apply_job_settings, size_shuffles_for
 from airtally.sources.tables import ddl
 
 
@@ -116,7 +116,8 @@ FeedRows = Mapping[Feed, DataFrame]
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``RAW_TABLES`` from ``<data_dir>/<table>.parquet``, which may be a file or a folder."""
-    return apply_job_settings(spark).read.schema(ddl(RAW_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+    reader = apply_job_settings(spark).read.schema(ddl(RAW_TABLES[table]))
+    return size_shuffles_for(reader.parquet(f"{data_dir}/{table}.parquet"))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> FeedRows:

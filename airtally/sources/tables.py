@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from airtally.folders import PARQUET_OPTIONS, Folder, OwnFolder, Scratch
 from airtally.functions.times import parse_time, utc_month
 from airtally.operators.constraints import Constraints
-from airtally.session import apply_job_settings
+from airtally.session import apply_job_settings, size_shuffles_for
 
 log = logging.getLogger(__name__)
 
@@ -126,7 +126,8 @@ class Table:
         if not paths:
             columns = (F.lit(None).cast(data_type).alias(name) for name, data_type in self.spec.columns.items())
             return self.spark.range(0).select(*columns).where(F.lit(False))
-        return self.spark.read.load(paths, self.spec.file_format, ddl(self.spec.columns), **self.spec.options)
+        rows = self.spark.read.load(paths, self.spec.file_format, ddl(self.spec.columns), **self.spec.options)
+        return size_shuffles_for(rows)
 
     def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int = -1) -> None:
         """Put ``rows`` in place of the whole table, or of some parts. A month that gets no rows is emptied.

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import narrowed, rows_with_ids, skew_join
 from airtally.periods import HISTORY, Period, instant
 from airtally.quality.quarantine import find_duplicates
-from airtally.session import apply_job_settings
+from airtally.session import apply_job_settings, shuffle_partitions
 from airtally.sources.feeds import BILLING, SESSIONS, read_raw
 from tests.building import frame
 from tests.comparing import rows_of
@@ -140,3 +141,16 @@ def test_settings_of_the_sessions_owner_are_respected(spark):
     apply_job_settings(session)
     assert session.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_shuffles_grow_with_the_input_unless_the_owner_has_sized_them(spark, small_data, monkeypatch, capsys):
+    monkeypatch.setattr("airtally.session.BYTES_PER_PARTITION", 100)
+    session = spark.newSession()
+    read_raw(session, small_data, SESSIONS.table)
+    assert shuffle_partitions(session) == 8
+
+    session.conf.unset("spark.sql.shuffle.partitions")
+    queries.user_analytics(session, small_data).explain()
+    expected = Path(small_data, f"{SESSIONS.table}.parquet").stat().st_size // 100
+    assert shuffle_partitions(session) == expected > 200
+    assert f", {expected}), ENSURE_REQUIREMENTS" in capsys.readouterr().out
