@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.unions import union_all
 from airtally.sources.csv_files import READ_OPTIONS, text_schema, with_typed_measure
@@ -68,13 +68,11 @@ def apply_batches(
     return triggered.foreachBatch(apply).start()
 
 
-def apply_feed_batches(
-    streams: FeedRows, store: Store, name: str, apply: Callable[[FeedRows, int], None], every: str | None
-) -> StreamingQuery:
-    """``apply_batches`` for several feeds in one query, so that the tables they share have a single writer."""
+def mix_feeds(streams: FeedRows) -> DataFrame:
+    """Several feeds as one stream, so that the tables they share have a single writer."""
+    return union_all(rows.select(F.lit(feed.name).alias("source"), *feed.columns) for feed, rows in streams.items())
 
-    def by_feed(rows: DataFrame, batch_id: int) -> None:
-        apply({feed: rows.where(F.col("source") == feed.name).select(*feed.columns) for feed in streams}, batch_id)
 
-    mixed = union_all(rows.select(F.lit(feed.name).alias("source"), *feed.columns) for feed, rows in streams.items())
-    return apply_batches(mixed, store, name, by_feed, every)
+def rows_of_feed(mixed: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's rows in a batch of ``mix_feeds``."""
+    return mixed.where(F.col("source") == feed.name).select(*feed.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.folders import Scratch
 from airtally.functions.numbers import AMOUNT, GRAND_TOTAL, total
 from airtally.insights.customer_value import one_sided
 from airtally.models.catalog import AGG_MONTHLY_REVENUE, AGG_MONTHLY_USAGE
@@ -24,9 +25,9 @@ from airtally.plans.lineage import FactTables, MonthlyView
 from airtally.plans.publishing import replace_warehouse
 from airtally.quality.quarantine import find_null_ids, quarantine
 from airtally.session import side_by_side
-from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, FeedRows
+from airtally.sources.feeds import BILLING, CUSTOMERS, FEEDS, SESSIONS, FeedRows
 from airtally.sources.tables import Store, TableSpec
-from airtally.streaming.inbox import apply_feed_batches
+from airtally.streaming.inbox import apply_batches, mix_feeds, rows_of_feed
 from airtally.streaming.staging import (
     STREAMED_BILLING,
     STREAMED_CUSTOMERS,
@@ -58,17 +59,14 @@ MONTHLY_MISMATCHES = TableSpec(
 def start_warehouse(streams: FeedRows, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep staging and all aggregates current from the three feeds. Rows with a null id are quarantined and skipped."""
 
-    def apply(batch: FeedRows, batch_id: int) -> None:
-        run_time = now()
-        findings = union_all(find_null_ids(rows, feed) for feed, rows in batch.items())
+    def apply(batch: DataFrame, batch_id: int) -> None:
         side_by_side(
             store.spark,
-            partial(quarantine, store, findings, f"warehouse/{batch_id}", run_time),
-            partial(stage_customer_batch, store, batch[CUSTOMERS], period, batch_id, run_time),
+            partial(_load_customers_and_quarantine, store, period, batch, batch_id),
             partial(_load_facts, store, [STREAMED_BILLING, STREAMED_SESSIONS], period, batch, batch_id),
         )
 
-    return apply_feed_batches(streams, store, "warehouse", apply, every)
+    return apply_batches(mix_feeds(streams), store, "warehouse", apply, every)
 
 
 def publish_streamed(store: Store, run_time: datetime) -> None:
@@ -86,7 +84,7 @@ def start_monthly_revenue(billing: DataFrame, store: Store, period: Period, ever
     """Keep ``REVENUE_BY_MONTH`` current from the billing stream."""
     view = MonthlyView(REVENUE_BY_MONTH, (AGG_MONTHLY_REVENUE,), _revenue_by_month)
     apply = partial(_load_facts, store, [replace(STREAMED_BILLING, lifetime=(), views=(view,))], period)
-    return apply_feed_batches({BILLING: billing}, store, REVENUE_BY_MONTH.name, apply, every)
+    return apply_batches(mix_feeds({BILLING: billing}), store, REVENUE_BY_MONTH.name, apply, every)
 
 
 def start_monthly_mismatches(
@@ -96,13 +94,25 @@ def start_monthly_mismatches(
     view = MonthlyView(MONTHLY_MISMATCHES, (AGG_MONTHLY_REVENUE, AGG_MONTHLY_USAGE), _monthly_mismatches)
     both = [replace(facts, lifetime=(), views=(view,)) for facts in (STREAMED_BILLING, STREAMED_SESSIONS)]
     apply = partial(_load_facts, store, both, period)
-    return apply_feed_batches({BILLING: billing, SESSIONS: sessions}, store, MONTHLY_MISMATCHES.name, apply, every)
+    mixed = mix_feeds({BILLING: billing, SESSIONS: sessions})
+    return apply_batches(mixed, store, MONTHLY_MISMATCHES.name, apply, every)
 
 
-def _load_facts(store: Store, all_facts: Sequence[FactTables], period: Period, batch: FeedRows, batch_id: int) -> None:
+def _load_customers_and_quarantine(store: Store, period: Period, batch: DataFrame, batch_id: int) -> None:
+    """Every use of a batch reads all of its files in full, so the rows that are not loadable facts are taken once."""
+    run_time = now()
+    with Scratch(store.spark) as scratch:
+        others = scratch.keep(batch.where(BILLING.lacks_id() & SESSIONS.lacks_id()))
+        findings = union_all(find_null_ids(rows_of_feed(others, feed), feed) for feed in FEEDS)
+        quarantine(store, findings, f"warehouse/{batch_id}", run_time)
+        stage_customer_batch(store, rows_of_feed(others, CUSTOMERS), period, batch_id, run_time)
+
+
+def _load_facts(store: Store, all_facts: Sequence[FactTables], period: Period, batch: DataFrame, batch_id: int) -> None:
     run_time = now()
     loads = (
-        partial(stage_fact_batch, store, facts, batch[facts.feed], period, batch_id, run_time) for facts in all_facts
+        partial(stage_fact_batch, store, facts, rows_of_feed(batch, facts.feed), period, batch_id, run_time)
+        for facts in all_facts
     )
     side_by_side(store.spark, *loads)
     refresh_aggregates(store, all_facts, run_time)

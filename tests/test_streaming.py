@@ -216,7 +216,7 @@ def test_hourly_usage_counts_resent_reports_once_and_forgets_old_ones(spark, sto
     assert sum(operator.numRowsDroppedByWatermark for operator in state) == 0
 
 
-def test_a_flood_of_one_resent_report_is_reduced_before_the_shuffle_and_counts_once(spark, store, deliveries, empty_data):
+def test_a_flood_of_one_report_is_reduced_before_the_shuffle_and_counts_once(spark, store, deliveries, empty_data):
     def start(inbox, store):
         nobody = read_staged(spark, empty_data, CUSTOMERS)
         return hourly_usage.start_hourly_usage(inbox.feed(SESSIONS), nobody, store, HISTORY)
