@@ -39,9 +39,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_job_settings((builder.master(master) if master else builder).getOrCreate())
 
 
-def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Give the session each of the ``JOB_SETTINGS`` that its owner has not set."""
-    _set_missing(spark, JOB_SETTINGS)
+def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
+    """Give the session each of the ``settings`` that its owner has not set."""
+    _set_missing(spark, settings)
     return spark
 
 
