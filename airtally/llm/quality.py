@@ -43,8 +43,8 @@ class Rules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.33
-    max_word_distance: float = 0.5
+    max_class_distance: float = 0.35
+    max_word_distance: float = 0.35
     min_chars_for_classes: int = 80
     min_words_for_common: int = 20
 
