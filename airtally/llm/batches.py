@@ -1,12 +1,14 @@
 """Running array code over a DataFrame in batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +28,7 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], s
     target = arrow_schema(rows, schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_batch(compute(part), target) for batch in batches for part in _bounded(batch))
+        return (to_batch(compute(part), target) for batch in batches for part in bounded(batch))
 
     return rows.mapInArrow(run, schema)
 
@@ -56,7 +58,7 @@ def with_results(
 
     @F.arrow_udf(schema)
     def results(rows: pa.Array) -> pa.Array:
-        parts = _bounded(pa.RecordBatch.from_struct_array(rows))
+        parts = bounded(pa.RecordBatch.from_struct_array(rows))
         return pa.concat_arrays([to_batch(compute(part), target).to_struct_array() for part in parts])
 
     # Otherwise a filter on a result column is pushed down with a copy of the call, which then runs twice.
@@ -65,6 +67,16 @@ def with_results(
     return with_struct.withColumns({field: F.col(name)[field] for field in target.names}).drop(name)
 
 
+def per_worker(spark: SparkSession, tool: Any) -> Broadcast:
+    """Broadcast an object with its code. It outlives a task, so what it builds or remembers serves the worker's next."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(tool),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def arrow_schema(rows: DataFrame, schema: str) -> pa.Schema:
     """The Arrow form of a result's schema. It also asks the session of ``rows`` for batches of ``BATCH_BYTES``."""
     apply_job_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
@@ -80,7 +92,7 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch by the size of its ``text``, in case the session's owner has asked for larger ones."""
     sizes = to_numpy(pc.binary_length(batch["text"])) if "text" in batch.schema.names else np.ones(len(batch), int)
     return (batch[rows] for rows in even_slices(sizes, BATCH_BYTES))

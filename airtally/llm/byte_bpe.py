@@ -1,7 +1,5 @@
 """Byte-level BPE encoding and decoding with tiktoken and a local rank file."""
 
-from __future__ import annotations
-
 import base64
 from collections.abc import Iterator
 from functools import cached_property
@@ -11,12 +9,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import bounds_of
-from airtally.llm.batches import Columns, with_results
+from airtally.llm.batches import Columns, per_worker, with_results
 from airtally.llm.documents import unicode_text
 
 # The pattern that the public 50k byte-level vocabularies were trained with. Merges never cross its matches.
@@ -78,7 +75,7 @@ def encode_texts(docs: DataFrame, rank_file: str, part_chars: int = PART_CHARS)
 
     Rows are independent, so repeated rows repeat. Only the submitting machine needs ``rank_file``.
     """
-    codec = _shared_codec(docs, rank_file)
+    codec = per_worker(docs.sparkSession, BytePairCodec(rank_file))
 
     def encode(batch: pa.RecordBatch) -> Columns:
         ids = [codec.value.encode(text, part_chars) for text in batch["text"].to_pylist()]
@@ -90,14 +87,9 @@ def encode_texts(docs: DataFrame, rank_file: str, part_chars: int = PART_CHARS)
 
 def decode_ids(rows: DataFrame, rank_file: str) -> DataFrame:
     """``rows`` with the raw bytes of their ``token_ids`` as ``decoded``. Null gives no bytes; an unknown id fails."""
-    codec = _shared_codec(rows, rank_file)
+    codec = per_worker(rows.sparkSession, BytePairCodec(rank_file))
 
     def decode(batch: pa.RecordBatch) -> Columns:
         return {"decoded": [codec.value.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]]}
 
     return with_results(rows, decode, "decoded binary", F.coalesce("token_ids", F.array()).alias("ids"))
-
-
-def _shared_codec(rows: DataFrame, rank_file: str) -> Broadcast[BytePairCodec]:
-    """As a broadcast value the codec outlives a task, so each worker builds its tables once."""
-    return rows.sparkSession.sparkContext.broadcast(BytePairCodec(rank_file))
