@@ -2,20 +2,27 @@
 
 import hashlib
 import os
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.folders import Scratch
 from airtally.llm.batches import Columns, with_results
 from airtally.llm.byte_bpe import decode_ids, encode_texts
 from airtally.llm.documents import in_fold, read_table, whole_text
 from airtally.llm.jaccard import near_copy_groups
 from airtally.llm.language_model import score_documents
+from airtally.llm.licenses import scan_licenses
+from airtally.llm.mixing import weigh_documents
 from airtally.llm.quality import judge_quality
 from airtally.llm.repeats import find_repeats, with_kept_bytes
+from airtally.llm.token_files import TextEncoder, read_token_files, write_token_files
+from airtally.llm.toxicity import fit_toxicity, score_toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,6 +30,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance, and fate, in a sample of half the tokens with flatter source, language and topic shares."""
+    return weigh_documents(read_table(spark, data_dir).select("doc_id", "text", "source", "lang")).drop("text")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence texts and notices in each document."""
+    scanned = scan_licenses(read_table(spark, data_dir))
+    names = F.array_join(F.sort_array(F.array_distinct("license_matches.license")), ",").alias("licenses")
+    return scanned.select("doc_id", "license", "dice", F.size("license_matches").alias("n_matches"), names)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing every repeated 200-byte string takes from each document, and a digest of what it leaves."""
     docs = with_kept_bytes(find_repeats(read_table(spark, data_dir).select("doc_id", whole_text())))
@@ -36,6 +55,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place and checksum in the corpus's token files, as read back from them."""
+    folder, encoder = Scratch(spark).path, TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
+    write_token_files(read_table(spark, data_dir), folder, encoder, END_ID)
+    docs = with_results(read_token_files(spark, folder), _check_ids, "ids_crc32 long", F.col("token_ids"))
+    return docs.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), "ids_crc32")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.8 between five-word shingles."""
     return near_copy_groups(read_table(spark, data_dir))
@@ -59,5 +86,22 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return digested.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a grammar fitted to the labels of four fifths of the ids."""
+    docs, held_out = read_table(spark, data_dir), in_fold(0, 5)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("toxic_clauses").alias("n_clauses"),
+    )
+
+
+def _check_ids(batch: pa.RecordBatch) -> Columns:
+    return {"ids_crc32": [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["token_ids"]]}
+
+
 def _digest_ids(batch: pa.RecordBatch) -> Columns:
     return {"ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch["token_ids"]]}
