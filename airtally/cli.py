@@ -46,13 +46,29 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_PERIOD = {"nargs": 2, "type": instant, "metavar": ("START", "END")}
+_QUERY_OPTIONS = {
+    "period": {**_PERIOD, "help": "use only the events in between (default: all)"},
+    "month": {**_PERIOD, "help": "the window that a second extract covers"},
+    "first": {**_PERIOD, "help": "the window of the first of two loads"},
+    "second": {**_PERIOD, "help": "the window of the second of two loads"},
+    "run_dates": {"nargs": "+", "type": date.fromisoformat, "help": "the dates of successive loads"},
+    "check_date": {"type": date.fromisoformat, "help": "the date to log checks under (default: today)"},
+    "since": {"type": instant, "help": "compare with what had landed before then"},
+    "published_at": {"type": instant, "help": "the time of the publish to merge into"},
+    "as_of": {"type": instant, "help": "the time of the report (default: now)"},
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code. A failed quality check has its own, as only other data would pass."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job is _query and args.period and "period" not in inspect.signature(QUERIES[args.name]).parameters:
-        parser.error(f"{args.name} takes no period")
+    if args.job is _query:
+        try:
+            inspect.signature(QUERIES[args.name]).bind(spark, args.data, **_query_options(args))
+        except TypeError as mismatch:
+            parser.error(f"{args.name}: {mismatch}")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     spark = spark or build_session(args.master)
@@ -142,15 +158,19 @@ def _unused_folders(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of raw tables."""
-    options = {"period": Period(*args.period)} if args.period else {}
-    result = QUERIES[args.name](spark, args.data, **options)
+    """Run a named query over a store or a folder of raw tables."""
+    result = QUERIES[args.name](spark, args.data, **_query_options(args))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _query_options(args: Namespace) -> dict[str, object]:
+    given = {name: value for name, value in vars(args).items() if name in _QUERY_OPTIONS and value}
+    return {name: Period(*value) if _QUERY_OPTIONS[name].get("nargs") == 2 else value for name, value in given.items()}
+
+
 def _feeds(store: Store, args: Namespace) -> FeedRows:
     if args.data:
         feeds = read_feeds(store.spark, args.data)
@@ -184,7 +204,6 @@ def _parser() -> ArgumentParser:
         added.add_argument("--lookback-days", type=int, default=lookback_days, help="days to read again for late rows")
         return added
 
-    period = {"nargs": 2, "type": instant, "metavar": ("START", "END"), "help": "use only the events in between"}
     run_id = {"help": "runs with different ids keep each other's quarantine rows"}
     max_lag = {"type": _hours, "metavar": "HOURS", "help": "publish only if both fact feeds come this close to the end"}
 
@@ -211,7 +230,7 @@ def _parser() -> ArgumentParser:
     drain.add_argument("inbox", help="folder with a subfolder of arriving files per feed")
     drain.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     drain.add_argument("--files-per-batch", type=int)
-    drain.add_argument("--period", **period)
+    drain.add_argument("--period", **_QUERY_OPTIONS["period"])
 
     database = command("merge-database", _merge_database)
     database.add_argument("url", help="JDBC address")
@@ -225,7 +244,8 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query, has_store=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("data", help="folder of raw tables")
-    query.add_argument("--period", **period)
+    query.add_argument("data", help="a store or a folder of raw tables")
+    for name, option in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", **option)
     query.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
     return parser

@@ -4,93 +4,107 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.insights import assurance, customer_value, engagement, identity, network, revenue, sketches
 from airtally.models import analytics, metrics, profiles
-from airtally.models.inputs import read_customer_table, read_staged, read_staged_facts, read_staged_tables
+from airtally.models.inputs import (
+    covered_period,
+    read_customer_table,
+    read_staged,
+    read_staged_facts,
+    read_staged_tables,
+)
 from airtally.operators.unions import union_all
-from airtally.periods import HISTORY, Period
+from airtally.periods import ALL_TIME, Period
 from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, read_feeds, read_raw
 from airtally.sources.tables import Store
 
 
-def churn_risk(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def churn_risk(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Every customer, flagged if they have little activity and little revenue although their account is not new."""
+    period = period or covered_period(spark, data_dir)
     return customer_value.churn_flags(read_customer_table(spark, data_dir, period), as_of=period.end)
 
 
-def high_value_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def high_value_customers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The hundred best customers by revenue, then usage."""
     return customer_value.most_valuable(read_customer_table(spark, data_dir, period))
 
 
-def customer_value_ranking(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def customer_value_ranking(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """All customers ranked by value, with deciles and running revenue."""
     return customer_value.value_ranking(read_customer_table(spark, data_dir, period))
 
 
-def revenue_usage_mismatch(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def revenue_usage_mismatch(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The customers whose revenue and usage disagree."""
     return customer_value.mismatches(read_customer_table(spark, data_dir, period))
 
 
-def suspected_double_charges(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def suspected_double_charges(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Charges that look like retries under a new transaction id."""
     return assurance.double_charges(read_staged(spark, data_dir, BILLING, period))
 
 
-def unpaid_sessions(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def unpaid_sessions(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Sessions that used data although their customer had not paid for 30 days."""
+    period = period or covered_period(spark, data_dir)
     return assurance.sessions_without_payment(*read_staged_facts(spark, data_dir, period), period)
 
 
-def monthly_country_kpis(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def monthly_country_kpis(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Revenue, usage and customers by month and country, with subtotals."""
     return revenue.country_kpis(*read_staged_tables(spark, data_dir, period))
 
 
-def revenue_by_country_as_of(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def revenue_by_country_as_of(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Monthly revenue by the country that customers had when they paid."""
     updates = read_raw(spark, data_dir, "src_customer_updates")
     states = profiles.all_states(read_staged(spark, data_dir, CUSTOMERS), updates)
     return revenue.revenue_by_past_country(read_staged(spark, data_dir, BILLING, period), states)
 
 
-def signup_cohort_retention(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def signup_cohort_retention(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The share of each signup month's customers who are active in each later month."""
+    period = period or covered_period(spark, data_dir)
     return revenue.cohort_retention(*read_staged_tables(spark, data_dir, period), period)
 
 
-def monthly_revenue_movements(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def monthly_revenue_movements(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each month's change in revenue, by new, returning, growing, shrinking and lost customers."""
+    period = period or covered_period(spark, data_dir)
     return revenue.revenue_movements(metrics.monthly_revenue(read_staged(spark, data_dir, BILLING, period)), period)
 
 
-def rolling_active_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def rolling_active_customers(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Exact daily, 7-day and 30-day counts of customers on the network."""
+    period = period or covered_period(spark, data_dir)
     return engagement.rolling_actives(read_staged(spark, data_dir, SESSIONS, period), period)
 
 
-def inactivity_spells(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def inactivity_spells(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Every silence of 30 days or more of a once-active customer, and when it ended."""
+    period = period or covered_period(spark, data_dir)
     return engagement.idle_spells(*read_staged_facts(spark, data_dir, period), period)
 
 
-def hourly_network_load(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def hourly_network_load(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Sessions, peak concurrency and data volume per hour."""
+    period = period or covered_period(spark, data_dir)
     return network.hourly_load(read_staged(spark, data_dir, SESSIONS, period), period)
 
 
-def connected_time(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def connected_time(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Each customer's time online, with overlapping sessions merged."""
     return network.time_online(read_staged(spark, data_dir, SESSIONS, period))
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Estimated distinct customers per day, month and overall, from stored daily sketches."""
+    period = period or covered_period(spark, data_dir)
     stored = Store.temporary(spark)[sketches.DAILY_SKETCHES]
     stored.overwrite(sketches.daily_sketches(read_staged(spark, data_dir, SESSIONS, period)))
     return sketches.actives_from_sketches(stored.read(), period)
 
 
-def approx_session_quantiles(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def approx_session_quantiles(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Approximate monthly percentiles of session duration and usage."""
     return sketches.session_percentiles(read_staged(spark, data_dir, SESSIONS, period))
 
@@ -101,7 +115,7 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(sketches.heavy_customers(rows, feed) for feed, rows in feeds.items())
 
 
-def approx_billed_active_overlap(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def approx_billed_active_overlap(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Monthly estimates of the customers who were billed, online, or both."""
     return sketches.billed_online_overlap(*read_staged_facts(spark, data_dir, period))
 
@@ -112,7 +126,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.account_groups(union_all(rows.select("customer_id", "email") for rows in tables))
 
 
-def orphan_id_repairs(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def orphan_id_repairs(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orphan ids that are a padded spelling of one known customer's id, with the revenue and usage at stake."""
     customers, billing, sessions = read_staged_tables(spark, data_dir, period)
     return identity.likely_owners(analytics.orphans(customers, billing, sessions), customers)

@@ -4,6 +4,7 @@ The model is trained by moving the cut-off back: for earlier cut-offs, both the
 lie in the past. Nothing from the real cut-off on reaches a feature or a training label.
 """
 
+import warnings
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -31,6 +32,7 @@ def churn_scores(customers: DataFrame, billing: DataFrame, sessions: DataFrame,
     current = with_vectors.where(F.col("cut") == 0)
 
     if training.isEmpty():
+        warnings.warn("nobody was active early enough to learn from, so every churn score is 0.5", stacklevel=2)
         scored = current.withColumn("churn_score", F.lit(0.5))
     else:
         model = LogisticRegression(regParam=0.001).fit(training)

@@ -1,44 +1,52 @@
 """Models fitted to a folder of raw tables or, where the staged tables are enough, to a store."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.learning import anomalies, churn, forecast, segments, usage
-from airtally.models.inputs import read_customer_table, read_staged, read_staged_facts, read_staged_tables
-from airtally.periods import HISTORY, Period
+from airtally.models.inputs import (
+    covered_period,
+    read_customer_table,
+    read_staged,
+    read_staged_facts,
+    read_staged_tables,
+)
+from airtally.periods import ALL_TIME, Period
 from airtally.sources.feeds import SESSIONS, read_raw
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def churn_prediction(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each customer's learned probability of going silent, beside what they did in the period's last 60 days."""
+    period = period or covered_period(spark, data_dir)
     cutoff = period.end - timedelta(days=churn.SILENT_SLOTS * churn.SLOT_DAYS)
     return churn.churn_scores(*read_staged_tables(spark, data_dir, period), cutoff)
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, period: Period = HISTORY, month: date | None = None
+    spark: SparkSession, data_dir: str, period: Period | None = None, month: Period | None = None
 ) -> DataFrame:
     """Each billed id's forecast for ``month``, by default the period's last full one, beside its real revenue."""
-    last_full_month = period.end.date().replace(day=1) - timedelta(days=1)
-    return forecast.forecast_revenue(*read_staged_facts(spark, data_dir, period), month or last_full_month)
+    period = period or covered_period(spark, data_dir)
+    day = month.first_day if month else period.end.date().replace(day=1) - timedelta(days=1)
+    return forecast.forecast_revenue(*read_staged_facts(spark, data_dir, period), day)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Every customer in one of five segments of revenue and usage behaviour."""
     return segments.segment_customers(read_customer_table(spark, data_dir, period))
 
 
-def unusual_account_scores(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def unusual_account_scores(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Every active customer, scored by how badly their billing and usage go together."""
     return anomalies.account_scores(read_customer_table(spark, data_dir, period))
 
 
-def usage_rate_outliers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def usage_rate_outliers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The sessions with an implausible number of megabytes per second."""
     return usage.rate_outliers(read_staged(spark, data_dir, SESSIONS, period))
 
 
-def impute_missing_usage(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def impute_missing_usage(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """An estimate for each missing usage that staging fills with zero."""
     return usage.estimate_missing_usage(read_raw(spark, data_dir, SESSIONS.table), period)

@@ -5,18 +5,21 @@ Raw tables are staged on the way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airtally.functions.times import utc_date
 from airtally.models import catalog
 from airtally.models.analytics import customer_analytics
 from airtally.models.staging import stage
-from airtally.periods import HISTORY, Period
-from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, Feed, read_raw
+from airtally.operators.unions import union_all
+from airtally.periods import ALL_TIME, Period, now
+from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, Feed, read_raw, with_event_ts
 from airtally.sources.tables import Store
 
 STAGED_TABLES = {BILLING: catalog.STG_BILLING, SESSIONS: catalog.STG_SESSIONS, CUSTOMERS: catalog.STG_CUSTOMERS}
 
 
-def read_staged(spark: SparkSession, data_dir: str, feed: Feed, period: Period = HISTORY) -> DataFrame:
+def read_staged(spark: SparkSession, data_dir: str, feed: Feed, period: Period = ALL_TIME) -> DataFrame:
     """A feed's staged rows. Facts are limited to ``period``; customers are always read in full."""
     spec = STAGED_TABLES[feed]
     table = Store(spark, data_dir).open(spec)
@@ -26,6 +29,24 @@ def read_staged(spark: SparkSession, data_dir: str, feed: Feed, period: Period =
     return rows.where(period.holds(spec.monthly_by)) if spec.monthly_by else rows
 
 
+def covered_period(spark: SparkSession, data_dir: str) -> Period:
+    """The whole days from the first fact to the last, for a report that needs a calendar and was given no period.
+
+    A raw event dated after the day of its own landing comes from a wrong clock and does not lengthen the calendar.
+    """
+
+    def days(feed: Feed) -> DataFrame:
+        table = Store(spark, data_dir).open(STAGED_TABLES[feed])
+        if table.was_written():
+            parts = table.parts()
+            return table.read(parts[:1] + parts[-1:]).select(table.spec.day().alias("day"))
+        rows = with_event_ts(read_raw(spark, data_dir, feed.table), feed).withColumn("day", utc_date("event_ts"))
+        return rows.where(F.col("day") <= utc_date("ingested_at")).select("day")
+
+    first, last = union_all(map(days, FACT_FEEDS)).agg(F.min("day"), F.max("day")).first()
+    return Period(Period.day(first).start, Period.day(last).end) if first else Period.day(now().date())
+
+
 def read_staged_tables(spark: SparkSession, data_dir: str, period: Period) -> list[DataFrame]:
     """Staged customers, billing and sessions, in that order."""
     return [read_staged(spark, data_dir, feed, period) for feed in (CUSTOMERS, BILLING, SESSIONS)]

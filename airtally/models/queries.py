@@ -4,60 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.models import analytics, metrics, profiles
 from airtally.models.inputs import read_customer_table, read_staged, read_staged_tables
-from airtally.periods import HISTORY, Period
+from airtally.periods import ALL_TIME, Period
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, read_raw
 
 
-def user_analytics(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def user_analytics(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """One row per customer with profile, revenue, usage and session mix."""
     return read_customer_table(spark, data_dir, period)
 
 
-def user_analytics_all_ids(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def user_analytics_all_ids(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The customer table over every id in any feed, so that its revenue and usage are complete."""
     return analytics.analytics_of_all_ids(*read_staged_tables(spark, data_dir, period))
 
 
-def agg_user_revenue(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def agg_user_revenue(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Lifetime revenue and number of transactions per billed id."""
     return metrics.revenue_totals(read_staged(spark, data_dir, BILLING, period))
 
 
-def agg_monthly_revenue(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def agg_monthly_revenue(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Revenue per billed id and calendar month."""
     return metrics.monthly_revenue(read_staged(spark, data_dir, BILLING, period)).drop("total_transactions")
 
 
-def agg_arpu(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def agg_arpu(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Each billed id's revenue per month in which it was billed."""
     monthly = metrics.monthly_revenue(read_staged(spark, data_dir, BILLING, period))
     return metrics.revenue_metrics(monthly).select("customer_id", "arpu", "active_revenue_months")
 
 
-def agg_arpu_all_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def agg_arpu_all_customers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Revenue per billed month to nine places, with 0 for customers who were never billed."""
     monthly = metrics.monthly_revenue(read_staged(spark, data_dir, BILLING, period))
     return metrics.arpu_of_all(monthly, read_staged(spark, data_dir, CUSTOMERS))
 
 
-def agg_user_usage(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def agg_user_usage(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Lifetime megabytes, mean session duration and number of sessions per id."""
     return metrics.usage_metrics(read_staged(spark, data_dir, SESSIONS, period)).drop(*metrics.BUCKET_COUNTS)
 
 
-def session_buckets(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def session_buckets(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Every session labelled short, medium or long."""
     labelled = metrics.label_sessions(read_staged(spark, data_dir, SESSIONS, period))
     return labelled.select("session_id", "customer_id", "session_bucket")
 
 
-def agg_session_distribution(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def agg_session_distribution(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The number of short, medium and long sessions per id."""
     usage = metrics.usage_metrics(read_staged(spark, data_dir, SESSIONS, period))
     return usage.select("customer_id", *metrics.BUCKET_COUNTS)
 
 
-def customers_without_revenue(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def customers_without_revenue(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The customers who were never billed."""
     return analytics.unbilled(read_staged(spark, data_dir, CUSTOMERS), read_staged(spark, data_dir, BILLING, period))
 

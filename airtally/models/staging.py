@@ -12,7 +12,7 @@ from airtally.functions.text import normal_email, title_case
 from airtally.functions.times import duration_seconds, parse_time, written_date
 from airtally.operators.dedup import duplicate_keys, latest_per_key
 from airtally.operators.joins import skew_join
-from airtally.periods import HISTORY, Period
+from airtally.periods import ALL_TIME, Period
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, Feed, with_event_ts, within
 
 DEFAULT_COUNTRY = "Nigeria"
@@ -25,11 +25,19 @@ PRECEDENCE = {
 }
 
 
-def stage(rows: DataFrame, feed: Feed, period: Period = HISTORY) -> DataFrame:
+def stage(rows: DataFrame, feed: Feed, period: Period = ALL_TIME) -> DataFrame:
     """The staged rows of a feed. Facts are limited to ``period``; customers are always read in full."""
     return latest_versions(rows, feed, period).select(*cleaned_columns(feed))
 
 
+def stage_with_landing(rows: DataFrame, feed: Feed, period: Period = ALL_TIME) -> DataFrame:
+    """``stage``, with the ``ingested_at`` at which each chosen version first landed."""
+    order = (*PRECEDENCE[feed], "earliness")
+    versions = candidates(rows, feed, period).withColumn("earliness", -F.unix_micros("ingested_at"))
+    chosen = latest_per_key(versions.select(feed.key, *order), [feed.key], order)
+    return chosen.select(*cleaned_columns(feed), F.timestamp_micros(-F.col("earliness")).alias("ingested_at"))
+
+
 def candidates(rows: DataFrame, feed: Feed, period: Period) -> DataFrame:
     """The raw rows that staging chooses among, with the feed's ``PRECEDENCE`` columns."""
     identified = rows.where(~feed.lacks_id())

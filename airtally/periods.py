@@ -71,9 +71,5 @@ class Period:
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))
 
 
-# The history that the warehouse covers unless a caller names another.
-HISTORY = Period.of("2025-06-11", "2026-06-12")
-# The last month whose books are closed, and which the billing system has extracted a second time.
-CLOSED_MONTH = Period.of("2026-05-01", "2026-06-01")
-# For jobs without an end, such as streams.
+# What a report or a stream covers unless a caller names a period.
 ALL_TIME = Period.of("0001-01-02", "9999-12-29")

@@ -1,7 +1,7 @@
 """Which stored tables follow from each fact feed, and how."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -64,3 +64,8 @@ SESSION_TABLES = FactTables(
     views=(MonthlyView(catalog.SESSION_BUCKETS, (catalog.STG_SESSIONS,), metrics.label_sessions),),
 )
 FACT_TABLES = (BILLING_TABLES, SESSION_TABLES)
+
+# Billing that remembers when each version landed. A correction often keeps its event time or moves it back, so only
+# the landing tells which of two versions is the later one.
+LANDED_BILLING_TABLES = replace(BILLING_TABLES, staged=catalog.STG_BILLING.with_columns(ingested_at="timestamp"))
+LANDING_ORDER = ("ingested_at", "transaction_ts")

@@ -14,31 +14,28 @@ from airtally.functions.times import utc_date
 from airtally.models import catalog, load_runs, profiles
 from airtally.models.analytics import analytics_of_feeds, customer_analytics
 from airtally.models.inputs import read_staged, read_staged_facts
-from airtally.models.staging import stage
-from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
+from airtally.models.staging import stage, stage_with_landing
+from airtally.periods import ALL_TIME, Period, now
 from airtally.plans import customer_loads, fact_loads, strict_run
 from airtally.plans.aggregates import refresh_aggregates
-from airtally.plans.lineage import BILLING_TABLES, SESSION_TABLES, FactTables
+from airtally.plans.lineage import BILLING_TABLES, LANDED_BILLING_TABLES, LANDING_ORDER, SESSION_TABLES, FactTables
 from airtally.plans.publishing import merge_into_warehouse
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, landed_before, landed_within, read_feeds, read_raw
 from airtally.sources.tables import Store
 
-# Two loads on either side of the last close of the books. The second overlaps the first by its lookback.
-UP_TO_CLOSE = Period(HISTORY.start, CLOSED_MONTH.end)
-SINCE_CLOSE = Period(CLOSED_MONTH.end, HISTORY.end).with_lookback(2)
-
-# Bookmarked loads that resume after a long pause. Each starts on the morning after its run date.
-CATCH_UP_DATES = (date(2026, 4, 30), date(2026, 5, 1), date(2026, 6, 11))
+# A bookmarked load starts on the morning after its run date.
 MORNING = timedelta(hours=6)
 
 
-def stg_billing(spark: SparkSession, data_dir: str, period: Period = HISTORY, store: Store | None = None) -> DataFrame:
+def stg_billing(spark: SparkSession, data_dir: str, period: Period = ALL_TIME, store: Store | None = None) -> DataFrame:
     """Staged billing: the latest version of each transaction of the period, upserted into its table."""
     store = store or Store.temporary(spark)
     return _stage_facts(store, data_dir, BILLING_TABLES, period).drop("loaded_at")
 
 
-def stg_sessions(spark: SparkSession, data_dir: str, period: Period = HISTORY, store: Store | None = None) -> DataFrame:
+def stg_sessions(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME, store: Store | None = None
+) -> DataFrame:
     """Staged sessions: the latest version of each session of the period, upserted into its table."""
     store = store or Store.temporary(spark)
     return _stage_facts(store, data_dir, SESSION_TABLES, period).drop("loaded_at")
@@ -66,36 +63,40 @@ def apply_customer_updates(spark: SparkSession, data_dir: str, store: Store | No
     return customer_loads.current_customers(store)
 
 
-def upsert_billing_reextract(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
+def upsert_billing_reextract(spark: SparkSession, data_dir: str, month: Period, period: Period = ALL_TIME) -> DataFrame:
     """Staged billing after a month's second extract is upserted, with what happened to each row."""
-    return _upsert_reextract(spark, data_dir, month, version=())
+    stored = read_staged(spark, data_dir, BILLING, period)
+    return _upsert_billing(BILLING_TABLES, stored, _reextract(spark, data_dir, month), version=())
 
 
-def upsert_newer_billing(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
-    """Like ``upsert_billing_reextract``, but an extracted row never replaces one with a later time."""
-    return _upsert_reextract(spark, data_dir, month, version=["transaction_ts"])
+def upsert_newer_billing(spark: SparkSession, data_dir: str, month: Period, period: Period = ALL_TIME) -> DataFrame:
+    """Like ``upsert_billing_reextract``, but a row never replaces one that landed later."""
+    stored = stage_with_landing(read_raw(spark, data_dir, BILLING.table), BILLING, period)
+    extract = stage_with_landing(read_raw(spark, data_dir, "src_billing_reextract"), BILLING, month)
+    return _upsert_billing(LANDED_BILLING_TABLES, stored, extract, LANDING_ORDER).drop("ingested_at")
 
 
-def replace_billing_window(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
+def replace_billing_window(spark: SparkSession, data_dir: str, month: Period, period: Period = ALL_TIME) -> DataFrame:
     """Staged billing after a month is replaced by its second extract, so that voided transactions are gone."""
     store = Store.temporary(spark)
-    _stage_facts(store, data_dir, BILLING_TABLES, HISTORY)
+    _stage_facts(store, data_dir, BILLING_TABLES, period)
     fact_loads.replace_fact_window(store, BILLING_TABLES, _reextract(spark, data_dir, month), month, now())
     return store[catalog.STG_BILLING].read().drop("loaded_at")
 
 
-def insert_missed_sessions(spark: SparkSession, data_dir: str, allowance: timedelta = timedelta(hours=48)) -> DataFrame:
+def insert_missed_sessions(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME, allowance: timedelta = timedelta(hours=48)
+) -> DataFrame:
     """The sessions that landed within ``allowance``, plus the later ones whose ids were still missing."""
     store, sessions = Store.temporary(spark), read_raw(spark, data_dir, SESSIONS.table)
-    fact_loads.upsert_facts(store, SESSION_TABLES, stage(landed_within(sessions, SESSIONS, allowance), SESSIONS), now())
+    on_time = stage(landed_within(sessions, SESSIONS, allowance), SESSIONS, period)
+    fact_loads.upsert_facts(store, SESSION_TABLES, on_time, now())
     run_time = now()
-    fact_loads.insert_missing_facts(store, SESSION_TABLES, stage(sessions, SESSIONS), run_time)
+    fact_loads.insert_missing_facts(store, SESSION_TABLES, stage(sessions, SESSIONS, period), run_time)
     return _flag_written(store[catalog.STG_SESSIONS].read(), "inserted", "loaded_at", run_time)
 
 
-def bookmark_catchup_sessions(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = CATCH_UP_DATES
-) -> DataFrame:
+def bookmark_catchup_sessions(spark: SparkSession, data_dir: str, run_dates: Sequence[date]) -> DataFrame:
     """Staged sessions after one bookmarked load per run date, with the date of the load that last wrote each."""
     store, feeds = Store.temporary(spark), read_feeds(spark, data_dir, [SESSIONS])
     for run_date in run_dates:
@@ -110,28 +111,28 @@ def replay_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_runs.replay(read_raw(spark, data_dir, BILLING.table), BILLING, read_raw(spark, data_dir, "load_runs"))
 
 
-def refresh_revenue_aggregates(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
+def refresh_revenue_aggregates(
+    spark: SparkSession, data_dir: str, month: Period, period: Period = ALL_TIME
+) -> DataFrame:
     """Stored revenue and ARPU after a second extract is upserted and only the affected customers are recomputed."""
-    store = _loaded_store(spark, data_dir, BILLING_TABLES, HISTORY)
+    store = _loaded_store(spark, data_dir, BILLING_TABLES, period)
     run_time = now()
     fact_loads.upsert_facts(store, BILLING_TABLES, _reextract(spark, data_dir, month), run_time)
     refresh_aggregates(store, [BILLING_TABLES], run_time)
     return _lifetime_tables(store, BILLING_TABLES, run_time)
 
 
-def refresh_monthly_revenue(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
+def refresh_monthly_revenue(spark: SparkSession, data_dir: str, month: Period, period: Period = ALL_TIME) -> DataFrame:
     """Stored monthly revenue after a month is replaced and only the affected customer-months are recomputed."""
     facts = replace(BILLING_TABLES, lifetime=())
-    store = _loaded_store(spark, data_dir, facts, HISTORY)
+    store = _loaded_store(spark, data_dir, facts, period)
     run_time = now()
     fact_loads.replace_fact_window(store, facts, _reextract(spark, data_dir, month), month, run_time)
     refresh_aggregates(store, [facts], run_time)
     return _flag_written(store[facts.monthly].read().drop("total_transactions"), "refreshed", "updated_at", run_time)
 
 
-def refresh_usage_aggregates(
-    spark: SparkSession, data_dir: str, first: Period = UP_TO_CLOSE, second: Period = SINCE_CLOSE
-) -> DataFrame:
+def refresh_usage_aggregates(spark: SparkSession, data_dir: str, first: Period, second: Period) -> DataFrame:
     """Stored usage and session mix after a second, overlapping load recomputes only the affected customers."""
     facts = replace(SESSION_TABLES, views=())
     store = _loaded_store(spark, data_dir, facts, first)
@@ -141,9 +142,7 @@ def refresh_usage_aggregates(
     return _lifetime_tables(store, facts, run_time)
 
 
-def refresh_session_buckets(
-    spark: SparkSession, data_dir: str, first: Period = UP_TO_CLOSE, second: Period = SINCE_CLOSE
-) -> DataFrame:
+def refresh_session_buckets(spark: SparkSession, data_dir: str, first: Period, second: Period) -> DataFrame:
     """The stored bucket table after a second, overlapping load relabels only its own sessions."""
     store = Store.temporary(spark)
     fact_loads.upsert_session_buckets(store, read_staged(spark, data_dir, SESSIONS, first), now())
@@ -153,17 +152,17 @@ def refresh_session_buckets(
     return _flag_written(labels, "refreshed", "updated_at", run_time)
 
 
-def warehouse_merge(spark: SparkSession, data_dir: str, published_at: datetime = CLOSED_MONTH.end) -> DataFrame:
+def warehouse_merge(spark: SparkSession, data_dir: str, published_at: datetime, period: Period = ALL_TIME) -> DataFrame:
     """The customer table of ``published_at`` after today's rows are merged in, with what happened to each."""
     store = Store.temporary(spark)
     table = store[catalog.USER_ANALYTICS]
-    published = analytics_of_feeds(landed_before(read_feeds(spark, data_dir), published_at), HISTORY)
+    published = analytics_of_feeds(landed_before(read_feeds(spark, data_dir), published_at), period)
     table.overwrite(published.withColumn("refreshed_at", F.lit(published_at)))
     before = table.read()
 
     updates = read_raw(spark, data_dir, "src_customer_updates")
     states = profiles.latest_states(profiles.all_states(read_staged(spark, data_dir, CUSTOMERS), updates))
-    fresh = customer_analytics(profiles.live_profiles(states), *read_staged_facts(spark, data_dir, HISTORY))
+    fresh = customer_analytics(profiles.live_profiles(states), *read_staged_facts(spark, data_dir, period))
     run_time = now()
     merge_into_warehouse(store, fresh, run_time)
     after = _flag_written(table.read(), "written", "refreshed_at", run_time)
@@ -186,13 +185,13 @@ def _reextract(spark: SparkSession, data_dir: str, month: Period) -> DataFrame:
     return stage(read_raw(spark, data_dir, "src_billing_reextract"), BILLING, month)
 
 
-def _upsert_reextract(spark: SparkSession, data_dir: str, month: Period, version: Sequence[str]) -> DataFrame:
-    store = Store.temporary(spark)
-    before = _stage_facts(store, data_dir, BILLING_TABLES, HISTORY)
-    run_time = now()
-    fact_loads.upsert_facts(store, BILLING_TABLES, _reextract(spark, data_dir, month), run_time, version)
-    after = _flag_written(store[catalog.STG_BILLING].read(), "written", "loaded_at", run_time)
-    return _with_action(after, before, catalog.STG_BILLING.key, "write_action")
+def _upsert_billing(facts: FactTables, stored: DataFrame, batch: DataFrame, version: Sequence[str]) -> DataFrame:
+    store = Store.temporary(stored.sparkSession)
+    fact_loads.upsert_facts(store, facts, stored, now())
+    before, run_time = store[facts.staged].read(), now()
+    fact_loads.upsert_facts(store, facts, batch, run_time, version)
+    after = _flag_written(store[facts.staged].read(), "written", "loaded_at", run_time)
+    return _with_action(after, before, facts.staged.key, "write_action")
 
 
 def _lifetime_tables(store: Store, facts: FactTables, run_time: datetime) -> DataFrame:

@@ -7,6 +7,7 @@ staged rows that left the source, rebuilds all aggregates and keeps ratios to ni
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch
@@ -32,7 +33,7 @@ from airtally.plans.publishing import merge_into_warehouse
 from airtally.quality.quarantine import QUARANTINE, quarantine, whole_table_findings
 from airtally.quality.validation import VALIDATION_RESULTS, QualityGateError, blocked_feeds, log_validation
 from airtally.session import side_by_side
-from airtally.sources.feeds import CUSTOMERS, FACT_FEEDS, FeedRows
+from airtally.sources.feeds import CUSTOMERS, FACT_FEEDS, Feed, FeedRows
 from airtally.sources.tables import Store
 
 LOOKBACK_DAYS = 3
@@ -52,8 +53,8 @@ def run_strict(feeds: FeedRows, store: Store, run_date: date, lookback_days: int
         partial(replace_customer_snapshot, store, feeds[CUSTOMERS]),
     )
     blocked = blocked_feeds(results, run_date)
-    if blocked:
-        _quarantine_whole_tables(store, {feed: feeds[feed] for feed in blocked}, run_date, run_time)
+    for feed in blocked:
+        _quarantine_whole_table(store, feeds[feed], feed, run_date, run_time)
     passed = {feed: feeds[feed] for feed in FACT_FEEDS if feed not in blocked}
     catch_up(passed, store, run_date, run_time, lookback_days)
     if blocked:
@@ -77,10 +78,10 @@ def catch_up(
         set_feed_bookmarks(store, [facts.feed for facts in due], run_date, run_time)
 
 
-def _quarantine_whole_tables(store: Store, feeds: FeedRows, run_date: date, run_time: datetime) -> None:
-    """A feed that passed has nothing to capture, so a run on repaired feeds leaves the date's evidence alone."""
+def _quarantine_whole_table(store: Store, rows: DataFrame, feed: Feed, run_date: date, run_time: datetime) -> None:
+    """Evidence is kept by date and feed, so a run after one feed's repair leaves that feed's evidence alone."""
     with Scratch(store.spark) as scratch:
-        quarantine(store, whole_table_findings(feeds, scratch), run_date.isoformat(), run_time)
+        quarantine(store, whole_table_findings({feed: rows}, scratch), f"{run_date}/{feed.name}", run_time)
 
 
 def _rebuild_and_merge(store: Store, run_time: datetime) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import GRAND_TOTAL, total, zero_if_null
-from airtally.functions.times import midnight, seconds_between, time_slot, utc_date
+from airtally.functions.times import seconds_between, time_slot, utc_date
 from airtally.models.load_runs import join_spans, read_spans, seen_by_each_run, with_last_run
 from airtally.models.staging import candidates
 from airtally.operators.unions import union_all
@@ -78,6 +78,14 @@ def freshness(rows: DataFrame, feed: Feed, runs: DataFrame, limit: timedelta = F
     )
 
 
+def stale_feeds(feeds: FeedRows, run_time: datetime, limit: timedelta = FRESHNESS_LIMIT) -> list[Feed]:
+    """The fact feeds that ``freshness`` calls stale for a run that starts at ``run_time``."""
+    run = feeds[BILLING].sparkSession.range(1).select(F.col("id").alias("run_id"), F.lit(run_time).alias("started_at"))
+    verdicts = union_all(freshness(feeds[feed], feed, run, limit) for feed in FACT_FEEDS)
+    stale = {row.source for row in verdicts.where("stale").select("source").collect()}
+    return [feed for feed in FACT_FEEDS if feed.name in stale]
+
+
 def lagging_feeds(feeds: FeedRows, until: datetime, limit: timedelta = FRESHNESS_LIMIT) -> list[Feed]:
     """The fact feeds without any event in the last ``limit`` before ``until``. Only that stretch is read."""
     recent = Period(until - limit, until)
@@ -93,7 +101,6 @@ def unread_rows(feeds: FeedRows, runs: DataFrame, period: Period) -> DataFrame:
             "customer_id",
             "event_ts",
             "ingested_at",
-            F.col(feed.measure).alias("measure"),
         )
         for feed in FACT_FEEDS
     )
@@ -109,28 +116,6 @@ def unread_rows(feeds: FeedRows, runs: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def windows_to_rerun(unread: DataFrame) -> DataFrame:
-    """Join the consecutive days that have ``unread_rows`` into windows, with the rows and measures missed in each."""
-    missed = {
-        "missed_rows": (F.lit(1), "bigint"),
-        "missed_revenue": (F.when(F.col("source") == BILLING.name, F.col("measure")), GRAND_TOTAL),
-        "missed_data_mb": (F.when(F.col("source") == SESSIONS.name, F.col("measure")), GRAND_TOTAL),
-    }
-    streak = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
-    return (
-        unread.groupBy(utc_date("event_ts").alias("day"))
-        .agg(*(total(value, data_type).alias(name) for name, (value, data_type) in missed.items()))
-        .withColumn("streak", streak)
-        .groupBy("streak")
-        .agg(
-            midnight(F.min("day")).alias("window_start"),
-            midnight(F.date_add(F.max("day"), 1)).alias("window_end"),
-            *(total(name, data_type).alias(name) for name, (_, data_type) in missed.items()),
-        )
-        .drop("streak")
-    )
-
-
 def lookback_losses(rows: DataFrame, feed: Feed, period: Period, max_days: int = 30) -> DataFrame:
     """For each lookback from 0 to ``max_days``, the rows of ``period`` that daily loads would catch and miss."""
     delay = F.datediff(utc_date("ingested_at"), utc_date("event_ts"))
@@ -155,20 +140,22 @@ def lookback_losses(rows: DataFrame, feed: Feed, period: Period, max_days: int =
     )
 
 
-def delivery_gaps(rows: DataFrame, feed: Feed, limit: timedelta = FRESHNESS_LIMIT) -> DataFrame:
-    """The stretches longer than ``limit`` in which nothing of a feed landed.
+def delivery_gaps(rows: DataFrame, feed: Feed, as_of: datetime, limit: timedelta = FRESHNESS_LIMIT) -> DataFrame:
+    """The stretches longer than ``limit`` in which nothing of a feed landed, from its first landing until ``as_of``.
 
-    No such gap fits inside a slot of that length, so the first and last landing of each slot are enough.
+    One that still lasts then has no ``resumed_at``. No such gap fits inside a slot of that length, so the first and
+    last landing of each slot are enough.
     """
     seconds = int(limit.total_seconds())
     return (
-        rows.groupBy(time_slot("ingested_at", seconds).alias("slot"))
+        rows.where(F.col("ingested_at") < F.lit(as_of))
+        .groupBy(time_slot("ingested_at", seconds).alias("slot"))
         .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
         .select(
             F.lit(feed.name).alias("source"),
-            F.lag("last").over(Window.orderBy("slot")).alias("silent_from"),
-            F.col("first").alias("resumed_at"),
+            F.col("last").alias("silent_from"),
+            F.lead("first").over(Window.orderBy("slot")).alias("resumed_at"),
         )
-        .withColumn("silent_sec", seconds_between("silent_from", "resumed_at"))
+        .withColumn("silent_sec", seconds_between("silent_from", F.coalesce("resumed_at", F.lit(as_of))))
         .where(F.col("silent_sec") > seconds)
     )

@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.folders import Scratch, materialize
 from airtally.models import analytics
 from airtally.models.catalog import ORPHAN_CUSTOMERS
-from airtally.models.inputs import read_staged, read_staged_tables
+from airtally.models.inputs import covered_period, read_staged, read_staged_tables
 from airtally.models.staging import stage
 from airtally.operators.unions import union_all
-from airtally.periods import CLOSED_MONTH, HISTORY, Period, now
-from airtally.quality import arrivals, corrections, profiling, quarantine, reconciliation, typed_load, validation
+from airtally.periods import ALL_TIME, Period, now
+from airtally.quality import (
+    arrivals,
+    backfills,
+    corrections,
+    profiling,
+    quarantine,
+    reconciliation,
+    typed_load,
+    validation,
+)
 from airtally.sources.feeds import (
     BILLING,
     CUSTOMERS,
@@ -49,13 +58,15 @@ def _quarantined_duplicates(spark: SparkSession, data_dir: str, feed: Feed, peri
     return quarantine.as_records(stored, feed, "source")
 
 
-def validation_log(spark: SparkSession, data_dir: str, check_date: date = HISTORY.last_day) -> DataFrame:
+def validation_log(spark: SparkSession, data_dir: str, check_date: date | None = None) -> DataFrame:
     """The logged count and verdict of the null-id and duplicate-id checks on both fact feeds."""
-    return validation.log_validation(Store.temporary(spark), read_feeds(spark, data_dir, FACT_FEEDS), check_date)
+    feeds = read_feeds(spark, data_dir, FACT_FEEDS)
+    return validation.log_validation(Store.temporary(spark), feeds, check_date or now().date())
 
 
-def validation_gate(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def validation_gate(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """For every day, whether the strict job would have staged each fact feed, and which checks failed."""
+    period = period or covered_period(spark, data_dir)
     return validation.gate_verdicts(validation.validate_each_day(read_feeds(spark, data_dir, FACT_FEEDS), period))
 
 
@@ -64,23 +75,23 @@ def null_id_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.null_id_verdicts(read_feeds(spark, data_dir), read_raw(spark, data_dir, "load_runs"))
 
 
-def quarantine_null_ids(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def quarantine_null_ids(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The rows of all three feeds that lack an id, as stored in quarantine."""
     findings = _each(read_feeds(spark, data_dir), quarantine.find_null_ids, period)
     return _quarantined(spark, lambda _: findings).select("source", *_EVIDENCE)
 
 
-def quarantine_duplicate_transactions(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def quarantine_duplicate_transactions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Every copy of each transaction id that repeats in the period, read back from quarantine."""
     return _quarantined_duplicates(spark, data_dir, BILLING, period)
 
 
-def quarantine_duplicate_sessions(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def quarantine_duplicate_sessions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Every copy of each session id that repeats in the period, read back from quarantine."""
     return _quarantined_duplicates(spark, data_dir, SESSIONS, period)
 
 
-def quarantine_invalid_session_times(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def quarantine_invalid_session_times(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The raw sessions that end before they start, read back from quarantine."""
     findings = quarantine.find_invalid_times(read_raw(spark, data_dir, SESSIONS.table), period)
     return quarantine.as_records(_quarantined(spark, lambda _: findings), SESSIONS, "source")
@@ -93,12 +104,12 @@ def quarantine_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("source", "rule", *_EVIDENCE)
 
 
-def window_issue_counts(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def window_issue_counts(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The counts that a windowed run's checks would report, as a trial before a backfill."""
     return quarantine.issue_counts(quarantine.window_findings(read_feeds(spark, data_dir), period, Scratch(spark)))
 
 
-def check_load_constraints(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def check_load_constraints(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The unreadable times and missing fields that would abort a load into strictly typed tables."""
     unreadable = _each(read_feeds(spark, data_dir), typed_load.unreadable_times)
     return unreadable.unionByName(typed_load.staged_violations(*read_staged_tables(spark, data_dir, period)))
@@ -124,12 +135,12 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _each(read_feeds(spark, data_dir, FACT_FEEDS), arrivals.freshness, read_raw(spark, data_dir, "load_runs"))
 
 
-def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a fact feed delivered nothing for longer than the freshness limit."""
-    return _each(read_feeds(spark, data_dir, FACT_FEEDS), arrivals.delivery_gaps)
+def delivery_outages(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The stretches in which a fact feed delivered nothing for too long, including one that lasts until ``as_of``."""
+    return _each(read_feeds(spark, data_dir, FACT_FEEDS), arrivals.delivery_gaps, as_of or now())
 
 
-def late_arrival_audit(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def late_arrival_audit(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The stored audit of fact rows that no run read, and that need a backfill."""
     feeds, runs = read_feeds(spark, data_dir, FACT_FEEDS), read_raw(spark, data_dir, "load_runs")
     audit = Store.temporary(spark)[arrivals.ARRIVAL_AUDIT]
@@ -137,31 +148,33 @@ def late_arrival_audit(spark: SparkSession, data_dir: str, period: Period = HIST
     return audit.read()
 
 
-def backfill_windows(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """The windows of whole days to run again so that no fact row stays unread, and what each would recover."""
+def backfill_windows(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    """The windows of whole days to run again for the facts that staging lacks, and what running each would change."""
     feeds, runs = read_feeds(spark, data_dir, FACT_FEEDS), read_raw(spark, data_dir, "load_runs")
-    return arrivals.windows_to_rerun(arrivals.unread_rows(feeds, runs, period))
+    return backfills.windows_to_rerun(feeds, runs, period)
 
 
-def lookback_coverage(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def lookback_coverage(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The rows, and the revenue or usage, that each choice of lookback days would miss."""
     return _each(read_feeds(spark, data_dir, FACT_FEEDS), arrivals.lookback_losses, period)
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """What became of every raw fact row, and of its revenue or usage."""
     customers = read_staged(spark, data_dir, CUSTOMERS)
     return _each(read_feeds(spark, data_dir, FACT_FEEDS), reconciliation.reconcile, customers, period)
 
 
-def reextract_differences(spark: SparkSession, data_dir: str, month: Period = CLOSED_MONTH) -> DataFrame:
+def reextract_differences(spark: SparkSession, data_dir: str, month: Period, period: Period = ALL_TIME) -> DataFrame:
     """The transactions that a month's second extract voids, adds or alters, to be signed off before it is loaded."""
     extract = stage(read_raw(spark, data_dir, "src_billing_reextract"), BILLING, month)
-    return reconciliation.extract_differences(materialize(read_staged(spark, data_dir, BILLING)), extract, month)
+    stored = materialize(read_staged(spark, data_dir, BILLING, period))
+    return reconciliation.extract_differences(stored, extract, month)
 
 
-def revenue_restatements(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def revenue_restatements(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each month's revenue when its books closed, and how late, corrected and moved charges have changed it since."""
+    period = period or covered_period(spark, data_dir)
     return corrections.restatements(read_raw(spark, data_dir, BILLING.table), period)
 
 
@@ -171,16 +184,14 @@ def backfill_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.undone_corrections(billing, runs)
 
 
-def orphan_customers(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def orphan_customers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The stored exception table of ids that have activity but no profile."""
     exceptions = Store.temporary(spark)[ORPHAN_CUSTOMERS]
     exceptions.overwrite(analytics.orphans(*read_staged_tables(spark, data_dir, period)))
     return exceptions.read()
 
 
-def warehouse_changes(
-    spark: SparkSession, data_dir: str, since: datetime = CLOSED_MONTH.end, period: Period = HISTORY
-) -> DataFrame:
+def warehouse_changes(spark: SparkSession, data_dir: str, since: datetime, period: Period = ALL_TIME) -> DataFrame:
     """The customers that rows landed from ``since`` on add to the customer table or change in it."""
     feeds = read_feeds(spark, data_dir)
     old, new = (analytics.analytics_of_feeds(rows, period) for rows in (landed_before(feeds, since), feeds))

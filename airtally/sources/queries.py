@@ -1,9 +1,11 @@
 """File loads and exports over a folder of raw tables. Each uses a temporary store unless it is given one."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.models.analytics import analytics_of_feeds
-from airtally.periods import HISTORY, Period
+from airtally.periods import ALL_TIME, Period, now
 from airtally.sources.delivered_files import load_deliveries
 from airtally.sources.feeds import read_feeds, read_raw
 from airtally.sources.json_export import JSON_EXPORT, export_json
@@ -16,9 +18,9 @@ def load_delivered_files(spark: SparkSession, data_dir: str, store: Store | None
 
 
 def warehouse_json_export(
-    spark: SparkSession, data_dir: str, period: Period = HISTORY, store: Store | None = None
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME, as_of: datetime | None = None
 ) -> DataFrame:
-    """The customer table as of the period's end, exported as JSON lines and read back as written."""
-    store = store or Store.temporary(spark)
-    export_json(store, analytics_of_feeds(read_feeds(spark, data_dir), period), period.end)
+    """The customer table, exported as JSON lines at the time ``as_of`` and read back as written."""
+    store = Store.temporary(spark)
+    export_json(store, analytics_of_feeds(read_feeds(spark, data_dir), period), as_of or now())
     return store[JSON_EXPORT].read()

@@ -7,10 +7,10 @@ from airtally.folders import materialize
 from airtally.models import analytics, metrics, profiles
 from airtally.models.inputs import read_staged_tables
 from airtally.models.staging import stage
-from airtally.periods import HISTORY
 from airtally.quality.corrections import restatements
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, read_raw
 from tests.comparing import rows_of
+from tests.dates import HISTORY
 
 TOTALS = ("total_revenue", "total_transactions", "total_data_used_mb", "total_sessions")
 
@@ -27,7 +27,7 @@ def totals(rows):
 def test_staging_ignores_row_order_and_repeated_rows(spark, awkward_data, staged):
     for feed, expected in zip((CUSTOMERS, BILLING, SESSIONS), staged):
         rows = read_raw(spark, awkward_data, feed.table)
-        assert rows_of(stage(rows.union(rows).repartition(7), feed)) == rows_of(expected)
+        assert rows_of(stage(rows.union(rows).repartition(7), feed, HISTORY)) == rows_of(expected)
 
 
 def test_customers_and_orphans_together_hold_all_staged_facts(staged):

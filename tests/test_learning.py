@@ -8,20 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.folders import materialize
-from airtally.learning import anomalies, queries, segments
+from airtally.learning import anomalies, segments
 from airtally.learning.churn import churn_scores
 from airtally.learning.forecast import forecast_revenue
 from airtally.learning.usage import estimate_missing_usage
 from airtally.models.analytics import METRIC_COLUMNS
 from airtally.models.inputs import read_staged_tables
-from airtally.periods import HISTORY, instant
+from airtally.periods import instant
 from airtally.sources.feeds import SESSIONS
 from airtally.statements import statement
 from tests.building import frame, raw, write_tables
 from tests.comparing import answer, rows_of
+from tests.dates import HISTORY, QUERIES
 
 CUTOFF, MAY = instant("2026-04-13"), date(2026, 5, 1)
-MODELS = [queries.churn_prediction, queries.revenue_forecast, queries.customer_segments, queries.unusual_account_scores]
+MODELS = ["churn_prediction", "revenue_forecast", "customer_segments", "unusual_account_scores"]
 
 
 def by_customer(result) -> pd.DataFrame:
@@ -40,12 +41,12 @@ def events(medium_data):
 
 @pytest.fixture(scope="module")
 def churn(spark, medium_data):
-    return by_customer(queries.churn_prediction(spark, medium_data))
+    return by_customer(QUERIES["churn_prediction"](spark, medium_data))
 
 
 @pytest.fixture(scope="module")
 def forecast(spark, medium_data):
-    return by_customer(queries.revenue_forecast(spark, medium_data))
+    return by_customer(QUERIES["revenue_forecast"](spark, medium_data))
 
 
 def facts_before(staged, moment):
@@ -113,7 +114,7 @@ def least_cost(points, clusters, starts=20):
 
 @pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
 def test_segments_are_a_good_clustering_numbered_by_revenue(spark, request, data):
-    customers = by_customer(queries.customer_segments(spark, request.getfixturevalue(data))).astype(float)
+    customers = by_customer(QUERIES["customer_segments"](spark, request.getfixturevalue(data))).astype(float)
     logs = np.log1p(customers[list(segments.MEASURES)].clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     distances = squared_distances(points.to_numpy(), points.groupby(customers.segment).mean().to_numpy())

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from airtally.models import catalog
 from airtally.models.analytics import analytics_of_feeds
 from airtally.models.metrics import label_sessions
-from airtally.models.staging import stage
+from airtally.models.staging import stage, stage_with_landing
 from airtally.operators.constraints import KeyViolation
 from airtally.periods import Period, instant, now
-from airtally.plans import fact_loads, queries
+from airtally.plans import fact_loads
 from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.customer_loads import apply_customer_changes, current_customers, upsert_customers
-from airtally.plans.lineage import BILLING_TABLES
+from airtally.plans.lineage import BILLING_TABLES, LANDED_BILLING_TABLES, LANDING_ORDER
 from airtally.plans.publishing import merge_into_warehouse
 from airtally.sources.feeds import BILLING, CUSTOMER_UPDATE_COLUMNS, CUSTOMERS, SESSIONS
 from airtally.statements import statement
 from tests.building import feeds_of, frame, raw
 from tests.comparing import assert_matches_sql, rows_of
+from tests.dates import QUERIES
 from tests.sample_feeds import BILLING_ROWS, CUSTOMER_ROWS, FIRST_QUARTER, SESSION_ROWS, TURN_OF_APRIL
 
 MONTHLY_ONLY = replace(BILLING_TABLES, lifetime=())
@@ -37,18 +38,22 @@ def revenue_by_month(store):
 
 
 @pytest.mark.parametrize(
-    "load",
-    [
-        queries.stg_billing,
-        queries.stg_sessions,
-        queries.stg_customers,
-        queries.snapshot_customers,
-        queries.apply_customer_updates,
-    ],
+    "name", ["stg_billing", "stg_sessions", "stg_customers", "snapshot_customers", "apply_customer_updates"]
 )
-def test_loading_twice_changes_nothing(spark, store, awkward_data, load):
-    load(spark, awkward_data, store=store)
-    assert_matches_sql(load(spark, awkward_data, store=store), statement(load.__name__), awkward_data)
+def test_loading_twice_changes_nothing(spark, store, awkward_data, name):
+    QUERIES[name](spark, awkward_data, store=store)
+    assert_matches_sql(QUERIES[name](spark, awkward_data, store=store), statement(name), awkward_data)
+
+
+def test_corrections_with_the_same_or_an_earlier_time_survive_a_replay_of_the_first_feed(spark, store):
+    first = [(key, "c1", "1.00", None, "2026-05-10 12:00:00", "2026-05-11") for key in ("earlier", "later", "same")]
+    days = {"earlier": "2026-05-01", "later": "2026-05-20", "same": "2026-05-10"}
+    corrections = [(key, "c1", "2.00", None, f"{day} 12:00:00", "2026-07-01") for key, day in days.items()]
+    for rows in (first, corrections, first):
+        batch = stage_with_landing(frame(spark, BILLING.landed_columns, rows), BILLING)
+        fact_loads.upsert_facts(store, LANDED_BILLING_TABLES, batch, now(), LANDING_ORDER)
+    stored = rows_of(store[LANDED_BILLING_TABLES.staged].read(), "transaction_id", "amount", "transaction_ts")
+    assert stored == [(key, 2, instant(f"{day} 12:00:00")) for key, day in days.items()]
 
 
 def test_with_a_version_an_old_window_cannot_undo_a_correction(spark, store):

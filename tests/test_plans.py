@@ -13,12 +13,13 @@ from airtally.models import queries
 from airtally.models.inputs import read_staged
 from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import narrowed, rows_with_ids, skew_join
-from airtally.periods import HISTORY, Period, instant
+from airtally.periods import Period, instant
 from airtally.quality.quarantine import find_duplicates
 from airtally.session import apply_job_settings, shuffle_partitions
 from airtally.sources.feeds import BILLING, SESSIONS, read_raw
 from tests.building import frame
 from tests.comparing import rows_of
+from tests.dates import HISTORY
 
 
 def final_plan(rows) -> str:

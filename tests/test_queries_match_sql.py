@@ -4,10 +4,10 @@ from functools import partial
 
 import pytest
 
-from airtally.cli import QUERIES
 from airtally.session import side_by_side
 from airtally.statements import statement
 from tests.comparing import assert_matches_sql
+from tests.dates import QUERIES
 
 # These are estimates or fitted models. Their accuracy is tested instead.
 INEXACT = {

@@ -2,10 +2,9 @@
 
 import pytest
 
-from airtally.insights import queries
-from airtally.periods import HISTORY
 from airtally.statements import statement
 from tests.comparing import answer, rows_of
+from tests.dates import HISTORY, QUERIES
 
 
 @pytest.fixture(params=["large_data", "awkward_data", "empty_data"])
@@ -20,7 +19,7 @@ def with_calendar(rows, time_column):
 
 def test_distinct_customers_per_day_month_and_in_total(spark, data_dir):
     sessions = with_calendar(answer(statement("stg_sessions"), data_dir), "start_ts")
-    assert rows_of(queries.approx_active_customers(spark, data_dir)) == [
+    assert rows_of(QUERIES["approx_active_customers"](spark, data_dir)) == [
         (grain, start, len(group), pytest.approx(group.customer_id.nunique(), rel=0.05, abs=2))
         for grain in ("day", "month", "total")
         for start, group in sessions.groupby(grain)
@@ -29,7 +28,7 @@ def test_distinct_customers_per_day_month_and_in_total(spark, data_dir):
 
 def test_billed_and_online_customers_and_their_overlap(spark, data_dir):
     months = with_calendar(answer(statement("staged_activity"), data_dir), "event_ts").groupby("month")
-    estimates = rows_of(queries.approx_billed_active_overlap(spark, data_dir))
+    estimates = rows_of(QUERIES["approx_billed_active_overlap"](spark, data_dir))
     assert [row[0] for row in estimates] == list(months.groups)
     for (_, *counts, both), (_, events) in zip(estimates, months):
         billed, online = (set(events.customer_id[events[name].notna()]) for name in ("amount", "data_used_mb"))
@@ -40,7 +39,7 @@ def test_billed_and_online_customers_and_their_overlap(spark, data_dir):
 
 def test_percentiles_are_real_values_within_half_a_percent_of_their_rank(spark, data_dir):
     months = dict(list(with_calendar(answer(statement("stg_sessions"), data_dir), "start_ts").groupby("month")))
-    estimates = rows_of(queries.approx_session_quantiles(spark, data_dir))
+    estimates = rows_of(QUERIES["approx_session_quantiles"](spark, data_dir))
     assert len(estimates) == len(months) * 2 * 5
     for month, measure, percent, sessions, estimate in estimates:
         values, value = months[month][measure].astype(float), float(estimate)

@@ -18,7 +18,7 @@ from airtally.models.analytics import with_country
 from airtally.models.catalog import USER_ANALYTICS
 from airtally.models.inputs import read_staged, read_staged_facts
 from airtally.models.staging import candidates
-from airtally.periods import HISTORY, now
+from airtally.periods import now
 from airtally.plans.customer_loads import current_customers
 from airtally.quality.quarantine import QUARANTINE, as_records, find_invalid_times
 from airtally.sources.feeds import BILLING, CUSTOMERS, FEEDS, RAW_TABLES, SESSIONS, read_feeds, read_raw, within
@@ -28,6 +28,7 @@ from airtally.streaming import customers, hourly_usage, quarantine, staging, war
 from airtally.streaming.inbox import Inbox, apply_batches
 from tests.building import arrow_table
 from tests.comparing import assert_matches_sql, rows_of, tuples
+from tests.dates import HISTORY
 
 
 class Deliveries:
@@ -128,7 +129,7 @@ def test_monthly_revenue_takes_back_beaten_versions(spark, store, deliveries, aw
         return warehouse.start_monthly_revenue(inbox.feed(BILLING), store, HISTORY)
 
     deliveries.stream(awkward_data, [BILLING.table], start)
-    by_month = read_staged(spark, awkward_data, BILLING).groupBy(utc_month("transaction_ts"))
+    by_month = read_staged(spark, awkward_data, BILLING, HISTORY).groupBy(utc_month("transaction_ts"))
     expected = by_month.agg(F.sum("amount"), F.count("*"), F.count_distinct("customer_id"))
     assert rows_of(store[warehouse.REVENUE_BY_MONTH].read()) == rows_of(expected)
 

@@ -47,6 +47,14 @@ def test_a_failed_check_stops_only_its_feed_and_the_publishing(spark, store):
     ]
 
 
+def test_repairing_one_of_two_blocked_feeds_keeps_the_evidence_of_both(spark, store):
+    for billing in (BILLING_ROWS, [charge("a", "2024-01-01")]):
+        with pytest.raises(QualityGateError):
+            run_strict(feeds_of(spark, billing, SESSION_ROWS, CLEAN_CUSTOMERS), store, RUN_DATE)
+    evidence = store[QUARANTINE].read().groupBy("source").count()
+    assert rows_of(evidence) == [("billing_transactions", 5), ("network_sessions", 2)]
+
+
 def test_a_later_run_catches_up_and_drops_what_left_its_range(spark, store):
     days = {"before the lookback": "2024-03-27", "voided": "2024-03-28", "too early": "2024-04-01"}
     first = [charge(key, day) for key, day in days.items()]

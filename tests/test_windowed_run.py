@@ -6,10 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from airtally.cli import QUERIES
 from airtally.models import catalog
 from airtally.models.analytics import analytics_of_feeds
-from airtally.periods import HISTORY, Period
+from airtally.periods import Period
 from airtally.plans.bookmarks import loaded_until
 from airtally.plans.verification import stale_rows
 from airtally.plans.windowed_run import JOB_NAME, TABLES, WindowedRun, run_day, run_window
@@ -21,6 +20,7 @@ from airtally.sources.tables import Store
 from airtally.statements import statement
 from tests.building import feeds_of
 from tests.comparing import assert_matches_sql, rows_of
+from tests.dates import HISTORY, QUERIES
 from tests.sample_feeds import (
     BILLING_ROWS,
     CUSTOMER_ROWS,
