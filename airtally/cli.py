@@ -18,21 +18,22 @@ from airtally.learning import queries as learning_queries
 from airtally.models import queries as model_queries
 from airtally.models.catalog import USER_ANALYTICS
 from airtally.periods import ALL_TIME, Period, instant, now
+from airtally.plans import amendments, strict_run, windowed_run
 from airtally.plans import queries as plan_queries
-from airtally.plans import strict_run, windowed_run
 from airtally.plans.bookmarks import FEED_BOOKMARKS, loaded_until
-from airtally.plans.publishing import merge_from_database
+from airtally.plans.publishing import merge_from_database, publish_if_fresh
 from airtally.plans.verification import stale_rows
 from airtally.quality import queries as quality_queries
+from airtally.quality.arrivals import FRESHNESS_LIMIT
 from airtally.quality.reconciliation import table_sizes
 from airtally.quality.validation import QualityGateError
 from airtally.session import build_session
 from airtally.sources import queries as source_queries
 from airtally.sources.csv_files import load_csv_folder, stored_feeds
 from airtally.sources.database import Database
-from airtally.sources.delivered_files import delivered_feeds
-from airtally.sources.feeds import FEEDS, FeedRows, read_feeds, without_null_ids
+from airtally.sources.feeds import FEEDS, FeedRows, read_feeds, read_raw, without_null_ids
 from airtally.sources.json_export import export_json
+from airtally.sources.landing import land_deliveries
 from airtally.sources.tables import Store
 from airtally.streaming.inbox import Inbox
 from airtally.streaming.warehouse import drain_and_publish
@@ -92,18 +93,60 @@ def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
     log.groupBy("feed", "status").agg(F.count("*").alias("files"), F.sum("row_count").alias("rows")).show()
 
 
+def _land_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Append the CSV deliveries that are new to the source tables, each with its time of landing."""
+    arrivals = land_deliveries(Store(spark, args.store), args.folder)
+    arrivals.groupBy("load_no", "source").sum("row_count", "late_rows").orderBy(F.desc("load_no"), "source").show()
+
+
+def _run_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Load delivered CSV files, profile and check them, and run the warehouse job for a window."""
+    store, window = Store(spark, args.store), Period(args.start, args.end)
+    plan_queries.warehouse_from_delivered_files(spark, args.data, window, store).show(truncate=False)
+
+
 def _run_window(spark: SparkSession, args: Namespace) -> None:
     """Run the warehouse job for a window of time; a wide one is a backfill."""
-    store, window = Store(spark, args.store), Period(args.start, args.end)
-    windowed_run.run_window(
-        _feeds(store, args), store, window, args.lookback_days, args.lookback_start, args.run_id, args.max_lag
-    )
+    _run(spark, args, windowed_run.read_range(Period(args.start, args.end), args.lookback_days, args.lookback_start))
 
 
 def _run_day(spark: SparkSession, args: Namespace) -> None:
     """Run the warehouse job for one UTC day."""
+    _run(spark, args, windowed_run.read_range(Period.day(args.day), args.lookback_days))
+
+
+def _run(spark: SparkSession, args: Namespace, period: Period) -> None:
+    store = Store(spark, args.store)
+    windowed_run.WindowedRun(_feeds(store, args, period), store, period, args.run_id, args.max_lag).run()
+
+
+def _correct_billing(spark: SparkSession, args: Namespace) -> None:
+    """Replace a window of the store's billing by a second extract, and publish."""
+    extract = read_raw(spark, args.data, "src_billing_reextract")
+    amendments.correct_billing(Store(spark, args.store), extract, Period(args.start, args.end))
+
+
+def _add_missed(spark: SparkSession, args: Namespace) -> None:
+    """Stage the facts of a window that no run has loaded, changing no stored row, and publish."""
+    store, period = Store(spark, args.store), Period(args.start, args.end)
+    amendments.add_missed_facts(store, _feeds(store, args, period), period)
+
+
+def _apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Apply the customer system's change log to the store's customers, and publish."""
+    amendments.apply_change_log(Store(spark, args.store), read_raw(spark, args.data, "src_customer_updates"))
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild all aggregates from staging, and publish."""
     store = Store(spark, args.store)
-    windowed_run.run_day(_feeds(store, args), store, args.day, args.lookback_days, args.run_id, args.max_lag)
+    store[USER_ANALYTICS].require_written()
+    amendments.refresh_and_publish(store, rebuild=True)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the customer table of the raw feeds to a fixed folder, unless a feed is stale."""
+    publish_if_fresh(read_feeds(spark, args.data), args.target, args.as_of or now(), args.max_lag)
 
 
 def _run_strict(spark: SparkSession, args: Namespace) -> None:
@@ -127,9 +170,8 @@ def _merge_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_json(spark: SparkSession, args: Namespace) -> None:
-    """Export the published customer table as JSON lines and print the folder."""
-    store = Store(spark, args.store)
-    print(export_json(store, store.open(USER_ANALYTICS).require_written().read(), now()))
+    """Export the published customer table as JSON lines, in place of the previous export."""
+    export_json(Store(spark, args.store).open(USER_ANALYTICS).require_written().read(), args.target, now())
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -171,11 +213,11 @@ def _query_options(args: Namespace) -> dict[str, object]:
     return {name: Period(*value) if _QUERY_OPTIONS[name].get("nargs") == 2 else value for name, value in given.items()}
 
 
-def _feeds(store: Store, args: Namespace) -> FeedRows:
+def _feeds(store: Store, args: Namespace, period: Period | None = None) -> FeedRows:
     if args.data:
         feeds = read_feeds(store.spark, args.data)
     else:
-        feeds = delivered_feeds(store) if args.delivered else stored_feeds(store)
+        feeds = windowed_run.feeds_for_period(store, period) if period else stored_feeds(store)
     return without_null_ids(feeds) if args.without_null_ids else feeds
 
 
@@ -197,13 +239,17 @@ def _parser() -> ArgumentParser:
 
     def run_command(name: str, job: Callable, lookback_days: int) -> ArgumentParser:
         added = command(name, job)
-        source = added.add_mutually_exclusive_group()
-        source.add_argument("--data", help="read this folder of raw tables instead of what load-csv stored")
-        source.add_argument("--delivered", action="store_true", help="read what load-deliveries stored instead")
+        added.add_argument("--data", **other_data)
         added.add_argument("--without-null-ids", action="store_true", help="withhold the rows that blocked a run")
         added.add_argument("--lookback-days", type=int, default=lookback_days, help="days to read again for late rows")
         return added
 
+    def with_window(added: ArgumentParser) -> ArgumentParser:
+        added.add_argument("start", type=instant)
+        added.add_argument("end", type=instant, help="the first instant after the window")
+        return added
+
+    other_data = {"help": "read this folder of raw tables instead of the store's source tables"}
     run_id = {"help": "runs with different ids keep each other's quarantine rows"}
     max_lag = {"type": _hours, "metavar": "HOURS", "help": "publish only if both fact feeds come this close to the end"}
 
@@ -212,9 +258,14 @@ def _parser() -> ArgumentParser:
 
     command("load-deliveries", _load_deliveries).add_argument("data", help="folder with feed_file_lines.parquet")
 
-    window = run_command("run-window", _run_window, windowed_run.LOOKBACK_DAYS)
-    window.add_argument("start", type=instant)
-    window.add_argument("end", type=instant, help="the first instant after the window")
+    landing = command("land-deliveries", _land_deliveries)
+    landing.add_argument("folder", help="folder with a folder <table name>/landed=<time> per delivery")
+
+    deliveries = command("run-deliveries", _run_deliveries)
+    deliveries.add_argument("data", help="folder with feed_file_lines.parquet")
+    with_window(deliveries)
+
+    window = with_window(run_command("run-window", _run_window, windowed_run.LOOKBACK_DAYS))
     window.add_argument("--lookback-start", type=instant, help="read from here instead of counting days back")
     window.add_argument("--run-id", **run_id)
     window.add_argument("--max-lag", **max_lag)
@@ -226,6 +277,23 @@ def _parser() -> ArgumentParser:
 
     run_command("run-strict", _run_strict, strict_run.LOOKBACK_DAYS).add_argument("day", type=date.fromisoformat)
 
+    correction = command("correct-billing", _correct_billing)
+    correction.add_argument("data", help="folder with src_billing_reextract.parquet")
+    with_window(correction)
+
+    missed = with_window(command("add-missed", _add_missed))
+    missed.add_argument("--data", **other_data)
+    missed.set_defaults(without_null_ids=True)
+
+    command("apply-changes", _apply_changes).add_argument("data", help="folder with src_customer_updates.parquet")
+    command("rebuild", _rebuild)
+
+    publish = command("publish", _publish, has_store=False)
+    publish.add_argument("data", help="a store with source tables, or a folder of raw tables")
+    publish.add_argument("target", help="the folder that analysts read")
+    publish.add_argument("--max-lag", **max_lag | {"default": FRESHNESS_LIMIT, "help": "how old a feed may be (6)"})
+    publish.add_argument("--as-of", **_QUERY_OPTIONS["as_of"])
+
     drain = command("drain-inbox", _drain_inbox)
     drain.add_argument("inbox", help="folder with a subfolder of arriving files per feed")
     drain.add_argument("--format", choices=["parquet", "csv"], default="parquet")
@@ -237,7 +305,7 @@ def _parser() -> ArgumentParser:
     database.add_argument("--options", type=Path, help="TOML file of JDBC options, such as user and password")
     database.add_argument("--connections", type=int, default=8)
 
-    command("export-json", _export_json)
+    command("export-json", _export_json).add_argument("target", help="the folder that holds the current export")
     command("status", _status)
     command("verify", _verify)
     command("unused-folders", _unused_folders)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -52,8 +52,11 @@ class Folder:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    def add_text(self, name: str, text: str) -> Callable[[], object]:
+        """Add a small UTF-8 file that appears whole or not at all, and return a function that removes it again.
+
+        An existing file is never replaced.
+        """
         file_system, path = (self / name)._resolve()
         _, draft = (self / f"_draft-{uuid4().hex}")._resolve()
         stream = file_system.create(draft, False)
@@ -63,6 +66,14 @@ class Folder:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name}")
+        return lambda: file_system.delete(path, False)
+
+    def move_to(self, place: Folder) -> None:
+        """Give the folder another path, at which there is nothing yet."""
+        (file_system, path), (_, target) = self._resolve(), place._resolve()
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(path, target):
+            raise OSError(f"cannot move {self.path} to {place.path}")
 
     def _matches(self, pattern: str):
         file_system, path = (self / pattern)._resolve()

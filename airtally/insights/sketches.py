@@ -13,7 +13,7 @@ from airtally.operators.constraints import Constraints
 from airtally.operators.skew import cell_counts, hash_cell
 from airtally.periods import Period
 from airtally.sources.feeds import Feed
-from airtally.sources.tables import TableSpec
+from airtally.sources.specs import TableSpec
 
 # 2^14 registers take 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -100,7 +100,7 @@ def heavy_customers(rows: DataFrame, feed: Feed, one_in: int = 500) -> DataFrame
     A first pass counts rows in a fixed number of hash cells. A heavy customer makes their cell heavy, and at most
     ``one_in`` cells can be, so these are broadcast. A second pass counts only the few customers in them.
     """
-    identified = rows.where(F.isnotnull("customer_id")).select("customer_id", hash_cell(["customer_id"]).alias("cell"))
+    identified = rows.select("customer_id", hash_cell(rows, ["customer_id"]).alias("cell")).dropna(subset="customer_id")
     heavy_cells = cell_counts(identified, ["customer_id"]).where(F.col("cell_rows") * one_in >= F.col("all_rows"))
     return (
         identified.join(F.broadcast(heavy_cells), "cell")

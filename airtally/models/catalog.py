@@ -1,16 +1,17 @@
 """The warehouse's stored tables.
 
 Staged rows carry ``loaded_at``, derived rows ``updated_at`` and published rows ``refreshed_at``: the time of the run
-that last wrote them. Tables that grow with the facts are stored by month, and a load rewrites only those it touches.
+that last wrote them. Tables that grow with the facts are stored by date, and a load rewrites only what it touches.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from airtally.functions.numbers import AMOUNT, PRECISE
 from airtally.models.analytics import ANALYTICS_COLUMNS, PROFILE_COLUMNS
 from airtally.models.metrics import BUCKET_COUNTS, BUCKETS
 from airtally.operators.constraints import Constraints
-from airtally.sources.tables import TableSpec
+from airtally.sources.specs import TableSpec
 
 BY_CUSTOMER = Constraints(key=("customer_id",))
 
@@ -24,7 +25,8 @@ STG_BILLING = TableSpec(
         "loaded_at": "timestamp",
     },
     Constraints(key=("transaction_id",), required=("customer_id", "amount", "transaction_ts")),
-    monthly_by="transaction_ts",
+    dated_by="transaction_ts",
+    located_by="transaction_id",
 )
 STG_SESSIONS = TableSpec(
     "stg_sessions",
@@ -39,7 +41,8 @@ STG_SESSIONS = TableSpec(
         "loaded_at": "timestamp",
     },
     Constraints(key=("session_id",), required=("customer_id", "start_ts", "data_used_mb", "session_duration_sec")),
-    monthly_by="start_ts",
+    dated_by="start_ts",
+    located_by="session_id",
 )
 STG_CUSTOMERS = TableSpec(
     "stg_customers",
@@ -67,6 +70,7 @@ CUSTOMER_STATES = TableSpec(
         "update_id": "bigint",
     },
     BY_CUSTOMER,
+    hashed_by="customer_id",
 )
 
 
@@ -79,7 +83,7 @@ def _per_customer_month(name: str, month: str, columns: Mapping[str, str]) -> Ta
         name,
         {"customer_id": "string", month: "date", **columns, "updated_at": "timestamp"},
         Constraints(key=("customer_id", month)),
-        monthly_by=month,
+        dated_by=month,
     )
 
 
@@ -105,14 +109,16 @@ SESSION_BUCKETS = TableSpec(
     {
         "session_id": "string",
         "customer_id": "string",
-        "session_month": "date",
+        "session_day": "date",
         "session_duration_sec": "bigint",
         "session_bucket": "string",
         "updated_at": "timestamp",
     },
     Constraints(key=("session_id",), required=("customer_id", "session_bucket"), allowed={"session_bucket": BUCKETS}),
-    monthly_by="session_month",
+    dated_by="session_day",
 )
+# For a store that keeps only the labels, and so has to find a session's former day among them.
+STANDALONE_SESSION_BUCKETS = replace(SESSION_BUCKETS, located_by="session_id")
 
 USER_ANALYTICS = TableSpec("user_analytics", {**ANALYTICS_COLUMNS, "refreshed_at": "timestamp"}, BY_CUSTOMER)
 PRECISE_USER_ANALYTICS = USER_ANALYTICS.with_columns(arpu=PRECISE, avg_data_per_session_mb=PRECISE)

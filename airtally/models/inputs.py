@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import utc_date
 from airtally.models import catalog
-from airtally.models.analytics import customer_analytics
+from airtally.models.analytics import PROFILE_COLUMNS, customer_analytics
+from airtally.models.profiles import initial_states, live_profiles
 from airtally.models.staging import stage
+from airtally.operators.merges import upsert
 from airtally.operators.unions import union_all
 from airtally.periods import ALL_TIME, Period, now
 from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, Feed, read_raw, with_event_ts
@@ -21,12 +23,23 @@ STAGED_TABLES = {BILLING: catalog.STG_BILLING, SESSIONS: catalog.STG_SESSIONS, C
 
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed, period: Period = ALL_TIME) -> DataFrame:
     """A feed's staged rows. Facts are limited to ``period``; customers are always read in full."""
-    spec = STAGED_TABLES[feed]
-    table = Store(spark, data_dir).open(spec)
+    spec, store = STAGED_TABLES[feed], Store(spark, data_dir)
+    table = store.open(spec)
     if not table.exists():
         return stage(read_raw(spark, data_dir, feed.table), feed, period)
-    rows = table.require_written().read().select(*spec.columns).drop("loaded_at")
-    return rows.where(period.holds(spec.monthly_by)) if spec.monthly_by else rows
+    table.require_written()
+    if feed == CUSTOMERS:
+        return stored_customers(store)
+    return table.read(table.parts(period)).where(period.holds(spec.dated_by)).select(*spec.columns).drop("loaded_at")
+
+
+def stored_customers(store: Store) -> DataFrame:
+    """A store's staged customers, as the changes applied from the change log leave them. No later load undoes those."""
+    customers, states = store.open(catalog.STG_CUSTOMERS).read(), store[catalog.CUSTOMER_STATES]
+    if states.was_written():
+        changes = states.read().where(F.isnotnull("updated_at"))
+        customers = live_profiles(upsert(initial_states(customers), changes, states.spec.key))
+    return customers.select("customer_id", *PROFILE_COLUMNS)
 
 
 def covered_period(spark: SparkSession, data_dir: str) -> Period:

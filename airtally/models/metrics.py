@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import AMOUNT, PRECISE, ratio, total, zero_if_null
-from airtally.functions.times import utc_month
+from airtally.functions.times import utc_date, utc_month
 
 # Session buckets, and the durations in seconds at which the second and the third begin.
 BUCKETS = ("short", "medium", "long")
@@ -59,11 +59,11 @@ def session_bucket(bounds: tuple[int, int] = BUCKET_BOUNDS) -> Column:
 
 
 def label_sessions(sessions: DataFrame, bounds: tuple[int, int] = BUCKET_BOUNDS) -> DataFrame:
-    """Each staged session's owner, month, duration and bucket."""
+    """Each staged session's owner, UTC day, duration and bucket."""
     return sessions.select(
         "session_id",
         "customer_id",
-        utc_month("start_ts").alias("session_month"),
+        utc_date("start_ts").alias("session_day"),
         "session_duration_sec",
         session_bucket(bounds).alias("session_bucket"),
     )

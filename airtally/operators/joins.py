@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.skew import CELLS, cell_counts, hash_cell
+from airtally.operators.skew import cell_counts, hash_cell, number_of_cells
 from airtally.session import fits_broadcast
 
 # An id filter broadcasts about this many stems at most, each no longer than the greatest of these lengths.
@@ -25,11 +25,11 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(on), how)
 
-    salts = F.floor(F.col("cell_rows") / F.col("all_rows") * CELLS / 4)
+    salts = F.floor(F.col("cell_rows") / F.col("all_rows") * number_of_cells(rows) / 4)
     crowded = cell_counts(rows, on).select(F.col("cell").alias("_cell"), salts.alias("_salts")).where("_salts > 1")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_salts = side.join(F.broadcast(crowded), hash_cell(on) == F.col("_cell"), "left").fillna({"_salts": 1})
+        with_salts = side.join(F.broadcast(crowded), hash_cell(rows, on) == F.col("_cell"), "left").fillna({"_salts": 1})
         return with_salts.select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.spark_partition_id(), "_salts"))

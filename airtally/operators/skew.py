@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from airtally.folders import materialize
 from airtally.session import shuffle_partitions
 
-CELLS = 8192
-# However many tasks there are, a cell is crowded only if it holds several times its even share.
-MAX_CROWDED_CELLS = CELLS // 4
+MIN_CELLS = 8192
 
 
-def hash_cell(keys: Sequence[str]) -> Column:
-    """Which of the ``CELLS`` a row's key falls into."""
-    return F.xxhash64(*keys).bitwiseAND(CELLS - 1)
+def number_of_cells(rows: DataFrame) -> int:
+    """Eight for each task at least, so that a cell which fills half a task holds several times its even share."""
+    return max(MIN_CELLS, 8 * shuffle_partitions(rows.sparkSession))
+
+
+def hash_cell(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Which cell a row's key falls into."""
+    return F.pmod(F.xxhash64(*keys), F.lit(number_of_cells(rows)))
 
 
 def cell_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``cell`` with its ``cell_rows`` and the table's ``all_rows``. A hot key shows as a crowded cell.
 
-    Each task reduces its rows to at most ``CELLS`` counts, so little is shuffled and the result is small.
+    Each task reduces its rows to one count per cell, so little is shuffled and the result is small.
     """
-    counts = rows.groupBy(hash_cell(keys).alias("cell")).agg(F.count("*").alias("cell_rows"))
+    counts = rows.groupBy(hash_cell(rows, keys).alias("cell")).agg(F.count("*").alias("cell_rows"))
     return counts.withColumn("all_rows", F.sum("cell_rows").over(Window.partitionBy()))
 
 
@@ -33,7 +36,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     The rows are written out first, so that counting and dividing them does not compute them again.
     """
     rows = materialize(rows)
-    one_in = min(2 * shuffle_partitions(rows.sparkSession), MAX_CROWDED_CELLS)
+    one_in = 2 * shuffle_partitions(rows.sparkSession)
     cells = cell_counts(rows, keys).where(F.col("cell_rows") * one_in > F.col("all_rows")).take(one_in)
-    crowded = hash_cell(keys).isin([row.cell for row in cells]) if cells else F.lit(False)
+    crowded = hash_cell(rows, keys).isin([row.cell for row in cells]) if cells else F.lit(False)
     return rows.where(~crowded), rows.where(crowded)

@@ -36,6 +36,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends at {self.end}, before it starts at {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
+
     @classmethod
     def of(cls, start: Moment, end: Moment) -> Period:
         """The period between two ISO texts, dates or datetimes."""

@@ -3,18 +3,21 @@
 Affected groups are computed again, never adjusted by a difference, so a refresh can always be repeated or resumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.folders import Scratch
 from airtally.operators.joins import skew_join
 from airtally.operators.merges import replace_groups
-from airtally.plans.lineage import FactTables, MonthlyView
+from airtally.plans.fact_loads import pending_days
+from airtally.plans.lineage import FactTables, View
 from airtally.session import side_by_side
-from airtally.sources.tables import Store, Table, TableSpec
+from airtally.sources.specs import TableSpec, month_of
+from airtally.sources.tables import Store, Table
 
 
 def refresh_aggregates(
@@ -24,51 +27,63 @@ def refresh_aggregates(
 
     A table that was never written is built in full, and with ``rebuild`` all are.
     """
-    loaded = [facts for facts in all_facts if store[facts.staged].was_written()]
-    lifetime = [(facts, spec) for facts in loaded for spec in facts.lifetime]
-    views = {view.table.name: view for facts in loaded for view in facts.views}
+    loaded = [(facts, pending_days(store, facts)) for facts in all_facts if store[facts.staged].was_written()]
+    views = {view.table.name: view for facts, _ in loaded for view in facts.views}
 
-    side_by_side(store.spark, *(partial(_refresh_monthly, store, facts, run_time, rebuild) for facts in loaded))
+    def days_of(view: View) -> set[str]:
+        return {day for facts, days in loaded if view in facts.views for day in days}
+
+    side_by_side(store.spark, *(partial(_refresh_monthly, store, *load, run_time, rebuild) for load in loaded))
     side_by_side(
         store.spark,
-        *(partial(_refresh_lifetime, store, facts, spec, run_time, rebuild) for facts, spec in lifetime),
-        *(partial(_refresh_view, store, loaded, view, run_time, rebuild) for view in views.values()),
+        *(partial(_refresh_lifetime, store, *load, run_time, rebuild) for load in loaded),
+        *(partial(_refresh_view, store, view, days_of(view), run_time, rebuild) for view in views.values()),
     )
-    for facts in loaded:
+    for facts, _ in loaded:
         store[facts.pending].clear()
 
 
-def _refresh_monthly(store: Store, facts: FactTables, run_time: datetime, rebuild: bool) -> None:
-    table, staged, pending = store[facts.monthly], store[facts.staged], store[facts.pending]
+def _refresh_monthly(store: Store, facts: FactTables, days: Collection[str], run_time: datetime, rebuild: bool) -> None:
+    table, staged, month = store[facts.monthly], store[facts.staged], facts.monthly.dated_by
     if rebuild or not table.was_written():
         table.overwrite(_stamped(facts.sum_by_month(staged.read()), table, run_time))
-    elif months := pending.parts():
-        affected = pending.read()
-        in_months = staged.read(months).withColumn(facts.monthly.monthly_by, facts.staged.month())
+    elif months := set(map(month_of, days)):
+        affected = store[facts.pending].read().select("customer_id", F.trunc("day", "month").alias(month))
+        in_months = staged.read(months).withColumn(month, F.trunc(facts.staged.day(), "month"))
         rows = skew_join(in_months, affected, affected.columns, "left_semi")
         fresh = _stamped(facts.sum_by_month(rows), table, run_time)
         table.overwrite(replace_groups(table.read(months), affected, fresh), months)
 
 
-def _refresh_lifetime(store: Store, facts: FactTables, spec: TableSpec, run_time: datetime, rebuild: bool) -> None:
-    table, monthly, pending = store[spec], store[facts.monthly], store[facts.pending]
-    if rebuild or not table.was_written():
-        table.overwrite(_stamped(facts.roll_up(monthly.read()), table, run_time))
-    elif pending.parts():
-        affected = pending.read().select("customer_id")
-        fresh = _stamped(facts.roll_up(monthly.read().join(affected, "customer_id", "left_semi")), table, run_time)
-        table.overwrite(replace_groups(table.read(), affected, fresh))
-
-
-def _refresh_view(
-    store: Store, loaded: Sequence[FactTables], view: MonthlyView, run_time: datetime, rebuild: bool
+def _refresh_lifetime(
+    store: Store, facts: FactTables, days: Collection[str], run_time: datetime, rebuild: bool
 ) -> None:
-    table = store[view.table]
-    pending = {month for facts in loaded if view in facts.views for month in store[facts.pending].parts()}
-    months = None if rebuild or not table.was_written() else pending
-    if months is None or months:
-        rows = view.compute(*(store[spec].read(months) for spec in view.inputs))
-        table.overwrite(_stamped(rows, table, run_time), months)
+    """One roll-up of the monthly sums serves all of a feed's lifetime tables."""
+    in_full = rebuild or not all(store[spec].was_written() for spec in facts.lifetime)
+    if not facts.lifetime or not (in_full or days):
+        return
+    monthly, affected = store[facts.monthly].read(), store[facts.pending].read().select("customer_id")
+
+    def write(spec: TableSpec, totals: DataFrame) -> None:
+        fresh = _stamped(totals, store[spec], run_time)
+        store[spec].overwrite(fresh if in_full else replace_groups(store[spec].read(), affected, fresh))
+
+    with Scratch(store.spark) as scratch:
+        totals = scratch.keep(facts.roll_up(monthly if in_full else monthly.join(affected, "customer_id", "left_semi")))
+        side_by_side(store.spark, *(partial(write, spec, totals) for spec in facts.lifetime))
+
+
+def _refresh_view(store: Store, view: View, days: Collection[str], run_time: datetime, rebuild: bool) -> None:
+    """A daily view is stored by day where its inputs are, and recomputed by day where it has been so far."""
+    table, inputs = store[view.table], [store[spec] for spec in view.inputs]
+    daily = set.intersection(*(rows.daily_months() for rows in inputs)) if view.daily else set()
+    by_day = daily - set(table.parts())
+    parts = {day if month_of(day) in by_day else month_of(day) for day in days}
+    if rebuild or not table.was_written():
+        parts = None
+    if parts is None or parts:
+        fresh = view.compute(*(rows.read(parts) for rows in inputs))
+        table.overwrite(_stamped(fresh, table, run_time), parts, daily_months=daily)
 
 
 def _stamped(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:

@@ -10,7 +10,8 @@ from airtally.operators.constraints import Constraints
 from airtally.operators.merges import insert_if_absent, upsert
 from airtally.periods import Period
 from airtally.sources.feeds import FEEDS, Feed
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 
 NEVER_LOADED = date(1970, 1, 1)
 

@@ -1,15 +1,17 @@
 """Three ways to keep stored customers current: upsert a full scan, replace a snapshot, or apply a change log."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.folders import Scratch
 from airtally.models.catalog import CUSTOMER_SNAPSHOT, CUSTOMER_STATES, STG_CUSTOMERS
 from airtally.models.profiles import changed_states, initial_states, latest_states, live_profiles
 from airtally.models.staging import customer_snapshot
 from airtally.operators.merges import resolve_matches, upsert
-from airtally.sources.tables import Store
+from airtally.sources.tables import Store, Table
 
 
 def upsert_customers(store: Store, staged: DataFrame, run_time: datetime) -> None:
@@ -35,9 +37,18 @@ def apply_customer_changes(store: Store, updates: DataFrame) -> None:
 
     A deleted customer keeps a row that says so, or an older change that arrives later would bring them back.
     """
-    table = store[CUSTOMER_STATES]
-    changes = latest_states(changed_states(updates))
-    table.overwrite(resolve_matches(table.read(), changes, CUSTOMER_STATES.key, latest_states))
+    merge_by_hash(store[CUSTOMER_STATES], latest_states(changed_states(updates)), latest_states)
+
+
+def merge_by_hash(
+    table: Table, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int = -1
+) -> list[str]:
+    """Merge one row per customer into a hashed table with ``resolve``. Only their parts are rewritten, and returned."""
+    with Scratch(table.spark) as scratch:
+        batch = scratch.keep(batch)
+        if parts := table.spec.parts_of(batch):
+            table.overwrite(resolve_matches(table.read(parts), batch, table.spec.key, resolve), parts, batch_id)
+    return parts
 
 
 def current_customers(store: Store) -> DataFrame:

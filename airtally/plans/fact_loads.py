@@ -1,12 +1,12 @@
 """Writing a batch of staged facts into their stored table.
 
-A correction can move a row to another customer or month. So before the table changes, the customer-months of both the
-incoming and the displaced rows are stored as *pending*. They tell which months to rewrite, and they stay until the
-aggregates have been refreshed, so a run that stops in between loses nothing. While there are no aggregates yet, nothing
-is pending, because they will be built in full.
+A correction can move a row to another customer or day. So before the table changes, the customers and days of both the
+incoming and the displaced rows are stored as *pending*. They stay until the aggregates have been refreshed, so a run
+that stops in between loses nothing. While there are no aggregates yet, nothing is pending, because they will be built
+in full.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,38 +14,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch
-from airtally.models.catalog import SESSION_BUCKETS
+from airtally.models.catalog import STANDALONE_SESSION_BUCKETS
 from airtally.models.metrics import label_sessions
-from airtally.operators.joins import rows_with_ids
 from airtally.operators.merges import replace_window, resolve_repeats, upsert, without_keys
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.plans.lineage import FactTables
+from airtally.sources.days import recent_months, rewrite_days, stored_rows_of
 from airtally.sources.tables import Store
 
 
 def upsert_facts(
-    store: Store, facts: FactTables, batch: DataFrame, run_time: datetime, version: Sequence[str] = ()
+    store: Store,
+    facts: FactTables,
+    batch: DataFrame,
+    run_time: datetime,
+    version: Sequence[str] = (),
+    daily_months: Collection[str] = (),
 ) -> None:
-    """Insert new ids and overwrite known ones. With ``version`` columns, an older row never replaces a newer one."""
+    """Insert new ids and overwrite known ones. With ``version`` columns, an older row never replaces a newer one.
+
+    A table's first load is written in one pass, and stores by day the ``daily_months`` that later ones will touch.
+    """
     merge = partial(upsert, keys=facts.staged.key, version=version)
-    _merge_facts(store, facts, batch.withColumn("loaded_at", F.lit(run_time)), merge)
+    _merge_facts(store, facts, batch.withColumn("loaded_at", F.lit(run_time)), merge, daily_months)
 
 
 def replace_fact_window(store: Store, facts: FactTables, batch: DataFrame, window: Period, run_time: datetime) -> None:
     """Make ``batch`` the only rows in ``window``. Its ids also leave any other time that they were stored under."""
-    merge = partial(replace_window, keys=facts.staged.key, time_column=facts.staged.monthly_by, window=window)
-    _merge_facts(store, facts, batch.withColumn("loaded_at", F.lit(run_time)), merge, cleared=window)
+    merge = partial(replace_window, keys=facts.staged.key, time_column=facts.staged.dated_by, window=window)
+    stamped = batch.withColumn("loaded_at", F.lit(run_time))
+    _merge_facts(store, facts, stamped, merge, recent_months(window.last_day), cleared=window)
 
 
 def insert_missing_facts(store: Store, facts: FactTables, batch: DataFrame, run_time: datetime) -> None:
     """Add the ids that the table lacks. No stored row changes, and no stored file is rewritten."""
     table = store[facts.staged]
-    missing = without_keys(batch, table.read(), facts.staged.key)
     with Scratch(store.spark) as scratch:
-        if store[facts.monthly].was_written():
-            missing = scratch.keep(missing)
-            _mark_pending(store, facts, [missing])
+        batch = scratch.keep(batch)
+        missing = scratch.keep(without_keys(batch, stored_rows_of(table, batch), facts.staged.key))
+        _mark_pending(store, facts, [missing])
         table.append(missing.withColumn("loaded_at", F.lit(run_time)))
 
 
@@ -62,11 +70,12 @@ def resolve_facts(
         return
     with Scratch(store.spark) as scratch:
         batch = scratch.keep(batch)
-        owners = table.read().select(*key, "customer_id", facts.staged.monthly_by)
-        repeated = scratch.keep(rows_with_ids(owners, batch, facts.feed.key))
-        months = _mark_pending(store, facts, [batch, repeated])
-        merged = resolve_repeats(table.read(months).unionByName(batch), repeated, key, resolve)
-        table.overwrite(merged, months, batch_id)
+        repeated = scratch.keep(stored_rows_of(table, batch).select(*key, "customer_id", facts.staged.dated_by))
+
+        def merged(parts: Collection[str]) -> DataFrame:
+            return resolve_repeats(table.read(parts).unionByName(batch), repeated, key, resolve)
+
+        rewrite_days(table, _mark_pending(store, facts, [batch, repeated]), merged, batch_id)
 
 
 def _merge_facts(
@@ -74,42 +83,45 @@ def _merge_facts(
     facts: FactTables,
     batch: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    daily_months: Collection[str],
     cleared: Period | None = None,
 ) -> None:
-    """Rewrite the months that ``batch`` touches, or that lose rows in ``cleared``, as ``merge(stored, batch)``."""
+    """Rewrite the days that ``batch`` touches, or that lose rows in ``cleared``, as ``merge(stored, batch)``."""
     table = store[facts.staged]
     if not table.was_written():
-        table.overwrite(batch)
+        table.overwrite(batch, daily_months=daily_months)
         return
     with Scratch(store.spark) as scratch:
-        batch, stored = scratch.keep(batch), table.read()
-        touched = [batch, rows_with_ids(stored, batch, facts.feed.key)]
+        batch = scratch.keep(batch)
+        touched = [batch, stored_rows_of(table, batch)]
         if cleared:
-            touched.append(stored.where(cleared.holds(facts.staged.monthly_by)))
-        months = _mark_pending(store, facts, touched)
-        table.overwrite(merge(table.read(months), batch), months)
+            touched.append(table.read(table.parts(cleared)).where(cleared.holds(facts.staged.dated_by)))
+        rewrite_days(table, _mark_pending(store, facts, touched), lambda parts: merge(table.read(parts), batch))
 
 
 def _mark_pending(store: Store, facts: FactTables, touched: Sequence[DataFrame]) -> list[str]:
-    """Note the customer-months of the ``touched`` staged rows for the next refresh, and return the months."""
-    month = facts.staged.month().alias(facts.monthly.monthly_by)
-    affected = union_all(rows.select("customer_id", month) for rows in touched)
+    """Note the customers and days of the ``touched`` staged rows for the next refresh, and return all noted days."""
+    affected = union_all(rows.select("customer_id", facts.staged.dated_by) for rows in touched)
     if not store[facts.monthly].was_written():
-        return facts.pending.months_of(affected)
+        return facts.staged.days_of(affected)
     pending = store[facts.pending]
-    pending.overwrite(pending.read().unionByName(affected).distinct())
-    return pending.parts()
+    pending.overwrite(pending.read().union(affected.select("customer_id", facts.staged.day())).distinct())
+    return pending_days(store, facts)
+
+
+def pending_days(store: Store, facts: FactTables) -> list[str]:
+    """The days on which staged rows may have changed since the last refresh."""
+    return sorted(str(day) for (day,) in store[facts.pending].read().select("day").distinct().collect())
 
 
 def upsert_session_buckets(store: Store, sessions: DataFrame, run_time: datetime) -> None:
     """Label a batch of staged sessions and upsert it into the bucket table, for a store that keeps only the labels."""
-    table, key = store[SESSION_BUCKETS], SESSION_BUCKETS.key
+    table = store[STANDALONE_SESSION_BUCKETS]
     labels = label_sessions(sessions).withColumn("updated_at", F.lit(run_time))
     if not table.was_written():
         table.overwrite(labels)
         return
     with Scratch(store.spark) as scratch:
         labels = scratch.keep(labels)
-        touched = labels.unionByName(rows_with_ids(table.read(), labels, "session_id"))
-        months = SESSION_BUCKETS.months_of(touched)
-        table.overwrite(upsert(table.read(months), labels, key), months)
+        days = table.spec.days_of(labels.unionByName(stored_rows_of(table, labels)))
+        rewrite_days(table, days, lambda parts: upsert(table.read(parts), labels, table.spec.key))

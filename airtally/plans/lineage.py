@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 
 from airtally.models import catalog, metrics
 from airtally.sources.feeds import BILLING, SESSIONS, Feed
-from airtally.sources.tables import TableSpec
+from airtally.sources.specs import TableSpec
 
 
 @dataclass(frozen=True)
-class MonthlyView:
-    """A table of which each month is computed from the same month of its ``inputs`` alone."""
+class View:
+    """A table of which each month, or if it is ``daily`` each day, is computed from that of its ``inputs`` alone."""
 
     table: TableSpec
     inputs: tuple[TableSpec, ...]
     compute: Callable[..., DataFrame]
+    daily: bool = False
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,12 @@ class FactTables:
     sum_by_month: Callable[[DataFrame], DataFrame]
     lifetime: tuple[TableSpec, ...]
     roll_up: Callable[[DataFrame], DataFrame]
-    views: tuple[MonthlyView, ...] = ()
+    views: tuple[View, ...] = ()
 
     @property
     def pending(self) -> TableSpec:
-        """The customer-months whose staged rows may have changed since the aggregates were last refreshed."""
-        month = self.monthly.monthly_by
-        return TableSpec(f"{self.staged.name}_pending", {"customer_id": "string", month: "date"}, monthly_by=month)
+        """The customers and days whose staged rows may have changed since the aggregates were last refreshed."""
+        return TableSpec(f"{self.staged.name}_pending", {"customer_id": "string", "day": "date"})
 
     @property
     def tables(self) -> tuple[TableSpec, ...]:
@@ -61,7 +61,7 @@ SESSION_TABLES = FactTables(
     sum_by_month=metrics.monthly_usage,
     lifetime=(catalog.AGG_USER_USAGE, catalog.AGG_SESSION_DISTRIBUTION),
     roll_up=metrics.usage_metrics_from_months,
-    views=(MonthlyView(catalog.SESSION_BUCKETS, (catalog.STG_SESSIONS,), metrics.label_sessions),),
+    views=(View(catalog.SESSION_BUCKETS, (catalog.STG_SESSIONS,), metrics.label_sessions, daily=True),),
 )
 FACT_TABLES = (BILLING_TABLES, SESSION_TABLES)
 

@@ -18,6 +18,7 @@ from airtally.models.staging import stage, stage_with_landing
 from airtally.periods import ALL_TIME, Period, now
 from airtally.plans import customer_loads, fact_loads, strict_run
 from airtally.plans.aggregates import refresh_aggregates
+from airtally.plans.delivery_run import run_deliveries
 from airtally.plans.lineage import BILLING_TABLES, LANDED_BILLING_TABLES, LANDING_ORDER, SESSION_TABLES, FactTables
 from airtally.plans.publishing import merge_into_warehouse
 from airtally.sources.feeds import BILLING, CUSTOMERS, SESSIONS, landed_before, landed_within, read_feeds, read_raw
@@ -148,7 +149,7 @@ def refresh_session_buckets(spark: SparkSession, data_dir: str, first: Period, s
     fact_loads.upsert_session_buckets(store, read_staged(spark, data_dir, SESSIONS, first), now())
     run_time = now()
     fact_loads.upsert_session_buckets(store, read_staged(spark, data_dir, SESSIONS, second), run_time)
-    labels = store[catalog.SESSION_BUCKETS].read().drop("session_month", "session_duration_sec")
+    labels = store[catalog.STANDALONE_SESSION_BUCKETS].read().drop("session_day", "session_duration_sec")
     return _flag_written(labels, "refreshed", "updated_at", run_time)
 
 
@@ -169,6 +170,13 @@ def warehouse_merge(spark: SparkSession, data_dir: str, published_at: datetime,
     return _with_action(after, before, table.spec.key, "merge_action")
 
 
+def warehouse_from_delivered_files(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME, store: Store | None = None
+) -> DataFrame:
+    """The size and control total of every table that the whole job stores for the delivered files."""
+    return run_deliveries(store or Store.temporary(spark), read_raw(spark, data_dir, "feed_file_lines"), period)
+
+
 def _stage_facts(store: Store, data_dir: str, facts: FactTables, period: Period) -> DataFrame:
     fact_loads.upsert_facts(store, facts, read_staged(store.spark, data_dir, facts.feed, period), now())
     return store[facts.staged].read()

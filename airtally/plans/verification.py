@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airtally.folders import materialize
 from airtally.operators.unions import union_all
 from airtally.plans.lineage import FACT_TABLES, FactTables
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 
 
 def stale_rows(store: Store, all_facts: Sequence[FactTables] = FACT_TABLES) -> DataFrame:

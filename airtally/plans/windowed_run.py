@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from airtally.folders import Scratch
 from airtally.models.catalog import STG_CUSTOMERS, USER_ANALYTICS
 from airtally.models.staging import stage
@@ -17,10 +19,18 @@ from airtally.plans.fact_loads import upsert_facts
 from airtally.plans.lineage import FACT_TABLES
 from airtally.plans.publishing import replace_warehouse
 from airtally.quality.arrivals import lagging_feeds
-from airtally.quality.quarantine import QUARANTINE, IssueCounts, quarantine, report_issues, window_findings
+from airtally.quality.quarantine import (
+    QUARANTINE,
+    IssueCounts,
+    quarantine,
+    repeated_ids,
+    report_issues,
+    window_findings,
+)
 from airtally.quality.validation import QualityGateError
 from airtally.session import side_by_side
-from airtally.sources.feeds import CUSTOMERS, FeedRows
+from airtally.sources.days import recent_months
+from airtally.sources.feeds import CUSTOMERS, FEEDS, SOURCE_TABLES, Feed, FeedRows
 from airtally.sources.tables import Store
 
 JOB_NAME = "warehouse"
@@ -63,7 +73,7 @@ class WindowedRun:
     def check(self) -> IssueCounts:
         """Create missing tables and quarantine bad rows. Null ids, and only they, then raise ``QualityGateError``."""
         self.store.create(*TABLES)
-        run_id = self.run_id or f"{self.period.start.isoformat()}/{self.period.end.isoformat()}"
+        run_id = self.run_id or str(self.period)
         with Scratch(self.store.spark) as scratch:
             findings = window_findings(self.feeds, self.period, scratch)
             issues = report_issues(quarantine(self.store, findings, run_id, self.run_time))
@@ -75,9 +85,10 @@ class WindowedRun:
     def stage(self) -> None:
         """Upsert the period's facts and all customers into the staging tables."""
         staged = {feed: stage(rows, feed, self.period) for feed, rows in self.feeds.items()}
+        load = partial(upsert_facts, run_time=self.run_time, daily_months=recent_months(self.period.last_day))
         side_by_side(
             self.store.spark,
-            *(partial(upsert_facts, self.store, facts, staged[facts.feed], self.run_time) for facts in FACT_TABLES),
+            *(partial(load, self.store, facts, staged[facts.feed]) for facts in FACT_TABLES),
             partial(upsert_customers, self.store, staged[CUSTOMERS], self.run_time),
         )
 
@@ -90,10 +101,28 @@ class WindowedRun:
         if self.max_lag is not None and (lagging := lagging_feeds(self.feeds, self.period.end, self.max_lag)):
             tables = " and ".join(feed.table for feed in lagging)
             raise QualityGateError(f"no event in {tables} within {self.max_lag} of {self.period.end}")
-        replace_warehouse(self.store, self.store[STG_CUSTOMERS].read(), self.run_time)
+        replace_warehouse(self.store, self.run_time)
         advance_job_bookmark(self.store, JOB_NAME, self.period.end, self.run_time)
 
 
+def feeds_for_period(store: Store, period: Period) -> FeedRows:
+    """What a run over ``period`` needs of a store's source tables: its own months, and those with copies of its ids."""
+
+    def needed(feed: Feed) -> DataFrame:
+        table = store[SOURCE_TABLES[feed]].require_written()
+        if feed == CUSTOMERS:
+            return table.read()
+        months = table.parts(period)
+        return table.read({*months, *table.parts_with(repeated_ids(table.read(months), feed, period))})
+
+    return dict(zip(FEEDS, side_by_side(store.spark, *(partial(needed, feed) for feed in FEEDS))))
+
+
+def read_range(window: Period, lookback_days: int = LOOKBACK_DAYS, lookback_start: datetime | None = None) -> Period:
+    """``window`` and, for late rows, the ``lookback_days`` before it or everything from ``lookback_start``."""
+    return Period.of(lookback_start, window.end) if lookback_start else window.with_lookback(lookback_days)
+
+
 def run_window(
     feeds: FeedRows,
     store: Store,
@@ -103,9 +132,8 @@ def run_window(
     run_id: str | None = None,
     max_lag: timedelta | None = None,
 ) -> IssueCounts:
-    """Load ``window`` and, for late rows, the ``lookback_days`` before it or everything from ``lookback_start``."""
-    period = Period.of(lookback_start, window.end) if lookback_start else window.with_lookback(lookback_days)
-    return WindowedRun(feeds, store, period, run_id, max_lag).run()
+    """Load the ``read_range`` of a window."""
+    return WindowedRun(feeds, store, read_range(window, lookback_days, lookback_start), run_id, max_lag).run()
 
 
 def run_day(

@@ -12,7 +12,7 @@ from airtally.models.staging import candidates
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, Feed, FeedRows, with_event_ts, within
-from airtally.sources.tables import TableSpec
+from airtally.sources.specs import TableSpec
 
 FRESHNESS_LIMIT = timedelta(hours=6)
 

@@ -9,10 +9,21 @@ from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import skew_join
 from airtally.operators.unions import union_all
 from airtally.sources.feeds import SESSIONS, Feed
+from airtally.sources.specs import TableSpec
 
 # The columns whose disagreement makes two copies of an id differ in substance, not only in how they are written.
 VALUE_COLUMNS = ("amount", "data_used_mb", "name", "email", "country")
 
+SOURCE_PROFILE = TableSpec(
+    "profile_sources",
+    {
+        **dict.fromkeys(("table_name", "column_name"), "string"),
+        **dict.fromkeys(("row_count", "null_count", "distinct_values", "surplus_ids", "unreadable"), "bigint"),
+        **dict.fromkeys(("min_time", "max_time"), "timestamp"),
+        "backwards_rows": "bigint",
+    },
+)
+
 
 def column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
     """One row per source column with its nulls and distinct values, and what else applies to an id or a time.

@@ -21,8 +21,9 @@ from airtally.operators.joins import narrowed, skew_join
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.session import side_by_side
-from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, FEEDS, SESSIONS, Feed, FeedRows, within
-from airtally.sources.tables import Store, TableSpec, ddl
+from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, Feed, FeedRows, within
+from airtally.sources.specs import TableSpec, ddl
+from airtally.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ class IssueCounts(NamedTuple):
     captured_rows: int
 
 
-def as_findings(rows: DataFrame, feed: Feed, rule: str) -> DataFrame:
+def as_findings(rows: DataFrame, feed: Feed, rule: str | Column) -> DataFrame:
     """Raw rows of ``feed`` as findings under ``rule``."""
     return rows.select(
         F.lit(feed.name).alias("source"),
@@ -77,16 +78,29 @@ def find_null_ids(rows: DataFrame, feed: Feed, period: Period | None = None) ->
     return as_findings(_limited(rows.where(feed.lacks_id()), feed, period), feed, NULL_ID)
 
 
+def repeated_ids(rows: DataFrame, feed: Feed, period: Period | None = None) -> DataFrame:
+    """The ids that occur more than once inside ``period``, with their number of ``copies`` there."""
+    return duplicate_keys(_limited(rows, feed, period), [feed.key])
+
+
 def find_duplicates(rows: DataFrame, feed: Feed, scratch: Scratch, period: Period | None = None) -> DataFrame:
     """Every copy of each id that repeats inside ``period``, including its copies outside.
 
     The ids are written out first to learn their size. If they are few, the feed is not shuffled at all.
     """
-    repeated = scratch.keep(duplicate_keys(_limited(rows, feed, period), [feed.key]).drop("copies"))
+    repeated = scratch.keep(repeated_ids(rows, feed, period).drop("copies"))
     copies = skew_join(narrowed(rows, repeated, feed.key), repeated, [feed.key], "left_semi")
     return as_findings(copies, feed, DUPLICATE_ID)
 
 
+def find_bad_sessions(sessions: DataFrame, period: Period | None = None) -> DataFrame:
+    """What ``find_null_ids`` and ``find_invalid_times`` find among sessions, in one pass over them."""
+    rules = {NULL_ID: SESSIONS.lacks_id(), INVALID_TIME: is_earlier("end_time", "start_time")}
+    broken = F.explode(F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items()))))
+    bad = _limited(sessions.where(rules[NULL_ID] | rules[INVALID_TIME]), SESSIONS, period)
+    return as_findings(bad, SESSIONS, broken)
+
+
 def find_invalid_times(sessions: DataFrame, period: Period | None = None) -> DataFrame:
     """Sessions that end before they start. Equal instants and unreadable times are not findings."""
     backwards = sessions.where(is_earlier("end_time", "start_time"))
@@ -99,9 +113,9 @@ def _limited(rows: DataFrame, feed: Feed, period: Period | None) -> DataFrame:
 
 def window_findings(feeds: FeedRows, period: Period, scratch: Scratch) -> DataFrame:
     """The checks of a windowed run: null ids in all feeds, duplicate ids in the facts, and backwards sessions."""
-    null_ids = [find_null_ids(feeds[feed], feed, period) for feed in FEEDS]
+    null_ids = [find_null_ids(feeds[feed], feed, period) for feed in (BILLING, CUSTOMERS)]
     duplicates = _duplicates_of_each({feed: feeds[feed] for feed in FACT_FEEDS}, scratch, period)
-    return union_all([*null_ids, *duplicates, find_invalid_times(feeds[SESSIONS], period)])
+    return union_all([*null_ids, *duplicates, find_bad_sessions(feeds[SESSIONS], period)])
 
 
 def whole_table_findings(feeds: FeedRows, scratch: Scratch) -> DataFrame:
@@ -126,7 +140,7 @@ def issue_counts(findings: DataFrame) -> DataFrame:
     """One row with the fields of ``IssueCounts``, each 0 if nothing was found."""
     rule = F.col("rule")
 
-    def repeated_ids(feed: Feed) -> Column:
+    def ids_repeated_in(feed: Feed) -> Column:
         return F.count_if((rule == DUPLICATE_ID) & (F.col("source") == feed.name))
 
     def rows_if(condition: Column) -> Column:
@@ -134,8 +148,8 @@ def issue_counts(findings: DataFrame) -> DataFrame:
 
     counts = IssueCounts(
         null_id_rows=rows_if(rule == NULL_ID),
-        duplicate_transaction_ids=repeated_ids(BILLING),
-        duplicate_session_ids=repeated_ids(SESSIONS),
+        duplicate_transaction_ids=ids_repeated_in(BILLING),
+        duplicate_session_ids=ids_repeated_in(SESSIONS),
         invalid_time_rows=rows_if(rule == INVALID_TIME),
         captured_rows=rows_if(F.lit(True)),
     )

@@ -1,5 +1,7 @@
 """Accounting for rows and money: from feed to customer table, between two extracts, and in the stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.quality.quarantine import QUARANTINE
 from airtally.sources.feeds import Feed, with_event_ts
+from airtally.sources.specs import TableSpec
 from airtally.sources.tables import Store
 
 # What can become of a raw row, in the order in which it is decided.
@@ -100,7 +103,7 @@ def extract_differences(stored: DataFrame, extract: DataFrame, window: Period) -
     )
 
 
-def table_sizes(store: Store) -> DataFrame:
+def table_sizes(store: Store, tables: Sequence[tuple[TableSpec, str | None]] = CONTROL_COLUMNS) -> DataFrame:
     """Every warehouse table's rows and control total, to compare before and after a run or a restart."""
     return union_all(
         store.open(spec)
@@ -110,5 +113,5 @@ def table_sizes(store: Store) -> DataFrame:
             F.count("*").alias("row_count"),
             total(column or F.lit(0), GRAND_TOTAL).alias("control_total"),
         )
-        for spec, column in CONTROL_COLUMNS
+        for spec, column in tables
     )

@@ -11,7 +11,8 @@ from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.quality.profiling import daily_defects
 from airtally.sources.feeds import BILLING, FACT_FEEDS, SESSIONS, Feed, FeedRows
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 
 # Per feed: the names of its null-id and duplicate-id checks, and the table prefix that its gate watches.
 CHECK_NAMES = {
@@ -21,7 +22,7 @@ CHECK_NAMES = {
 GATE_PREFIXES = {BILLING: "src_billing", SESSIONS: "src_network_sessions"}
 
 VALIDATION_RESULTS = TableSpec(
-    "validation_results",
+    "validation_log",
     {
         "check_name": "string",
         "source_table": "string",

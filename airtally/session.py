@@ -13,6 +13,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A year of months and some weeks of days are listed sooner than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 # Compressed input per shuffle partition, which then sorts in about a gigabyte, and the most partitions worth having.

@@ -1,6 +1,6 @@
 """Headered CSV feeds: reading them by column position, writing them, and loading them into the source tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,27 +8,19 @@ from pyspark.sql import functions as F
 
 from airtally.functions.numbers import GRAND_TOTAL, parse_amount, total
 from airtally.functions.records import add_up
-from airtally.operators.sequences import scan_in_slices
 from airtally.operators.unions import union_all
+from airtally.periods import now
 from airtally.session import side_by_side, size_shuffles_for
-from airtally.sources.feeds import FACT_FEEDS, FEEDS, Feed, FeedRows
-from airtally.sources.tables import Store, TableSpec, ddl
+from airtally.sources.csv_records import has_open_quote, whole_records
+from airtally.sources.feeds import FEEDS, SOURCE_TABLES, Feed, FeedRows
+from airtally.sources.specs import ddl
+from airtally.sources.tables import Store
 
 # Quotes are doubled, backslashes are ordinary characters and padding belongs to the value.
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # With a null marker that no text contains, only an unquoted empty field is null and "" stays the empty string.
 READ_OPTIONS = {**_DIALECT, "nullValue": "\0null\0", "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
-# Facts are stored by the month of their event, which lets a load skip the files of other months.
-SOURCE_TABLES = {
-    feed: TableSpec(feed.table, feed.columns, monthly_by=feed.event_time if feed in FACT_FEEDS else None)
-    for feed in FEEDS
-}
-
-
-class MalformedCsv(ValueError):
-    """A CSV file has a quote that is never closed."""
-
 
 def text_schema(feed: Feed) -> str:
     """The feed's columns, all as text."""
@@ -45,67 +37,40 @@ def with_typed_measure(text_rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """A feed from a CSV file or a folder of them. A malformed row raises at once or fails the job that meets it.
+    """A feed from a CSV file or a folder of them. A malformed row raises at once or fails the job that meets it."""
+    return read_csv_files(spark, [path], feed).drop("file")
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """``read_csv`` for several paths, with the ``file`` that each row comes from.
 
     However large a file is, it is split between tasks. Spark's reader can do that only if every line is a record, which
     a first pass finds out. Otherwise the records are put together from their lines.
     """
-    lines = size_shuffles_for(spark.read.text(path))
-    if lines.where(_has_open_quote() | (F.trim("value") == "")).isEmpty():
-        return with_typed_measure(spark.read.csv(path, text_schema(feed), **READ_OPTIONS), feed)
+    lines = size_shuffles_for(spark.read.text(list(paths)))
+    if lines.where(has_open_quote() | (F.trim("value") == "")).isEmpty():
+        rows = spark.read.csv(list(paths), text_schema(feed), **READ_OPTIONS)
+        return with_typed_measure(rows.withColumn("file", F.col("_metadata.file_path")), feed)
+    records = whole_records(spark.read.text(list(paths), lineSep="\n"), len(feed.columns))
     fields = F.from_csv("record", text_schema(feed), {**READ_OPTIONS, "header": "false"})
-    return with_typed_measure(_records(spark, path).select(F.inline(F.array(fields))), feed)
+    return with_typed_measure(records.select(F.inline(F.array(fields)), "file"), feed)
 
 
-def _has_open_quote() -> Column:
-    """Whether a line has an odd number of quotes, and so begins or ends a value with a line break."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return quotes.bitwiseAND(1) == 1
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every ``record`` after a file's header.
-
-    Lines with an open quote pair up, and each pair encloses one record. So a running count of them, carried from one
-    block of a file to the next, tells every line where it belongs.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        # Only the order within a block matters, and a task that is retried reads its block in the same order.
-        F.monotonically_increasing_id().alias("position"),
-        _has_open_quote().cast("bigint").alias("open"),
-    )
-    if unclosed := lines.groupBy("file").agg(F.bit_xor("open").alias("open")).where("open = 1").first():
-        raise MalformedCsv(f"{unclosed.file} has a quote that is never closed")
-
-    running = {"line_no": F.lit(1), "opened": F.col("open")}
-    counted = scan_in_slices(lines, ["file"], F.col("block"), ["position"], running=running)
-    enclosed = (F.col("open") == 1) | (F.col("opened").bitwiseAND(1) == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    joined = (
-        counted.where(enclosed)
-        .groupBy("file", F.shiftright(F.col("opened") + 1, 1))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["value"], "\n").alias("value"))
-    )
-    records = union_all([counted.where(~enclosed), joined]).where(F.col("line_no") > 1)
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
-
-
-def write_csv(rows: DataFrame, path: str, feed: Feed) -> None:
+def write_csv(rows: DataFrame, path: str, feed: Feed, *folder_columns: str) -> None:
     """Write a feed's source columns to a new folder, in the form that ``read_csv`` reads back unchanged."""
-    rows.select(*feed.columns).write.csv(path, **_DIALECT)
+    rows.select(*feed.columns, *folder_columns).write.partitionBy(*folder_columns).csv(path, **_DIALECT)
 
 
 def load_csv_folder(store: Store, folder: str) -> DataFrame:
     """Replace the three source tables by ``<folder>/<table name>.csv`` and report their ``control_totals``.
 
-    A malformed row in any feed fails the load, and all three tables stay as they were.
+    All rows land now. A malformed row in any feed fails the load, and all three tables stay as they were.
     """
+    stamps = {"ingested_at": F.lit(now()), "delivery": F.lit("full load")}
 
     def prepare(feed: Feed) -> Callable[[], None]:
-        return store[SOURCE_TABLES[feed]].prepare(read_csv(store.spark, f"{folder}/{feed.table}.csv", feed))
+        rows = read_csv(store.spark, f"{folder}/{feed.table}.csv", feed)
+        return store[SOURCE_TABLES[feed]].prepare(rows.withColumns(stamps))
 
     store.create(*SOURCE_TABLES.values())
     for publish in side_by_side(store.spark, *(partial(prepare, feed) for feed in FEEDS)):
@@ -114,7 +79,7 @@ def load_csv_folder(store: Store, folder: str) -> DataFrame:
 
 
 def stored_feeds(store: Store) -> FeedRows:
-    """The source tables that ``load_csv_folder`` filled, as input for the warehouse jobs."""
+    """A store's source tables, however they were loaded, as input for the warehouse jobs."""
     return {feed: store[spec].require_written().read() for feed, spec in SOURCE_TABLES.items()}
 
 

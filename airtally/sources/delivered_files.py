@@ -15,9 +15,11 @@ from airtally.functions.records import add_up
 from airtally.operators.constraints import Constraints
 from airtally.operators.joins import skew_join
 from airtally.operators.merges import upsert, without_keys
+from airtally.periods import now
 from airtally.session import side_by_side
-from airtally.sources.feeds import FACT_FEEDS, FEEDS, Feed, FeedRows
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.feeds import FACT_FEEDS, FEEDS, SOURCE_TABLES, Feed
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 
 FIELDS = [f"field_{position}" for position in range(1, 6)]
 
@@ -25,14 +27,6 @@ FIELDS = [f"field_{position}" for position in range(1, 6)]
 # doubled, or has no quote at all. Nothing backtracks, so a line of any length is read once.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
-DELIVERED_TABLES = {
-    feed: TableSpec(
-        f"delivered_{feed.name}",
-        {**feed.columns, "file_id": "bigint", "line_no": "bigint"},
-        Constraints(key=("file_id", "line_no")),
-    )
-    for feed in FEEDS
-}
 DELIVERY_LOG = TableSpec(
     "delivery_log",
     {
@@ -95,7 +89,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def load_deliveries(store: Store, lines: DataFrame) -> DataFrame:
-    """Add the records of good files to their feeds' tables, and return the log of all files delivered so far.
+    """Add the records of good files to the source tables, landing now, and return the log of all files so far.
 
     A file that a table already holds is not added again. A rejected one may be delivered again under the same id.
     """
@@ -109,16 +103,12 @@ def load_deliveries(store: Store, lines: DataFrame) -> DataFrame:
     return log.read()
 
 
-def delivered_feeds(store: Store) -> FeedRows:
-    """The records of all files loaded so far, as input for the warehouse jobs."""
-    return {feed: store[spec].require_written().read() for feed, spec in DELIVERED_TABLES.items()}
-
-
 def _add_records(store: Store, feed: Feed, parsed: DataFrame, verdicts: DataFrame) -> None:
     """The table is asked, not only the log, because a load may have stopped between writing the two."""
-    table, of_feed = store[DELIVERED_TABLES[feed]], F.col("feed") == feed.name
-    good_files = verdicts.where(of_feed & (F.col("status") == "loaded"))
-    new_files = without_keys(good_files, table.read().select("file_id").distinct(), ["file_id"])
+    table, of_feed = store[SOURCE_TABLES[feed]], F.col("feed") == feed.name
+    delivery = F.format_string("file %d", "file_id").alias("delivery")
+    good_files = verdicts.where(of_feed & (F.col("status") == "loaded")).select("file_id", delivery)
+    new_files = without_keys(good_files, table.read().select("delivery").distinct(), ["delivery"])
     records = skew_join(parsed.where(of_feed & F.col("is_record")), new_files, ["file_id"], "left_semi")
     values = ((F.col("measure") if name == feed.measure else _field(feed, name)).alias(name) for name in feed.columns)
-    table.append(records.select(*values, "file_id", "line_no"))
+    table.append(records.select(*values, F.lit(now()).alias("ingested_at"), delivery))

@@ -1,7 +1,7 @@
 """The raw feeds and their fixed schemas.
 
-Source systems enforce nothing: any field can be null, ids repeat, and times are text. A feed that landed as Parquet
-also has ``ingested_at``, which is not one of its five source columns.
+Source systems enforce nothing: any field can be null, ids repeat, and times are text. A feed that has landed also
+has ``ingested_at``, which is not one of its five source columns.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from airtally.functions.records import any_null, computed_once
 from airtally.functions.times import micros_between, parse_time
 from airtally.periods import Period
 from airtally.session import apply_job_settings, size_shuffles_for
-from airtally.sources.tables import ddl
+from airtally.sources.specs import TableSpec, ddl
+from airtally.sources.tables import Store
 
 
 @dataclass(frozen=True)
@@ -111,11 +112,25 @@ RAW_TABLES = {
     "load_runs": LOAD_RUN_COLUMNS,
 }
 
+# The feeds as every loader keeps them in a store, each row with the name of the delivery that brought it.
+SOURCE_TABLES = {
+    feed: TableSpec(
+        feed.table,
+        {**feed.landed_columns, "delivery": "string"},
+        dated_by=feed.event_time if feed in FACT_FEEDS else None,
+        located_by=feed.key if feed in FACT_FEEDS else None,
+    )
+    for feed in FEEDS
+}
+
 FeedRows = Mapping[Feed, DataFrame]
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``RAW_TABLES`` from ``<data_dir>/<table>.parquet``, which may be a file or a folder."""
+    """One of ``RAW_TABLES``: a store's source table, or else the file or folder ``<data_dir>/<table>.parquet``."""
+    for spec in SOURCE_TABLES.values():
+        if spec.name == table and (stored := Store(spark, data_dir)[spec]).was_written():
+            return stored.read().select(*RAW_TABLES[table])
     reader = apply_job_settings(spark).read.schema(ddl(RAW_TABLES[table]))
     return size_shuffles_for(reader.parquet(f"{data_dir}/{table}.parquet"))
 

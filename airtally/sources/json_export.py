@@ -1,31 +1,31 @@
 """The customer table as JSON lines, for warehouses that load files and would read JSON numbers as floats."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.folders import Folder
 from airtally.functions.times import iso_text
-from airtally.models.catalog import BY_CUSTOMER, USER_ANALYTICS
-from airtally.sources.tables import Store, TableSpec
+from airtally.models.catalog import USER_ANALYTICS
+from airtally.sources.specs import ddl
+from airtally.sources.targets import replace_target
 
-JSON_EXPORT = TableSpec(
-    "user_analytics_json",
-    {name: "bigint" if data_type == "bigint" else "string" for name, data_type in USER_ANALYTICS.columns.items()},
-    BY_CUSTOMER,
-    file_format="json",
-    options={"ignoreNullFields": "false", "lineSep": "\n"},
-)
+JSON_FIELDS = {name: "bigint" if kind == "bigint" else "string" for name, kind in USER_ANALYTICS.columns.items()}
 
 
-def export_json(store: Store, analytics: DataFrame, run_time: datetime) -> str:
-    """Write one object per customer, with counts as numbers and decimals and times as text, and return the folder.
+def export_json(analytics: DataFrame, target: str, run_time: datetime) -> None:
+    """Make ``target`` hold one object per customer, with counts as numbers and decimals and times as text.
 
-    The new folder takes the place of the previous export only once it is complete.
+    The new export takes the place of the previous one only once it is complete.
     """
     times = [name for name, data_type in USER_ANALYTICS.columns.items() if data_type == "timestamp"]
     rows = analytics.withColumn("refreshed_at", F.lit(run_time)).withColumns({name: iso_text(name) for name in times})
-    export = store[JSON_EXPORT]
-    export.overwrite(rows)
-    (folder,) = export.paths()
-    return folder
+    rows = rows.select(*(F.col(name).cast(data_type) for name, data_type in JSON_FIELDS.items()))
+    replace_target(Folder(rows.sparkSession, target), partial(rows.write.json, lineSep="\n", ignoreNullFields=False))
+
+
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """An export, with each field as it was written."""
+    return spark.read.json(target, ddl(JSON_FIELDS), lineSep="\n")

@@ -1,14 +1,15 @@
-"""File loads and exports over a folder of raw tables. Each uses a temporary store unless it is given one."""
+"""File loads and exports over a folder of raw tables. They write to the shared checkpoint folder by default."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.models.analytics import analytics_of_feeds
+from airtally.folders import Scratch
+from airtally.models.inputs import read_customer_table
 from airtally.periods import ALL_TIME, Period, now
 from airtally.sources.delivered_files import load_deliveries
-from airtally.sources.feeds import read_feeds, read_raw
-from airtally.sources.json_export import JSON_EXPORT, export_json
+from airtally.sources.feeds import read_raw
+from airtally.sources.json_export import export_json, read_export
 from airtally.sources.tables import Store
 
 
@@ -21,6 +22,6 @@ def warehouse_json_export(
     spark: SparkSession, data_dir: str, period: Period = ALL_TIME, as_of: datetime | None = None
 ) -> DataFrame:
     """The customer table, exported as JSON lines at the time ``as_of`` and read back as written."""
-    store = Store.temporary(spark)
-    export_json(store, analytics_of_feeds(read_feeds(spark, data_dir), period), as_of or now())
-    return store[JSON_EXPORT].read()
+    target = (Scratch(spark) / "export").path
+    export_json(read_customer_table(spark, data_dir, period), target, as_of or now())
+    return read_export(spark, target)

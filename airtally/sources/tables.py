@@ -2,7 +2,7 @@
 
 Spark cannot overwrite files that the same job reads, and an overwrite that fails half way loses rows. So every write
 goes to a new folder, and only when it has succeeded is a new ``_versions/<number>.json`` added to point at it. A table
-is divided into parts, by month or by a label such as a run's id, and a write leaves the other parts where they are.
+is divided into parts, by date, hash or a label such as a run's id, and a write leaves the other parts where they are.
 Each table has one writer at a time.
 """
 
@@ -10,63 +10,24 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import PARQUET_OPTIONS, Folder, OwnFolder, Scratch
-from airtally.functions.times import parse_time, utc_month
-from airtally.operators.constraints import Constraints
+from airtally.periods import Period
 from airtally.session import apply_job_settings, size_shuffles_for
+from airtally.sources.specs import TableSpec, ddl, month_of
+from airtally.sources.targets import SUPERSEDED
 
 log = logging.getLogger(__name__)
 
 _VERSIONS = "_versions"
 _WHOLE = "all"
-_MONTH = "part_month"
-_UNDATED = "undated"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Column names and types as a schema for Spark's readers."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, columns and rules. With ``monthly_by`` it has one part per UTC month of that column."""
-
-    name: str
-    columns: Mapping[str, str]
-    constraints: Constraints = field(default_factory=Constraints)
-    monthly_by: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=PARQUET_OPTIONS.copy)
-
-    @property
-    def key(self) -> list[str]:
-        """The columns that identify a row."""
-        return list(self.constraints.key)
-
-    def month(self) -> Column:
-        """The first day of the month that a row is stored under."""
-        data_type = self.columns[self.monthly_by]
-        if data_type == "date":
-            return F.trunc(self.monthly_by, "month")
-        return utc_month(parse_time(self.monthly_by) if data_type == "string" else self.monthly_by)
-
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The names of the parts that ``rows`` belong to; at most one per month of the calendar."""
-        months = rows.select(self.month().alias(_MONTH)).distinct()
-        return [name or _UNDATED for (name,) in months.select(F.col(_MONTH).cast("string")).collect()]
-
-    def with_columns(self, **columns: str) -> TableSpec:
-        """The same table with columns added or given another type."""
-        return replace(self, columns={**self.columns, **columns})
+_STEMS = "stems"
 
 
 @dataclass(frozen=True)
@@ -85,6 +46,7 @@ class Table:
         self.spec = spec
         self._folder = folder
         self._written: list[OwnFolder] = []
+        self._version_removers: list[Callable[[], object]] = []
         self._last_seen: _Version | None = None
 
     def create(self) -> None:
@@ -106,19 +68,40 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
         return self
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a write was marked with this or a later batch of a stream."""
-        return self._current().last_batch >= batch_id
+    def last_batch(self) -> int:
+        """The highest batch number that a write was marked with, or -1."""
+        return self._current().last_batch
 
-    def parts(self) -> list[str]:
-        """The names of the table's parts."""
-        return sorted(self._current().folders)
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a write was marked with this or a later batch."""
+        return self.last_batch() >= batch_id
+
+    def parts(self, period: Period | None = None) -> list[str]:
+        """The names of the table's parts, or of those days and months that overlap a period."""
+        parts = sorted(self._current().folders)
+        if period is None:
+            return parts
+        return [part for part in parts if str(period.first_day)[: len(part)] <= part <= str(period.last_day)]
+
+    def daily_months(self) -> set[str]:
+        """The months of a dated table that are stored by day."""
+        return {month_of(part) for part in self.parts() if month_of(part) != part}
+
+    def parts_with(self, ids: DataFrame) -> list[str]:
+        """The parts that may hold any of the ids, going by their stems. No other part does."""
+        version = self._current()
+        if not version.folders:
+            return []
+        notes = [(self._folder / name / _STEMS).path for name in _top_folders(version)]
+        stems = self.spark.read.schema("stem string, folder string").parquet(*notes)
+        found = stems.join(ids.select(self.spec.stem()).distinct(), "stem", "left_semi").select("folder").distinct()
+        folders = {name for (name,) in found.collect()}
+        return sorted(part for part, names in version.folders.items() if not folders.isdisjoint(names))
 
     def paths(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows, or those of some parts, for any reader of the file format."""
+        """The folders that hold the table's rows, or those of some parts, for any Parquet reader."""
         folders = self._current().folders
-        chosen = [part for part in folders if parts is None or part in parts]
-        return [(self._folder / name).path for part in chosen for name in folders[part]]
+        return [(self._folder / name).path for part in folders if self._among(part, parts) for name in folders[part]]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some parts, as they are now. They stay readable during the next write."""
@@ -126,30 +109,42 @@ class Table:
         if not paths:
             columns = (F.lit(None).cast(data_type).alias(name) for name, data_type in self.spec.columns.items())
             return self.spark.range(0).select(*columns).where(F.lit(False))
-        rows = self.spark.read.load(paths, self.spec.file_format, ddl(self.spec.columns), **self.spec.options)
-        return size_shuffles_for(rows)
-
-    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int = -1) -> None:
-        """Put ``rows`` in place of the whole table, or of some parts. A month that gets no rows is emptied.
-
-        For a table that is not stored by month, ``parts`` is the one label that the rows go under.
+        return size_shuffles_for(self.spark.read.schema(ddl(self.spec.columns)).parquet(*paths))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        batch_id: int = -1,
+        daily_months: Collection[str] = (),
+    ) -> None:
+        """Put ``rows`` in place of the whole table, or of some parts. A part that gets no rows is emptied.
+
+        A month stands for its days too. The rows of ``daily_months`` are stored by day. For a table that is neither
+        dated nor hashed, ``parts`` is the one label that the rows go under.
         """
-        publish = self.prepare(rows, parts, batch_id)
+        publish = self.prepare(rows, parts, batch_id, daily_months)
         publish()
 
-    def prepare(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int = -1) -> Callable[[], None]:
+    def prepare(
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        batch_id: int = -1,
+        daily_months: Collection[str] = (),
+    ) -> Callable[[], None]:
         """Write the files of an ``overwrite``. Readers see them only once the returned function is called."""
         before = self._current()
-        fresh = self._write(rows, parts or [_WHOLE])
-        if parts is not None and not fresh.keys() <= set(parts):
+        fresh = self._write(rows, parts or [_WHOLE], daily_months)
+        if not all(self._among(part, parts) for part in fresh):
             raise ValueError(f"rows for {self.spec.name} lie outside the parts being replaced: {sorted(fresh)}")
-        kept = {part: names for part, names in before.folders.items() if parts is not None and part not in parts}
+        kept = {part: names for part, names in before.folders.items() if not self._among(part, parts)}
         return partial(self._publish, before, kept | fresh, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add ``rows`` without rewriting any stored file."""
         before = self._current()
-        fresh = self._write(rows, [_WHOLE])
+        fresh = self._write(rows, [_WHOLE], self.daily_months())
         grown = {part: before.folders.get(part, []) + names for part, names in fresh.items()}
         self._publish(before, before.folders | grown, batch_id)
 
@@ -165,23 +160,38 @@ class Table:
         if before.folders:
             self._publish(before, {})
 
-    def _write(self, rows: DataFrame, parts: Collection[str]) -> dict[str, list[str]]:
-        """Write to a new folder and return where each part's rows went."""
+    def _among(self, part: str, parts: Collection[str] | None) -> bool:
+        return parts is None or part in parts or (self.spec.dated_by is not None and month_of(part) in parts)
+
+    def _write(self, rows: DataFrame, labels: Collection[str], daily_months: Collection[str]) -> dict[str, list[str]]:
+        """Write to a new folder and return where each part's rows went.
+
+        Rows are first gathered by part, in as many tasks as its size needs, so that no task writes a file to every part.
+        """
         spec, folder = self.spec, OwnFolder(self._folder, "data")
         self._written.append(folder)
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in spec.columns.items()))
         checked = spec.constraints.enforce(typed, spec.name)
-        if spec.monthly_by is None:
-            (part,) = parts
-            checked.write.save(folder.path, spec.file_format, **spec.options)
-            return {part: [folder.name]}
-        checked.withColumn(_MONTH, spec.month()).write.save(
-            folder.path, spec.file_format, partitionBy=_MONTH, **spec.options
-        )
-        return {_part_name(name): [f"{folder.name}/{name}"] for name in folder.names(f"{_MONTH}=*")}
+        if not (divider := spec.dated_by or spec.hashed_by):
+            (label,) = labels
+            checked.write.options(**PARQUET_OPTIONS).parquet(folder.path)
+            return {label: [folder.name]}
+
+        gathered = checked.withColumn("part", spec.part(daily_months)).hint("rebalance", "part")
+        in_order = gathered.sortWithinPartitions("part", spec.sorted_by or divider)
+        in_order.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy="part")
+        parts = {name.removeprefix("part="): [f"{folder.name}/{name}"] for name in folder.names("part=*")}
+        if parts and spec.located_by:
+            ids = self.spark.read.schema(f"{spec.located_by} string, part string").parquet(folder.path)
+            stems = ids.select(spec.stem(), "part").distinct()
+            place = F.concat(F.lit(f"{folder.name}/part="), "part").alias("folder")
+            stems.select("stem", place).write.parquet((folder / _STEMS).path)
+        return parts
 
     def _publish(self, before: _Version, folders: dict[str, list[str]], batch_id: int = -1) -> None:
         """Make ``folders`` current, then remove what this object wrote and the last two versions do not read."""
+        if self._current().number != before.number:
+            raise FileExistsError(f"another job has written {self._folder.path} meanwhile")
         after = _Version(max(before.number, 0) + 1, before.schema, folders, max(before.last_batch, batch_id))
         self._record(after)
         written = [part for part, names in folders.items() if names != before.folders.get(part)]
@@ -192,13 +202,16 @@ class Table:
             self._written.remove(folder)
 
     def _record(self, version: _Version) -> None:
-        (self._folder / _VERSIONS).add_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
+        """Add a version file. Of those that this object added only the last two stay, however long a stream runs."""
+        text = json.dumps(asdict(version), indent=1)
+        self._version_removers.append((self._folder / _VERSIONS).add_text(_version_file(version.number), text))
         self._last_seen = version
+        if len(self._version_removers) > 2:
+            self._version_removers.pop(0)()
 
     def _current(self) -> _Version:
-        """The newest version. A stream leaves very many, so they are listed only if somebody else has added one."""
         seen, schema = self._last_seen, ddl(self.spec.columns)
-        if seen is None or (self._folder / _VERSIONS / _version_file(seen.number + 1)).exists():
+        if seen is None or (self._folder / _VERSIONS).last_name("*.json") != _version_file(seen.number):
             self._last_seen = _newest_version(self._folder)
         version = self._last_seen or _Version(-1, schema)
         if version.schema != schema:
@@ -206,11 +219,6 @@ class Table:
         return version
 
 
-def _part_name(partition_folder: str) -> str:
-    month = partition_folder.partition("=")[2]
-    return _UNDATED if month == _NULL_PARTITION else month
-
-
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -226,11 +234,15 @@ def _top_folders(version: _Version) -> set[str]:
 
 
 class Store:
-    """The tables of one job, each in a folder of its name under ``location``."""
+    """The tables of one job, each in a folder of its name under ``location``.
+
+    Analysts read the customer table from the folder ``published``, whose path never changes.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = apply_job_settings(spark)
         self.folder = Folder(spark, str(location))
+        self.published = self.folder / "published"
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -256,7 +268,8 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """Folders that earlier or failed runs wrote and no table reads any more. Ask only while no job is writing."""
-        unused = []
+        shelf = Folder(self.spark, self.published.path + SUPERSEDED)
+        unused = [(shelf / name).path for name in shelf.names()]
         for table in (self.folder / name for name in self.folder.names()):
             if version := _newest_version(table):
                 in_use = _top_folders(version)

@@ -1,22 +1,32 @@
 """Customers kept current from streams: their profiles, and a watch list of those who have gone silent."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.folders import Scratch
 from airtally.functions.numbers import floor_div
 from airtally.functions.times import DAY, seconds_between
 from airtally.models.catalog import BY_CUSTOMER, CUSTOMER_STATES
-from airtally.periods import Period
+from airtally.periods import Period, now
+from airtally.plans.bookmarks import advance_job_bookmark, loaded_until
 from airtally.plans.customer_loads import apply_customer_changes, seed_customer_states
 from airtally.sources.feeds import SESSIONS, within
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 from airtally.streaming.inbox import apply_batches
 
-LAST_SEEN = TableSpec("last_seen", {"customer_id": "string", "last_seen": "timestamp"}, BY_CUSTOMER)
-SILENT_CUSTOMERS = TableSpec("silent_customers", {**LAST_SEEN.columns, "silent_days": "int"}, BY_CUSTOMER)
+LAST_SEEN = TableSpec(
+    "last_seen",
+    {"customer_id": "string", "last_seen": "timestamp"},
+    BY_CUSTOMER,
+    hashed_by="customer_id",
+    sorted_by="last_seen",
+)
+SILENT_CUSTOMERS = replace(LAST_SEEN, name="silent_customers")
 
 
 def start_customer_updates(
@@ -39,18 +49,36 @@ def start_silence_watch(
     The clock is the data's own, so a stream that stalls does not make everybody look silent.
     """
 
-    def apply(signs: DataFrame, _batch_id: int) -> None:
-        seen = store[LAST_SEEN]
-        seen.overwrite(seen.read().unionByName(signs).groupBy("customer_id").agg(F.max("last_seen").alias("last_seen")))
-        clock = seen.read().agg(F.max("last_seen")).scalar()
-        store[SILENT_CUSTOMERS].overwrite(
-            seen.read()
-            .withColumn("silent_sec", seconds_between("last_seen", clock))
-            .where(F.col("silent_sec") >= int(silence.total_seconds()))
-            .withColumn("silent_days", floor_div(F.col("silent_sec"), DAY))
-        )
-
-    signs_of_life = within(sessions.where(F.isnotnull("customer_id")), SESSIONS, period).select(
-        "customer_id", F.col("event_ts").alias("last_seen")
-    )
-    return apply_batches(signs_of_life, store, SILENT_CUSTOMERS.name, apply, every)
+    def apply(rows: DataFrame, _batch_id: int) -> None:
+        signs = within(rows.where(F.isnotnull("customer_id")), SESSIONS, period)
+        with Scratch(store.spark) as scratch:
+            _watch(store, scratch.keep(_latest_signs(signs.withColumnRenamed("event_ts", "last_seen"))), silence)
+
+    return apply_batches(sessions, store, SILENT_CUSTOMERS.name, apply, every)
+
+
+def silent_customers(store: Store) -> DataFrame:
+    """The stored watch list with each customer's ``silent_days``, which move with the clock and so are not stored."""
+    silent_sec = seconds_between("last_seen", F.lit(loaded_until(store, SILENT_CUSTOMERS.name)).cast("timestamp"))
+    return store[SILENT_CUSTOMERS].read().withColumn("silent_days", floor_div(silent_sec, DAY).cast("int"))
+
+
+def _watch(store: Store, signs: DataFrame, silence: timedelta) -> None:
+    """List anew the parts with a sign of life or with a customer whom the clock has just left behind.
+
+    The clock is stored last, so a batch that stopped half way finds the same parts again.
+    """
+    newest = signs.agg(F.max("last_seen")).toArrow()[0][0].as_py()
+    if newest is None:
+        return
+    seen, before = store[LAST_SEEN], loaded_until(store, SILENT_CUSTOMERS.name) or newest
+    clock = max(before, newest)
+    silent = F.col("last_seen") <= F.lit(clock - silence)
+    parts = set(merge_by_hash(seen, signs, _latest_signs))
+    parts.update(LAST_SEEN.parts_of(seen.read().where(silent & (F.col("last_seen") > F.lit(before - silence)))))
+    store[SILENT_CUSTOMERS].overwrite(seen.read(parts).where(silent), parts)
+    advance_job_bookmark(store, SILENT_CUSTOMERS.name, clock, now())
+
+
+def _latest_signs(signs: DataFrame) -> DataFrame:
+    return signs.groupBy("customer_id").agg(F.max("last_seen").alias("last_seen"))

@@ -16,14 +16,15 @@ from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.session import default_settings
 from airtally.sources.feeds import SESSIONS
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 from airtally.streaming.inbox import apply_batches
 
 HOURLY_USAGE = TableSpec(
     "hourly_usage",
     {"hour_start": "timestamp", "country": "string", "reports": "bigint", "data_used_mb": GRAND_TOTAL},
     Constraints(key=("hour_start", "country")),
-    monthly_by="hour_start",
+    dated_by="hour_start",
 )
 
 # Two days of reports do not fit on the executors' heaps. No result waits for the watermark, so no batch runs for it.
@@ -89,6 +90,6 @@ def add_reports(store: Store, reports: DataFrame, customers: DataFrame, batch_id
     table, usage = store[HOURLY_USAGE], total("data_used_mb", GRAND_TOTAL).alias("data_used_mb")
     with Scratch(store.spark) as scratch:
         sums = scratch.keep(reports.groupBy("customer_id", "hour_start").agg(F.count("*").alias("reports"), usage))
-        if not table.has_batch(batch_id) and (months := HOURLY_USAGE.months_of(sums)):
+        if not table.has_batch(batch_id) and (months := HOURLY_USAGE.parts_of(sums)):
             totals = union_all([table.read(months), with_country(sums, customers)]).groupBy(*HOURLY_USAGE.key)
             table.overwrite(totals.agg(F.sum("reports").alias("reports"), usage), months, batch_id)

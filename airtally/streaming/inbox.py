@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.operators.unions import union_all
 from airtally.sources.csv_files import READ_OPTIONS, text_schema, with_typed_measure
 from airtally.sources.feeds import CUSTOMER_UPDATE_COLUMNS, CUSTOMERS, Feed, FeedRows
-from airtally.sources.tables import Store, ddl
+from airtally.sources.specs import ddl
+from airtally.sources.tables import Store
 
 _CUSTOMER_UPDATES = "src_customer_updates"
 

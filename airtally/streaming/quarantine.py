@@ -6,16 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.folders import Scratch
 from airtally.operators.dedup import latest_per_key
-from airtally.operators.joins import rows_with_ids, skew_join
+from airtally.operators.joins import skew_join
+from airtally.operators.merges import upsert
 from airtally.operators.unions import union_all
 from airtally.periods import now
-from airtally.quality.quarantine import DUPLICATE_ID, as_findings, find_invalid_times, find_null_ids, quarantine
+from airtally.quality.quarantine import DUPLICATE_ID, as_findings, find_bad_sessions, quarantine
+from airtally.sources.days import rewrite_days, stored_rows_of
 from airtally.sources.feeds import SESSIONS
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 from airtally.streaming.inbox import apply_batches
 
-# A row is added when an id is first seen, and one more if it later turns out to repeat. None is ever rewritten.
-SIGHTINGS = TableSpec("session_sightings", {**SESSIONS.columns, "repeated": "boolean"})
+# One row per id: its first copy, which is captured when a second arrives, and whether that has happened.
+SIGHTINGS = TableSpec(
+    "session_sightings",
+    {**SESSIONS.columns, "repeated": "boolean"},
+    dated_by=SESSIONS.event_time,
+    located_by=SESSIONS.key,
+)
 
 
 def start_quarantine(sessions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -34,17 +42,15 @@ def quarantine_batch(store: Store, rows: DataFrame, batch_id: int) -> None:
     arrived = rows.where(F.isnotnull(SESSIONS.key)).select(*SESSIONS.columns)
     with Scratch(store.spark) as scratch:
         ids = scratch.keep(latest_per_key(arrived, key, [], repeated=F.count("*") > 1))
-        known = scratch.keep(latest_per_key(rows_with_ids(sightings.read(), ids, SESSIONS.key), key, ["repeated"]))
+        known = scratch.keep(stored_rows_of(sightings, ids))
         first_copies = known.where(~F.col("repeated"))
         repeated_ids = ids.where("repeated").unionByName(known).select(*key)
 
         duplicates = union_all([skew_join(arrived, repeated_ids, key, "left_semi"), first_copies])
-        findings = [
-            find_null_ids(rows, SESSIONS),
-            find_invalid_times(rows),
-            as_findings(duplicates, SESSIONS, DUPLICATE_ID),
-        ]
-        quarantine(store, union_all(findings), f"sessions/{batch_id}", now())
-
-        news = [ids.join(known, key, "left_anti"), first_copies.withColumn("repeated", F.lit(True))]
-        sightings.append(union_all(news), batch_id)
+        findings = [find_bad_sessions(rows), as_findings(duplicates, SESSIONS, DUPLICATE_ID)]
+        if not (captured := scratch.keep(union_all(findings))).isEmpty():
+            quarantine(store, captured, f"sessions/{batch_id}", now())
+
+        news = union_all([ids.join(known, key, "left_anti"), first_copies.withColumn("repeated", F.lit(True))])
+        days = SIGHTINGS.days_of(news)
+        rewrite_days(sightings, days, lambda parts: upsert(sightings.read(parts), news, key), batch_id)

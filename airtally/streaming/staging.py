@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.models.catalog import STG_CUSTOMERS
 from airtally.models.staging import PRECEDENCE, candidates, cleaned_columns
 from airtally.operators.dedup import latest_per_key
-from airtally.operators.merges import resolve_matches
 from airtally.periods import Period, now
+from airtally.plans.customer_loads import merge_by_hash
 from airtally.plans.fact_loads import resolve_facts
 from airtally.plans.lineage import BILLING_TABLES, SESSION_TABLES, FactTables
 from airtally.sources.feeds import CUSTOMERS, Feed
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 from airtally.streaming.inbox import apply_batches
 
 
@@ -37,7 +38,7 @@ def _versioned(facts: FactTables) -> FactTables:
 
 STREAMED_BILLING = _versioned(BILLING_TABLES)
 STREAMED_SESSIONS = _versioned(SESSION_TABLES)
-STREAMED_CUSTOMERS = _versioned_table(STG_CUSTOMERS, CUSTOMERS)
+STREAMED_CUSTOMERS = replace(_versioned_table(STG_CUSTOMERS, CUSTOMERS), hashed_by=CUSTOMERS.key)
 
 
 def start_staging(
@@ -65,8 +66,7 @@ def stage_customer_batch(store: Store, rows: DataFrame, period: Period, batch_id
     table = store[STREAMED_CUSTOMERS]
     if not table.has_batch(batch_id) and not rows.isEmpty():
         batch = _versioned_rows(rows, CUSTOMERS, period, run_time)
-        merged = resolve_matches(table.read(), batch, [CUSTOMERS.key], partial(_latest_wins, CUSTOMERS))
-        table.overwrite(merged, batch_id=batch_id)
+        merge_by_hash(table, batch, partial(_latest_wins, CUSTOMERS), batch_id)
 
 
 def _versioned_rows(rows: DataFrame, feed: Feed, period: Period, run_time: datetime) -> DataFrame:

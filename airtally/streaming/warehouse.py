@@ -21,26 +21,21 @@ from airtally.operators.constraints import Constraints
 from airtally.operators.unions import union_all
 from airtally.periods import Period, now
 from airtally.plans.aggregates import refresh_aggregates
-from airtally.plans.lineage import FactTables, MonthlyView
+from airtally.plans.lineage import FactTables, View
 from airtally.plans.publishing import replace_warehouse
 from airtally.quality.quarantine import find_null_ids, quarantine
 from airtally.session import side_by_side
 from airtally.sources.feeds import BILLING, CUSTOMERS, FEEDS, SESSIONS, FeedRows
-from airtally.sources.tables import Store, TableSpec
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 from airtally.streaming.inbox import apply_batches, mix_feeds, rows_of_feed
-from airtally.streaming.staging import (
-    STREAMED_BILLING,
-    STREAMED_CUSTOMERS,
-    STREAMED_SESSIONS,
-    stage_customer_batch,
-    stage_fact_batch,
-)
+from airtally.streaming.staging import STREAMED_BILLING, STREAMED_SESSIONS, stage_customer_batch, stage_fact_batch
 
 REVENUE_BY_MONTH = TableSpec(
     "revenue_by_month",
     {"revenue_month": "date", "revenue": GRAND_TOTAL, "transactions": "bigint", "billed_customers": "bigint"},
     Constraints(key=("revenue_month",)),
-    monthly_by="revenue_month",
+    dated_by="revenue_month",
 )
 MONTHLY_MISMATCHES = TableSpec(
     "monthly_mismatches",
@@ -52,7 +47,7 @@ MONTHLY_MISMATCHES = TableSpec(
         "mismatch": "string",
     },
     Constraints(key=("customer_id", "activity_month")),
-    monthly_by="activity_month",
+    dated_by="activity_month",
 )
 
 
@@ -71,7 +66,7 @@ def start_warehouse(streams: FeedRows, store: Store, period: Period, every: str
 
 def publish_streamed(store: Store, run_time: datetime) -> None:
     """Replace the customer table by what the streams have loaded so far."""
-    replace_warehouse(store, store[STREAMED_CUSTOMERS].read(), run_time)
+    replace_warehouse(store, run_time)
 
 
 def drain_and_publish(streams: FeedRows, store: Store, period: Period) -> None:
@@ -82,7 +77,7 @@ def drain_and_publish(streams: FeedRows, store: Store, period: Period) -> None:
 
 def start_monthly_revenue(billing: DataFrame, store: Store, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep ``REVENUE_BY_MONTH`` current from the billing stream."""
-    view = MonthlyView(REVENUE_BY_MONTH, (AGG_MONTHLY_REVENUE,), _revenue_by_month)
+    view = View(REVENUE_BY_MONTH, (AGG_MONTHLY_REVENUE,), _revenue_by_month)
     apply = partial(_load_facts, store, [replace(STREAMED_BILLING, lifetime=(), views=(view,))], period)
     return apply_batches(mix_feeds({BILLING: billing}), store, REVENUE_BY_MONTH.name, apply, every)
 
@@ -91,7 +86,7 @@ def start_monthly_mismatches(
     billing: DataFrame, sessions: DataFrame, store: Store, period: Period, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``MONTHLY_MISMATCHES`` current: the customer-months with only revenue or only usage, as far as known."""
-    view = MonthlyView(MONTHLY_MISMATCHES, (AGG_MONTHLY_REVENUE, AGG_MONTHLY_USAGE), _monthly_mismatches)
+    view = View(MONTHLY_MISMATCHES, (AGG_MONTHLY_REVENUE, AGG_MONTHLY_USAGE), _monthly_mismatches)
     both = [replace(facts, lifetime=(), views=(view,)) for facts in (STREAMED_BILLING, STREAMED_SESSIONS)]
     apply = partial(_load_facts, store, both, period)
     mixed = mix_feeds({BILLING: billing, SESSIONS: sessions})
@@ -104,7 +99,8 @@ def _load_customers_and_quarantine(store: Store, period: Period, batch: DataFram
     with Scratch(store.spark) as scratch:
         others = scratch.keep(batch.where(BILLING.lacks_id() & SESSIONS.lacks_id()))
         findings = union_all(find_null_ids(rows_of_feed(others, feed), feed) for feed in FEEDS)
-        quarantine(store, findings, f"warehouse/{batch_id}", run_time)
+        if not findings.isEmpty():
+            quarantine(store, findings, f"warehouse/{batch_id}", run_time)
         stage_customer_batch(store, rows_of_feed(others, CUSTOMERS), period, batch_id, run_time)
 
 

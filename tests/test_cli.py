@@ -1,3 +1,4 @@
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from airtally.cli import BLOCKED_BY_GATE, main
 from airtally.models.catalog import AGG_ARPU, USER_ANALYTICS
 from airtally.sources.csv_files import write_csv
-from tests.building import feeds_of
+from tests.building import feeds_of, write_tables
 from tests.comparing import rows_of
 from tests.sample_feeds import BILLING_ROWS, CUSTOMER_ROWS, FIRST_QUARTER_ANALYTICS, SESSION_ROWS
 
@@ -25,8 +26,8 @@ def write_sample(spark, path_pattern):
         write_csv(rows.coalesce(2), path_pattern.format(feed.table), feed)
 
 
-def published(store):
-    return rows_of(store[USER_ANALYTICS].read().drop("refreshed_at"))
+def published(store, *columns):
+    return rows_of(store.spark.read.parquet(f"{store.folder.path}/published").drop("refreshed_at"), *columns)
 
 
 def test_from_csv_files_to_a_json_export(spark, store, tmp_path, run):
@@ -39,10 +40,40 @@ def test_from_csv_files_to_a_json_export(spark, store, tmp_path, run):
     unused = run("unused-folders", store.folder.path).splitlines()
     assert first_publish in unused and not set(unused) & set(store[USER_ANALYTICS].paths())
     assert "loaded until 2024-04-02 00:00:00+00:00" in run("status", store.folder.path)
-    export = spark.read.json(run("export-json", store.folder.path).strip())
+    run("export-json", store.folder.path, tmp_path / "export")
+    export = spark.read.json(str(tmp_path / "export"))
     assert rows_of(export, "customer_id", "arpu") == [("c1", "1.01"), ("c2", "175.00"), ("c3", "0.00")]
 
 
+def test_an_operator_inspects_corrects_and_amends_a_store_and_analysts_see_each_change(spark, store, tmp_path, run):
+    def after(command, *arguments):
+        run(command, store.folder.path, *arguments)
+        return published(store, "customer_id", "country", "total_revenue")
+
+    write_sample(spark, f"{tmp_path}/csv/{{}}.csv")
+    run("load-csv", store.folder.path, tmp_path / "csv")
+    assert "transaction_date" in run("query", "profile_sources", store.folder.path)
+    assert "network_sessions" in run("query", "daily_quality_trend", store.folder.path)
+
+    ada, chi = ("c1", "Nigeria", Decimal("2.01")), ("c3", "Kenya", 0)
+    assert after("run-window", "2024-01-01", "2024-03-01") == [ada, ("c2", "Nigeria", 0), chi]
+    assert after("add-missed", "2024-01-01", "2024-04-01") == [ada, ("c2", "Nigeria", 300), chi]
+
+    changes = write_tables(
+        tmp_path,
+        src_billing_reextract=[("t2", "c3", "7.00", None, "2024-02-11 00:00:00", "2024-05-01")],
+        src_customer_updates=[
+            (1, "delete", "c2", None, None, None, None, "2024-05-01"),
+            (2, "insert", "c9", "new", None, "Togo", None, "2024-05-01"),
+        ],
+    )
+    ada, chi = ("c1", "Nigeria", 1), ("c3", "Kenya", 7)
+    assert after("correct-billing", changes, "2024-02-01", "2024-03-01") == [ada, ("c2", "Nigeria", 300), chi]
+    assert after("apply-changes", changes) == after("run-day", "2024-04-01") == [ada, chi, ("c9", "Togo", 50)]
+    run("query", "user_analytics", store.folder.path, "--output", tmp_path / "report")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == published(store)
+
+
 def test_arriving_csv_files_are_streamed_and_published(spark, store, tmp_path, run):
     write_sample(spark, f"{tmp_path}/inbox/{{}}")
     options = ["--format", "csv", "--files-per-batch", "1", "--period", "2024-01-01", "2024-04-01"]
@@ -60,7 +91,7 @@ def test_arriving_csv_files_are_streamed_and_published(spark, store, tmp_path, r
 
 def test_a_closed_gate_has_its_own_exit_code_and_opens_without_the_null_ids(store, medium_data, run):
     assert "rejected" in run("load-deliveries", store.folder.path, medium_data)
-    backfill = ["run-window", store.folder.path, "2025-06-11", "2026-06-12", "--delivered"]
+    backfill = ["run-window", store.folder.path, "2025-06-11", "2026-06-12"]
     assert "null id" in run(*backfill, exit_code=BLOCKED_BY_GATE)
     run(*backfill, "--without-null-ids")
     assert published(store)

@@ -4,6 +4,7 @@ import csv
 import json
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,10 +12,13 @@ from pyspark.errors import PySparkException
 
 from airtally.models.analytics import analytics_of_feeds
 from airtally.periods import instant
-from airtally.sources.csv_files import SOURCE_TABLES, MalformedCsv, load_csv_folder, read_csv, stored_feeds, write_csv
-from airtally.sources.delivered_files import DELIVERED_TABLES, DELIVERY_LOG, load_deliveries
-from airtally.sources.feeds import BILLING, CUSTOMERS, FEEDS, FILE_LINE_COLUMNS, read_feeds
-from airtally.sources.json_export import JSON_EXPORT, export_json
+from airtally.sources.csv_files import load_csv_folder, read_csv, stored_feeds, write_csv
+from airtally.sources.csv_records import MalformedCsv
+from airtally.sources.delivered_files import DELIVERY_LOG, load_deliveries
+from airtally.sources.feeds import BILLING, CUSTOMERS, FEEDS, FILE_LINE_COLUMNS, SOURCE_TABLES, read_feeds
+from airtally.sources.json_export import JSON_FIELDS, export_json, read_export
+from airtally.sources.landing import land_deliveries
+from airtally.sources.tables import Store
 from airtally.statements import statement
 from tests.building import feeds_of, frame, raw
 from tests.comparing import assert_matches_sql, rows_of
@@ -61,6 +65,55 @@ def test_one_file_with_line_breaks_in_values_is_split_between_tasks(spark, tmp_p
     assert rows_of(read_csv(session, str(tmp_path / "feed.csv"), CUSTOMERS)) == rows
 
 
+@pytest.mark.parametrize(
+    "first, second, fault",
+    [
+        ('c1,"Ada,a,b,c', 'c2,"Bola,a,b,c', "a quote inside a field"),
+        ('c1,"Ada,a,b,c', 'c2,Bola,a,b",c', "3 fields instead of 5"),
+        ('c1,"Ada,a,b,c', 'c2,Bola",a,b,c', "longer than 5000 bytes"),
+        ('c1,"Ada,a,b,c', "c2,Bola,a,b,c", "never closed"),
+    ],
+)
+def test_distant_stray_quotes_are_refused_with_file_and_line(spark, tmp_path, monkeypatch, first, second, fault):
+    monkeypatch.setattr("airtally.sources.csv_records.MAX_RECORD_BYTES", 5000)
+    plain = ["c0,Chi,a,b,c"] * 700
+    (tmp_path / "feed.csv").write_text("\n".join([*plain, first, *plain, second, *plain]))
+    with pytest.raises(MalformedCsv, match=f"feed.csv, line 701: .*{fault}"):
+        read_csv(spark, str(tmp_path / "feed.csv"), CUSTOMERS)
+
+
+def test_a_value_of_very_many_lines_loads_among_plain_records(spark, tmp_path):
+    plain, long = ["c0,Chi,a,b,c"] * 700, "one, more line\n" * 2000
+    (tmp_path / "feed.csv").write_text("\n".join([*plain, f'c1,"{long}",a,b,c', *plain]))
+    names = read_csv(spark, str(tmp_path / "feed.csv"), CUSTOMERS).groupBy("name").count()
+    assert rows_of(names) == [("Chi", 1399), (long, 1)]
+
+
+def test_deliveries_land_once_and_wholly_even_if_a_load_stops(spark, store, tmp_path):
+    def deliver(landed, *lines):
+        folder = tmp_path / "in" / BILLING.table / f"landed={landed}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "1.csv").write_text("\n".join(["a,b,c,d,e", *lines]))
+
+    def land(job=None):
+        audit = land_deliveries(job or Store(spark, store.folder.path), str(tmp_path / "in"))
+        return rows_of(audit, "ingested_at", "load_no", "row_count", "late_rows")
+
+    first, second = instant("2024-01-03 23:59:59.5"), instant("2024-01-04")
+    deliver("20240103T235959.5Z", GOOD_LINE, GOOD_LINE)
+    assert land() == land() == [(first, 1, 2, 0)]
+
+    deliver("20240104T000000Z", GOOD_LINE, "cut,short")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        land()
+    deliver("20240104T000000Z", GOOD_LINE)
+    store[SOURCE_TABLES[BILLING]].append = Mock(side_effect=OSError("the cluster went away"))
+    with pytest.raises(OSError):
+        land(store)
+    assert land() == [(first, 1, 2, 0), (second, 2, 1, 1)]
+    assert rows_of(read_feeds(spark, store.folder.path)[BILLING]) == [(*GOOD_ROW, at) for at in (first, first, second)]
+
+
 def test_loading_csv_twice_leaves_exactly_the_feeds(spark, store, tmp_path, awkward_data):
     feeds = read_feeds(spark, awkward_data)
     for feed, rows in feeds.items():
@@ -104,7 +157,7 @@ def delivery(spark, **files):
 
 
 def test_a_delivered_file_loads_wholly_or_not_at_all_and_only_once(spark, store):
-    records = store[DELIVERED_TABLES[BILLING]]
+    records = store[SOURCE_TABLES[BILLING]]
     lines = delivery(spark, file1=[GOOD_LINE, GOOD_LINE], file2=[GOOD_LINE, *MALFORMED_LINES], file3=[])
     for _ in range(2):
         log = rows_of(load_deliveries(store, lines), "file_id", "status", "bad_lines", "first_bad_line", "row_count")
@@ -121,19 +174,20 @@ def test_a_load_that_stopped_before_its_log_adds_no_record_twice(spark, store):
     load_deliveries(store, lines)
     store[DELIVERY_LOG].clear()
     assert rows_of(load_deliveries(store, lines), "row_count") == [(1,)]
-    assert store[DELIVERED_TABLES[BILLING]].read().count() == 1
+    assert store[SOURCE_TABLES[BILLING]].read().count() == 1
 
 
-def test_the_export_has_every_field_and_replaces_the_one_before(spark, store):
+def test_the_export_has_every_field_and_replaces_the_one_before(spark, tmp_path):
     customers = [(f"c{n:02d}", None, text, None, "2023-01-01 01:00:00.5+01:00") for n, text in enumerate(HARD_TEXTS)]
     refund = [("t1", "c00", "-12.5", None, "2024-01-01 00:00:00")]
     analytics = analytics_of_feeds(feeds_of(spark, refund, customers=customers), FIRST_QUARTER)
-    export_json(store, analytics, instant("2024-04-01"))
-    folder = export_json(store, analytics, instant("2024-04-02"))
+    folder = str(tmp_path / "export")
+    for day in ("2024-04-01", "2024-04-02"):
+        export_json(analytics, folder, instant(day))
 
     lines = [line for part in Path(folder).glob("*.json") for line in part.read_bytes().splitlines()]
     objects = sorted(map(json.loads, lines), key=lambda row: row["customer_id"])
-    assert all(list(row) == list(JSON_EXPORT.columns) for row in objects)
+    assert all(list(row) == list(JSON_FIELDS) for row in objects)
     assert [row["email"] for row in objects] == [text and text.strip(" ").lower() for text in HARD_TEXTS]
     assert objects[0].items() >= {
         ("customer_name", None),
@@ -143,4 +197,4 @@ def test_the_export_has_every_field_and_replaces_the_one_before(spark, store):
         ("total_data_used_mb", "0.00"),
         ("refreshed_at", "2024-04-02T00:00:00+00:00"),
     }
-    assert rows_of(store[JSON_EXPORT].read()) == [tuple(row.values()) for row in objects]
+    assert rows_of(read_export(spark, folder)) == [tuple(row.values()) for row in objects]

@@ -79,9 +79,9 @@ def test_a_store_without_aggregates_rewrites_only_the_months_of_each_load(spark,
     january, table = Period.of("2024-01-01", "2024-02-01"), store[catalog.STG_BILLING]
     for period in (FIRST_QUARTER, january):
         fact_loads.upsert_facts(store, MONTHLY_ONLY, billing_of(spark, period), now())
-    january_files = table.paths(["2024-01-01"])
+    january_files = table.paths(["2024-01"])
     fact_loads.upsert_facts(store, MONTHLY_ONLY, billing_of(spark, TURN_OF_APRIL), now())
-    assert table.paths(["2024-01-01"]) == january_files
+    assert table.paths(["2024-01"]) == january_files != []
     assert revenue_by_month(store) == {("c1", 1): 1, ("c1", 2): 1.01, ("c2", 1): 0, ("c2", 4): 350, ("c9", 3): 50}
 
 

@@ -176,7 +176,7 @@ def test_the_watch_list_equals_the_batch_one(spark, store, deliveries, small_dat
     signs = within(read_raw(spark, small_data, SESSIONS.table).dropna(subset="customer_id"), SESSIONS, HISTORY)
     last_seen = dict(rows_of(signs, "customer_id", "event_ts"))
     silences = [(owner, seen, (max(last_seen.values()) - seen).days) for owner, seen in last_seen.items()]
-    assert rows_of(store[customers.SILENT_CUSTOMERS].read()) == [row for row in silences if row[2] >= 30] != []
+    assert rows_of(customers.silent_customers(store)) == [row for row in silences if row[2] >= 30] != []
 
 
 def test_customers_enter_a_running_watch_through_others_and_leave_it_themselves(store, deliveries, request):
@@ -189,7 +189,7 @@ def test_customers_enter_a_running_watch_through_others_and_leave_it_themselves(
         # The first wait can end on a listing that was taken just before the file arrived.
         watch.processAllAvailable()
         watch.processAllAvailable()
-        return rows_of(store[customers.SILENT_CUSTOMERS].read(), "customer_id", "silent_days")
+        return rows_of(customers.silent_customers(store), "customer_id", "silent_days")
 
     assert silent_after("a", "2026-01-01 00:00:00") == []
     assert silent_after("b", "2026-01-30 23:59:59.999999") == []

@@ -6,17 +6,19 @@ from pyspark.errors import PySparkException
 
 from airtally.folders import Folder, Scratch, shared_folder
 from airtally.operators.constraints import Constraints
-from airtally.sources.tables import Store, TableSpec
+from airtally.periods import Period
+from airtally.sources.specs import TableSpec
+from airtally.sources.tables import Store
 from tests.building import frame
 from tests.comparing import rows_of
 
-EVENTS = TableSpec("events", {"id": "string", "at": "timestamp"}, Constraints(key=("id",)), monthly_by="at")
+EVENTS = TableSpec("events", {"id": "string", "at": "timestamp"}, Constraints(key=("id",)), dated_by="at")
 NOTES = TableSpec("notes", {"id": "string"})
-JANUARY, FEBRUARY, MARCH = "2026-01-01", "2026-02-01", "2026-03-01"
+JANUARY, FEBRUARY, MARCH = "2026-01", "2026-02", "2026-03"
 
 
 def events(spark, **times):
-    return frame(spark, EVENTS.columns, times.items())
+    return frame(spark, EVENTS.columns, [(key, day and f"{day}-01"[:10]) for key, day in times.items()])
 
 
 def notes(spark, *ids):
@@ -45,6 +47,25 @@ def test_only_the_named_months_are_rewritten_and_one_may_become_empty(spark, sto
     assert table.parts() == [JANUARY, MARCH] and table.paths([JANUARY]) == january
 
 
+def test_a_month_may_be_stored_by_day_and_then_stands_for_its_days(spark, store):
+    table = store[EVENTS]
+    table.overwrite(events(spark, a=JANUARY, b="2026-03-05", c="2026-03-06"), daily_months=[MARCH])
+    table.append(events(spark, d="2026-03-07"))
+    assert table.parts(Period.of("2026-01-31", "2026-03-07")) == [JANUARY, "2026-03-05", "2026-03-06"]
+    assert ids(table.read([MARCH])) == ["b", "c", "d"]
+    table.overwrite(events(spark, e="2026-03-09"), [MARCH])
+    assert table.parts() == [JANUARY, MARCH] and ids(table.read()) == ["a", "e"]
+
+
+def test_fifty_writes_leave_two_version_files_and_an_old_reader_catches_up(spark, store):
+    store[NOTES].overwrite(notes(spark, "a"), ["0"])
+    stream = Store(spark, store.folder.path)[NOTES]
+    for label in range(50):
+        stream.relabel(str(label), str(label + 1))
+    assert len(list(Path(store.folder.path, "notes", "_versions").glob("*.json"))) == 1 + 2
+    assert store[NOTES].parts() == ["50"]
+
+
 def test_appending_rewrites_nothing(spark, store):
     table = store[EVENTS]
     table.append(events(spark, a=JANUARY))
@@ -63,7 +84,7 @@ def test_a_failed_write_changes_nothing(spark, store):
     table = store[EVENTS]
     table.overwrite(events(spark, a=JANUARY))
     with pytest.raises(PySparkException, match="events.id breaks the rule not_null"):
-        table.overwrite(table.read().union(frame(spark, EVENTS.columns, [(None, MARCH)]).repartition(2)))
+        table.overwrite(table.read().union(frame(spark, EVENTS.columns, [(None, "2026-03-01")]).repartition(2)))
     with pytest.raises(ValueError, match="outside the parts"):
         table.overwrite(events(spark, b=JANUARY), [MARCH])
     assert ids(table.read()) == ["a"]

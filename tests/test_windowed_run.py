@@ -64,7 +64,7 @@ def test_a_run_publishes_the_expected_rows_and_repeating_it_changes_nothing(feed
 def test_a_moved_row_leaves_nothing_behind_and_a_backfill_brings_it_back(feeds, store):
     first, second = WindowedRun(feeds, store, FIRST_QUARTER), WindowedRun(feeds, store, TURN_OF_APRIL)
     first.run()
-    january = store[catalog.STG_BILLING].paths(["2024-01-01"])
+    january = store[catalog.STG_BILLING].paths(["2024-01"])
     second.run()
 
     months = [(owner, month.month) for owner, month, *_ in stored(store, catalog.AGG_MONTHLY_REVENUE)]
@@ -74,7 +74,7 @@ def test_a_moved_row_leaves_nothing_behind_and_a_backfill_brings_it_back(feeds,
         ("c2", 175, second.run_time),
         ("c9", 50, first.run_time),
     ]
-    assert store[catalog.STG_BILLING].paths(["2024-01-01"]) == january
+    assert store[catalog.STG_BILLING].paths(["2024-01"]) == january != []
 
     first.run()
     assert ("c2", 150) in stored(store, catalog.USER_ANALYTICS, "customer_id", "arpu")
@@ -167,7 +167,7 @@ def test_overlapping_runs_in_order_equal_one_full_build(spark, store, awkward_da
 
     extra_columns = {
         "agg_monthly_revenue": ["total_transactions"],
-        "session_buckets": ["session_month", "session_duration_sec"],
+        "session_buckets": ["session_day", "session_duration_sec"],
     }
     unstated = ("quarantine", "stg_billing_pending", "stg_sessions_pending", "agg_monthly_usage", "job_bookmarks")
     for spec in (spec for spec in TABLES if spec.name not in unstated):
