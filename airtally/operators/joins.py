@@ -29,8 +29,8 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str =
     crowded = cell_counts(rows, on).select(F.col("cell").alias("_cell"), salts.alias("_salts")).where("_salts > 1")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_salts = side.join(F.broadcast(crowded), hash_cell(rows, on) == F.col("_cell"), "left").fillna({"_salts": 1})
-        return with_salts.select(*side.columns, salt.alias("_salt"))
+        with_salts = side.join(F.broadcast(crowded), hash_cell(rows, on) == F.col("_cell"), "left")
+        return with_salts.fillna({"_salts": 1}).select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.spark_partition_id(), "_salts"))
     repeated = salted(summary, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))

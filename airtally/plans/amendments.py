@@ -1,4 +1,4 @@
-"""Changing the warehouse job's store outside its runs. Each function publishes, and can be run again after a failure."""
+"""Changing the warehouse job's store outside its runs. Each function publishes, and can be repeated after a failure."""
 
 from pyspark.sql import DataFrame
 

@@ -29,7 +29,8 @@ WITH identified AS (
 ), windows AS (
     SELECT event_date, first_day, max(event_date) OVER (PARTITION BY first_day) AS last_day
     FROM due
-    ASOF JOIN (SELECT event_date AS first_day FROM due WHERE event_date - 1 NOT IN (FROM due)) ON event_date >= first_day
+    ASOF JOIN (SELECT event_date AS first_day FROM due WHERE event_date - 1 NOT IN (FROM due))
+        ON event_date >= first_day
 ), rewritten AS (
     FROM versions JOIN windows USING (event_date) LEFT JOIN staged USING (source, id)
     QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY first_day DESC, place) = 1

@@ -62,8 +62,8 @@ def land_deliveries(store: Store, folder: str) -> DataFrame:
 
 def source_arrivals(store: Store) -> DataFrame:
     """One row per stored delivery: the load that stored it, its rows, their range of event times and the late ones."""
-    last_loads = (F.when(F.col("source") == feed.name, store[spec].last_batch()) for feed, spec in SOURCE_TABLES.items())
-    return store[SOURCE_ARRIVALS].read().where(F.col("load_no") <= F.coalesce(*last_loads))
+    latest = (F.when(F.col("source") == feed.name, store[spec].last_batch()) for feed, spec in SOURCE_TABLES.items())
+    return store[SOURCE_ARRIVALS].read().where(F.col("load_no") <= F.coalesce(*latest))
 
 
 def _new_rows(folder: Folder, feed: Feed, arrivals: DataFrame, scratch: Scratch) -> DataFrame | None:

@@ -166,7 +166,7 @@ class Table:
     def _write(self, rows: DataFrame, labels: Collection[str], daily_months: Collection[str]) -> dict[str, list[str]]:
         """Write to a new folder and return where each part's rows went.
 
-        Rows are first gathered by part, in as many tasks as its size needs, so that no task writes a file to every part.
+        Rows are first gathered by part, in as many tasks as its size needs, so no task writes a file to every part.
         """
         spec, folder = self.spec, OwnFolder(self._folder, "data")
         self._written.append(folder)

@@ -13,7 +13,7 @@ from airtally.functions.times import DAY, seconds_between
 from airtally.models.catalog import BY_CUSTOMER, CUSTOMER_STATES
 from airtally.periods import Period, now
 from airtally.plans.bookmarks import advance_job_bookmark, loaded_until
-from airtally.plans.customer_loads import apply_customer_changes, seed_customer_states
+from airtally.plans.customer_loads import apply_customer_changes, merge_by_hash, seed_customer_states
 from airtally.sources.feeds import SESSIONS, within
 from airtally.sources.specs import TableSpec
 from airtally.sources.tables import Store

@@ -174,7 +174,8 @@ def test_models_give_complete_rows_for_odd_tiny_and_empty_tables(spark, tmp_path
         src_customers=[("c1", None, None, None, None, "2026-01-01")],
         src_billing_transactions=[("t1", "c1", "-5", None, "2026-01-01 00:00:00", "2026-01-01")],
     )
-    awkward, tiny, empty = (by_customer(QUERIES[model](spark, data)) for data in (awkward_data, one_customer, empty_data))
+    folders = (awkward_data, one_customer, empty_data)
+    awkward, tiny, empty = (by_customer(QUERIES[model](spark, data)) for data in folders)
     assert len(awkward) > 10 and len(tiny) == 1 and len(empty) == 0
     for rows in (awkward, tiny):
         assert rows.index.is_unique and rows.drop(columns="rule_mismatch", errors="ignore").notna().all(axis=None)
