@@ -13,6 +13,7 @@ from airtally.models import queries
 from airtally.models.inputs import read_staged
 from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import narrowed, rows_with_ids, skew_join
+from airtally.operators.skew import split_crowded
 from airtally.periods import Period, instant
 from airtally.quality.quarantine import find_duplicates
 from airtally.session import apply_job_settings, shuffle_partitions
@@ -99,6 +100,13 @@ def test_a_small_summary_is_broadcast_and_the_rows_are_not_shuffled(spark, small
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_with_very_many_partitions_even_a_small_share_makes_a_key_crowded(large_cluster, monkeypatch):
+    monkeypatch.setattr("airtally.operators.skew.shuffle_partitions", lambda _: 20_000)
+    one_in_ten_thousand = large_cluster.range(600_000).select(F.greatest("id", F.lit(59)).alias("key"))
+    _, crowded = split_crowded(one_in_ten_thousand, ["key"])
+    assert crowded.where("key = 59").count() == 60 and crowded.count() < 80
+
+
 def test_keys_of_different_types_are_not_salted(large_cluster):
     rows = large_cluster.range(3)
     with pytest.raises(TypeError, match="types"):
