@@ -48,8 +48,9 @@ def encode_file(doc_ids: np.ma.MaskedArray, bounds: np.ndarray, ids: np.ndarray)
 
     header = np.array([len(doc_ids), len(ids), len(symbols), len(shapes) // 2, *shapes], "<u8")
     nulls = np.packbits(np.ma.getmaskarray(doc_ids), bitorder="little")
+    documents = doc_ids.filled(0).astype("<i8"), nulls, bounds.astype("<i8")
     yield MAGIC
-    for section in (header, doc_ids.filled(0).astype("<i8"), nulls, bounds.astype("<i8"), symbols.astype("<u4"), *levels):
+    for section in (header, *documents, symbols.astype("<u4"), *levels):
         yield section.tobytes() + bytes(-section.nbytes % 8)
 
 
@@ -107,7 +108,8 @@ class TokenFile:
         """All ids in order."""
         ranks = np.empty(0, np.uint32)
         for level in reversed(self._levels):
-            higher, ranks = ranks, _unpack_chunks(self._read(level.chunks), level.bits)[: level.n_chunks].astype(np.uint32)
+            chunks = _unpack_chunks(self._read(level.chunks), level.bits)[: level.n_chunks]
+            higher, ranks = ranks, chunks.astype(np.uint32)
             if level.bitmap.length:
                 ranks[self._flags(level.bitmap, level.n_chunks)] |= higher << level.bits
         return self._read(self._symbols)[ranks]

@@ -53,7 +53,7 @@ def map_groups(
 def with_results(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, *inputs: Column
 ) -> DataFrame:
-    """``docs`` with the columns that ``compute`` returns for a batch of ``inputs``, row for row. Nothing is shuffled."""
+    """``docs`` with the columns that ``compute`` returns for a batch of ``inputs``, row for row."""
     target, name = arrow_schema(docs, schema), spare_name()
 
     @F.arrow_udf(schema)
@@ -68,7 +68,7 @@ def with_results(
 
 
 def per_worker(spark: SparkSession, tool: Any) -> Broadcast:
-    """Broadcast an object with its code. It outlives a task, so what it builds or remembers serves the worker's next."""
+    """Broadcast an object with its code. It outlives a task, so a worker keeps what it builds or remembers."""
 
     class Parcel:
         def __reduce__(self) -> tuple:

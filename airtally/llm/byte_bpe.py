@@ -62,7 +62,7 @@ class BytePairCodec:
 
 
 def safe_parts(text: str, part_chars: int) -> Iterator[str]:
-    """Cut a text at the first safe boundary after every ``part_chars`` characters. The parts encode as the whole does."""
+    """Cut a text at the first safe boundary after every ``part_chars`` characters, which changes none of its ids."""
     start = 0
     while len(text) - start > part_chars and (boundary := _SAFE_BOUNDARY.search(text, start + part_chars)):
         yield text[start : boundary.start()]

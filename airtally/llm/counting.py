@@ -136,7 +136,8 @@ def _answer(questions: pa.Table, above: pa.Table | None) -> pa.Table:
 def _merge_questions(questions: pa.Table) -> pa.Table:
     keys, totals, _ = _add_up(questions)
     gaps, counts = pack(np.diff(keys, prepend=np.uint64(0)), "<u8"), pack(totals, "<i8")
-    return pa.table({"bucket": questions["bucket"][:1], "asker": questions["relay"][:1], "gaps": [gaps], "counts": [counts]})
+    bucket, relay = questions["bucket"][:1], questions["relay"][:1]
+    return pa.table({"bucket": bucket, "asker": relay, "gaps": [gaps], "counts": [counts]})
 
 
 def _add_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:

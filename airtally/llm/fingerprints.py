@@ -72,8 +72,8 @@ def text_hash(column: str = "text") -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal signatures among those that either fingerprint has: 1 for equal ones, near 0 for unrelated."""
-    agreements = F.zip_with(F.split(one, r"\."), F.split(other, r"\."), lambda a, b: F.when(F.concat(a, b) != "", a == b))
-    compared = F.array_compact(agreements)
+    signatures = (F.split(fingerprint, r"\.") for fingerprint in (one, other))
+    compared = F.array_compact(F.zip_with(*signatures, lambda a, b: F.when((a != "") | (b != ""), a == b)))
     return F.size(F.array_remove(compared, False)) / F.size(compared)
 
 
@@ -95,5 +95,8 @@ def _subset_signatures(codes: Column) -> Column:
     def signature(subset: Column) -> Column:
         return F.when(F.size(subset) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(subset), 32))).otherwise("")
 
-    parts = F.transform(F.lit(list(range(N_PARTS))), lambda part: F.filter(codes, lambda code: F.pmod(code, N_PARTS) == part))
+    def part_at(number: Column) -> Column:
+        return F.filter(codes, lambda code: F.pmod(code, N_PARTS) == number)
+
+    parts = F.transform(F.lit(list(range(N_PARTS))), part_at)
     return F.transform(F.flatten(F.transform(parts, thinnings)), signature)

@@ -34,7 +34,9 @@ PRIOR_STRENGTH = 2000.0
 
 # Arbitrary hashes for the end and the start of a document.
 _MARK_HASHES = np.array([0x243F6A8885A308D3, 0xB7E151628AED2A6B], np.uint64)
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_documents(

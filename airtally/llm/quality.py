@@ -69,21 +69,15 @@ def fit_references(
     Class shares are medians over the documents, so junk does not shift them. Documents without a language form the
     language ``""``. The ``max_languages`` largest with at least ``min_documents`` get a reference.
     """
-    tally = partial(_tally, rules=rules)
+    texts = docs.select(_language(docs), unicode_text())
     with written_steps(docs.sparkSession) as scratch:
-        tallies = map_batches(docs.select(_language(docs), unicode_text()), tally, "lang string, word string, cell int, n long")
+        tallies = map_batches(texts, partial(_tally, rules=rules), "lang string, word string, cell int, n long")
         counts = scratch.keep(tallies.groupBy("lang", "word", "cell").agg(F.sum("n").alias("n")))
-        words = counts.where(F.col("word").isNotNull())
+        words = counts.dropna(subset="word")
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
         common = words.withColumn("place", place).where(F.col("place") <= n_common)
-        medians = (
-            counts.where(F.col("cell").isNotNull())
-            .groupBy("lang", (F.col("cell") % len(CHARACTER_CLASSES)).alias("class"))
-            .agg(F.percentile(F.floor(F.col("cell") / len(CHARACTER_CLASSES)), 0.5, F.col("n")).alias("share"), F.sum("n").alias("docs"))
-        )
         languages = (
-            medians.groupBy("lang")
-            .agg(F.sort_array(F.collect_list(F.struct("class", "share")))["share"].alias("shares"), F.max("docs").alias("docs"))
+            _median_shares(counts.dropna(subset="cell"))
             .where(F.col("docs") >= min_documents)
             .join(common.groupBy("lang").agg(F.collect_list(F.struct("word", "n")).alias("common")), "lang")
             .join(words.groupBy("lang").agg(F.sum("n").alias("n_words")), "lang")
@@ -132,6 +126,16 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(F.col("lang").cast("string") if "lang" in docs.columns else F.lit(""), F.lit("")).alias("lang")
 
 
+def _median_shares(cells: DataFrame) -> DataFrame:
+    """Each language's number of ``docs`` and its median ``shares`` of the character classes."""
+    share, kind = F.floor(F.col("cell") / len(CHARACTER_CLASSES)), F.col("cell") % len(CHARACTER_CLASSES)
+    medians = cells.groupBy("lang", kind.alias("kind")).agg(
+        F.percentile(share, 0.5, F.col("n")).alias("share"), F.sum("n").alias("docs")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("kind", "share")))
+    return medians.groupBy("lang").agg(in_order["share"].alias("shares"), F.max("docs").alias("docs"))
+
+
 def _reference(medians: list[float], common: dict[str, int], n_words: int) -> Reference:
     word_counts = [*common.values(), n_words - sum(common.values())]
     class_shares = tuple(median / (sum(medians) or 1) for median in medians)
@@ -192,7 +196,7 @@ def _class_of(character: str) -> str:
         return "digit"
     if character in _PROSE_MARKS or category in ("Pd", "Ps", "Pe", "Pi", "Pf"):
         return "punctuation"
-    return "unprintable" if category[0] == "C" or character == "�" else "symbol"
+    return "unprintable" if category[0] == "C" or character == "\ufffd" else "symbol"
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
@@ -204,16 +208,18 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _tally(batch: pa.RecordBatch, rules: Rules) -> Columns:
-    """By language, the occurrences of each word, and the documents in each ``cell`` of a class and a share in 1/10,000."""
+    """By language, each word's occurrences, and the documents in each ``cell`` of a class and a share in 1/10,000."""
     profile, languages = _Profile(batch["text"], rules), batch["lang"].dictionary_encode()
     language = to_numpy(languages.indices).astype(np.int64) << 32
-    words, word_counts = np.unique((language[profile.rows] | profile.bare_codes)[~profile.failed[profile.rows]], return_counts=True)
+    words = language[profile.rows] | profile.bare_codes
+    words, word_counts = np.unique(words[~profile.failed[profile.rows]], return_counts=True)
+    spelled = profile.bare_words.take(words & 0xFFFFFFFF)
     shares = profile.classes * 10_000 // np.maximum(profile.classes.sum(axis=1, keepdims=True), 1)
     cells = language[:, None] | shares * len(CHARACTER_CLASSES) + np.arange(len(CHARACTER_CLASSES))
     cells, cell_counts = np.unique(cells[~profile.failed], return_counts=True)
     return {
         "lang": languages.dictionary.take(np.concatenate([words, cells]) >> 32),
-        "word": pa.concat_arrays([profile.bare_words.take(words & 0xFFFFFFFF), pa.nulls(len(cells), profile.bare_words.type)]),
+        "word": pa.concat_arrays([spelled, pa.nulls(len(cells), spelled.type)]),
         "cell": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(cells & 0xFFFFFFFF)]),
         "n": np.concatenate([word_counts, cell_counts]),
     }

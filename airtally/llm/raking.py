@@ -149,7 +149,8 @@ def _fit_sources(sources: pa.RecordBatch, languages: _Marginal, topics: _Margina
     source, tokens = to_numpy(pc.list_parent_indices(sources["cells"])), to_numpy(tokens)
     lang, topic = languages.levels_of(lang), topics.levels_of(topic)
     weights = tokens * languages.factors[lang] * topics.factors[topic]
-    return source, lang, topic, tokens, weights * capped_factors(source, tokens, weights, to_numpy(sources["target"]))[source]
+    factors = capped_factors(source, tokens, weights, to_numpy(sources["target"]))
+    return source, lang, topic, tokens, weights * factors[source]
 
 
 def _report(sources: pa.RecordBatch, languages: _Marginal, topics: _Marginal) -> Columns:

@@ -33,6 +33,8 @@ from airtally.operators.joins import skew_join
 WINDOW_BYTES = 200
 MAX_ANCHOR_BYTES = 1 << 20
 
+_PLACES = "key binary, start long, length int, anchor long, recurs boolean"
+_PIECES = "key binary, start long, anchor long, text binary"
 _SPANS = "array<struct<start: long, stop: long>>"
 
 
@@ -89,7 +91,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 def _covered(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], max_anchor_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """For each ``key`` and ``text``, stretches from ``start`` to ``stop`` that repeated windows cover. They may overlap."""
+    """For each ``key`` and ``text``, overlapping stretches from ``start`` to ``stop`` that repeated windows cover."""
     pieces = _shared_pieces(texts, window, anchor_lengths[0], scratch)
     kinds = scratch.keep(pieces.groupBy("anchor", "piece", "text").agg((F.count("*") > 1).alias("copied")))
 
@@ -114,14 +116,14 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_length: int, scratch: S
     """The pieces whose anchor occurs more than once. Their places are found first, so the others are never copied."""
     with Scratch(texts.sparkSession) as own:
         locate = partial(_locate_pieces, window=window, anchor_length=anchor_length)
-        places = own.keep(map_batches(texts, locate, "key binary, start long, length int, anchor long, recurs boolean"))
+        places = own.keep(map_batches(texts, locate, _PLACES))
         shared = places.groupBy("anchor").agg(((F.count("*") > 1) | F.some("recurs")).alias("shared")).where("shared")
         wanted = own.keep(
             skew_join(places, shared, ["anchor"], "left_semi")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("places"))
         )
-        pieces = map_batches(texts.join(wanted, "key"), _copy_pieces, "key binary, start long, anchor long, text binary")
+        pieces = map_batches(texts.join(wanted, "key"), _copy_pieces, _PIECES)
         return scratch.keep(pieces.withColumn("piece", digest(F.col("text"))))
 
 

@@ -39,6 +39,13 @@ AIMED, NEGATED, REPORTED, WITHOUT_INTENT = 1.5, 0.1, 0.2, 0.7
 # For how many words a cue stays in force.
 INTENT_REACH, HARM_REACH, TARGET_REACH, NEGATOR_REACH = 3, 2, 6, 4
 
+_SPLITTING = (
+    ("['’]", ""),
+    ('[,:"“”„«»]', r" \0 "),
+    (r'[^\pL\pN,:"“”„«».!?;]+', " "),
+    ("[.!?;]+", " . "),
+)
+
 _Arc = tuple[int, int, float]
 
 
@@ -97,7 +104,7 @@ def clause_tokens(texts: pa.Array) -> Words:
 
     def rewrite(words: pa.Array) -> pa.Array:
         words = pc.utf8_lower(words)
-        for pattern, replacement in (("['’]", ""), ('[,:"“”„«»]', r" \0 "), (r'[^\pL\pN,:"“”„«».!?;]+', " "), ("[.!?;]+", " . ")):
+        for pattern, replacement in _SPLITTING:
             words = pc.replace_substring_regex(words, pattern, replacement)
         return words
 
@@ -112,7 +119,7 @@ def stems_of(vocabulary: pa.Array, length: int) -> pa.Array:
 
 
 def find_matches(tokens: Words, insults: Sequence[str]) -> Matches:
-    """Run the grammar over the clauses that can match. A word is the insult with the longest stem that it starts with."""
+    """Run the grammar over the clauses that can match. Of the stems that a word starts with, the longest counts."""
     terms = np.full(len(tokens.vocabulary), len(insults))
     for length in sorted(set(map(len, insults))):
         found = to_numpy(pc.index_in(stems_of(tokens.vocabulary, length), pa.array(insults)).fill_null(-1))

@@ -72,7 +72,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         table = map_batches(examples, describe, "toxic boolean, length double, weights array<float>").toArrow()
 
     weights = to_numpy(table["weights"].combine_chunks().flatten()).reshape(len(table), -1)
-    features = np.column_stack([weights, np.ones(len(table), np.float32), table["length"].to_numpy().astype(np.float32)])
+    features = np.column_stack([weights, np.ones(len(table)), table["length"].to_numpy()])
     prior = np.zeros(features.shape[1])
     prior[: len(INSULTS)], prior[len(insults)], prior[-2] = PRIOR_SEVERITY, PRIOR_SEVERITY, PRIOR_BASE
     *severities, base, per_length = _logistic_fit(features, table["toxic"].to_numpy(), prior).tolist()

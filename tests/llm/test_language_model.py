@@ -73,5 +73,6 @@ def test_an_empty_table_has_no_scores(spark):
 
 
 def test_histories_predict_held_out_documents_better_than_single_words(spark, medium_data):
-    score, base = language_model_scores(spark, medium_data).where("held_out").groupBy().sum("score", "base_score").first()
+    held_out = language_model_scores(spark, medium_data).where("held_out")
+    score, base = held_out.groupBy().sum("score", "base_score").first()
     assert base < score < 0

@@ -14,7 +14,8 @@ def scan(spark, texts, **options):
 
 def test_every_template_is_recognised_inside_other_text(spark):
     rows = scan(spark, [f"{prose(1, 40)} {text} {prose(2, 40)}" for _, text in TEMPLATES])
-    assert [(row.license, row.dice, len(row.license_matches)) for row in rows] == [(name, 1, 1) for name, _ in TEMPLATES]
+    found = [(row.license, row.dice, len(row.license_matches)) for row in rows]
+    assert found == [(name, 1, 1) for name, _ in TEMPLATES]
 
 
 def test_layout_spelling_and_small_edits_do_not_hide_a_licence(spark):

@@ -44,7 +44,7 @@ def test_suffix_array_orders_all_suffixes(symbols):
 def test_each_window_is_in_one_piece_and_a_repeated_one_has_a_shared_anchor(texts, anchor_length):
     data, bounds = "".join(texts).encode(), bounds_of(np.array([len(text) for text in texts], int))
     pieces = cut_pieces(np.frombuffer(data, np.uint8), bounds, 12, anchor_length)
-    windows = [(start, piece) for piece in pieces for start in range(piece["start"], piece["start"] + piece["length"] - 11)]
+    windows = [(piece["start"] + offset, piece) for piece in pieces for offset in range(piece["length"] - 11)]
     assert [start for start, _ in windows] == [i for a, b in zip(bounds, bounds[1:]) for i in range(a, b - 11)]
 
     uses, seen = Counter(pieces["anchor"]), {}

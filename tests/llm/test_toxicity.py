@@ -39,7 +39,9 @@ def scores(spark, texts, *model):
 
 def test_a_composition_does_what_its_parts_do_in_turn():
     draw = np.random.default_rng(12)
-    one, other = (Transducer(draw.integers(0, n, (n, 4)), draw.integers(0, 4, (n, 4)), draw.random((n, 4))) for n in (3, 5))
+    one, other = (
+        Transducer(draw.integers(0, n, (n, 4)), draw.integers(0, 4, (n, 4)), draw.random((n, 4))) for n in (3, 5)
+    )
     symbols = draw.integers(0, 4, 200)
     between, first_weights = one.run(symbols)
     expected, second_weights = other.run(between)
