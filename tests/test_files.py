@@ -121,7 +121,7 @@ def test_loading_csv_twice_leaves_exactly_the_feeds(spark, store, tmp_path, awkw
     load_csv_folder(store, str(tmp_path))
     assert_matches_sql(load_csv_folder(store, str(tmp_path)), statement("control_totals"), awkward_data)
     for feed, loaded in stored_feeds(store).items():
-        assert rows_of(loaded) == rows_of(feeds[feed], *feed.columns)
+        assert rows_of(loaded, *feed.columns) == rows_of(feeds[feed], *feed.columns)
 
 
 @pytest.mark.parametrize("neighbour", [GOOD_LINE, 't0,"two\nlines",1,,'])
@@ -130,7 +130,7 @@ def test_a_malformed_row_fails_the_load_and_keeps_the_old_table(store, tmp_path,
     for number, line in enumerate(MALFORMED_LINES):
         with pytest.raises((MalformedCsv, PySparkException, Py4JJavaError)):
             load_csv_folder(store, csv_folder(tmp_path / f"bad{number}", neighbour, line))
-    assert rows_of(store[SOURCE_TABLES[BILLING]].read()) == [GOOD_ROW]
+    assert rows_of(store[SOURCE_TABLES[BILLING]].read(), *BILLING.columns) == [GOOD_ROW]
 
 
 def test_one_malformed_feed_keeps_the_other_feeds_old_tables_too(store, tmp_path):
@@ -139,7 +139,7 @@ def test_one_malformed_feed_keeps_the_other_feeds_old_tables_too(store, tmp_path
     Path(without_billing, f"{CUSTOMERS.table}.csv").write_text("a,b,c,d,e\ncut,short\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         load_csv_folder(store, without_billing)
-    assert rows_of(store[SOURCE_TABLES[BILLING]].read()) == [GOOD_ROW]
+    assert rows_of(store[SOURCE_TABLES[BILLING]].read(), *BILLING.columns) == [GOOD_ROW]
 
 
 def test_a_job_does_not_mistake_unloaded_source_tables_for_empty_feeds(store):
