@@ -20,7 +20,7 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     # Rows can be a megabyte each, so row groups stay small and their size is checked from the first row on.
-    "parquet.block.size": str(16 << 20),
+    "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
 

@@ -28,6 +28,7 @@ from airtally.llm.documents import row_key, spare_name, written_steps
 from airtally.llm.signature_tree import Classes, build_tree, leaves_of, similar_pairs
 from airtally.llm.stars import to_stars
 from airtally.operators.joins import skew_join
+from airtally.operators.unions import union_all
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -36,6 +37,9 @@ THRESHOLD = 0.8
 TILE_SETS = 512
 TILE_SHINGLES = 1 << 18
 
+# The tables that say where a set goes and what it links with are narrow, and need far fewer files than there are tasks.
+_SETS_PER_FILE = 1 << 19
+
 _SETS = "doc_id long, key binary, n_shingles long, set_key binary, shared array<long>, families array<long>"
 _LINKS = "node long, root long, n_links long"
 
@@ -81,11 +85,14 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, count_links:
             .agg(F.count("*").alias("copies"), F.min(_precedence()).alias("leader"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        linked = scratch.keep(_link_sets(sets, ratio, count_links, scratch))
+        linked = _link_sets(sets, ratio, count_links, scratch)
         totals = linked.groupBy("root").agg(F.min("leader").alias("leader"), F.sum("copies").alias("size"))
         by_set = skew_join(linked.drop("leader"), totals, ["root"])
+
+        members = members.drop("shared", "families")
+        grouped = skew_join(members.where(F.isnotnull("set_key")), by_set, ["set_key"])
         return materialize(
-            skew_join(members.select("doc_id", "key", "n_shingles", "set_key"), by_set, ["set_key"], "left").select(
+            union_all([grouped, members.where(F.isnull("set_key"))]).select(
                 "doc_id",
                 "n_shingles",
                 F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
@@ -112,38 +119,41 @@ def _shingle_sets(docs: DataFrame, threshold: Fraction, shingle_words: int, scra
 
 def _link_sets(sets: DataFrame, threshold: Fraction, count_links: bool, scratch: Scratch) -> DataFrame:
     """Each distinct set with the ``root`` of its component, and with ``n_links`` if links are counted."""
+    n_files = 1 + sets.count() // _SETS_PER_FILE
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return scratch.keep(rows.repartition(n_files))
 
     def traverse(jobs: DataFrame) -> DataFrame:
-        rows = skew_join(jobs, sets.select("node", "n_shingles", "shared", "copies"), ["node"])
+        rows = jobs.join(sets.select("node", "n_shingles", "shared", "copies"), "node")
         return map_groups(rows, "job", partial(_traverse, threshold=threshold, count_links=count_links), _LINKS)
 
-    def proper(links: DataFrame) -> DataFrame:
-        return links.select("node", "root").where("node != root").distinct()
+    def as_stars(links: DataFrame) -> DataFrame:
+        return to_stars(keep(links.select("node", "root").where("node != root").distinct()), keep)
 
-    def with_roots(rows: DataFrame) -> DataFrame:
+    def with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
         return rows.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     load = F.greatest(F.lit(1 / TILE_SETS), F.size("shared") / TILE_SHINGLES).alias("load")
-    dealt = sets.select("node", load, F.posexplode("families").alias("dealing", "family"))
+    dealt = keep(sets.select("node", load, F.posexplode("families").alias("dealing", "family")))
     dealt = skew_join(dealt, _parts_needed(dealt, "family"), ["family"])
-    tiles = scratch.keep(dealt.select("node", "load", "dealing", _part_of("family").alias("tile")))
+    tiles = keep(dealt.select("node", "load", "dealing", _part_of("family").alias("tile")))
 
-    stars = sets.sparkSession.createDataFrame([], "node long, root long")
+    # When links are counted, no group is known in advance, so that every set visits all of its partners.
+    stars = tiles.selectExpr("node", "node AS root").limit(0)
     if not count_links:
-        jobs = tiles.selectExpr("tile AS job", "node", "node AS rank", "false AS visiting")
-        stars = to_stars(scratch.keep(proper(traverse(jobs))), scratch)
+        stars = as_stars(traverse(tiles.selectExpr("tile AS job", "node", "node AS rank", "false AS visiting")))
 
-    homes = scratch.keep(_ranked(with_roots(tiles.where("dealing = 0"))))
-    visits = scratch.keep(_visits(homes.join(sets, "node"), threshold))
-    partners = sets.sparkSession.createDataFrame([], "node long, partners long")
-    if not visits.isEmpty():
-        links = scratch.keep(traverse(scratch.keep(_visiting_jobs(visits, homes))))
-        partners = links.groupBy("node").agg(F.sum("n_links").alias("partners"))
-        stars = to_stars(scratch.keep(proper(links.drop("n_links").union(stars))), scratch)
+    homes = keep(_ranked(with_roots(tiles.where("dealing = 0"), stars)))
+    visits = keep(_visits(homes.join(sets, "node"), threshold, scratch))
+    links = keep(traverse(_visiting_jobs(visits, homes)))
+    if not links.isEmpty():
+        stars = as_stars(links.drop("n_links").union(stars))
 
-    n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
-    linked = with_roots(sets).join(partners, "node", "left")
-    return linked.select("set_key", "copies", "leader", "root", n_links.alias("n_links"))
+    linked = with_roots(sets.select("node", "set_key", "copies", "leader"), stars)
+    partners = links.where(F.lit(count_links)).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    return keep(linked.join(partners, "node", "left").withColumn("n_links", n_links))
 
 
 def _parts_needed(rows: DataFrame, group: str) -> DataFrame:
@@ -162,7 +172,7 @@ def _ranked(homes: DataFrame) -> DataFrame:
     return skew_join(homes, sizes, ["root"]).select("node", "load", "tile", rank.alias("rank"))
 
 
-def _visits(homes: DataFrame, threshold: Fraction) -> DataFrame:
+def _visits(homes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """The tiles in which each set may have a partner of a higher rank.
 
     If a shingle is the rarest that two sets share, their overlap is at most what either has ``left`` from there on.
@@ -170,8 +180,10 @@ def _visits(homes: DataFrame, threshold: Fraction) -> DataFrame:
     part, whole = threshold.as_integer_ratio()
     least_overlap = F.expr(f"({part} * n_shingles + {whole - 1}) div {whole}")
     rarest = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
-    routes = homes.select("node", "load", "tile", "rank", "n_shingles", F.size("shared").alias("n"), rarest.alias("rarest"))
-    routes = routes.select("*", F.posexplode("rarest").alias("place", "shingle")).withColumn("left", F.expr("n - place"))
+    homes = homes.withColumns({"n_shared": F.size("shared"), "rarest": rarest})
+    homes = scratch.keep(homes.select("node", "load", "tile", "rank", "n_shingles", "n_shared", "rarest"))
+    routes = homes.select("*", F.posexplode("rarest").alias("place", "shingle")).drop("rarest")
+    routes = routes.withColumn("left", (F.col("n_shared") - F.col("place")).cast("long"))
 
     hosts = routes.groupBy("shingle", "tile").agg(
         F.max("rank").alias("host_rank"), F.max("left").alias("host_left"), F.min("n_shingles").alias("host_size")
@@ -179,7 +191,7 @@ def _visits(homes: DataFrame, threshold: Fraction) -> DataFrame:
     # Most shingles lie within one component by now. Of the others, the holders of the highest rank stay at home.
     contested = routes.groupBy("shingle").agg(F.min("rank").alias("low"), F.max("rank").alias("top")).where("low < top")
     seekers = skew_join(routes.drop("tile"), contested, ["shingle"]).where("rank < top")
-    reachable = F.least("left", "host_left").cast("long") * (whole + part) >= (F.col("n_shingles") + F.col("host_size")) * part
+    reachable = F.least("left", "host_left") * (whole + part) >= (F.col("n_shingles") + F.col("host_size")) * part
     met = seekers.join(hosts, "shingle").where((F.col("rank") < F.col("host_rank")) & reachable)
     return met.select("node", "load", "tile", "rank").distinct()
 

@@ -3,22 +3,23 @@
 Links between near copies leave their tasks as stars already, which this method finishes in one or two steps.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import Scratch
-
 
-def to_stars(links: DataFrame, scratch: Scratch) -> DataFrame:
+def to_stars(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Redraw links from a ``node`` to a smaller ``root`` until each node has one, to the least node of its component.
 
     Neighbours are reduced before each shuffle, and adaptive execution splits the join of a node with very many links.
+    ``keep`` writes out each step, which cuts the lineage.
     """
     while not _are_stars(links):
         raised = links.join(_least_roots(links).toDF("root", "least"), "root", "left")
-        raised = raised.select("node", F.coalesce("least", "root").alias("root")).distinct()
+        raised = raised.select("node", F.coalesce("least", "root").alias("root"))
         gathered = raised.join(_least_roots(raised), "node").select(F.explode(F.array("node", "root")), "least")
-        links = scratch.keep(gathered.toDF("node", "root").where("node != root").distinct())
+        links = keep(gathered.toDF("node", "root").where("node != root").distinct())
     return links
 
 

@@ -102,4 +102,4 @@ def test_a_shuffled_chain_becomes_one_star(spark):
     nodes = random.Random(5).sample(range(60), 60)
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "node long, root long")
     with written_steps(spark) as scratch:
-        assert sorted(map(tuple, to_stars(links, scratch).collect())) == [(node, 0) for node in range(1, 60)]
+        assert sorted(map(tuple, to_stars(links, scratch.keep).collect())) == [(node, 0) for node in range(1, 60)]
