@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import warnings
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ MAX_CANDIDATES, MAX_LEARNED = 4000, 200
 MIN_SUPPORT = 2.0
 
 # What is assumed before any label is seen: abuse is rare, and one plain insult or threat is enough.
-PRIOR_BASE, PRIOR_SEVERITY, PRIOR_DEVIATION = -4.0, 7.0, 3.0
+PRIOR_BASE, PRIOR_SEVERITY, PRIOR_DEVIATION = -4.0, 7.0, 1.5
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
 _SCORES = "score double, toxic_clauses array<struct<clause: string, score: double>>"
@@ -73,9 +74,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
 
     weights = to_numpy(table["weights"].combine_chunks().flatten()).reshape(len(table), -1)
     features = np.column_stack([weights, np.ones(len(table)), table["length"].to_numpy()])
-    prior = np.zeros(features.shape[1])
-    prior[: len(INSULTS)], prior[len(insults)], prior[-2] = PRIOR_SEVERITY, PRIOR_SEVERITY, PRIOR_BASE
-    *severities, base, per_length = _logistic_fit(features, table["toxic"].to_numpy(), prior).tolist()
+    is_toxic = table["toxic"].to_numpy()
+    prior = np.append(_log_lifts(weights > 0, is_toxic), [PRIOR_BASE, 0])
+    prior[: len(INSULTS)] = prior[len(insults)] = PRIOR_SEVERITY
+    *severities, base, per_length = _logistic_fit(features, is_toxic, prior).tolist()
     return ToxicityModel(insults, tuple(max(severity, 0.0) for severity in severities), base, min(per_length, 0.0))
 
 
@@ -115,34 +117,45 @@ def _length(tokens: Words) -> np.ndarray:
 
 
 def _learn_insults(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-    """Pick, one after another, the stem that best tells apart the toxic examples that are least explained so far.
-
-    Words that merely accompany insults, as in many near copies of one toxic text, lose their support on the way.
-    """
+    """The stems to add to the lexicon. Spark counts all stems, and a bit per example and candidate is collected."""
     counts = map_batches(examples, _count_stems, "stem string, toxic long, clean long").groupBy("stem").sum()
     toxic, clean = F.col("sum(toxic)"), F.col("sum(clean)")
     typical = counts.where(toxic >= MIN_SUPPORT).orderBy(_gain(toxic, clean, n_toxic / n_clean).desc(), "stem")
     stems = sorted((row.stem for row in typical.take(MAX_CANDIDATES)), key=lambda stem: (-len(stem), stem))
     table = map_batches(examples, partial(_mark_stems, stems=stems), "toxic boolean, marks binary").toArrow()
     marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(table), -1)
-    is_toxic = table["toxic"].to_numpy()
+    picked = (stems[index] for index in _pick_stems(marks, len(stems), table["toxic"].to_numpy()))
+    return [stem for stem in islice(picked, MAX_LEARNED) if stem not in ToxicityModel.insults]
+
+
+def _pick_stems(marks: np.ndarray, n_stems: int, is_toxic: np.ndarray) -> Iterator[int]:
+    """One after another, the stem that best tells apart the toxic examples, which count less the more picks they have.
+
+    If very many stems mark the same few examples, those are near copies of one text, and then count as one.
+    """
 
     def holders(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        parts = np.array_split(np.flatnonzero(rows), len(table) // 1000 + 1)
-        return sum(weights[part] @ np.unpackbits(marks[part], axis=1, count=len(stems)) for part in parts)
-
-    unexplained, learned = np.ones(len(table)), []
-    support, against = holders(is_toxic, unexplained), holders(~is_toxic, unexplained)
-    while stems and len(learned) < MAX_LEARNED:
-        gains = np.where(support >= MIN_SUPPORT, _gain(support, against, n_toxic / n_clean), 0)
-        if gains[best := gains.argmax()] < MIN_SUPPORT / 2:
-            break
-        learned.append(stems[best])
-        explained = is_toxic & (marks[:, best // 8] >> (7 - best % 8) & 1).astype(bool)
-        support -= holders(explained, unexplained * 0.875)
-        unexplained[explained] *= 0.125
-        support[best] = 0
-    return [stem for stem in learned if stem not in ToxicityModel.insults]
+        parts = np.array_split(np.flatnonzero(rows), rows.sum() // 1000 + 1)
+        return sum(weights[part] @ np.unpackbits(marks[part], axis=1, count=n_stems) for part in parts)
+
+    ones, weights, odds = np.ones(len(marks)), np.ones(len(marks)), is_toxic.sum() / (~is_toxic).sum()
+    toxic, clean, support = holders(is_toxic, ones), holders(~is_toxic, ones), holders(is_toxic, weights)
+    while (gains := np.where(support >= MIN_SUPPORT, _gain(support, clean, odds), 0)).max(initial=0) > 1:
+        best = gains.argmax()
+        marked = is_toxic & (marks[:, best // 8] >> (7 - best % 8) & 1).astype(bool)
+        twins = holders(marked, ones) >= 0.8 * np.maximum(toxic, toxic[best])
+        twins &= clean <= clean[best] + toxic[best]
+        copies = twins.sum() > 3 * len(_STEM_LENGTHS)
+        lost = weights * marked * (1 - 1 / marked.sum() if copies else 0.5)
+        support, weights = np.where(twins, 0, support - holders(marked, lost)), weights - lost
+        if not copies:
+            yield best
+
+
+def _log_lifts(matched: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """For each term by itself, the logarithm of how much likelier toxic examples have it; 0 if none has."""
+    toxic, clean = (matched[is_toxic == label].mean(axis=0) + 1 / len(matched) for label in (True, False))
+    return np.log(toxic / clean)
 
 
 def _gain(toxic: Column | np.ndarray, clean: Column | np.ndarray, odds: float) -> Column | np.ndarray:
