@@ -23,6 +23,7 @@ from airtally.plans import queries as plan_queries
 from airtally.plans.bookmarks import FEED_BOOKMARKS, loaded_until
 from airtally.plans.publishing import merge_from_database, publish_if_fresh
 from airtally.plans.verification import stale_rows
+from airtally.plans.window_inputs import feeds_for_period
 from airtally.quality import queries as quality_queries
 from airtally.quality.arrivals import FRESHNESS_LIMIT
 from airtally.quality.reconciliation import table_sizes
@@ -217,7 +218,7 @@ def _feeds(store: Store, args: Namespace, period: Period | None = None) -> FeedR
     if args.data:
         feeds = read_feeds(store.spark, args.data)
     else:
-        feeds = windowed_run.feeds_for_period(store, period) if period else stored_feeds(store)
+        feeds = feeds_for_period(store, period) if period else stored_feeds(store)
     return without_null_ids(feeds) if args.without_null_ids else feeds
 
 

@@ -147,9 +147,10 @@ def shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return Folder(spark, path or _local_folder())
+    return Folder(spark, path or _local_folder().name)
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="airtally-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="airtally-", ignore_cleanup_errors=True)

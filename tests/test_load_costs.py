@@ -1,4 +1,4 @@
-"""A night or a stream's batch costs about the same however long the history is, and still finds an id's oldest copy."""
+"""A night or a stream's batch costs about the same however long the history is, and finds an id's oldest copy."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -6,7 +6,8 @@ from functools import partial
 from airtally.models import catalog
 from airtally.periods import ALL_TIME, Period, now
 from airtally.plans.customer_loads import apply_customer_changes
-from airtally.plans.windowed_run import WindowedRun, feeds_for_period
+from airtally.plans.window_inputs import feeds_for_period
+from airtally.plans.windowed_run import WindowedRun
 from airtally.quality.quarantine import QUARANTINE
 from airtally.session import side_by_side
 from airtally.sources.feeds import CUSTOMER_UPDATE_COLUMNS, SESSIONS, SOURCE_TABLES

@@ -8,6 +8,8 @@ import pytest
 
 from airtally.models import catalog
 from airtally.models.analytics import analytics_of_feeds
+from airtally.models.inputs import covered_period
+from airtally.models.queries import user_analytics
 from airtally.periods import Period
 from airtally.plans.bookmarks import loaded_until
 from airtally.plans.verification import stale_rows
@@ -175,9 +177,18 @@ def test_overlapping_runs_in_order_equal_one_full_build(spark, store, awkward_da
         assert_matches_sql(rows, statement(spec.name), awkward_data)
 
 
+def test_a_report_without_a_period_covers_every_day_that_was_loaded(spark, store):
+    charges = [(day, "c1", "1", None, f"{day} 00:00:00") for day in ("2020-01-01", "2031-06-13")]
+    for day, *_ in charges:
+        run_day(feeds_of(spark, charges, customers=CUSTOMER_ROWS[:1]), store, date.fromisoformat(day))
+    report = user_analytics(spark, store.folder.path)
+    assert rows_of(report) == stored(store, catalog.USER_ANALYTICS) and rows_of(report, "total_revenue") == [(2,)]
+    assert covered_period(spark, store.folder.path) == Period.of("2020-01-01", "2031-06-14")
+
+
 def test_reports_read_a_stores_staged_tables_and_need_no_raw_ones(spark, store, awkward_data):
     WindowedRun(read_feeds(spark, awkward_data), store, HISTORY).stage()
     for name in ("user_analytics", "churn_risk", "unpaid_sessions", "suspected_double_charges"):
         assert_matches_sql(QUERIES[name](spark, store.folder.path), statement(name), awkward_data)
-    may = QUERIES["agg_monthly_revenue"](spark, store.folder.path, Period.of("2026-05-01", "2026-06-01"))
+    may = QUERIES["agg_monthly_revenue"](spark, store.folder.path, period=Period.of("2026-05-01", "2026-06-01"))
     assert set(rows_of(may, "revenue_month")) == {(date(2026, 5, 1),)}
