@@ -122,10 +122,11 @@ class _Scanner:
         return sorted(chosen, key=lambda match: match.first_word)
 
     def _windows(self, passage: list[tuple[str, str]], template: int) -> Iterator[tuple[int, Match]]:
-        """From each of a template's bigrams on, the best match, with its shared bigrams less those that differ."""
+        """From each run of a template's bigrams on, the best match, with its shared bigrams less those that differ."""
         bigrams = self.bigrams[template]
         longest = int(len(bigrams) / self.min_ratio)
-        for first in (place for place, bigram in enumerate(passage) if bigram in bigrams):
+        known = [bigram in bigrams for bigram in passage]
+        for first in (place for place, (before, here) in enumerate(pairwise([False, *known])) if here and not before):
             seen, shared, best = set(), 0, (0.0, 0, 0)
             for length, bigram in enumerate(passage[first : first + longest], 1):
                 if bigram not in seen:

@@ -176,12 +176,12 @@ class _Profile:
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
     points = np.frombuffer(bytes_of(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    classes = np.bincount(points)
+    classes = np.zeros(points.max(initial=0) + 1, np.uint8)
+    classes[points] = 1
     present = np.flatnonzero(classes)
     classes[present] = [CHARACTER_CLASSES.index(_class_of(chr(point))) for point in present]
-    cells = np.repeat(np.arange(len(texts)) * len(CHARACTER_CLASSES), to_numpy(pc.utf8_length(texts)))
-    cells += classes[points]
-    return np.bincount(cells, minlength=len(texts) * len(CHARACTER_CLASSES)).reshape(len(texts), -1)
+    by_text = np.split(classes[points], np.cumsum(to_numpy(pc.utf8_length(texts)))[:-1])
+    return np.array([np.bincount(own, minlength=len(CHARACTER_CLASSES)) for own in by_text])
 
 
 def _class_of(character: str) -> str:
