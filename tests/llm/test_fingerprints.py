@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import chain, pairwise
 from math import log
 
 import pytest
@@ -38,8 +39,13 @@ def test_order_case_and_terms_outside_the_band_change_nothing(spark, lexicon):
 
 
 def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
-    one, other = CORPUS[0][1], CORPUS[1][1]
-    slight, half, whole = likenesses(spark, lexicon, one, [edited(one, 0, 10), one[:1200] + other[:1200], other])
+    """One pair's likeness is an estimate from a few dozen signatures, so many pairs are averaged."""
+    texts = [text for _, text in CORPUS[:41]]
+    variants = [(one, edited(one, 0, 10), one[:1200] + other[:1200], other) for one, other in pairwise(texts)]
+    prints = fingerprint_documents(table(spark, list(enumerate(chain(*variants)))), lexicon)
+    prints = prints.selectExpr("doc_id div 4 AS original", "doc_id % 4 AS edit", "fingerprint")
+    by_edit = prints.groupBy("original").pivot("edit", [0, 1, 2, 3]).agg(F.max("fingerprint"))
+    slight, half, whole = by_edit.agg(*(F.avg(likeness(F.col("0"), F.col(edit))) for edit in "123")).first()
     assert slight > 0.7 > half > 0.1 > whole
 
 
