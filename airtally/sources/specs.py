@@ -24,8 +24,8 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 
 def month_of(part: str) -> str:
-    """The month ``yyyy-MM`` of a part that is named after a day or a month."""
-    return part[: len("yyyy-MM")]
+    """The month ``yyyy-MM`` of a part that is named after a day or a month. The undated part stands for itself."""
+    return part if part == UNDATED else part[: len("yyyy-MM")]
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class TableSpec:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days of ``rows``, which the calendar bounds, as names of parts."""
-        return sorted(str(day or UNDATED) for (day,) in rows.select(self.day()).distinct().collect())
+        return sorted(day or UNDATED for (day,) in rows.select(self.day().cast("string")).distinct().collect())
 
     def with_columns(self, **columns: str) -> TableSpec:
         """The same table with columns added or given another type."""

@@ -167,6 +167,7 @@ def test_missing_usage_comes_from_a_line_a_mean_or_nowhere(spark):
     assert estimates == {"on the line": pytest.approx(7), "below zero": 0, "the mean": 5, "no fit": None}
 
 
+@pytest.mark.filterwarnings("ignore:nobody was active early enough")
 @pytest.mark.parametrize("model", MODELS)
 def test_models_give_complete_rows_for_odd_tiny_and_empty_tables(spark, tmp_path, awkward_data, empty_data, model):
     one_customer = write_tables(
