@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,14 @@ from airtally.folders import Scratch
 from airtally.llm.batches import Columns, with_results
 from airtally.llm.byte_bpe import decode_ids, encode_texts
 from airtally.llm.documents import in_fold, read_table, whole_text
+from airtally.llm.encoders import WordEncoder
 from airtally.llm.jaccard import near_copy_groups
 from airtally.llm.language_model import score_documents
 from airtally.llm.licenses import scan_licenses
 from airtally.llm.mixing import weigh_documents
 from airtally.llm.quality import judge_quality
 from airtally.llm.repeats import find_repeats, with_kept_bytes
-from airtally.llm.token_files import TextEncoder, read_token_files, write_token_files
+from airtally.llm.token_files import read_token_files, write_token_files
 from airtally.llm.toxicity import fit_toxicity, score_toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -31,7 +31,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance, and fate, in a sample of half the tokens with flatter source, language and topic shares."""
+    """Each document's chance and fate in a sample of half the tokens with flatter shares of sources and languages."""
     return weigh_documents(read_table(spark, data_dir).select("doc_id", "text", "source", "lang")).drop("text")
 
 
@@ -57,10 +57,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place and checksum in the corpus's token files, as read back from them."""
-    folder, encoder = Scratch(spark).path, TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
+    folder, encoder = Scratch(spark).path, WordEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     write_token_files(read_table(spark, data_dir), folder, encoder, END_ID)
-    docs = with_results(read_token_files(spark, folder), _check_ids, "ids_crc32 long", F.col("token_ids"))
-    return docs.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), "ids_crc32")
+    return read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +100,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _check_ids(batch: pa.RecordBatch) -> Columns:
-    return {"ids_crc32": [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["token_ids"]]}
-
-
 def _digest_ids(batch: pa.RecordBatch) -> Columns:
-    return {"ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch["token_ids"]]}
+    packed = (ids.values.to_numpy().astype("<u4") for ids in batch["token_ids"])
+    return {"ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed]}

@@ -5,12 +5,9 @@ and its ``n_tokens``. Every attempt of a task writes under new names, and Spark
 attempt that succeeds, so a lost executor leaves at worst a file that nothing refers to.
 """
 
-import os
-from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import cached_property, partial
-from pathlib import Path
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -20,61 +17,19 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airtally.folders import Folder
 from airtally.llm.addressable import TokenFile, encode_file
-from airtally.llm.arrays import bounds_of, bytes_of, even_slices, to_numpy
+from airtally.llm.arrays import binaries, bounds_of, even_slices, to_numpy
 from airtally.llm.batches import BATCH_BYTES, arrow_schema, bounded, per_worker, to_batch
 from airtally.llm.documents import unicode_text, written_steps
-from airtally.llm.words import Words
+from airtally.llm.encoders import TextEncoder
 from airtally.session import shuffle_partitions
 
 FILE_TOKENS = 1 << 22
 
+_FILES = "file string, n_tokens long"
 _MANIFEST = "file string, start long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, token_ids array<int>"
-_REMEMBERED_WORDS = 1 << 20
-
-
-class TextEncoder:
-    """A tokenizer in the JSON format of the tokenizers library. No special tokens are added.
-
-    ``by_word`` is for tokenizers that drop white space and never look across it, as BPE with word ends does. Each
-    distinct word is then encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    def __init__(self, tokenizer_file: str, by_word: bool = False) -> None:
-        self._definition, self._by_word = Path(tokenizer_file).read_text(encoding="utf-8"), by_word
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their bounds."""
-        if not self._by_word:
-            return _as_ids(list(self._packed_ids(texts.to_pylist())))
-        words = Words.of(texts)
-        spelled = to_numpy(words.vocabulary).tolist()
-        packed = list(map(self._known.get, spelled))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(new, self._packed_ids([spelled[index] for index in new]), strict=True):
-            packed[index] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(ids) < 100:
-                self._known[spelled[index]] = ids
-        return words.expand(*_as_ids(packed))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), 256):
-            for encoding in self._tokenizer.encode_batch_fast(texts[first : first + 256], add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
 
 
 def write_token_files(
@@ -90,18 +45,19 @@ def write_token_files(
     if (Folder(spark, folder) / "manifest").exists():
         raise FileExistsError(f"{folder} already holds token files")
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    rows = docs.select(F.col("doc_id").cast("long"), unicode_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order)
+    rows = rows.sortWithinPartitions(*order).select("doc_id", unicode_text())
     write = partial(
         _write_files,
         folder=folder,
         encoder=per_worker(spark, encoder),
         end_id=end_id,
         file_tokens=file_tokens,
-        schema=arrow_schema(rows, "file string, n_tokens long"),
+        schema=arrow_schema(rows, _FILES),
     )
     with written_steps(spark) as scratch:
-        files = rows.mapInArrow(write, "file string, n_tokens long")
-        files = scratch.keep(files.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+        places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        files = scratch.keep(rows.mapInArrow(write, _FILES).withColumns(places))
         parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
         parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("base"))
         stop = F.col("base") + F.sum("n_tokens").over(Window.partitionBy("part").orderBy("place"))
@@ -109,20 +65,24 @@ def write_token_files(
         manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written document's ``doc_id``, ``token_ids`` and ``start``, the number of ids before it in the corpus."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each written document's ``doc_id``, ``token_ids`` and ``start``, the number of ids before it in the corpus.
+
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+    """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    schema = arrow_schema(manifest, _DOCUMENTS)
+    columns = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+    schema = arrow_schema(manifest, columns)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with _opened(folder, entry["file"]) as file:
                 doc_ids, bounds, ids = file.doc_ids(), file.bounds(), file.ids()
-            lists = pa.LargeListArray.from_arrays(bounds, ids.view(np.int32))
+            lists = binaries(ids, bounds * ids.itemsize) if packed else pa.LargeListArray.from_arrays(bounds, ids)
             docs = to_batch({"doc_id": doc_ids, "start": entry["start"] + bounds[:-1], "token_ids": lists}, schema)
             yield from (docs[rows] for rows in even_slices(np.diff(bounds) * ids.itemsize, BATCH_BYTES))
 
-    return manifest.repartition(shuffle_partitions(spark), "file").mapInArrow(read, _DOCUMENTS)
+    return manifest.repartition(shuffle_partitions(spark), "file").mapInArrow(read, columns)
 
 
 class TokenCorpus:
@@ -145,15 +105,11 @@ class TokenCorpus:
         ids, files = np.empty(len(positions), np.uint32), np.searchsorted(self._bounds, positions, "right") - 1
         for index in np.unique(files):
             with _opened(self._folder, self._files[index]) as file:
-                ids[files == index] = [file[place] for place in (positions[files == index] - self._bounds[index]).tolist()]
+                places = positions[files == index] - self._bounds[index]
+                ids[files == index] = [file[place] for place in places.tolist()]
         return ids
 
 
-def _as_ids(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = bytes_of(pa.array(packed, pa.large_binary()))
-    return data.view(np.uint32), bounds // 4
-
-
 def _write_files(
     batches: Iterable[pa.RecordBatch], folder: str, encoder: Broadcast, end_id: int, file_tokens: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

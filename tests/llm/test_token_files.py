@@ -11,14 +11,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airtally.llm.addressable import TokenFile, encode_file
+from airtally.llm.encoders import TextEncoder, WordEncoder
 from airtally.llm.queries import WORD_TOKENIZER, token_file_round_trip, tokenizer_file
-from airtally.llm.token_files import TextEncoder, TokenCorpus, read_token_files, write_token_files
+from airtally.llm.token_files import TokenCorpus, read_token_files, write_token_files
 from tests.llm.corpora import odd_rows, prose, table, unordered, with_clashes
 
+PIECES = [*"aSΣİÉ's1~ \n\x0b\x1c\x85\u00a0\u0301.,漢😀", " Word", " It'S. ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
+    return WordEncoder(tokenizer_file(WORD_TOKENIZER))
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +48,8 @@ def test_skewed_ids_take_less_than_two_bytes_each():
     assert sum(map(len, encode_file(np.ma.array([7]), np.array([0, len(ids)]), ids))) < 1.8 * len(ids)
 
 
-@settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"aSΣİ's1 \n\x0b\x1c\x85 ́.é漢😀", "<|endoftext|>"]), max_size=30).map("".join))
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, encode_whole, text):
     assert encoder.encode(pa.array([text]))[0].tolist() == encode_whole(text)
 
