@@ -46,18 +46,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, max_anchor_bytes:
     Texts shorter than a window, null ones included, have no spans. ``max_anchor_bytes`` bounds the text that is sorted
     for one anchor, and has no effect on the result.
     """
-    if not 2 <= window <= max_anchor_bytes <= MAX_ANCHOR_BYTES:
-        raise ValueError(f"expected 2 <= window <= max_anchor_bytes <= {MAX_ANCHOR_BYTES}")
-    anchor_lengths = sorted({max(1, window * tenths // 10) for tenths in (2, 6, 9, 10)})
-    texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
-    with written_steps(docs.sparkSession) as scratch:
-        covered = _covered(texts, window, anchor_lengths, max_anchor_bytes, scratch)
-        by_text = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-        spans = materialize(map_batches(by_text, _merge_spans, f"key binary, spans {_SPANS}"))
-
-    key, found = spare_name(), spare_name()
-    joined = docs.withColumn(key, row_key()).join(spans.toDF(key, found), key, "left")
-    return joined.withColumn("repeated_spans", F.coalesce(found, F.array().cast(_SPANS))).drop(key, found)
+    return _with_spans(docs, "repeated_spans", window, max_anchor_bytes)
 
 
 def with_kept_bytes(docs: DataFrame) -> DataFrame:
@@ -79,8 +68,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Columns:
         return {"text": ["".join(part.decode(errors="ignore") for part in parts) for parts in _kept_parts(batch)]}
 
-    found = find_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), window)
-    rows = with_results(found, cut, "text string", whole_text(), F.col("repeated_spans"))
+    spans = spare_name()
+    found = _with_spans(docs, spans, window, MAX_ANCHOR_BYTES)
+    found = found.select(F.struct("*").dropFields(spans).alias("row"), F.col(spans).alias("repeated_spans"))
+    rows = with_results(found, cut, "text string", whole_text("row.text"), F.col("repeated_spans"))
     untouched, changed = F.size("repeated_spans") == 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -88,6 +79,26 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     return rows.select(F.when(untouched, F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
+def _with_spans(docs: DataFrame, name: str, window: int, max_anchor_bytes: int) -> DataFrame:
+    if not 2 <= window <= max_anchor_bytes <= MAX_ANCHOR_BYTES:
+        raise ValueError(f"expected 2 <= window <= max_anchor_bytes <= {MAX_ANCHOR_BYTES}")
+    anchor_lengths = sorted({max(1, window * tenths // 10) for tenths in (2, 6, 9, 10)})
+    texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
+    with written_steps(docs.sparkSession) as scratch:
+        covered = _covered(texts, window, anchor_lengths, max_anchor_bytes, scratch)
+        by_text = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+        spans = materialize(map_batches(by_text, _merge_spans, f"key binary, spans {_SPANS}"))
+
+    key, found = spare_name(), spare_name()
+    joined = docs.withColumn(key, row_key()).join(_never_broadcast(spans.toDF(key, found)), key, "left")
+    return joined.withColumn(name, F.coalesce(found, F.array().cast(_SPANS))).drop(key, found)
+
+
+def _never_broadcast(per_text: DataFrame) -> DataFrame:
+    """Lists per text grow with the corpus, and the size of their compressed files bounds nothing in memory."""
+    return per_text.hint("merge")
+
+
 def _covered(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], max_anchor_bytes: int, scratch: Scratch
 ) -> DataFrame:
@@ -123,7 +134,7 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_length: int, scratch: S
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("places"))
         )
-        pieces = map_batches(texts.join(wanted, "key"), _copy_pieces, _PIECES)
+        pieces = map_batches(texts.join(_never_broadcast(wanted), "key"), _copy_pieces, _PIECES)
         return scratch.keep(pieces.withColumn("piece", digest(F.col("text"))))
 
 
