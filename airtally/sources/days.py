@@ -38,6 +38,6 @@ def rewrite_days(
     stored, touched = set(table.parts()), Counter(map(month_of, days))
     newest = max(set(days) - {UNDATED}, default=None)
     recent = recent_months(date.fromisoformat(newest)) if newest else set()
-    daily = {month for month, count in touched.items() if month in recent or count < _MOST_OF_A_MONTH}
+    daily = {month for month, count in touched.items() if month in recent - stored or count < _MOST_OF_A_MONTH}
     parts = {day if month_of(day) in daily - stored else month_of(day) for day in days}
     table.overwrite(rows_for(parts), parts, batch_id, daily)
