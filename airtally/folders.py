@@ -105,7 +105,7 @@ class Scratch(OwnFolder):
     """A new folder in the cluster's shared checkpoint folder. As a context manager it is removed on exit."""
 
     def __init__(self, spark: SparkSession) -> None:
-        scope = spark.conf.get(_SCOPE_SETTING, None)
+        scope = spark.sparkContext.getLocalProperty(_SCOPE_SETTING)
         super().__init__(Folder(spark, scope) if scope else shared_folder(spark), "airtally")
 
     def __enter__(self) -> Scratch:
@@ -131,14 +131,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the session's scratch files into one new folder, and remove it at the end. Use lazy results before then."""
-    outer = spark.conf.get(_SCOPE_SETTING, "")
+    """Put scratch files into one new folder, and remove it at the end. Use lazy results before then.
+
+    It covers this thread and the steps that it starts side by side, but not other users of the session.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_SETTING)
     with Scratch(spark) as scope:
-        spark.conf.set(_SCOPE_SETTING, scope.path)
+        context.setLocalProperty(_SCOPE_SETTING, scope.path)
         try:
             yield
         finally:
-            spark.conf.set(_SCOPE_SETTING, outer)
+            context.setLocalProperty(_SCOPE_SETTING, outer)
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -1,12 +1,14 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from airtally.folders import Folder, Scratch, shared_folder
+from airtally.folders import Folder, Scratch, scratch_scope, shared_folder
 from airtally.operators.constraints import Constraints
 from airtally.periods import Period
+from airtally.session import side_by_side
 from airtally.sources.specs import TableSpec
 from airtally.sources.tables import Store
 from tests.building import frame
@@ -145,6 +147,15 @@ def test_scratch_lies_in_the_checkpoint_folder_and_is_removed_alone(spark):
     assert shared.exists() and not Path(scratch.path).exists()
 
 
+def test_a_scope_covers_its_own_steps_but_not_another_thread_of_the_session(spark):
+    def new_path():
+        return Path(Scratch(spark).path)
+
+    with ThreadPoolExecutor(1) as other_user, scratch_scope(spark):
+        own, theirs = side_by_side(spark, new_path, new_path), other_user.submit(new_path).result()
+    assert own[0].parent == own[1].parent and own[0].parent.parent == theirs.parent == new_path().parent
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
