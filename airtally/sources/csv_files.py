@@ -1,6 +1,6 @@
 """Headered CSV feeds: reading them by column position, writing them, and loading them into the source tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,18 +42,27 @@ def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """``read_csv`` for several paths, with the ``file`` that each row comes from.
+    """``read_csv`` for several paths, with the ``file`` that each row comes from."""
+    return with_typed_measure(read_records(spark, paths, dict.fromkeys(feed.columns, "string")), feed)
+
+
+def read_records(
+    spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str], skip_blank_lines: bool = False
+) -> DataFrame:
+    """The ``columns`` of every record in headered CSV files, and the ``file`` that it comes from.
 
     However large a file is, it is split between tasks. Spark's reader can do that only if every line is a record, which
     a first pass finds out. Otherwise the records are put together from their lines.
     """
     lines = size_shuffles_for(spark.read.text(list(paths)))
     if lines.where(has_open_quote() | (F.trim("value") == "")).isEmpty():
-        rows = spark.read.csv(list(paths), text_schema(feed), **READ_OPTIONS)
-        return with_typed_measure(rows.withColumn("file", F.col("_metadata.file_path")), feed)
-    records = whole_records(spark.read.text(list(paths), lineSep="\n"), len(feed.columns))
-    fields = F.from_csv("record", text_schema(feed), {**READ_OPTIONS, "header": "false"})
-    return with_typed_measure(records.select(F.inline(F.array(fields)), "file"), feed)
+        rows = spark.read.csv(list(paths), ddl(columns), **READ_OPTIONS)
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+    records = whole_records(spark.read.text(list(paths), lineSep="\n"), len(columns))
+    if skip_blank_lines:
+        records = records.where(F.trim("record") != "")
+    fields = F.from_csv("record", ddl(columns), {**READ_OPTIONS, "header": "false"})
+    return records.select(F.inline(F.array(fields)), "file")
 
 
 def write_csv(rows: DataFrame, path: str, feed: Feed, *folder_columns: str) -> None:

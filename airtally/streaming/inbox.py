@@ -1,34 +1,41 @@
 """Arriving files as streams, and applying each of their batches to a store."""
 
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.folders import scratch_scope
 from airtally.operators.unions import union_all
-from airtally.sources.csv_files import READ_OPTIONS, text_schema, with_typed_measure
+from airtally.sources.csv_files import READ_OPTIONS, read_records, text_schema, with_typed_measure
 from airtally.sources.feeds import CUSTOMER_UPDATE_COLUMNS, CUSTOMERS, Feed, FeedRows
 from airtally.sources.specs import ddl
 from airtally.sources.tables import Store
 
 _CUSTOMER_UPDATES = "src_customer_updates"
 
+# The tables with free text, whose CSV values may span lines.
+_FREE_TEXT = {CUSTOMERS.table: CUSTOMERS.columns, _CUSTOMER_UPDATES: CUSTOMER_UPDATE_COLUMNS}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder with one subfolder of arriving ``parquet`` or ``csv`` files per raw table, named like the table.
 
-    A large file is split between tasks, unless it is a CSV file of one of the ``multiline_tables``. Only there may a
-    value contain a line break; elsewhere that fails the batch.
+    A large file is split between tasks. In CSV files of facts, a value with a line break fails the batch. Those of
+    customers and their changes may have such values, which Spark's own stream reads only with one task per file. So
+    their stream just lists the files, and ``apply_batches`` or ``rows_of_feed`` reads the rows of each batch.
     """
 
     spark: SparkSession
     location: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
-    multiline_tables: Collection[str] = (CUSTOMERS.table, _CUSTOMER_UPDATES)
 
     def folder(self, table: str) -> str:
         """Where the files of a raw table arrive."""
@@ -37,19 +44,27 @@ class Inbox:
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's rows with ``ingested_at``, which for CSV is the time that the file was written."""
         if self.file_format != "csv":
-            return self._read(feed.table, ddl(feed.landed_columns))
-        rows = self._read(feed.table, text_schema(feed))
+            return self._read(feed.table, self.file_format, ddl(feed.landed_columns))
+        if feed.table in _FREE_TEXT:
+            return self._list(feed.table)
+        rows = self._read(feed.table, "csv", text_schema(feed), **READ_OPTIONS)
         return with_typed_measure(rows.withColumn("ingested_at", F.col("_metadata.file_modification_time")), feed)
 
     def customer_updates(self) -> DataFrame:
         """The customer system's change log."""
-        return self._read(_CUSTOMER_UPDATES, ddl(CUSTOMER_UPDATE_COLUMNS))
+        if self.file_format == "csv":
+            return self._list(_CUSTOMER_UPDATES)
+        return self._read(_CUSTOMER_UPDATES, self.file_format, ddl(CUSTOMER_UPDATE_COLUMNS))
+
+    def _list(self, table: str) -> DataFrame:
+        """One row per arriving file, in a column named like the table. No content is read."""
+        listed = F.struct("path", F.col("_metadata.file_path").alias("file"), "modificationTime")
+        return self._read(table, "binaryFile", _BINARY_FILE).select(listed.alias(table))
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        options = {**READ_OPTIONS, "multiLine": table in self.multiline_tables} if self.file_format == "csv" else {}
+    def _read(self, table: str, file_format: str, schema: str, **options: str) -> DataFrame:
         if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
-        return self.spark.readStream.load(self.folder(table), self.file_format, schema, **options)
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
+        return self.spark.readStream.load(self.folder(table), file_format, schema, **options)
 
 
 def apply_batches(
@@ -59,21 +74,43 @@ def apply_batches(
 
     The checkpoint lies in the store, so that batch numbers always belong to the tables beside it. After a failure the
     last batch comes again under the same number, and ``apply`` must then change nothing twice. Of an aggregate, a batch
-    holds the groups that it changed.
+    holds the groups that it changed. A batch's scratch files are removed when it ends.
     """
+
+    def apply_to_rows(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            apply(_listed_rows(batch, *batch.columns) if _lists_files(batch) else batch, batch_id)
+
     checkpoints = store.folder / "checkpoints"
     if others := set(checkpoints.names()) - {name}:
         raise ValueError(f"{store.folder.path} belongs to the stream {min(others)}; give {name} a store of its own")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", (checkpoints / name).path)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(apply).start()
+    return triggered.foreachBatch(apply_to_rows).start()
 
 
 def mix_feeds(streams: FeedRows) -> DataFrame:
     """Several feeds as one stream, so that the tables they share have a single writer."""
-    return union_all(rows.select(F.lit(feed.name).alias("source"), *feed.columns) for feed, rows in streams.items())
+    return union_all(
+        rows.select(F.lit(feed.name).alias("source"), *(rows.columns if _lists_files(rows) else feed.columns))
+        for feed, rows in streams.items()
+    )
 
 
 def rows_of_feed(mixed: DataFrame, feed: Feed) -> DataFrame:
     """One feed's rows in a batch of ``mix_feeds``."""
-    return mixed.where(F.col("source") == feed.name).select(*feed.columns)
+    own = mixed.where(F.col("source") == feed.name)
+    return (_listed_rows(own, feed.table) if feed.table in own.columns else own).select(*feed.columns)
+
+
+def _lists_files(stream: DataFrame) -> bool:
+    return any(stream.columns == [table] for table in _FREE_TEXT)
+
+
+def _listed_rows(batch: DataFrame, table: str) -> DataFrame:
+    """The rows of the CSV files that a batch lists. The list is no longer than the one that the stream itself holds."""
+    files = batch.select(f"{table}.*").dropna().toArrow()
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in files["path"].to_pylist()]
+    rows = read_records(batch.sparkSession, paths, _FREE_TEXT[table], skip_blank_lines=True)
+    landings = batch.sparkSession.createDataFrame(files.drop_columns("path")).toDF("file", "ingested_at")
+    return rows.join(F.broadcast(landings), "file", "left").drop("file")

@@ -98,10 +98,11 @@ def _load_customers_and_quarantine(store: Store, period: Period, batch: DataFram
     run_time = now()
     with Scratch(store.spark) as scratch:
         others = scratch.keep(batch.where(BILLING.lacks_id() & SESSIONS.lacks_id()))
-        findings = union_all(find_null_ids(rows_of_feed(others, feed), feed) for feed in FEEDS)
+        by_feed = {feed: rows_of_feed(others, feed) for feed in FEEDS}
+        findings = union_all(find_null_ids(rows, feed) for feed, rows in by_feed.items())
         if not findings.isEmpty():
             quarantine(store, findings, f"warehouse/{batch_id}", run_time)
-        stage_customer_batch(store, rows_of_feed(others, CUSTOMERS), period, batch_id, run_time)
+        stage_customer_batch(store, by_feed[CUSTOMERS], period, batch_id, run_time)
 
 
 def _load_facts(store: Store, all_facts: Sequence[FactTables], period: Period, batch: DataFrame, batch_id: int) -> None:

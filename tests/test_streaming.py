@@ -229,25 +229,67 @@ def test_a_flood_of_one_report_is_reduced_before_the_shuffle_and_counts_once(spa
     assert "partial_min" in query._jsq.explainInternal(False).partition("Exchange")[2]
 
 
-def test_an_arriving_csv_file_is_split_between_tasks_unless_its_values_may_span_lines(many_tasks, tmp_path):
+@pytest.fixture
+def csv_inbox(many_tasks, tmp_path):
+    """An inbox whose files are split every 200 bytes."""
     many_tasks.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    return Inbox(many_tasks, str(tmp_path / "inbox"), "csv")
+
+
+def deliver_csv(inbox, table, name, records):
+    Path(inbox.folder(table)).mkdir(parents=True, exist_ok=True)
+    Path(inbox.folder(table), name).write_text("\n".join(["a,b,c,d,e", *records]))
 
-    def arrived(name, feed, records):
-        inbox, rows = Inbox(many_tasks, str(tmp_path / name), "csv"), []
-        Path(inbox.folder(feed.table)).mkdir(parents=True)
-        Path(inbox.folder(feed.table), "1.csv").write_text("\n".join(["a,b,c,d,e", *records]))
 
-        def note(batch, _batch_id):
-            rows.extend(rows_of(batch.select(*list(feed.columns)[:2], F.spark_partition_id())))
+def arrived(inbox, feed):
+    """The first two columns of the rows that are new in the inbox, with the task that read each."""
+    rows = []
 
-        apply_batches(inbox.feed(feed), Store(many_tasks, inbox.location), name, note, None).awaitTermination()
-        return rows
+    def note(batch, _batch_id):
+        stamped = batch.dropna(subset="ingested_at")
+        rows.extend(rows_of(stamped.select(*list(feed.columns)[:2], F.spark_partition_id())))
 
-    billing = arrived("split", BILLING, [f"t{number:02d},c1,1.00,NGN,2024-01-01 00:00:00" for number in range(50)])
+    apply_batches(inbox.feed(feed), Store(inbox.spark, inbox.location), "noted", note, None).awaitTermination()
+    return rows
+
+
+def test_an_arriving_csv_file_of_facts_is_split_between_tasks_and_may_not_have_line_breaks(csv_inbox):
+    charges = [f"t{number:02d},c1,1.00,NGN,2024-01-01 00:00:00" for number in range(50)]
+    deliver_csv(csv_inbox, BILLING.table, "1.csv", charges)
+    billing = arrived(csv_inbox, BILLING)
     assert len(billing) == 50 and len({task for *_, task in billing}) > 5
-    assert arrived("whole", CUSTOMERS, ['c1,"two\nlines",,,']) == [("c1", "two\nlines", 0)]
+
+    deliver_csv(csv_inbox, BILLING.table, "2.csv", ['t1,"two\nlines",1.00,,'])
     with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
-        arrived("refused", BILLING, ['t1,"two\nlines",1.00,,'])
+        arrived(csv_inbox, BILLING)
+
+
+def test_an_arriving_csv_file_of_customers_is_split_between_tasks_although_values_span_lines(csv_inbox):
+    shared = Path(csv_inbox.spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    names = {f"c{number:02d}": "two\n\nlines" if number % 3 else "one line" for number in range(60)}
+    records = [f'{customer},"{name}",,,' for customer, name in names.items()]
+    deliver_csv(csv_inbox, CUSTOMERS.table, "part [1] of 50%.csv", [*records[:30], "", *records[30:]])
+    rows = arrived(csv_inbox, CUSTOMERS)
+    assert [row[:2] for row in rows] == list(names.items()) and len({task for *_, task in rows}) > 5
+    assert set(shared.iterdir()) == before
+
+    deliver_csv(csv_inbox, CUSTOMERS.table, "2.csv", ["c60,plain,,,"])
+    assert arrived(csv_inbox, CUSTOMERS) == [("c60", "plain", 0)]
+    Path(csv_inbox.folder(CUSTOMERS.table), "empty.csv").touch()
+    assert arrived(csv_inbox, CUSTOMERS) == []
+    deliver_csv(csv_inbox, CUSTOMERS.table, "3.csv", ["c61,fine,,,", 'c62,"never closed,,,'])
+    with pytest.raises(StreamingQueryException, match="3.csv, line 3"):
+        arrived(csv_inbox, CUSTOMERS)
+
+
+def test_a_change_log_arrives_as_csv(csv_inbox, empty_data, tmp_path):
+    store = Store(csv_inbox.spark, str(tmp_path / "store"))
+    changes = ['10,update,c1,"ada\nobi",,,,2024-01-02T00:00:00Z', "9,insert,c1,ada,,,,2024-01-01T00:00:00Z"]
+    deliver_csv(csv_inbox, "src_customer_updates", "1.csv", changes)
+    nobody = read_staged(store.spark, empty_data, CUSTOMERS)
+    customers.start_customer_updates(csv_inbox.customer_updates(), nobody, store).awaitTermination()
+    assert rows_of(current_customers(store), "customer_id", "customer_name") == [("c1", "Ada\nObi")]
 
 
 def test_a_second_stream_cannot_use_the_same_store(deliveries):
