@@ -1,12 +1,16 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables.
+As a job that can be restarted: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.folders import Scratch, scratch_scope
+from airtally.folders import Folder, OwnFolder, Scratch, scratch_scope
 from airtally.llm.byte_bpe import decode_ids, encode_texts
 from airtally.llm.documents import read_table, unicode_text
 from airtally.llm.jaccard import drop_near_copies
@@ -14,6 +18,7 @@ from airtally.llm.mixing import mix_documents
 from airtally.llm.quality import drop_low_quality
 from airtally.llm.queries import RANK_FILE, tokenizer_file
 from airtally.llm.repeats import remove_repeats
+from airtally.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = output
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result as ``<output>/<stage>.parquet``, and return them all by name.
+
+    A result appears only once it is whole, and a stage whose result is there is not run again. So a job that stopped
+    goes on where it was, and other input needs another ``output``.
+    """
+    folder, docs, results = Folder(spark, output), read_table(spark, data_dir), {}
+    for name, stage in STAGES:
+        target = folder / f"{name}.parquet"
+        if not target.exists():
+            draft = OwnFolder(folder, "_draft")
+            try:
+                with scratch_scope(spark):
+                    stage(spark, docs, data_dir).write.parquet(draft.path)
+                draft.move_to(target)
+            finally:
+                draft.remove()
+        docs = results[name] = read_table(spark, output, name)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' results")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, kept in run_into(spark, args.tables, args.output).items():
+        print(f"{name}: {kept.count():,} documents")
+
+
+if __name__ == "__main__":
+    main()
