@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airtally.folders import materialize
@@ -43,3 +44,26 @@ def test_a_run_encodes_about_half_of_the_cleaned_documents_and_leaves_only_its_r
 def test_a_run_over_no_documents(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    started, broken = [], {"second"}
+
+    def stage(name, condition):
+        def apply(_spark, docs, _data_dir):
+            started.append(name)
+            return docs.where(F.raise_error("the cluster went away").cast("boolean") if name in broken else condition)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id < 30"), stage("second", "doc_id >= 10")])
+    table(spark, list(CLEAN.items())).write.parquet(str(tmp_path / "documents.parquet"))
+    output = tmp_path / "output"
+    with pytest.raises(Exception, match="the cluster went away"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(output))
+    assert [path.name for path in output.iterdir()] == ["first.parquet"]
+
+    broken.clear()
+    corpus_pipeline.main([str(tmp_path), str(output)])
+    assert started == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines() == ["first: 30 documents", "second: 20 documents"]
