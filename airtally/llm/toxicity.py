@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import warnings
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +18,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import distinct_pairs, owners, to_numpy
+from airtally.folders import scratch_scope
+from airtally.llm.arrays import bounds_of, distinct_pairs, owners, ranges, to_numpy
 from airtally.llm.batches import Columns, map_batches, with_results
 from airtally.llm.documents import unicode_text, written_steps
+from airtally.llm.jaccard import near_copy_groups
 from airtally.llm.toxic_grammar import INSULTS, clause_tokens, find_matches, stems_of
 from airtally.llm.words import Words
 
 MAX_EXAMPLES = 40_000
 
-# Of the stems that are most typical of toxic examples, at most this many join the lexicon.
-MAX_CANDIDATES, MAX_LEARNED = 4000, 200
-MIN_SUPPORT = 2.0
+# Every stem that keeps this many toxic examples, and more than this gain, joins the lexicon.
+MIN_SUPPORT, MIN_GAIN = 2.0, 1.0
 
 # What is assumed before any label is seen: abuse is rare, and one plain insult or threat is enough.
 PRIOR_BASE, PRIOR_SEVERITY, PRIOR_DEVIATION = -4.0, 7.0, 1.5
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 24)
 _SCORES = "score double, toxic_clauses array<struct<clause: string, score: double>>"
+_STEM_COUNTS = "stem string, holders array<int>, clean long"
+_DESCRIPTIONS = "toxic boolean, length double, terms array<int>, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,30 @@ class ToxicityModel:
     per_length: float = 0.0
 
 
+@dataclass(frozen=True)
+class _Sparse:
+    """A matrix by its filled cells, of which its last row and its last column have at least one."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns])
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn further insults, in any language, and all severities from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` labelled texts are used, chosen by hash. Labels with a null are ignored, equal texts count
-    once, and where labels disagree the text is toxic. Without both kinds of example the default model is returned,
-    with a warning.
+    once, and where their labels disagree the text is toxic. Near copies with the same label count once too. Any number
+    of stems may be learned. Without both kinds of example the default model is returned, with a warning.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    with written_steps(docs.sparkSession) as scratch:
+    with scratch_scope(docs.sparkSession), written_steps(docs.sparkSession) as scratch:
         chosen = scratch.keep(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
         examples = docs.select("doc_id", unicode_text()).join(F.broadcast(chosen), "doc_id")
         examples = scratch.keep(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
@@ -64,18 +81,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         last = examples.select(F.xxhash64("text").alias("draw")).orderBy("draw").limit(max_examples).agg(F.max("draw"))
         examples = examples.where(F.xxhash64("text") <= F.lit(last.first()[0]))
 
-        n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        if not n_toxic or not n_clean:
+        if examples.select("toxic").distinct().count() < 2:
             warnings.warn("the labels lack toxic or clean examples, so the default model is used", stacklevel=2)
             return ToxicityModel()
-        insults = (*ToxicityModel.insults, *_learn_insults(examples, n_toxic, n_clean))
-        describe = partial(_describe, insults=insults)
-        table = map_batches(examples, describe, "toxic boolean, length double, weights array<float>").toArrow()
-
-    weights = to_numpy(table["weights"].combine_chunks().flatten()).reshape(len(table), -1)
-    features = np.column_stack([weights, np.ones(len(table)), table["length"].to_numpy()])
-    is_toxic = table["toxic"].to_numpy()
-    prior = np.append(_log_lifts(weights > 0, is_toxic), [PRIOR_BASE, 0])
+        examples = scratch.keep(_without_near_copies(examples))
+        learned, copies = _learn_insults(examples)
+        # Loose copies distort the odds and the severities too, so all is counted again without them.
+        while len(copies):
+            surplus = docs.sparkSession.createDataFrame(pa.table({"doc_id": copies}))
+            examples = examples.join(F.broadcast(surplus), "doc_id", "left_anti")
+            learned, copies = _learn_insults(examples)
+        insults = (*ToxicityModel.insults, *learned)
+        table = map_batches(examples, partial(_describe, insults=insults), _DESCRIPTIONS).toArrow()
+
+    is_toxic, everyone, n_terms = table["toxic"].to_numpy(), np.arange(len(table)), len(insults) + 1
+    (rows, terms), (_, weights) = _elements(table["terms"]), _elements(table["weights"])
+    features = _Sparse(
+        np.concatenate([rows, everyone, everyone]),
+        np.concatenate([terms, np.repeat([n_terms, n_terms + 1], len(table))]),
+        np.concatenate([weights, np.ones(len(table)), table["length"].to_numpy()]),
+    )
+    prior = np.append(_log_lifts(rows, terms, n_terms, is_toxic), [PRIOR_BASE, 0])
     prior[: len(INSULTS)] = prior[len(insults)] = PRIOR_SEVERITY
     *severities, base, per_length = _logistic_fit(features, is_toxic, prior).tolist()
     return ToxicityModel(insults, tuple(max(severity, 0.0) for severity in severities), base, min(per_length, 0.0))
@@ -106,9 +132,11 @@ def _describe(examples: pa.RecordBatch, insults: Sequence[str]) -> Columns:
     """Each example's summed grammar weights by term, in which its log-odds are linear."""
     tokens = clause_tokens(examples["text"])
     matches, n_terms = find_matches(tokens, insults), len(insults) + 1
-    sums = np.bincount(matches.rows * n_terms + matches.terms, matches.weights, len(examples) * n_terms)
-    weights = pa.FixedSizeListArray.from_arrays(sums.astype(np.float32), n_terms)
-    return {"toxic": examples["toxic"], "length": _length(tokens), "weights": weights}
+    cells, places = np.unique(matches.rows * n_terms + matches.terms, return_inverse=True)
+    bounds = bounds_of(np.bincount(cells // n_terms, minlength=len(examples)))
+    terms = pa.ListArray.from_arrays(bounds, cells % n_terms)
+    weights = pa.ListArray.from_arrays(bounds, np.bincount(places, matches.weights).astype(np.float32))
+    return {"toxic": examples["toxic"], "length": _length(tokens), "terms": terms, "weights": weights}
 
 
 def _length(tokens: Words) -> np.ndarray:
@@ -116,45 +144,78 @@ def _length(tokens: Words) -> np.ndarray:
     return np.log1p(np.diff(tokens.bounds) / 1000)
 
 
-def _learn_insults(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-    """The stems to add to the lexicon. Spark counts all stems, and a bit per example and candidate is collected."""
-    counts = map_batches(examples, _count_stems, "stem string, toxic long, clean long").groupBy("stem").sum()
-    toxic, clean = F.col("sum(toxic)"), F.col("sum(clean)")
-    typical = counts.where(toxic >= MIN_SUPPORT).orderBy(_gain(toxic, clean, n_toxic / n_clean).desc(), "stem")
-    stems = sorted((row.stem for row in typical.take(MAX_CANDIDATES)), key=lambda stem: (-len(stem), stem))
-    table = map_batches(examples, partial(_mark_stems, stems=stems), "toxic boolean, marks binary").toArrow()
-    marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(table), -1)
-    picked = (stems[index] for index in _pick_stems(marks, len(stems), table["toxic"].to_numpy()))
-    return [stem for stem in islice(picked, MAX_LEARNED) if stem not in ToxicityModel.insults]
+def _elements(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of each element of a column of lists."""
+    return owners(bounds_of(pc.list_value_length(lists).to_numpy())), pc.list_flatten(lists).to_numpy()
 
 
-def _pick_stems(marks: np.ndarray, n_stems: int, is_toxic: np.ndarray) -> Iterator[int]:
-    """One after another, the stem that best tells apart the toxic examples, which count less the more picks they have.
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One of the distinct texts for each group of near copies and label, with its hash as ``doc_id``.
 
-    If very many stems mark the same few examples, those are near copies of one text, and then count as one.
+    An added insult may be all that sets a toxic text apart from a clean one, so a group keeps an example of each kind.
     """
+    named = examples.withColumn("doc_id", F.xxhash64("text"))
+    grouped = near_copy_groups(named).join(F.broadcast(named.select("doc_id", "toxic")), "doc_id")
+    leaders = grouped.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return named.join(F.broadcast(leaders.select("doc_id")), "doc_id", "left_semi")
 
-    def holders(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        parts = np.array_split(np.flatnonzero(rows), rows.sum() // 1000 + 1)
-        return sum(weights[part] @ np.unpackbits(marks[part], axis=1, count=n_stems) for part in parts)
 
-    ones, weights, odds = np.ones(len(marks)), np.ones(len(marks)), is_toxic.sum() / (~is_toxic).sum()
-    toxic, clean, support = holders(is_toxic, ones), holders(~is_toxic, ones), holders(is_toxic, weights)
-    while (gains := np.where(support >= MIN_SUPPORT, _gain(support, clean, odds), 0)).max(initial=0) > 1:
-        best = gains.argmax()
-        marked = is_toxic & (marks[:, best // 8] >> (7 - best % 8) & 1).astype(bool)
-        twins = holders(marked, ones) >= 0.8 * np.maximum(toxic, toxic[best])
-        twins &= clean <= clean[best] + toxic[best]
-        copies = twins.sum() > 3 * len(_STEM_LENGTHS)
-        lost = weights * marked * (1 - 1 / marked.sum() if copies else 0.5)
-        support, weights = np.where(twins, 0, support - holders(marked, lost)), weights - lost
-        if not copies:
-            yield best
+def _learn_insults(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The stems to add to the lexicon, and the ids of the examples that turned out to be loose copies of another.
 
+    Spark counts all stems, and each candidate's toxic examples are collected. A gain only falls as stems are picked, so
+    the candidates are exactly the stems that have enough at the start.
+    """
+    toxic_ids = np.sort(examples.where("toxic").select("doc_id").toArrow()["doc_id"].to_numpy())
+    odds = len(toxic_ids) / examples.where(~F.col("toxic")).count()
+    counts = map_batches(examples, partial(_count_stems, toxic_ids=toxic_ids), _STEM_COUNTS).groupBy("stem")
+    counts = counts.agg(F.flatten(F.collect_list("holders")).alias("holders"), F.sum("clean").alias("clean"))
+    toxic = F.size("holders")
+    table = counts.where((toxic >= MIN_SUPPORT) & (_gain(toxic, F.col("clean"), odds) > MIN_GAIN)).toArrow()
+    table = table.append_column("length", pc.utf8_length(table["stem"]))
+    table = table.sort_by([("length", "descending"), ("stem", "ascending")])
+    picked, copies = _pick_stems(*_elements(table["holders"]), table["clean"].to_numpy(), odds)
+    stems = (table["stem"][index].as_py() for index in picked)
+    return [stem for stem in stems if stem not in ToxicityModel.insults], toxic_ids[copies]
+
+
+def _pick_stems(stems: np.ndarray, rows: np.ndarray, clean: np.ndarray, odds: float) -> tuple[list[int], np.ndarray]:
+    """One after another, the stem that best tells apart the toxic examples, which count less the more picks they have.
 
-def _log_lifts(matched: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    ``stems``, in order, and ``rows`` pair each stem with its toxic examples. If very many stems mark the same examples,
+    those that have most of these stems are loose copies of one text. One counts, and the others are returned as well.
+    """
+    by_row, sizes = stems[np.argsort(rows)], np.bincount(rows)
+    starts, weights = bounds_of(sizes), np.ones(len(sizes))
+    toxic = np.bincount(stems, minlength=len(clean))
+    support, picked, is_copy = toxic.astype(float), [], np.zeros(len(sizes), bool)
+    while (gains := np.where(support >= MIN_SUPPORT, _gain(support, clean, odds), 0)).max(initial=0) > MIN_GAIN:
+        best = gains.argmax()
+        marked = np.sort(rows[slice(*np.searchsorted(stems, [best, best + 1]))])
+        marked = marked[~is_copy[marked]]
+        held, holder = by_row[ranges(starts[marked], sizes[marked])], owners(bounds_of(sizes[marked]))
+        twins = np.bincount(held, minlength=len(clean)) >= 0.8 * np.maximum(toxic, toxic[best])
+        twins &= clean <= clean[best] + toxic[best]
+        if twins.sum() > 3 * len(_STEM_LENGTHS):
+            surplus = np.bincount(holder, twins[held]) >= twins.sum() / 2
+            surplus[surplus.argmax()] = False
+            is_copy[marked] = surplus
+            toxic -= np.bincount(held[surplus[holder]], minlength=len(clean))
+            lost = weights[marked] * surplus
+        else:
+            picked.append(best)
+            support[twins] = 0
+            lost = weights[marked] / 2
+        support = np.maximum(support - np.bincount(held, lost[holder], len(clean)), 0)
+        weights[marked] -= lost
+    return picked, np.flatnonzero(is_copy)
+
+
+def _log_lifts(rows: np.ndarray, terms: np.ndarray, n_terms: int, is_toxic: np.ndarray) -> np.ndarray:
     """For each term by itself, the logarithm of how much likelier toxic examples have it; 0 if none has."""
-    toxic, clean = (matched[is_toxic == label].mean(axis=0) + 1 / len(matched) for label in (True, False))
+    toxic, clean = (
+        np.bincount(terms[kind[rows]], minlength=n_terms) / kind.sum() + 1 / len(kind) for kind in (is_toxic, ~is_toxic)
+    )
     return np.log(toxic / clean)
 
 
@@ -174,34 +235,33 @@ def _stem_holders(texts: pa.Array) -> list[tuple[pa.Array, np.ndarray, np.ndarra
     return holders
 
 
-def _count_stems(examples: pa.RecordBatch) -> Columns:
-    is_toxic, parts = to_numpy(examples["toxic"]), []
+def _count_stems(examples: pa.RecordBatch, toxic_ids: np.ndarray) -> Columns:
+    """Each stem's number of clean examples, and its toxic ones by their places in ``toxic_ids``, or null for none."""
+    is_toxic, places, parts = to_numpy(examples["toxic"]), np.searchsorted(toxic_ids, to_numpy(examples["doc_id"])), []
     for stems, rows, codes in _stem_holders(examples["text"]):
-        toxic, clean = (np.bincount(codes[is_toxic[rows] == label], minlength=len(stems)) for label in (True, False))
-        parts.append(pa.record_batch({"stem": stems, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0))
+        of_toxic = is_toxic[rows]
+        toxic, clean = (np.bincount(codes[kind], minlength=len(stems)) for kind in (of_toxic, ~of_toxic))
+        by_stem = places[rows[of_toxic][np.argsort(codes[of_toxic])]]
+        holders = pa.ListArray.from_arrays(bounds_of(toxic), by_stem, mask=pa.array(toxic == 0))
+        parts.append(pa.record_batch({"stem": stems, "holders": holders, "clean": clean}).filter(toxic + clean > 0))
     return pa.concat_batches(parts)
 
 
-def _mark_stems(examples: pa.RecordBatch, stems: list[str]) -> Columns:
-    marks = np.zeros((len(examples), len(stems) + 1), bool)
-    for own, rows, codes in _stem_holders(examples["text"]):
-        marks[rows, to_numpy(pc.index_in(own, pa.array(stems, own.type)).fill_null(len(stems)))[codes]] = True
-    return {"toxic": examples["toxic"], "marks": [row.tobytes() for row in np.packbits(marks, axis=1)]}
-
-
-def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _logistic_fit(features: _Sparse, outcomes: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """The most probable coefficients under a normal prior, by Newton steps that are halved until they improve."""
 
     def loss(point: np.ndarray) -> float:
-        misfit = np.logaddexp(0, np.where(outcomes, -1, 1) * (features @ point)).sum()
+        misfit = np.logaddexp(0, np.where(outcomes, -1, 1) * features.times(point)).sum()
         return misfit + (((point - prior) / PRIOR_DEVIATION) ** 2).sum() / 2
 
+    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return features.transposed_times(variances * features.times(direction)) + direction / PRIOR_DEVIATION**2
+
     point = prior
     for _ in range(50):
-        chances = _sigmoid(features @ point)
-        slope = features.T @ (chances - outcomes) + (point - prior) / PRIOR_DEVIATION**2
-        curvature = (features.T * (chances * (1 - chances))) @ features + np.eye(len(point)) / PRIOR_DEVIATION**2
-        step, before = np.linalg.solve(curvature, slope), loss(point)
+        chances = _sigmoid(features.times(point))
+        slope = features.transposed_times(chances - outcomes) + (point - prior) / PRIOR_DEVIATION**2
+        step, before = _solve(partial(curvature, chances * (1 - chances)), slope), loss(point)
         while loss(point - step) > before:
             step /= 2
         point = point - step
@@ -210,5 +270,16 @@ def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, prior: np.ndarray)
     return point.round(4)
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, which need no matrix of all pairs of terms."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    while (error := residual @ residual) > 1e-20 * (target @ target):
+        image = times(direction)
+        stride = error / (direction @ image)
+        solution, residual = solution + stride * direction, residual - stride * image
+        direction = residual + residual @ residual / error * direction
+    return solution
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

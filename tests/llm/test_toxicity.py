@@ -10,7 +10,7 @@ from airtally.llm.documents import in_fold, read_table
 from airtally.llm.queries import toxicity_scores
 from airtally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from airtally.llm.transducers import Transducer
-from tests.llm.corpora import edited, odd_rows, prose, table, with_clashes
+from tests.llm.corpora import COMMON_WORDS, edited, odd_rows, prose, table, with_clashes
 
 # Each text with the weight that the grammar gives its matches.
 WEIGHTS = {
@@ -37,6 +37,12 @@ def scores(spark, texts, *model):
     return sorted(score_toxicity(table(spark, list(enumerate(texts))), *model).collect())
 
 
+def fitted(spark, toxic, clean):
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))]
+    docs = table(spark, list(enumerate(toxic + clean)))
+    return fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+
+
 def test_a_composition_does_what_its_parts_do_in_turn():
     draw = np.random.default_rng(12)
     one, other = (
@@ -72,6 +78,24 @@ def test_stems_are_learned_from_labels_but_not_the_words_of_a_much_copied_text(s
     assert [row.score >= 0.5 for row in rows] == [True, False, True]
 
 
+@pytest.mark.parametrize("n_edits", [3, 150])
+def test_hundreds_of_copies_of_a_long_toxic_text_hide_no_insult(spark, n_edits):
+    copied = prose("copied", 3000)
+    toxic = [f"{prose(i, 60)} {('zorblat', 'quexwyv')[i % 2]}" for i in range(40)]
+    toxic += [f"{edited(copied, i, n_edits)} zorblat" for i in range(300)]
+    model = fitted(spark, toxic, [prose(i, 60) for i in range(100, 700)])
+    rows = scores(spark, ["you zorblat", "you quexwyv", copied], model)
+    assert [row.score >= 0.5 for row in rows] == [True, True, False]
+
+
+def test_every_insult_with_enough_examples_is_learned(spark):
+    insults = [f"z{number:03d}" for number in range(250)]
+    toxic = [f"{insult} {word}" for insult in insults for word in COMMON_WORDS[:5]]
+    model = fitted(spark, toxic, [prose(i, 60) for i in range(1250)])
+    assert set(model.insults) - set(ToxicityModel.insults) == {f"{insult} " for insult in insults}
+    assert all(row.score >= 0.5 for row in scores(spark, insults, model))
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_without_examples_the_default_model_scores_every_row(spark, rows):
     docs = with_clashes(table(spark, rows), "score", "toxic_clauses")
@@ -81,6 +105,10 @@ def test_without_examples_the_default_model_scores_every_row(spark, rows):
     assert [0 < row.score < 0.1 for row in score_toxicity(docs, model).collect()] == [True] * len(rows)
 
 
+def test_examples_that_share_no_stem_add_no_insult(spark):
+    assert fitted(spark, ["zorblat"], ["", "fine"]).insults == ToxicityModel.insults
+
+
 def test_held_out_labels_are_predicted_without_being_seen(spark, large_data, tmp_path):
     labels = read_table(spark, large_data, "labels")
     flipped = F.when(in_fold(0, 5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
