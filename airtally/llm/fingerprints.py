@@ -19,6 +19,9 @@ from airtally.operators.joins import skew_join
 # Natural logarithms of documents per document with the term: from about one in 12 to one in 13,000.
 MIN_IDF, MAX_IDF = 2.5, 9.5
 
+# A text is *starved* if the band's common edge takes this share of its terms, as it does from a much copied one.
+STARVED_SHARE = 0.8
+
 # The lexicon is split at random into this many parts, and each part is thinned to a third again and again.
 N_PARTS, N_THINNINGS = 16, 5
 
@@ -27,16 +30,23 @@ MAX_BROADCAST_TERMS = 2_000_000
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
-    """The hash of each ``term`` whose inverse document frequency over all rows of ``docs`` lies in the band.
+    """The hash of each ``term`` whose inverse document frequency over the rows of ``docs`` lies in the band.
 
     Terms are lower-case runs of letters and digits. One that a single row has is never in the lexicon. The band is a
     share of the documents, so the lexicon does not grow with their number.
+
+    A large group of exact or near copies makes every term of its text common. So a term is too common only if it is so
+    among the texts that are not starved as well, and a group keeps its own terms whatever its share of the rows.
     """
     n_docs = docs.count()
     fewest, most = max(2, ceil(n_docs * exp(-max_idf))), floor(n_docs * exp(-min_idf))
-    with written_steps(docs.sparkSession):
+    with written_steps(docs.sparkSession) as scratch:
         counts = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-        return materialize(counts.where(F.col("count").between(fewest, most)).select("term"))
+        counts = scratch.keep(counts.where(F.col("count") >= fewest))
+        # However many documents there are, these are fewer than exp(min_idf) times the terms of an average one.
+        common = [row.term for row in counts.where(F.col("count") > most).collect()]
+        too_common = _common_among_unstarved(docs, common, min_idf)
+        return materialize(counts.where(f"NOT {_is_among(too_common)}").select("term"))
 
 
 def fingerprint_documents(
@@ -82,6 +92,24 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _common_among_unstarved(docs: DataFrame, common: list[int], min_idf: float) -> list[int]:
+    """Those of the ``common`` terms that stay beyond the band's edge when the texts that they starve are left out."""
+    if not common:
+        return []
+    texts = docs.select(_terms().alias("terms"))
+    texts = texts.withColumn("held", F.expr(f"filter(terms, term -> {_is_among(common)})"))
+    # The null stands for the text itself, so that one pass counts the texts too.
+    tallied = F.when(F.size("held") < STARVED_SHARE * F.size("terms"), F.array_append("held", F.lit(None).cast("long")))
+    counts = dict(texts.select(F.explode(tallied).alias("term")).groupBy("term").count().collect())
+    most = max(1, floor(counts.pop(None, 0) * exp(-min_idf)))
+    return [term for term, count in counts.items() if count > most]
+
+
+def _is_among(terms: list[int]) -> str:
+    """SQL for whether ``term`` is one of ``terms``, which Spark looks up in a hash set."""
+    return f"(term IN ({', '.join(f'{term}L' for term in terms)}))" if terms else "false"
+
+
 def _subset_signatures(codes: Column) -> Column:
     """The hash of the sorted terms in each subset, or an empty string where a text has none of them.
 

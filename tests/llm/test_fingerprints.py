@@ -49,6 +49,17 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert slight > 0.7 > half > 0.1 > whole
 
 
+@pytest.mark.parametrize("n_copies, n_edits", [(75, 0), (75, 3), (1350, 3)])
+def test_a_large_group_of_copies_keeps_its_terms(spark, n_copies, n_edits):
+    text, other = prose("copied", 400), CORPUS[0][1]
+    copies = [(1000 + i, edited(text, i, n_edits)) for i in range(n_copies)]
+    lexicon = fit_lexicon(table(spark, CORPUS[:150] + copies))
+    without_common = re.sub(r"\b(the|of|and)\b", "", text)
+    variants = [f"{text.upper()},", without_common, edited(text, 0, 3), text[:1200] + other[:1200], other]
+    recased, shortened, slight, half, whole = likenesses(spark, lexicon, text, variants)
+    assert recased == shortened == 1 and slight > 0.7 > half > 0.1 > whole
+
+
 def test_texts_without_terms_resemble_only_equal_texts(spark, lexicon):
     assert likenesses(spark, lexicon, None, ["", "?!", "unseen"]) == [1, 0, 0]
 
