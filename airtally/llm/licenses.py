@@ -1,8 +1,8 @@
 """Finding licence texts and notices in documents by the Dice coefficient of their word bigrams."""
 
-from collections import Counter, defaultdict
+from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import distinct, run_bounds, to_numpy
+from airtally.llm.arrays import bounds_of, distinct, distinct_pairs, owners, ranges, run_bounds, to_numpy
 from airtally.llm.batches import Columns, with_results
 from airtally.llm.documents import unicode_text
 from airtally.llm.license_templates import TEMPLATES
@@ -19,9 +19,6 @@ from airtally.llm.words import Words
 
 MIN_DICE = 0.8
 
-# A match bridges this many bigrams in a row that no template has, which is enough for a holder's name and a year.
-MAX_GAP = 12
-
 _MATCHES = "license_matches array<struct<license: string, dice: double, first_word: long, n_words: long>>"
 
 
@@ -79,6 +76,8 @@ class _Scanner:
         self.known_pairs = distinct(self._pair_codes(words))
         # Sets reach the coefficient only if the smaller, and what they share, is this part of the larger.
         self.min_ratio = min_dice / (2 - min_dice) - 1e-9
+        # So no match has more distinct bigrams that its template lacks than this.
+        self.max_foreign = int(max(map(len, self.bigrams)) * (1 / self.min_ratio - 1))
 
     def scan(self, batch: pa.RecordBatch) -> Columns:
         words, matches = normalised(batch["text"]), [[] for _ in range(len(batch))]
@@ -101,12 +100,32 @@ class _Scanner:
         hits = np.flatnonzero(pairs >= 0)
         hits = hits[np.isin(pairs[hits], self.known_pairs)]
         rows = np.searchsorted(words.bounds, hits, "right") - 1
-        edges = run_bounds(np.cumsum(np.diff(hits, prepend=0) > MAX_GAP + 1) + rows)
+        edges = run_bounds(np.cumsum(self._splits(words, hits, rows)) + rows)
         enough = np.diff(edges) >= self.min_ratio * min(map(len, self.bigrams))
         firsts, lasts = edges[:-1][enough], edges[1:][enough] - 1
         return zip(rows[firsts].tolist(), hits[firsts].tolist(), (hits[lasts] + 2).tolist())
 
+    def _splits(self, words: Words, hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether no match can bridge the gap before each hit. Each distinct word there starts a foreign bigram."""
+        gaps = np.diff(hits, prepend=0) - 1
+        gaps[(gaps <= self.max_foreign) | (np.diff(rows, prepend=-1) > 0)] = 0
+        following, _ = distinct_pairs(owners(bounds_of(gaps)), words.codes[ranges(hits - gaps, gaps)])
+        return np.bincount(following, minlength=len(hits)) > self.max_foreign
+
     def _matches(self, passage: list[tuple[str, str]]) -> list[Match]:
+        """A run that loses to an overlapping one may hold a shorter match, so what is left over is searched again."""
+        matches, stretches = [], [(0, len(passage))]
+        while stretches:
+            start, stop = stretches.pop()
+            found = [match._replace(first_word=match.first_word + start) for match in self._best(passage[start:stop])]
+            if found:
+                starts = [start, *(match.first_word + match.n_words for match in found)]
+                stops = [*(match.first_word - 1 for match in found), stop]
+                stretches += [(first, last) for first, last in zip(starts, stops) if first < last]
+                matches += found
+        return sorted(matches, key=lambda match: match.first_word)
+
+    def _best(self, passage: list[tuple[str, str]]) -> list[Match]:
         shared = Counter(template for bigram in self.holders.keys() & passage for template in self.holders[bigram])
         candidates = []
         for template, count in shared.items():
@@ -125,15 +144,18 @@ class _Scanner:
         """From each run of a template's bigrams on, the best match, with its shared bigrams less those that differ."""
         bigrams = self.bigrams[template]
         longest = int(len(bigrams) / self.min_ratio)
-        known = [bigram in bigrams for bigram in passage]
-        for first in (place for place, (before, here) in enumerate(pairwise([False, *known])) if here and not before):
-            seen, shared, best = set(), 0, (0.0, 0, 0)
-            for length, bigram in enumerate(passage[first : first + longest], 1):
-                if bigram not in seen:
-                    seen.add(bigram)
-                    shared += bigram in bigrams
-                    total = len(seen) + len(bigrams)
-                    best = max(best, (2 * shared / total, 3 * shared - total, length))
+        # Only a bigram's first place in a run changes the coefficient, so repeats neither cost time nor end a run.
+        ahead = OrderedDict()
+        for first in reversed(range(len(passage))):
+            ahead[passage[first]] = first
+            ahead.move_to_end(passage[first], last=False)
+            if passage[first] not in bigrams or (first and passage[first - 1] in bigrams):
+                continue
+            shared, best = 0, (0.0, 0, 0)
+            for total, (bigram, place) in enumerate(islice(ahead.items(), longest), len(bigrams) + 1):
+                if bigram in bigrams:
+                    shared += 1
+                    best = max(best, (2 * shared / total, 3 * shared - total, place - first + 1))
             dice, evidence, length = best
             if dice >= self.min_dice:
                 yield evidence, Match(self.names[template], dice, first, length + 1)

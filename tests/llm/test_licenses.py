@@ -53,6 +53,29 @@ def test_pruning_by_size_loses_no_document_that_some_run_of_words_matches(spark)
             assert score == dice(words[first : first + length], templates[name]) >= 0.7
 
 
+def test_a_long_insertion_does_not_hide_a_licence(spark):
+    words = TEMPLATES[0][1].split()
+    # The holders' names are made up for the test.
+    insertions = [[f"holder{i}" for i in range(size)] for size in (12, 60)] + [["holder", "unknown"] * 200]
+    rows = scan(spark, [" ".join(words[:81] + insertion + words[81:]) for insertion in insertions])
+    assert [[match.license for match in row.license_matches] for row in rows] == [["MIT"]] * 3
+
+
+@pytest.mark.parametrize("min_dice", [0.7, 0.8, 0.9])
+def test_a_gap_is_bridged_for_as_long_as_the_run_reaches_the_threshold(spark, min_dice):
+    words, gaps = [f"w{i}" for i in range(101)], range(1, 100)
+    texts = [" ".join(words[:50] + [f"x{i}" for i in range(gap)] + words[50:]) for gap in gaps]
+    rows = scan(spark, texts, templates=[("long", " ".join(words))], min_dice=min_dice)
+    coefficients = [2 * 99 / (200 + gap) for gap in gaps]
+    assert [row.dice for row in rows] == [dice if dice >= min_dice else None for dice in coefficients]
+
+
+def test_a_shortened_licence_is_found_beside_a_whole_one(spark):
+    text = TEMPLATES[0][1]
+    (row,) = scan(spark, [" ".join([*text.split()[:140], text])])
+    assert [match.license for match in row.license_matches] == ["MIT", "MIT"]
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows(), [(1, None)]])
 def test_other_texts_have_no_licence(spark, rows):
     scanned = scan_licenses(with_clashes(table(spark, rows), "license", "dice", "license_matches"))
