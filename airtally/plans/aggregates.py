@@ -74,7 +74,10 @@ def _refresh_lifetime(
 
 
 def _refresh_view(store: Store, view: View, days: Collection[str], run_time: datetime, rebuild: bool) -> None:
-    """A daily view is stored by day where its inputs are, and recomputed by day where it has been so far."""
+    """A daily view is stored by day where its inputs are, and recomputed by day where it has been so far.
+
+    Its rows come from files that hold one part each, so they need not be gathered again.
+    """
     table, inputs = store[view.table], [store[spec] for spec in view.inputs]
     daily = set.intersection(*(rows.daily_months() for rows in inputs)) if view.daily else set()
     by_day = daily - set(table.parts())
@@ -83,7 +86,7 @@ def _refresh_view(store: Store, view: View, days: Collection[str], run_time: dat
         parts = None
     if parts is None or parts:
         fresh = view.compute(*(rows.read(parts) for rows in inputs))
-        table.overwrite(_stamped(fresh, table, run_time), parts, daily_months=daily)
+        table.overwrite(_stamped(fresh, table, run_time), parts, daily_months=daily, gather=not view.daily)
 
 
 def _stamped(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:

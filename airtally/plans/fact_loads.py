@@ -13,14 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.folders import Scratch
+from airtally.folders import COMPACT_OPTIONS, Scratch
 from airtally.models.catalog import STANDALONE_SESSION_BUCKETS
 from airtally.models.metrics import label_sessions
+from airtally.operators.dedup import duplicate_keys
+from airtally.operators.key_filters import KeyFilter
 from airtally.operators.merges import replace_window, resolve_repeats, upsert, without_keys
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.plans.lineage import FactTables
-from airtally.sources.days import recent_months, rewrite_days, stored_rows_of
+from airtally.session import side_by_side
+from airtally.sources.days import is_scattered, recent_months, rewrite_days, stored_rows_of
 from airtally.sources.tables import Store
 
 
@@ -60,22 +63,29 @@ def insert_missing_facts(store: Store, facts: FactTables, batch: DataFrame, run_
 def resolve_facts(
     store: Store, facts: FactTables, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
-    """Add a stream's batch, and let ``resolve`` reduce the two rows of each id that is already stored to one.
+    """Add a stream's batch, and let ``resolve`` reduce the rows of each id that repeats, in it or the table, to one.
 
-    Unlike a window with a lookback, such a batch repeats few stored ids. They are written out to learn their size.
+    Repeats are found among the ids alone, and only their rows are shuffled unless the batch is out of order in time.
     """
-    table, key = store[facts.staged], facts.staged.key
-    if not table.was_written():
-        table.overwrite(batch, batch_id=batch_id)
-        return
+    table, spec, key = store[facts.staged], facts.staged, facts.staged.key
     with Scratch(store.spark) as scratch:
-        batch = scratch.keep(batch)
-        repeated = scratch.keep(stored_rows_of(table, batch).select(*key, "customer_id", facts.staged.dated_by))
+        batch = scratch.keep(batch, COMPACT_OPTIONS)
+        found, gather = side_by_side(store.spark, partial(table.parts_with, batch), partial(is_scattered, batch, spec))
+        stored = table.read(found)
+        repeated = KeyFilter(duplicate_keys(stored.select(*key).union(batch.select(*key)), key), key, scratch)
+
+        def winners(contested: DataFrame) -> DataFrame:
+            rows = resolve(contested)
+            return rows if gather else rows.withColumn("month", spec.part()).hint("rebalance", "month").drop("month")
 
         def merged(parts: Collection[str]) -> DataFrame:
-            return resolve_repeats(table.read(parts).unionByName(batch), repeated, key, resolve)
+            return resolve_repeats(table.read(parts).unionByName(batch), repeated, winners)
 
-        rewrite_days(table, _mark_pending(store, facts, [batch, repeated]), merged, batch_id)
+        if table.was_written():
+            challenged, _ = repeated.split(stored)
+            rewrite_days(table, _mark_pending(store, facts, [batch, challenged]), merged, batch_id, gather)
+        else:
+            table.overwrite(merged([]), batch_id=batch_id, gather=gather)
 
 
 def _merge_facts(

@@ -9,15 +9,20 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.operators.joins import rows_with_ids
-from airtally.sources.specs import UNDATED, month_of
+from airtally.sources.specs import UNDATED, TableSpec, month_of
 from airtally.sources.tables import Table
 
 # Most late rows and corrections arrive within this many days.
 RECENT_DAYS = 14
 _MOST_OF_A_MONTH = 16
 
+# Rows are worth a shuffle if each day would otherwise get more files than this, with fewer rows than this in each.
+_FILES_PER_DAY = 3
+_ROWS_PER_FILE = 2_000
+
 
 def recent_months(newest: date) -> set[str]:
     """The months that the loads after the day ``newest`` are likely to touch."""
@@ -29,8 +34,19 @@ def stored_rows_of(table: Table, ids: DataFrame) -> DataFrame:
     return rows_with_ids(table.read(table.parts_with(ids)), ids, table.spec.located_by)
 
 
+def is_scattered(rows: DataFrame, spec: TableSpec) -> bool:
+    """Whether a scan's tasks would write many small files for each day. Those of rows in order of time do not."""
+    files = rows.groupBy(F.spark_partition_id(), spec.day().alias("day")).count()
+    n_files, n_days, n_rows = files.agg(F.count("*"), F.size(F.collect_set("day")), F.sum("count")).first()
+    return n_files > _FILES_PER_DAY * n_days and n_rows < _ROWS_PER_FILE * n_files
+
+
 def rewrite_days(
-    table: Table, days: Sequence[str], rows_for: Callable[[Collection[str]], DataFrame], batch_id: int = -1
+    table: Table,
+    days: Sequence[str],
+    rows_for: Callable[[Collection[str]], DataFrame],
+    batch_id: int = -1,
+    gather: bool = True,
 ) -> None:
     """Replace the parts that hold ``days`` by ``rows_for`` those parts. Without days, nothing is written."""
     if not days:
@@ -40,4 +56,4 @@ def rewrite_days(
     recent = recent_months(date.fromisoformat(newest)) if newest else set()
     daily = {month for month, count in touched.items() if month in recent - stored or count < _MOST_OF_A_MONTH}
     parts = {day if month_of(day) in daily - stored else month_of(day) for day in days}
-    table.overwrite(rows_for(parts), parts, batch_id, daily)
+    table.overwrite(rows_for(parts), parts, batch_id, daily, gather)

@@ -65,15 +65,16 @@ def stage_customer_batch(store: Store, rows: DataFrame, period: Period, batch_id
     """Merge one batch of raw customers into their staged table, unless the table already has it."""
     table = store[STREAMED_CUSTOMERS]
     if not table.has_batch(batch_id) and not rows.isEmpty():
-        batch = _versioned_rows(rows, CUSTOMERS, period, run_time)
+        batch = _latest_wins(CUSTOMERS, _versioned_rows(rows, CUSTOMERS, period, run_time))
         merge_by_hash(table, batch, partial(_latest_wins, CUSTOMERS), batch_id)
 
 
 def _versioned_rows(rows: DataFrame, feed: Feed, period: Period, run_time: datetime) -> DataFrame:
-    order = PRECEDENCE[feed]
-    versions = candidates(rows, feed, period).select(feed.key, *order)
-    return latest_per_key(versions, [feed.key], order, rows_seen=F.count("*")).select(
-        *cleaned_columns(feed), F.lit(run_time).alias("loaded_at"), "rows_seen", F.struct(*order).alias("version")
+    return candidates(rows, feed, period).select(
+        *cleaned_columns(feed),
+        F.lit(run_time).alias("loaded_at"),
+        F.lit(1).cast("bigint").alias("rows_seen"),
+        F.struct(*PRECEDENCE[feed]).alias("version"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def rows_moved(spark: SparkSession, work: Callable[[], object]) -> Counter:
-    """The rows ``read`` and ``written`` by all jobs that ``work`` starts."""
+    """The rows ``read``, ``written`` and ``shuffled``, and the ``shuffled_bytes``, of all jobs that ``work`` starts."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,4 +22,5 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> Counter:
         if tracker.getStageInfo(stage):
             metrics = statuses.lastStageAttempt(stage)
             moved.update(read=metrics.inputRecords(), written=metrics.outputRecords())
+            moved.update(shuffled=metrics.shuffleWriteRecords(), shuffled_bytes=metrics.shuffleWriteBytes())
     return moved
