@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch
-from airtally.operators.joins import skew_join
 from airtally.operators.merges import replace_groups
 from airtally.plans.fact_loads import pending_days
 from airtally.plans.lineage import FactTables, View
@@ -44,14 +43,14 @@ def refresh_aggregates(
 
 
 def _refresh_monthly(store: Store, facts: FactTables, days: Collection[str], run_time: datetime, rebuild: bool) -> None:
+    """The touched months are summed before the affected customers are picked, so only sums are ever shuffled."""
     table, staged, month = store[facts.monthly], store[facts.staged], facts.monthly.dated_by
     if rebuild or not table.was_written():
         table.overwrite(_stamped(facts.sum_by_month(staged.read()), table, run_time))
     elif months := set(map(month_of, days)):
-        affected = store[facts.pending].read().select("customer_id", F.trunc("day", "month").alias(month))
-        in_months = staged.read(months).withColumn(month, F.trunc(facts.staged.day(), "month"))
-        rows = skew_join(in_months, affected, affected.columns, "left_semi")
-        fresh = _stamped(facts.sum_by_month(rows), table, run_time)
+        affected = store[facts.pending].read().select("customer_id", F.trunc("day", "month").alias(month)).distinct()
+        sums = facts.sum_by_month(staged.read(months)).join(affected, affected.columns, "left_semi")
+        fresh = _stamped(sums, table, run_time)
         table.overwrite(replace_groups(table.read(months), affected, fresh), months)
 
 
@@ -62,7 +61,7 @@ def _refresh_lifetime(
     in_full = rebuild or not all(store[spec].was_written() for spec in facts.lifetime)
     if not facts.lifetime or not (in_full or days):
         return
-    monthly, affected = store[facts.monthly].read(), store[facts.pending].read().select("customer_id")
+    monthly, affected = store[facts.monthly].read(), store[facts.pending].read().select("customer_id").distinct()
 
     def write(spec: TableSpec, totals: DataFrame) -> None:
         fresh = _stamped(totals, store[spec], run_time)

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch, materialize
+from airtally.models.staging import stage
 from airtally.operators import key_filters
 from airtally.periods import ALL_TIME, now
+from airtally.plans.aggregates import refresh_aggregates
+from airtally.plans.fact_loads import upsert_facts
+from airtally.plans.lineage import SESSION_TABLES
 from airtally.sources.days import is_scattered
 from airtally.sources.feeds import SESSIONS
 from airtally.sources.tables import Store
@@ -64,3 +68,12 @@ def test_rows_out_of_order_are_still_gathered(store):
     rows = sessions(store, 0, ROWS).withColumn("start_ts", F.to_timestamp("start_time"))
     assert not is_scattered(rows, STREAMED_SESSIONS.staged)
     assert is_scattered(rows.repartition(8), STREAMED_SESSIONS.staged)
+
+
+def test_a_refresh_shuffles_sums_and_not_the_facts_behind_them(store):
+    upsert_facts(store, SESSION_TABLES, stage(sessions(store, 0, ROWS), SESSIONS), now())
+    refresh_aggregates(store, [SESSION_TABLES], now())
+    upsert_facts(store, SESSION_TABLES, stage(sessions(store, ROWS, ROWS + OWNERS), SESSIONS), now())
+    moved = rows_moved(store.spark, partial(refresh_aggregates, store, [SESSION_TABLES], now()))
+    assert rows_of(store[SESSION_TABLES.monthly].read(), "total_sessions") == [(ROWS // OWNERS + 1,)] * OWNERS
+    assert moved["shuffled"] < ROWS / 2
