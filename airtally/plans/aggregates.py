@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import Scratch
+from airtally.operators.key_filters import KeyFilter
 from airtally.operators.merges import replace_groups
 from airtally.plans.fact_loads import pending_days
 from airtally.plans.lineage import FactTables, View
-from airtally.session import side_by_side
+from airtally.session import fits_broadcast, side_by_side
 from airtally.sources.specs import TableSpec, month_of
 from airtally.sources.tables import Store, Table
 
@@ -32,12 +33,17 @@ def refresh_aggregates(
     def days_of(view: View) -> set[str]:
         return {day for facts, days in loaded if view in facts.views for day in days}
 
-    side_by_side(store.spark, *(partial(_refresh_monthly, store, *load, run_time, rebuild) for load in loaded))
-    side_by_side(
-        store.spark,
-        *(partial(_refresh_lifetime, store, *load, run_time, rebuild) for load in loaded),
-        *(partial(_refresh_view, store, view, days_of(view), run_time, rebuild) for view in views.values()),
-    )
+    def refresh_sums(facts: FactTables, days: Collection[str]) -> None:
+        _refresh_monthly(store, facts, days, run_time, rebuild)
+        _refresh_lifetime(store, facts, days, run_time, rebuild)
+
+    staged = [facts.staged for facts in all_facts]
+    first, second = [partial(refresh_sums, *load) for load in loaded], []
+    for view in views.values():
+        steps = first if all(spec in staged for spec in view.inputs) else second
+        steps.append(partial(_refresh_view, store, view, days_of(view), run_time, rebuild))
+    side_by_side(store.spark, *first)
+    side_by_side(store.spark, *second)
     for facts, _ in loaded:
         store[facts.pending].clear()
 
@@ -61,13 +67,16 @@ def _refresh_lifetime(
     in_full = rebuild or not all(store[spec].was_written() for spec in facts.lifetime)
     if not facts.lifetime or not (in_full or days):
         return
-    monthly, affected = store[facts.monthly].read(), store[facts.pending].read().select("customer_id").distinct()
+    monthly, pending = store[facts.monthly].read(), store[facts.pending].read().select("customer_id")
+    affected = pending.distinct()
 
     def write(spec: TableSpec, totals: DataFrame) -> None:
         fresh = _stamped(totals, store[spec], run_time)
         store[spec].overwrite(fresh if in_full else replace_groups(store[spec].read(), affected, fresh))
 
     with Scratch(store.spark) as scratch:
+        if not in_full and not fits_broadcast(pending):
+            monthly, _ = KeyFilter(pending, pending.columns, scratch).split(monthly)
         totals = scratch.keep(facts.roll_up(monthly if in_full else monthly.join(affected, "customer_id", "left_semi")))
         side_by_side(store.spark, *(partial(write, spec, totals) for spec in facts.lifetime))
 

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from airtally.folders import Scratch
 from airtally.models.catalog import STG_CUSTOMERS, USER_ANALYTICS
-from airtally.models.staging import stage
+from airtally.models.windows import FeedWindow
 from airtally.periods import Period, now
 from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.bookmarks import JOB_BOOKMARKS, advance_job_bookmark
 from airtally.plans.customer_loads import upsert_customers
 from airtally.plans.fact_loads import upsert_facts
-from airtally.plans.lineage import FACT_TABLES
+from airtally.plans.lineage import FACT_TABLES, FactTables
 from airtally.plans.publishing import replace_warehouse
 from airtally.quality.arrivals import lagging_feeds
-from airtally.quality.quarantine import QUARANTINE, IssueCounts, quarantine, report_issues, window_findings
+from airtally.quality.quarantine import QUARANTINE, IssueCounts, findings_in, quarantine, report_issues
 from airtally.quality.validation import QualityGateError
 from airtally.session import side_by_side
 from airtally.sources.days import recent_months
-from airtally.sources.feeds import CUSTOMERS, FeedRows
+from airtally.sources.feeds import CUSTOMERS, Feed, FeedRows
 from airtally.sources.tables import Store
 
 JOB_NAME = "warehouse"
@@ -39,7 +41,7 @@ TABLES = (
 class WindowedRun:
     """One run over the events of ``period``.
 
-    Steps hand nothing to each other but stored tables, and each can be repeated. So a scheduler may call them as
+    Steps need nothing of each other but stored tables, and each can be repeated. So a scheduler may call them as
     separate tasks, and a run that stopped anywhere is simply started again. Runs with the same ``run_id`` replace each
     other's quarantine rows; without one, runs over the same period do. Only a blocked run replaces those of a
     blocked run, so the evidence outlasts the repair. With ``max_lag``, nothing is published unless both fact feeds
@@ -54,34 +56,23 @@ class WindowedRun:
     run_time: datetime = field(default_factory=now)
 
     def run(self) -> IssueCounts:
-        """All steps, in order. Returns what the checks found."""
-        issues = self.check()
-        self.stage()
+        """All steps, in order, of which the first two share their reading of the feeds. Returns what checks found."""
+        with self._windows() as windows:
+            issues = self._check(windows)
+            self._stage(windows)
         self.aggregate()
         self.publish()
         return issues
 
     def check(self) -> IssueCounts:
         """Create missing tables and quarantine bad rows. Null ids, and only they, then raise ``QualityGateError``."""
-        self.store.create(*TABLES)
-        run_id = self.run_id or str(self.period)
-        with Scratch(self.store.spark) as scratch:
-            findings = window_findings(self.feeds, self.period, scratch)
-            issues = report_issues(quarantine(self.store, findings, run_id, self.run_time))
-        if issues.null_id_rows:
-            self.store[QUARANTINE].relabel(run_id, f"{run_id} blocked")
-            raise QualityGateError(f"{issues.null_id_rows} rows have a null id; they are quarantined under {run_id}")
-        return issues
+        with self._windows() as windows:
+            return self._check(windows)
 
     def stage(self) -> None:
         """Upsert the period's facts and all customers into the staging tables."""
-        staged = {feed: stage(rows, feed, self.period) for feed, rows in self.feeds.items()}
-        load = partial(upsert_facts, run_time=self.run_time, daily_months=recent_months(self.period.last_day))
-        side_by_side(
-            self.store.spark,
-            *(partial(load, self.store, facts, staged[facts.feed]) for facts in FACT_TABLES),
-            partial(upsert_customers, self.store, staged[CUSTOMERS], self.run_time),
-        )
+        with self._windows() as windows:
+            self._stage(windows)
 
     def aggregate(self) -> None:
         """Refresh what staging has changed, in this run or in one that stopped earlier."""
@@ -95,6 +86,31 @@ class WindowedRun:
         replace_warehouse(self.store, self.run_time)
         advance_job_bookmark(self.store, JOB_NAME, self.period.end, self.run_time)
 
+    @contextmanager
+    def _windows(self) -> Iterator[Mapping[Feed, FeedWindow]]:
+        with Scratch(self.store.spark) as scratch:
+            yield {feed: FeedWindow(rows, feed, self.period, scratch) for feed, rows in self.feeds.items()}
+
+    def _check(self, windows: Mapping[Feed, FeedWindow]) -> IssueCounts:
+        self.store.create(*TABLES)
+        run_id = self.run_id or str(self.period)
+        issues = report_issues(quarantine(self.store, findings_in(windows), run_id, self.run_time))
+        if issues.null_id_rows:
+            self.store[QUARANTINE].relabel(run_id, f"{run_id} blocked")
+            raise QualityGateError(f"{issues.null_id_rows} rows have a null id; they are quarantined under {run_id}")
+        return issues
+
+    def _stage(self, windows: Mapping[Feed, FeedWindow]) -> None:
+        def load(facts: FactTables) -> None:
+            staged = windows[facts.feed].staged()
+            upsert_facts(self.store, facts, staged, self.run_time, daily_months=recent_months(self.period.last_day))
+
+        side_by_side(
+            self.store.spark,
+            *(partial(load, facts) for facts in FACT_TABLES),
+            partial(upsert_customers, self.store, windows[CUSTOMERS].staged(), self.run_time),
+        )
+
 
 def read_range(window: Period, lookback_days: int = LOOKBACK_DAYS, lookback_start: datetime | None = None) -> Period:
     """``window`` and, for late rows, the ``lookback_days`` before it or everything from ``lookback_start``."""

@@ -5,6 +5,7 @@ is captured twice. A *finding* is a raw row as JSON, with its ``source``, the ``
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from airtally.folders import Scratch
 from airtally.functions.records import as_json
 from airtally.functions.times import is_earlier
+from airtally.models.windows import FeedWindow
 from airtally.operators.constraints import Constraints
 from airtally.operators.dedup import duplicate_keys
-from airtally.operators.joins import narrowed, skew_join
 from airtally.operators.unions import union_all
 from airtally.periods import Period
 from airtally.session import side_by_side
-from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, Feed, FeedRows, within
+from airtally.sources.feeds import BILLING, CUSTOMERS, FACT_FEEDS, SESSIONS, Feed, FeedRows, limited_to
 from airtally.sources.specs import TableSpec, ddl
 from airtally.sources.tables import Store
 
@@ -75,12 +76,12 @@ def as_records(findings: DataFrame, feed: Feed, *keep: str) -> DataFrame:
 
 def find_null_ids(rows: DataFrame, feed: Feed, period: Period | None = None) -> DataFrame:
     """Rows without their own id or their customer's. Customers are checked whatever their time."""
-    return as_findings(_limited(rows.where(feed.lacks_id()), feed, period), feed, NULL_ID)
+    return as_findings(limited_to(rows.where(feed.lacks_id()), feed, period), feed, NULL_ID)
 
 
 def repeated_ids(rows: DataFrame, feed: Feed, period: Period | None = None) -> DataFrame:
     """The ids that occur more than once inside ``period``, with their number of ``copies`` there."""
-    return duplicate_keys(_limited(rows, feed, period), [feed.key])
+    return duplicate_keys(limited_to(rows, feed, period), [feed.key])
 
 
 def find_duplicates(rows: DataFrame, feed: Feed, scratch: Scratch, period: Period | None = None) -> DataFrame:
@@ -88,45 +89,48 @@ def find_duplicates(rows: DataFrame, feed: Feed, scratch: Scratch, period: Perio
 
     The ids are written out first to learn their size. If they are few, the feed is not shuffled at all.
     """
-    repeated = scratch.keep(repeated_ids(rows, feed, period).drop("copies"))
-    copies = skew_join(narrowed(rows, repeated, feed.key), repeated, [feed.key], "left_semi")
-    return as_findings(copies, feed, DUPLICATE_ID)
+    return _duplicates_in(FeedWindow(rows, feed, period, scratch))
+
+
+def _duplicates_in(window: FeedWindow) -> DataFrame:
+    return as_findings(window.copies(), window.feed, DUPLICATE_ID)
 
 
 def find_bad_sessions(sessions: DataFrame, period: Period | None = None) -> DataFrame:
     """What ``find_null_ids`` and ``find_invalid_times`` find among sessions, in one pass over them."""
     rules = {NULL_ID: SESSIONS.lacks_id(), INVALID_TIME: is_earlier("end_time", "start_time")}
     broken = F.explode(F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items()))))
-    bad = _limited(sessions.where(rules[NULL_ID] | rules[INVALID_TIME]), SESSIONS, period)
+    bad = limited_to(sessions.where(rules[NULL_ID] | rules[INVALID_TIME]), SESSIONS, period)
     return as_findings(bad, SESSIONS, broken)
 
 
 def find_invalid_times(sessions: DataFrame, period: Period | None = None) -> DataFrame:
     """Sessions that end before they start. Equal instants and unreadable times are not findings."""
     backwards = sessions.where(is_earlier("end_time", "start_time"))
-    return as_findings(_limited(backwards, SESSIONS, period), SESSIONS, INVALID_TIME)
-
-
-def _limited(rows: DataFrame, feed: Feed, period: Period | None) -> DataFrame:
-    return rows if period is None or feed == CUSTOMERS else within(rows, feed, period)
+    return as_findings(limited_to(backwards, SESSIONS, period), SESSIONS, INVALID_TIME)
 
 
 def window_findings(feeds: FeedRows, period: Period, scratch: Scratch) -> DataFrame:
     """The checks of a windowed run: null ids in all feeds, duplicate ids in the facts, and backwards sessions."""
-    null_ids = [find_null_ids(feeds[feed], feed, period) for feed in (BILLING, CUSTOMERS)]
-    duplicates = _duplicates_of_each({feed: feeds[feed] for feed in FACT_FEEDS}, scratch, period)
-    return union_all([*null_ids, *duplicates, find_bad_sessions(feeds[SESSIONS], period)])
+    return findings_in({feed: FeedWindow(rows, feed, period, scratch) for feed, rows in feeds.items()})
+
+
+def findings_in(windows: Mapping[Feed, FeedWindow]) -> DataFrame:
+    """``window_findings`` for a run that goes on to stage the same ``windows``."""
+    duplicates = _duplicates_of_each(windows[SESSIONS].scratch, [windows[feed] for feed in FACT_FEEDS])
+    null_ids = [find_null_ids(windows[feed].nearby, feed, windows[feed].period) for feed in (BILLING, CUSTOMERS)]
+    return union_all([*null_ids, *duplicates, find_bad_sessions(windows[SESSIONS].nearby, windows[SESSIONS].period)])
 
 
 def whole_table_findings(feeds: FeedRows, scratch: Scratch) -> DataFrame:
     """The checks of a strict run: null and duplicate ids anywhere in the given feeds."""
     null_ids = [find_null_ids(rows, feed) for feed, rows in feeds.items()]
-    return union_all([*null_ids, *_duplicates_of_each(feeds, scratch, None)])
+    windows = [FeedWindow(rows, feed, None, scratch) for feed, rows in feeds.items()]
+    return union_all([*null_ids, *_duplicates_of_each(scratch, windows)])
 
 
-def _duplicates_of_each(feeds: FeedRows, scratch: Scratch, period: Period | None) -> list[DataFrame]:
-    searches = (partial(find_duplicates, rows, feed, scratch, period) for feed, rows in feeds.items())
-    return side_by_side(scratch.spark, *searches)
+def _duplicates_of_each(scratch: Scratch, windows: Sequence[FeedWindow]) -> list[DataFrame]:
+    return side_by_side(scratch.spark, *(partial(_duplicates_in, window) for window in windows))
 
 
 def quarantine(store: Store, findings: DataFrame, run_id: str, detected_at: datetime) -> DataFrame:

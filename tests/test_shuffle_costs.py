@@ -1,5 +1,6 @@
 """Loads move each fact as seldom as they can, also when their keys are too many to broadcast. All rows are made up."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -12,10 +13,12 @@ from airtally.periods import ALL_TIME, now
 from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.fact_loads import upsert_facts
 from airtally.plans.lineage import SESSION_TABLES
+from airtally.plans.windowed_run import run_day
 from airtally.sources.days import is_scattered
 from airtally.sources.feeds import SESSIONS
 from airtally.sources.tables import Store
 from airtally.streaming.staging import STREAMED_SESSIONS, stage_fact_batch
+from tests.building import feeds_of, raw
 from tests.comparing import rows_of
 from tests.task_metrics import rows_moved
 
@@ -77,3 +80,16 @@ def test_a_refresh_shuffles_sums_and_not_the_facts_behind_them(store):
     moved = rows_moved(store.spark, partial(refresh_aggregates, store, [SESSION_TABLES], now()))
     assert rows_of(store[SESSION_TABLES.monthly].read(), "total_sessions") == [(ROWS // OWNERS + 1,)] * OWNERS
     assert moved["shuffled"] < ROWS / 2
+
+
+def test_a_night_scans_its_feed_once_and_still_captures_an_old_copy(store):
+    resent = [("x", "c1", f"{day} 12:00:00", None, "1") for day in ("2020-01-01", "2027-04-10", "2027-04-10")]
+    rows = materialize(sessions(store, 0, ROWS).union(raw(store.spark, SESSIONS, resent)))
+    # One padded time in a file is enough to keep a filter on the time from skipping it.
+    padded = F.when(F.col("session_id").endswith("00"), F.lpad("start_time", 20, " ")).otherwise(F.col("start_time"))
+    feeds = feeds_of(store.spark) | {SESSIONS: materialize(rows.withColumn("start_time", padded))}
+    found = []
+    moved = rows_moved(store.spark, lambda: found.append(run_day(feeds, store, date(2027, 4, 10))))
+    assert (found[0].duplicate_session_ids, found[0].captured_rows) == (1, 3)
+    assert rows_of(store[SESSION_TABLES.staged].read(), "session_id") == [("x",)]
+    assert moved["read"] < 2 * ROWS
