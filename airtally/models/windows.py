@@ -11,6 +11,7 @@ from airtally.folders import Scratch
 from airtally.models.staging import stage
 from airtally.operators.dedup import duplicate_keys
 from airtally.operators.joins import narrowed, skew_join
+from airtally.operators.key_filters import KeyFilter
 from airtally.periods import ALL_TIME, Period
 from airtally.sources.feeds import CUSTOMERS, Feed, limited_to, written_near
 
@@ -46,6 +47,11 @@ class FeedWindow:
         inside = limited_to(self.nearby, self.feed, self.period)
         return self.scratch.keep(duplicate_keys(inside, [self.feed.key]).drop("copies"))
 
+    @cached_property
+    def repeat_filter(self) -> KeyFilter:
+        """The ``repeated`` ids in a form that can always be broadcast."""
+        return KeyFilter(self.repeated, [self.feed.key], self.scratch)
+
     def copies(self) -> DataFrame:
         """Every row with a ``repeated`` id, also outside the period. A scan may skip what lies outside their range."""
         rows, key = self.rows, self.feed.key
@@ -55,5 +61,6 @@ class FeedWindow:
         return skew_join(narrowed(rows, self.repeated, key), self.repeated, [key], "left_semi")
 
     def staged(self) -> DataFrame:
-        """The period's staged rows."""
-        return stage(self.nearby, self.feed, self.period or ALL_TIME)
+        """The period's staged rows. Of a long period's facts, only those whose id repeats are shuffled."""
+        repeated = None if self.is_short or self.feed == CUSTOMERS else self.repeat_filter
+        return stage(self.nearby, self.feed, self.period or ALL_TIME, repeated)

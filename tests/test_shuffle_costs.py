@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from airtally.folders import Scratch, materialize
 from airtally.models.staging import stage
 from airtally.operators import key_filters
+from airtally.operators.unions import union_all
 from airtally.periods import ALL_TIME, now
 from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.fact_loads import upsert_facts
 from airtally.plans.lineage import SESSION_TABLES
-from airtally.plans.windowed_run import run_day
+from airtally.plans.windowed_run import WindowedRun, run_day
 from airtally.sources.days import is_scattered
 from airtally.sources.feeds import SESSIONS
 from airtally.sources.tables import Store
@@ -93,3 +94,22 @@ def test_a_night_scans_its_feed_once_and_still_captures_an_old_copy(store):
     assert (found[0].duplicate_session_ids, found[0].captured_rows) == (1, 3)
     assert rows_of(store[SESSION_TABLES.staged].read(), "session_id") == [("x",)]
     assert moved["read"] < 2 * ROWS
+
+
+def bulky_feeds(store, *more):
+    """Feeds whose sessions have long owner ids, which weigh far more in a shuffle than their own ids do."""
+    rows = union_all([sessions(store, 0, ROWS), *more]).withColumn("customer_id", F.sha2("session_id", 512))
+    return feeds_of(store.spark) | {SESSIONS: materialize(rows)}
+
+
+def times_shuffled(feeds, work):
+    """The bytes that ``work`` shuffles, as a multiple of one shuffle of all sessions."""
+    rows = feeds[SESSIONS]
+    once = rows_moved(rows.sparkSession, rows.repartition("session_id").toArrow)
+    return rows_moved(rows.sparkSession, work)["shuffled_bytes"] / once["shuffled_bytes"]
+
+
+def test_a_backfill_shuffles_its_facts_once(store):
+    feeds = bulky_feeds(store, sessions(store, 0, 100, megabytes=2))
+    assert times_shuffled(feeds, WindowedRun(feeds, store, ALL_TIME).stage) < 1.6
+    assert rows_of(store[SESSION_TABLES.staged].read().groupBy("data_used_mb").count()) == [(1, ROWS - 100), (2, 100)]
