@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from airtally.folders import Scratch
 from airtally.models.staging import stage
 from airtally.operators.dedup import duplicate_keys
-from airtally.operators.joins import narrowed, skew_join
+from airtally.operators.joins import skew_join
 from airtally.operators.key_filters import KeyFilter
 from airtally.periods import ALL_TIME, Period
+from airtally.session import fits_broadcast
 from airtally.sources.feeds import CUSTOMERS, Feed, limited_to, written_near
 
 # Up to this length, copying a period's rows costs less than scanning the feed for each use of them.
@@ -58,7 +59,9 @@ class FeedWindow:
         if self.is_short:
             bounds = self.repeated.agg(F.min(key).cast("binary"), F.max(key).cast("binary")).first()
             rows = rows.where(F.col(key).between(*(F.lit(bound).cast("string") for bound in bounds)))
-        return skew_join(narrowed(rows, self.repeated, key), self.repeated, [key], "left_semi")
+        if not fits_broadcast(self.repeated):
+            rows, _ = self.repeat_filter.split(rows)
+        return skew_join(rows, self.repeated, [key], "left_semi")
 
     def staged(self) -> DataFrame:
         """The period's staged rows. Of a long period's facts, only those whose id repeats are shuffled."""

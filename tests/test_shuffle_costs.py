@@ -15,6 +15,7 @@ from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.fact_loads import upsert_facts
 from airtally.plans.lineage import SESSION_TABLES
 from airtally.plans.windowed_run import WindowedRun, run_day
+from airtally.quality.quarantine import find_duplicates
 from airtally.sources.days import is_scattered
 from airtally.sources.feeds import SESSIONS
 from airtally.sources.tables import Store
@@ -113,3 +114,12 @@ def test_a_backfill_shuffles_its_facts_once(store):
     feeds = bulky_feeds(store, sessions(store, 0, 100, megabytes=2))
     assert times_shuffled(feeds, WindowedRun(feeds, store, ALL_TIME).stage) < 1.6
     assert rows_of(store[SESSION_TABLES.staged].read().groupBy("data_used_mb").count()) == [(1, ROWS - 100), (2, 100)]
+
+
+def test_copies_of_ids_from_all_over_the_history_are_captured_without_shuffling_it(store, monkeypatch):
+    monkeypatch.setattr("airtally.operators.joins.MAX_STEMS", 20)
+    feeds, found = bulky_feeds(store, sessions(store, 0, ROWS).where("session_id LIKE '%00'")), []
+    with Scratch(store.spark) as scratch:
+        search = partial(find_duplicates, feeds[SESSIONS], SESSIONS, scratch)
+        assert times_shuffled(feeds, lambda: found.extend(search().collect())) < 0.5
+    assert sorted(row.record_id for row in found) == sorted(2 * [f"s{n:06d}" for n in range(0, ROWS, 100)])
