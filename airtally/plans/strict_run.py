@@ -15,7 +15,7 @@ from airtally.functions.numbers import PRECISE
 from airtally.models import catalog
 from airtally.models.analytics import with_metrics
 from airtally.models.metrics import arpu_of_all
-from airtally.models.staging import stage
+from airtally.models.windows import FeedWindow
 from airtally.operators.constraints import require_key
 from airtally.periods import now
 from airtally.plans.aggregates import refresh_aggregates
@@ -69,7 +69,9 @@ def catch_up(
 
     def restage(facts: FactTables) -> None:
         period = catch_up_period(feed_bookmark(store, facts.feed), run_date, lookback_days)
-        replace_fact_window(store, facts, stage(feeds[facts.feed], facts.feed, period), period, run_time)
+        with Scratch(store.spark) as scratch:
+            window = FeedWindow(feeds[facts.feed], facts.feed, period, scratch)
+            replace_fact_window(store, facts, window.staged(), period, run_time)
 
     seed_feed_bookmarks(store, run_time)
     due = [facts for facts in FACT_TABLES if facts.feed in feeds]

@@ -14,6 +14,7 @@ from airtally.periods import ALL_TIME, now
 from airtally.plans.aggregates import refresh_aggregates
 from airtally.plans.fact_loads import upsert_facts
 from airtally.plans.lineage import SESSION_TABLES
+from airtally.plans.strict_run import catch_up
 from airtally.plans.windowed_run import WindowedRun, run_day
 from airtally.quality.quarantine import find_duplicates
 from airtally.sources.days import is_scattered
@@ -123,3 +124,9 @@ def test_copies_of_ids_from_all_over_the_history_are_captured_without_shuffling_
         search = partial(find_duplicates, feeds[SESSIONS], SESSIONS, scratch)
         assert times_shuffled(feeds, lambda: found.extend(search().collect())) < 0.5
     assert sorted(row.record_id for row in found) == sorted(2 * [f"s{n:06d}" for n in range(0, ROWS, 100)])
+
+
+def test_a_first_load_from_the_bookmark_shuffles_its_facts_once(store):
+    feeds = {SESSIONS: bulky_feeds(store)[SESSIONS]}
+    assert times_shuffled(feeds, partial(catch_up, feeds, store, date(2027, 4, 10), now())) < 1.6
+    assert store[SESSION_TABLES.staged].read().count() == ROWS
